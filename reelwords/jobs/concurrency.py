@@ -1,0 +1,23 @@
+"""Running independent parts of a job side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def run_all(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 4
+) -> list[Result]:
+    """``work`` for each item, from a few threads, so that one part's small stages do not idle the cluster.
+
+    A part that fails does not stop the others; its error is raised once they have finished.
+    """
+    with ThreadPoolExecutor(parallelism) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in futures]
