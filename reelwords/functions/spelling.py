@@ -33,25 +33,34 @@ class Spellings:
 def _mean_distances(words: np.ndarray, centers: Spellings) -> np.ndarray:
     """The mean distance from each of some equally long words (rows) to each centre (columns).
 
-    Over all offsets, a position of the word meets a fixed stretch of a centre. Counting the letters of
-    those stretches once gives every word's matches by lookup, without visiting the offsets.
+    Over all offsets, a position of a word meets a fixed stretch of a centre, and the next position meets
+    that stretch moved on by one. Keeping count of the letters in each centre's stretch gives every
+    word's matches by lookup, without visiting the offsets.
     """
-    n_words, length = words.shape
-    k = len(centers.lengths)
+    length, k = words.shape[1], len(centers.lengths)
     gaps = centers.lengths - length
-    owners = np.repeat(np.arange(k), centers.lengths)
-    places = np.arange(len(owners)) - centers.starts[owners]
-    first_met, last_met = places - np.maximum(gaps, 0)[owners], places - np.minimum(gaps, 0)[owners]
-
     n_offsets = np.abs(gaps) + 1
     compared = n_offsets * np.minimum(centers.lengths, length)
-    differing = np.tile(compared.astype(np.min_scalar_type(compared.max())), (n_words, 1))
-    for position in range(length):
-        alphabet, letter_of_word = np.unique(words[:, position], return_inverse=True)
-        met = (first_met <= position) & (position <= last_met) & np.isin(centers.letters, alphabet)
-        cells = np.searchsorted(alphabet, centers.letters[met]) * k + owners[met]
-        matches = np.bincount(cells, minlength=len(alphabet) * k).astype(differing.dtype)
-        differing -= matches.reshape(-1, k)[letter_of_word]
+    differing = np.tile(compared.astype(np.min_scalar_type(compared.max())), (len(words), 1))
+
+    # One cell per letter of these words and centre. A spare last row absorbs what cannot match.
+    alphabet = np.unique(words)
+    owners = np.repeat(np.arange(k), centers.lengths)
+    spare = len(alphabet) * k
+    found = np.searchsorted(alphabet, centers.letters)
+    cells = np.where(alphabet.take(found, mode="clip") == centers.letters, found * k + owners, spare)
+
+    def cells_at(places: np.ndarray) -> np.ndarray:
+        inside = (places >= 0) & (places < centers.lengths)
+        return np.where(inside, cells.take(centers.starts + places, mode="clip"), spare)
+
+    ahead, behind = np.maximum(gaps, 0), np.minimum(gaps, 0)
+    before_first = np.arange(len(cells)) < (centers.starts + ahead)[owners]
+    in_stretch = np.bincount(cells[before_first], minlength=spare + k).astype(differing.dtype)
+    for position, letters in enumerate(np.searchsorted(alphabet, words.T)):
+        in_stretch[cells_at(position + ahead)] += 1
+        differing -= in_stretch.reshape(-1, k)[letters]
+        in_stretch[cells_at(position + behind)] -= 1
     return differing / n_offsets
 
 

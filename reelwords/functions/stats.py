@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 def total(value: Column | str) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.zeroifnull(F.sum(value))
 
 
-def best(value: Column | str, score: Column | str) -> Column:
+def best(value: str, score: str) -> Column:
     """Aggregate: the ``value`` with the highest ``score``, the smallest value on a tie."""
-    return F.min_by(value, F.struct(F.negative(score), value))
+    return F.expr(f"min(struct(-`{score}`, `{value}`)).`{value}`")
 
 
 def phi(n: str, n_x: str, n_y: str, n_both: str) -> Column:
@@ -20,10 +20,9 @@ def phi(n: str, n_x: str, n_y: str, n_both: str) -> Column:
     The arguments name columns: the population, those with x, those with y and those with both. The
     four cells are taken in integers and multiplied as doubles, so any population size is safe.
     """
-    size, x, y, both = (F.col(name) for name in (n, n_x, n_y, n_both))
-
-    def times(left: Column, right: Column) -> Column:
-        return left.cast("double") * right
-
-    agreement = times(both, size - x - y + both) - times(x - both, y - both)
-    return F.try_divide(agreement, F.sqrt(times(x, size - x) * times(y, size - y)))
+    n, x, y, both = (f"`{name}`" for name in (n, n_x, n_y, n_both))
+    return F.expr(
+        f"""try_divide(
+            double({both}) * ({n} - {x} - {y} + {both}) - double({x} - {both}) * ({y} - {both}),
+            sqrt(double({x}) * ({n} - {x}) * {y} * ({n} - {y})))"""
+    )

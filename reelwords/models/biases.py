@@ -1,13 +1,14 @@
 """A baseline model of stars: the overall mean, plus an offset for the movie and one for the user."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.codes import MAX_STARS, MIN_STARS
-from reelwords.scaling import RepeatedLookup
-from reelwords.sources.folders import materialize
+from reelwords.scaling import repeated_lookup
+from reelwords.sources.folders import checkpoint, materialize
 
 
 @dataclass(frozen=True)
@@ -39,19 +40,24 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10) ->
     )
     mean = pairs.agg(F.sum("stars") / F.sum("n")).first()[0] or (MIN_STARS + MAX_STARS) / 2
 
-    n, stars = F.sum("n"), F.sum("stars")
-    offset = (stars - F.sum(F.col("n") * (F.col("offset") + mean))) / (n + damping)
-    figures = (n.alias("n_ratings"), (stars / n).alias("avg_rating"), offset.alias("offset"))
+    figures = [
+        F.expr("sum(n) AS n_ratings"),
+        F.expr("sum(stars) / sum(n) AS avg_rating"),
+        (F.sum(F.expr("stars - n * offset") - F.col("n") * mean) / (F.sum("n") + damping)).alias("offset"),
+    ]
 
     def offsets_per(key: str, with_other_offset: DataFrame) -> DataFrame:
-        return materialize(with_other_offset.groupBy(key).agg(*figures))
-
-    with RepeatedLookup(pairs, "user_id") as by_user, RepeatedLookup(pairs, "movie_id") as by_movie:
-        movies = offsets_per("movie_id", pairs.withColumn("offset", F.lit(0.0)))
-        users = offsets_per("user_id", by_movie.join(movies.select("movie_id", "offset")))
-        for _ in range(iterations - 1):
-            movies = offsets_per("movie_id", by_user.join(users.select("user_id", "offset")))
-            users = offsets_per("user_id", by_movie.join(movies.select("movie_id", "offset")))
+        return with_other_offset.groupBy(key).agg(*figures)
+
+    with ExitStack() as caches:
+        movies = materialize(offsets_per("movie_id", pairs.withColumn("offset", F.lit(0.0))))
+        with_movies = caches.enter_context(repeated_lookup(pairs, movies, "movie_id"))
+        users = materialize(offsets_per("user_id", with_movies(movies)))
+        with_users = caches.enter_context(repeated_lookup(pairs, users, "user_id"))
+        for iteration in range(2, iterations + 1):
+            movies = offsets_per("movie_id", with_users(users))
+            movies = materialize(movies) if iteration == iterations else checkpoint(movies)
+            users = offsets_per("user_id", with_movies(movies))
     return Biases(mean, movies, users)
 
 

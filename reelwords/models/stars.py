@@ -1,7 +1,7 @@
 """Predicting the stars that a user will give a movie."""
 
 import datetime
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from reelwords.codes import MAX_STARS, MIN_STARS
 from reelwords.models.biases import Biases, fit_biases, valid_ratings
 from reelwords.operators.genres import movie_genres
 from reelwords.scaling import lookup
+from reelwords.sources.folders import materialize
 
 _BIAS_ITERATIONS = 2
 _DAMPING = 5
@@ -36,6 +37,7 @@ class StarModel:
     def fit(cls, ratings: DataFrame, movies: DataFrame) -> "StarModel":
         """Learn from the ratings that are on the scale."""
         biases = fit_biases(ratings, _BIAS_ITERATIONS, _DAMPING)
+        biases = replace(biases, users=materialize(biases.users))
         genres = movie_genres(movies)
         rows = valid_ratings(ratings).select("user_id", "movie_id", "rating")
         by_genre = lookup(_with_baseline(rows, biases), genres, "movie_id", skew_of=rows)

@@ -5,12 +5,14 @@ Each iteration is one distributed pass over the vocabulary, from which only the
 
 import math
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwords.functions.distance import Distance
+from reelwords.functions.distance import Distance, word_distance
 from reelwords.operators.centroids import (
     LETTER_KEYS,
     TOTALS,
@@ -19,7 +21,7 @@ from reelwords.operators.centroids import (
     cluster_centroids,
     letter_counts,
 )
-from reelwords.operators.clusters import Centers, assign_clusters, center_moves, centers_table
+from reelwords.operators.clusters import Centers, assign_clusters
 from reelwords.operators.words import vocabulary
 from reelwords.scaling import fill_cores, in_segments
 from reelwords.sources.folders import checkpoint
@@ -64,10 +66,14 @@ class WordKMeans:
         """Whether the run ends after an iteration with this number and shift."""
         return shift <= self.epsilon or round_no >= self.max_iterations
 
+    @cached_property
+    def _move(self) -> Column:
+        return word_distance("center", "centroid", self.distance)
+
     def step(self, words: DataFrame, centers: Centers, round_no: int) -> Iteration:
         """Assign the vocabulary ``words`` to ``centers`` and work out their successors."""
         centroids = cluster_centroids(assign_clusters(words, centers, self.distance), self.centroid)
-        clusters = center_moves(centers_table(words.sparkSession, centers), centroids, self.distance).collect()
+        clusters = centroids.withColumn("move", self._move).collect()
         sizes = {cluster.cluster_id: cluster.n_occurrences for cluster in clusters}
         distance_sum = math.fsum(cluster.distance_sum for cluster in clusters)
         moved = {cluster.cluster_id: cluster.centroid for cluster in clusters}
@@ -81,21 +87,26 @@ class WordKMeans:
         )
 
     def iterate(self, words: DataFrame, centers: Centers, done: int = 0) -> Iterator[Iteration]:
-        """Yield every iteration until the run ends, at least one. ``done`` counts those of an earlier run."""
+        """Yield every iteration until the run ends, at least one. ``done`` counts those of an earlier run.
+
+        Centres that never settle end up going in a circle. Once they come back to an earlier state, the
+        iterations that follow are known already and cost no further pass.
+        """
         if self.centroid == Centroid.STRIDE:
             words = in_segments(words, ["word"])
-        while True:
-            done += 1
-            iteration = self.step(words, centers, done)
+        history: list[Iteration] = []
+        for round_no in count(done + 1):
+            known = next((earlier for earlier in history if earlier.centers == centers), None)
+            iteration = replace(known, round_no=round_no) if known else self.step(words, centers, round_no)
             yield iteration
-            if self.is_last(done, iteration.shift):
+            if self.is_last(round_no, iteration.shift):
                 return
+            history.append(iteration)
             centers = iteration.next_centers
 
     def fit(self, words: DataFrame, centers: Centers) -> Iteration:
         """Run from ``centers`` on a ``stored_vocabulary`` and return the last iteration."""
-        for last in self.iterate(words, centers):
-            pass
+        *_, last = self.iterate(words, centers)
         return last
 
     def members(self, words: DataFrame, iteration: Iteration) -> DataFrame:

@@ -5,6 +5,7 @@ Both kinds take the output of ``assign_clusters`` for a vocabulary. For each clu
 mean occurrence, rounded up. One cluster tends to take most words, so neither gathers a cluster's words.
 """
 
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ from reelwords.sources.folders import checkpoint
 LETTER_KEYS = ("cluster_id", "position", "letter")
 TOTALS = ("n_words", "n_occurrences", "distance_sum")
 
+_CLUSTER = ("cluster_id", "center")
+
 
 class Centroid(str, Enum):
     """How a cluster's words become its new centre."""
@@ -30,34 +33,34 @@ class Centroid(str, Enum):
 
 
 def _totals() -> list[Column]:
-    values = (F.count("*"), F.sum("freq"), F.sum(F.col("freq") * F.col("distance")))
-    return [value.alias(name) for name, value in zip(TOTALS, values)]
+    values = ("count(*)", "sum(freq)", "sum(freq * distance)")
+    return [F.expr(f"{value} AS {name}") for name, value in zip(TOTALS, values)]
 
 
 def _spelled(letters: str, order: str) -> Column:
     """Aggregate: the ``letters`` of a centroid joined in ``order``."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, letters)))[letters], "")
+    return F.expr(f"array_join(sort_array(collect_list(struct({order}, {letters}))).{letters}, '')")
 
 
-def letter_counts(assigned: DataFrame) -> DataFrame:
-    """The ``TOTALS`` of the words that have a letter at a position, per cluster.
+def letter_counts(assigned: DataFrame, cluster: Sequence[str] = ("cluster_id",)) -> DataFrame:
+    """Per ``cluster``, the ``TOTALS`` of the words that have a ``letter`` at a ``position``.
 
     This is all that a mode centroid depends on, and the counts of two batches of words add up.
     """
     letters = assigned.select("*", F.posexplode(letters_of("word")).alias("position", "letter"))
-    return letters.groupBy(*LETTER_KEYS).agg(*_totals())
+    return letters.groupBy(*cluster, "position", "letter").agg(*_totals())
 
 
-def centroids_from_counts(counts: DataFrame) -> DataFrame:
+def centroids_from_counts(counts: DataFrame, cluster: Sequence[str] = ("cluster_id",)) -> DataFrame:
     """Mode centroids from ``letter_counts``, of which a cluster has at most one per position and letter."""
     positions = (
-        counts.repartition("cluster_id")
-        .groupBy("cluster_id", "position")
+        counts.repartition(*cluster)
+        .groupBy(*cluster, "position")
         .agg(best("letter", "n_occurrences").alias("letter"), *(F.sum(name).alias(name) for name in TOTALS))
     )
     # Every word reaches the first position, and each occurrence is counted once per letter.
-    length = F.expr("(sum(n_occurrences) - 1) div max(n_occurrences) + 1").cast("int")
-    return positions.groupBy("cluster_id").agg(
+    length = F.expr("int((sum(n_occurrences) - 1) div max(n_occurrences) + 1)")
+    return positions.groupBy(*cluster).agg(
         *(F.min_by(name, "position").alias(name) for name in TOTALS),
         F.left(_spelled("letter", "position"), length).alias("centroid"),
     )
@@ -72,7 +75,7 @@ def stride_centroids(assigned: DataFrame) -> DataFrame:
     assigned = checkpoint(assigned)
     if SEGMENT not in assigned.columns:
         assigned = in_segments(assigned, ["word"])
-    words = assigned.withColumn("span", F.col("freq") * F.length("word"))
+    words = assigned.withColumn("span", F.expr("freq * length(word)"))
 
     cluster = Window.partitionBy("cluster_id")
     segments = (
@@ -85,23 +88,25 @@ def stride_centroids(assigned: DataFrame) -> DataFrame:
             *(F.sum(name).over(cluster).alias(name) for name in TOTALS),
         )
     )
-    so_far = F.sum("span").over(Window.partitionBy("cluster_id", SEGMENT).orderBy("word"))
-    placed = words.withColumn("start", so_far - F.col("span")).join(segments, ["cluster_id", SEGMENT])
-
-    start = F.col("segment_start") + F.col("start")
-    first_hit = F.pmod(-start, "n_occurrences")
-    hits = F.sequence(first_hit, F.col("span") - 1, "n_occurrences")
-    letters = F.transform(hits, lambda hit: F.substr("word", (hit % F.length("word") + 1).cast("int"), F.lit(1)))
+    end = F.sum("span").over(Window.partitionBy("cluster_id", SEGMENT).orderBy("word"))
+    # A hit is a place within the word's run of occurrences that is a multiple of n in the whole.
+    hit_letters = """
+        array_join(transform(sequence(first_hit, span - 1, n_occurrences),
+                             hit -> substr(word, int(hit % length(word)) + 1, 1)), '')
+    """
     return (
-        placed.where(first_hit < F.col("span"))
-        .withColumn("letters", F.array_join(letters, ""))
-        .groupBy("cluster_id", *TOTALS)
+        words.withColumn("word_end", end)
+        .join(segments, ["cluster_id", SEGMENT])
+        .withColumn("first_hit", F.expr("pmod(-(segment_start + word_end - span), n_occurrences)"))
+        .where("first_hit < span")
+        .withColumn("letters", F.expr(hit_letters))
+        .groupBy(*_CLUSTER, *TOTALS)
         .agg(_spelled("letters", "word").alias("centroid"))
     )
 
 
 def cluster_centroids(assigned: DataFrame, centroid: Centroid | str = Centroid.MODE) -> DataFrame:
-    """The ``TOTALS`` and the ``centroid`` of each cluster that has words."""
+    """The ``center``, the ``TOTALS`` and the ``centroid`` of each cluster that has words."""
     if Centroid(centroid) is Centroid.STRIDE:
         return stride_centroids(assigned)
-    return centroids_from_counts(letter_counts(assigned))
+    return centroids_from_counts(letter_counts(assigned, _CLUSTER), _CLUSTER)

@@ -6,16 +6,15 @@ Centres are a model whose size the user chooses, not data. They are held as a di
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwords.functions.distance import Distance, word_distance
 from reelwords.functions.spelling import Spellings, nearest_centers
-from reelwords.functions.stats import best
+from reelwords.functions.stats import best, total
 from reelwords.scaling import fill_cores, ranked_list, top_per_group
 from reelwords.sources.folders import materialize
-from reelwords.sources.tables import SCHEMAS, literal_table
 
 Centers = Mapping[int, str]
 MAX_CENTERS = 1_000_000
@@ -65,11 +64,6 @@ def collect_centers(centers: DataFrame) -> dict[int, str]:
     return collected
 
 
-def centers_table(spark: SparkSession, centers: Centers) -> DataFrame:
-    """The inverse of ``collect_centers``."""
-    return literal_table(spark, centers.items(), SCHEMAS["start_centers"])
-
-
 def assign_clusters(words: DataFrame, centers: Centers, method: Distance | str = Distance.MEAN) -> DataFrame:
     """Add to each row with a non-empty ``word`` its nearest centre: ``cluster_id, center, distance``.
 
@@ -96,18 +90,15 @@ def assign_clusters(words: DataFrame, centers: Centers, method: Distance | str =
     return words.where((F.col("word") != "") & F.lit(bool(centers))).mapInArrow(assign, schema)
 
 
-def center_moves(centers: DataFrame, centroids: DataFrame, method: Distance | str = Distance.MEAN) -> DataFrame:
-    """Add to each cluster's ``centroid`` its old ``center`` and the distance between them, ``move``."""
-    return centroids.join(centers, "cluster_id").withColumn("move", word_distance("center", "centroid", method))
+def center_shift(centroids: DataFrame, n_clusters: int, method: Distance | str = Distance.MEAN) -> DataFrame:
+    """From ``cluster_centroids``, one row: ``n_clusters``, ``n_moved`` and their mean move, ``shift``.
 
-
-def center_shift(centers: DataFrame, centroids: DataFrame, method: Distance | str = Distance.MEAN) -> DataFrame:
-    """One row: ``n_clusters``, ``n_moved`` and the mean move, ``shift``. An empty cluster does not move."""
-    moves = center_moves(centers, centroids, method).drop("center")
-    return centers.join(moves, "cluster_id", "left").agg(
-        F.count("*").alias("n_clusters"),
-        F.count_if(F.col("centroid") != F.col("center")).alias("n_moved"),
-        F.avg(F.zeroifnull("move")).alias("shift"),
+    ``n_clusters`` includes the empty clusters, which have no centroid and do not move.
+    """
+    return centroids.agg(
+        F.lit(n_clusters).cast("bigint").alias("n_clusters"),
+        F.expr("count_if(centroid != center) AS n_moved"),
+        F.try_divide(total(word_distance("center", "centroid", method)), F.lit(n_clusters)).alias("shift"),
     )
 
 

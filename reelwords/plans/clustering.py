@@ -23,6 +23,10 @@ def start_centers(spark: SparkSession, data_dir: str) -> dict[int, str]:
     return clusters.collect_centers(load_table(spark, data_dir, "start_centers"))
 
 
+def _vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fill_cores(vocabulary(load_table(spark, data_dir, "word_list")), "word")
+
+
 def sample_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable draw of 300 different words, to start a clustering from."""
     return clusters.sample_centers(vocabulary(load_table(spark, data_dir, "word_list")), N_SAMPLED_CENTERS)
@@ -30,8 +34,7 @@ def sample_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct word with the nearest of the start centres."""
-    words = fill_cores(vocabulary(load_table(spark, data_dir, "word_list")), "word")
-    return clusters.assign_clusters(words, start_centers(spark, data_dir))
+    return clusters.assign_clusters(_vocabulary(spark, data_dir), start_centers(spark, data_dir))
 
 
 ASSIGNED_WORDS_SQL = f"""
@@ -43,7 +46,7 @@ QUALIFY row_number() OVER (PARTITION BY word ORDER BY distance, cluster_id) = 1
 
 def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each start centre's cluster as one string: its commonest letter at each position."""
-    return centroids.cluster_centroids(assign_clusters(spark, data_dir)).drop("distance_sum")
+    return centroids.cluster_centroids(assign_clusters(spark, data_dir)).drop("center", "distance_sum")
 
 
 MODE_CENTROIDS_SQL = f"""
@@ -80,7 +83,9 @@ FROM (SELECT cluster_id, sum(freq)::BIGINT AS n_occurrences,
 
 def center_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far one iteration moves the start centres."""
-    return clusters.center_shift(load_table(spark, data_dir, "start_centers"), cluster_centroids(spark, data_dir))
+    centers = start_centers(spark, data_dir)
+    assigned = clusters.assign_clusters(_vocabulary(spark, data_dir), centers)
+    return clusters.center_shift(centroids.cluster_centroids(assigned), len(centers))
 
 
 CENTER_SHIFT_SQL = f"""

@@ -1,6 +1,7 @@
 """Building blocks that keep work spread out when tables are huge or one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -93,36 +94,23 @@ def lookup(
     return salting.split(rows).join(salting.copy(table), [key, SALT, *also_on], how).drop(SALT)
 
 
-class RepeatedLookup:
-    """An inner ``lookup`` for loops that join the same ``rows`` to a new table in every iteration.
+@contextmanager
+def repeated_lookup(rows: DataFrame, like: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield an inner ``lookup`` for loops that join the same ``rows`` to ever new tables the size of ``like``.
 
-    If a table is too large to broadcast, the rows are salted, partitioned and cached once, and from
+    If such a table is too large to broadcast, the rows are salted, partitioned and cached once, and from
     then on only the tables are shuffled. Leaving the ``with`` block frees the cache.
     """
-
-    def __init__(self, rows: DataFrame, key: str):
-        self._rows = rows
-        self._key = key
-        self._prepared: tuple[Salting, DataFrame] | None = None
-
-    def __enter__(self) -> "RepeatedLookup":
-        return self
-
-    def __exit__(self, *_) -> None:
-        if self._prepared:
-            self._prepared[1].unpersist()
-
-    def join(self, table: DataFrame) -> DataFrame:
-        """The rows joined to ``table``."""
-        if fits_broadcast(table):
-            return self._rows.join(F.broadcast(table), self._key)
-        on = [self._key, SALT]
-        if self._prepared is None:
-            salting = Salting.measure(self._rows, self._key)
-            salted = salting.split(self._rows).repartition(shuffle_partitions(table.sparkSession), *on)
-            self._prepared = salting, salted.sortWithinPartitions(*on).persist()
-        salting, salted = self._prepared
-        return salted.join(salting.copy(table), on).drop(SALT)
+    if fits_broadcast(like):
+        yield lambda table: rows.join(F.broadcast(table), key)
+        return
+    salting = Salting.measure(rows, key)
+    placed = salting.split(rows).repartition(shuffle_partitions(rows.sparkSession), key, SALT)
+    cached = placed.sortWithinPartitions(key, SALT).persist()
+    try:
+        yield lambda table: cached.join(salting.copy(table), [key, SALT]).drop(SALT)
+    finally:
+        cached.unpersist()
 
 
 def top_per_group(
