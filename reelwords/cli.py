@@ -35,7 +35,7 @@ _RATING_INPUTS = ("ratings", "movies", "users")
 
 
 def _files(args: Namespace) -> RatingFiles:
-    return RatingFiles(args.ratings, args.movies, args.users, args.strict)
+    return RatingFiles(args.ratings, args.movies, args.users, args.strict, args.encoding)
 
 
 def _tables(spark: SparkSession, ratings: DataFrame, args: Namespace) -> RatingTables:
@@ -72,6 +72,7 @@ def _add_file_jobs(add: AddCommand) -> None:
 
         command = add(name, summary, run, *_RATING_INPUTS, "output")
         command.add_argument("--strict", action="store_true", help="fail if any line is bad")
+        command.add_argument("--encoding", choices=("UTF-8", "ISO-8859-1"), default="UTF-8")
         return command
 
     add_job("prepare-profiles", "store a nested profile per user", rating_files.prepare_profiles)

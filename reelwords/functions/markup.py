@@ -30,23 +30,30 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# A decimal entity with more digits than any code point has.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _TEXT, _START, _END = "text", "start", "end"
 
 
+def _decoded(text: str) -> str:
+    """Decode entities. Overlong numbers are shortened first, because Python refuses to convert them."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     """Yield ``(kind, element name, content)``. Text has a name only inside a script or style."""
     position = 0
     for match in _MARKUP.finditer(html):
         if match.start() > position:
-            yield _TEXT, "", unescape(html[position : match.start()])
+            yield _TEXT, "", _decoded(html[position : match.start()])
         position = match.end()
         code_name, code, slash, name, attributes = match.groups()
         if name:
             yield (_END if slash else _START), name.lower(), attributes
         elif code_name:
             yield _TEXT, code_name.lower(), code
-    yield _TEXT, "", unescape(html[position:])
+    yield _TEXT, "", _decoded(html[position:])
 
 
 def _balanced(html: str) -> Iterator[tuple[str, str, str]]:
@@ -74,7 +81,7 @@ def _is_selected(selector: str, name: str, attributes: str) -> bool:
     if not selector.startswith("#"):
         return name == selector.lower()
     ids = ("".join(value) for key, *value in _ATTRIBUTE.findall(attributes) if key.lower() == "id")
-    return unescape(next(ids, "")) == selector[1:]
+    return _decoded(next(ids, "")) == selector[1:]
 
 
 def _inside(html: str, selector: str) -> Iterator[tuple[str, str, str]]:

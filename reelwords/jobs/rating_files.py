@@ -32,11 +32,12 @@ class RatingFiles:
     movies: str
     users: str
     strict: bool = False
+    encoding: str = "UTF-8"
 
     def read(self, spark: SparkSession, quarantine: str) -> RatingTables:
         """The good lines of the three files. The bad ones go to ``quarantine`` with file and reason."""
         layouts = ((self.ratings, RATINGS), (self.movies, MOVIES), (self.users, USERS))
-        tables = read_delimited(spark, *layouts, quarantine=quarantine, strict=self.strict)
+        tables = read_delimited(spark, layouts, quarantine, self.strict, self.encoding)
         return RatingTables(*tables, unique_ids=False)
 
 

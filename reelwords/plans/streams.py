@@ -1,6 +1,6 @@
 """Backfills: queries that replay a stored table through a streaming job and return what it has stored.
 
-The table arrives in several deliveries, and the job is stopped and resumed between them.
+The table arrives in more than one delivery, and the job is stopped and resumed between them.
 """
 
 from collections.abc import Callable
@@ -61,6 +61,7 @@ def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id",
         deliver=lambda rows: rows.select("line").write.mode("append").text(inbox),
         start=lambda: ingest.start_ingest(arriving(spark, inbox, TEXT), output),
+        n_deliveries=3,
     )
     return (
         ingest.ingested_ratings(spark, output)

@@ -5,6 +5,7 @@ fields and every integer field is an optionally signed run of digits that fits i
 """
 
 import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -65,26 +66,31 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_fields")
 
 
-def parse_text(text: DataFrame, layout: Layout) -> DataFrame:
+def parse_text(text: DataFrame, layout: Layout, encoding: str = "UTF-8") -> DataFrame:
     """``parse_lines`` for the output of Spark's text source, noting where each line came from."""
+    # The text source hands over a line's bytes unchecked, so a one-byte encoding can still be applied.
+    line = F.col("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
     lines = text.select(
-        F.lit(layout.name).alias("file_name"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("value").alias("line"),
+        F.lit(layout.name).alias("file_name"), F.col("_metadata.file_path").alias("path"), line.alias("line")
     )
     return parse_lines(lines, layout)
 
 
 def read_delimited(
-    spark: SparkSession, *files: tuple[str, Layout], quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    files: Sequence[tuple[str, Layout]],
+    quarantine: str | None = None,
+    strict: bool = False,
+    encoding: str = "UTF-8",
 ) -> list[DataFrame]:
     """Read each ``(path, layout)`` into the fields of its good lines.
 
     Bad lines are never dropped silently. They are saved as ``file_name, path, line, reason`` in the
     ``quarantine`` folder, where each read adds a partition with the next ``attempt`` number. With
-    ``strict``, or without such a folder, they raise ``BadLineError``.
+    ``strict``, or without such a folder, they raise ``BadLineError``. Older files may need the
+    ``encoding`` ISO-8859-1.
     """
-    parsed = [(parse_text(spark.read.text(path), layout), layout) for path, layout in files]
+    parsed = [(parse_text(spark.read.text(path), layout, encoding), layout) for path, layout in files]
     is_bad = F.isnotnull("reason")
     bad = reduce(
         DataFrame.unionByName,
@@ -102,25 +108,22 @@ def rated_at(time: Column) -> Column:
     return F.when(time.rlike(r"\A[0-9]{1,10}\z"), F.timestamp_seconds(time.try_cast("bigint")))
 
 
-def read_ratings(
-    spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Read a ratings file as ``user_id, movie_id, rating, rated_at``; see ``read_delimited``."""
-    (rows,) = read_delimited(spark, (path, RATINGS), quarantine=quarantine, strict=strict)
+def read_ratings(spark: SparkSession, path: str, quarantine: str | None = None, **options) -> DataFrame:
+    """Read a ratings file as ``user_id, movie_id, rating, rated_at``.
+
+    See ``read_delimited`` for the quarantine and for the options ``strict`` and ``encoding``.
+    """
+    (rows,) = read_delimited(spark, [(path, RATINGS)], quarantine, **options)
     return rows.withColumn("rated_at", rated_at(F.col("time"))).drop("time")
 
 
-def read_movies(
-    spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Read a movies file as ``movie_id, title`` and a list of ``genres``; see ``read_delimited``."""
-    (rows,) = read_delimited(spark, (path, MOVIES), quarantine=quarantine, strict=strict)
+def read_movies(spark: SparkSession, path: str, quarantine: str | None = None, **options) -> DataFrame:
+    """Read a movies file as ``movie_id, title`` and a list of ``genres``, like ``read_ratings``."""
+    (rows,) = read_delimited(spark, [(path, MOVIES)], quarantine, **options)
     return rows.withColumn("genres", genre_list("genres"))
 
 
-def read_users(
-    spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Read a users file as ``user_id, gender, age, occupation, zip``; see ``read_delimited``."""
-    (rows,) = read_delimited(spark, (path, USERS), quarantine=quarantine, strict=strict)
+def read_users(spark: SparkSession, path: str, quarantine: str | None = None, **options) -> DataFrame:
+    """Read a users file as ``user_id, gender, age, occupation, zip``, like ``read_ratings``."""
+    (rows,) = read_delimited(spark, [(path, USERS)], quarantine, **options)
     return rows

@@ -61,7 +61,7 @@ def replay(
     arrival: str,
     deliver: Callable[[DataFrame], None],
     start: Callable[[], StreamingQuery],
-    n_deliveries: int = 3,
+    n_deliveries: int = 2,
 ) -> None:
     """Feed a whole stored table through a streaming job, as for a backfill.
 

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import cache
 from html.parser import HTMLParser
 
 SMALL_WORDS = {"and", "or", "the", "a", "an", "at", "on", "in"}
@@ -24,6 +25,7 @@ def hamming(a, b):
     return sum(x != y for x, y in zip(a, b))
 
 
+@cache
 def distance(a, b, method="mean"):
     short, long = sorted((a, b), key=len)
     gap = len(long) - len(short)
