@@ -10,8 +10,9 @@ import numpy as np
 
 from reelwords.functions.distance import Distance
 
-# The most cells in one intermediate matrix, which bounds a task's memory whatever the batch holds.
-_MAX_CELLS = 1 << 22
+# Words meet centres in tiles that fit the processor's cache, however many there are of either.
+_TILE_LETTERS = 4_096
+_TILE_CENTERS = 1_024
 _NO_LETTER = -1
 
 
@@ -23,11 +24,16 @@ class Spellings:
         self.lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         self.starts = np.cumsum(self.lengths) - self.lengths
 
-    def by_length(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length: which words have it, and those words as the rows of a matrix."""
+    def by_length(self, max_letters: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the indexes of equally long words, in order, and those words as the rows of a matrix.
+
+        A length has one matrix, or as many as it takes to keep each within ``max_letters``.
+        """
         for length in np.unique(self.lengths):
-            rows = np.flatnonzero(self.lengths == length)
-            yield rows, self.letters[self.starts[rows, None] + np.arange(length)]
+            alike = np.flatnonzero(self.lengths == length)
+            step = max(1, max_letters // length) if max_letters else len(alike)
+            for rows in np.split(alike, range(step, len(alike), step)):
+                yield rows, self.letters[self.starts[rows, None] + np.arange(length)]
 
 
 def _mean_distances(words: np.ndarray, centers: Spellings) -> np.ndarray:
@@ -59,7 +65,7 @@ def _mean_distances(words: np.ndarray, centers: Spellings) -> np.ndarray:
     in_stretch = np.bincount(cells[before_first], minlength=spare + k).astype(differing.dtype)
     for position, letters in enumerate(np.searchsorted(alphabet, words.T)):
         in_stretch[cells_at(position + ahead)] += 1
-        differing -= in_stretch.reshape(-1, k)[letters]
+        differing -= in_stretch.reshape(-1, k).take(letters, axis=0)
         in_stretch[cells_at(position + behind)] -= 1
     return differing / n_offsets
 
@@ -101,17 +107,20 @@ _DISTANCE_MATRICES = {
 }
 
 
-def nearest_centers(words: Spellings, centers: Spellings, method: Distance) -> tuple[np.ndarray, np.ndarray]:
+def nearest_centers(
+    words: Sequence[str], centers: Sequence[str], method: Distance
+) -> tuple[np.ndarray, np.ndarray]:
     """For each word, the index of its nearest centre (the first on a tie) and the distance to it."""
-    nearest = np.empty(len(words.lengths), dtype=np.int64)
-    distances = np.empty(len(words.lengths), dtype=np.float64)
-    for rows, matrix in words.by_length():
-        cells_per_word = len(centers.lengths) * (1 if method == Distance.MEAN else matrix.shape[1])
-        step = max(1, _MAX_CELLS // cells_per_word)
-        for start in range(0, len(rows), step):
-            chunk = slice(start, start + step)
-            scores = _DISTANCE_MATRICES[method](matrix[chunk], centers)
-            winners = scores.argmin(axis=1)
-            nearest[rows[chunk]] = winners
-            distances[rows[chunk]] = scores[np.arange(len(winners)), winners]
+    nearest = np.zeros(len(words), dtype=np.int64)
+    distances = np.full(len(words), np.inf)
+    firsts = range(0, len(centers), _TILE_CENTERS)
+    center_tiles = [Spellings(centers[first : first + _TILE_CENTERS]) for first in firsts]
+    for rows, letters in Spellings(words).by_length(_TILE_LETTERS):
+        for first, tile in zip(firsts, center_tiles):
+            matrix = _DISTANCE_MATRICES[method](letters, tile)
+            winners = matrix.argmin(axis=1)
+            least = matrix[np.arange(len(rows)), winners]
+            is_nearer = least < distances[rows]
+            nearest[rows[is_nearer]] = first + winners[is_nearer]
+            distances[rows[is_nearer]] = least[is_nearer]
     return nearest, distances

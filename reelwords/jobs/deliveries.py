@@ -9,8 +9,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwords.operators.facts import RatingTables, rating_facts
-from reelwords.operators.profiles import ENTRY_FIELDS, PART_SIZE, USER_COLUMNS, extend_profiles, nest_profiles
+from reelwords.operators.facts import RatingTables
+from reelwords.operators.profiles import PART_SIZE, extend_profiles
 from reelwords.scaling import first_per_group
 from reelwords.sources.keyed_table import KeyedTable
 from reelwords.sources.tables import SCHEMAS
@@ -37,7 +37,7 @@ def merge_latest_ratings(table: KeyedTable, delivery: DataFrame, delivery_id: st
     """
     rated = delivery.where(F.isnotnull("rating"))
     newest = first_per_group(rated, _PAIR, [F.desc(name) for name in _RECENCY])
-    stored = table.read(matching=rated).select(*_PAIR, F.struct(*_RECENCY).alias("stored"))
+    stored = table.read(matching=newest).select(*_PAIR, F.struct(*_RECENCY).alias("stored"))
     is_news = F.isnull("stored") | (F.struct(*_RECENCY) > F.col("stored"))
     table.upsert(newest.join(stored, _PAIR, "left").where(is_news), delivery_id)
 
@@ -62,8 +62,5 @@ def profile_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def refresh_profiles(table: KeyedTable, delivery: RatingTables, delivery_id: str, part_size: int = PART_SIZE) -> None:
     """Add the facts of a delivery to the stored profiles, rewriting only those of the users in it."""
-    if table.has_change(delivery_id):
-        return
-    delivered = nest_profiles(rating_facts(delivery, *USER_COLUMNS, *ENTRY_FIELDS), part_size)
-    stored = table.read(matching=delivery.ratings.select("user_id").distinct())
-    table.upsert(extend_profiles(stored, delivered, part_size), delivery_id)
+    if not table.has_change(delivery_id):
+        table.upsert(extend_profiles(table.read(), delivery, part_size), delivery_id)

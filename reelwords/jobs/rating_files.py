@@ -5,7 +5,7 @@ result beside them and returns it as read back.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelwords.codes import STUDY_GENRES, STUDY_OCCUPATIONS
 from reelwords.operators.cohorts import employed_adult_views
 from reelwords.operators.correlation import correlation_study, user_favourites
-from reelwords.operators.facts import RatingTables, weighted_facts
+from reelwords.operators.facts import RatingTables
 from reelwords.operators.profiles import USER_COLUMNS, nest_profiles, whole_profiles
 from reelwords.operators.rankings import top_movie_lists, top_movies
 from reelwords.sources.datasets import save_dataset
@@ -55,7 +55,8 @@ def prepare_profiles(spark: SparkSession, files: RatingFiles, output: str) -> Da
     whole profile per line.
     """
     tables, path = _begin(spark, files, output, "profiles")
-    stored = save_dataset(nest_profiles(weighted_facts(tables).drop("movie_id")), path)
+    user_lines = tables.counted(tables.users.select(*USER_COLUMNS), "user_copies")
+    stored = save_dataset(nest_profiles(replace(tables, users=user_lines), "user_copies"), path)
     per_line = whole_profiles(stored).withColumn("line", F.explode(F.sequence(F.lit(1), "user_copies")))
     return per_line.select(*USER_COLUMNS, "n_ratings", "ratings")
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwords.codes import TRIAL_GENRE, TRIAL_OCCUPATION
+from reelwords.concurrency import run_all
 from reelwords.functions.genres import genre_list
 from reelwords.functions.stats import total
-from reelwords.jobs.concurrency import run_all
 from reelwords.jobs.rating_files import RatingFiles
 from reelwords.operators.cohorts import is_employed_adult
 from reelwords.operators.correlation import correlation_study

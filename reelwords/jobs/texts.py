@@ -7,6 +7,7 @@ from reelwords.codes import REPLACEMENT_LETTERS
 from reelwords.operators.pages import ARTICLE_CONTAINER, ARTICLE_SKIP, html_paragraphs
 from reelwords.operators.small_words import small_word_ratio
 from reelwords.operators.words import replace_letters
+from reelwords.scaling import fill_cores
 from reelwords.sources.datasets import save_dataset, save_text
 from reelwords.sources.word_rows import read_word_rows
 
@@ -19,7 +20,8 @@ def change_word_file(
     Saves ``letter, words, changed`` as a typed dataset in ``output`` and returns it as loaded back.
     """
     # Directly on a file scan this id is the same in a retried task, and it lets equal lines draw apart.
-    changed = replace_letters(read_word_rows(spark, source), letters, seed, F.monotonically_increasing_id())
+    numbered = read_word_rows(spark, source).withColumn("row_id", F.monotonically_increasing_id())
+    changed = replace_letters(fill_cores(numbered), letters, seed, "row_id")
     return save_dataset(changed.select("letter", "words", "changed"), output)
 
 

@@ -3,12 +3,13 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwords.jobs.concurrency import run_all
+from reelwords.concurrency import run_all
 from reelwords.models.word_kmeans import Iteration, WordKMeans, stored_vocabulary
 from reelwords.operators.clusters import Centers, collect_centers, sample_centers
 from reelwords.operators.pages import html_words
@@ -112,6 +113,16 @@ def sweep_settings(
     return load_text(spark, [f"{path}/centers" for path in paths.values()], CENTERS_SCHEMA)
 
 
+def swept_members(spark: SparkSession, output: str, settings: Sequence[Setting] = SWEEP) -> DataFrame:
+    """The members that ``sweep_settings`` has written, each with the ``k`` and ``epsilon`` of its setting."""
+
+    def members(setting: Setting) -> DataFrame:
+        stored = load_text(spark, f"{output}/{setting.folder}/members", MEMBERS_SCHEMA)
+        return stored.select(F.lit(setting.k).alias("k"), F.lit(float(setting.epsilon)).alias("epsilon"), "*")
+
+    return reduce(DataFrame.unionByName, map(members, settings))
+
+
 def _progress_record(iteration: Iteration) -> dict:
     return {
         "round_no": iteration.round_no,

@@ -23,13 +23,11 @@ def _cluster_users(shares: DataFrame, k: int, n_axes: int, seed: int) -> DataFra
     if not largest:
         return shares.select("user_id", F.lit(0).alias("cluster_id"))
     axes = [row.genre for row in largest]
-    on_axis = F.col("genre").isin(axes)
-    mixes = shares.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.when(on_axis, F.struct("genre", "share")))).alias("mix"),
-        F.sum(F.when(on_axis, 0.0).otherwise(F.col("share"))).alias("rest"),
-    )
-    position = F.array_append(F.transform(F.lit(axes), lambda genre: F.zeroifnull(F.col("mix")[genre])), F.col("rest"))
-    points = materialize(mixes.select("user_id", array_to_vector(position).alias("features")))
+    # No genre is the empty string, which leaves that name free for the shared axis.
+    on_axes = shares.withColumn("axis", F.when(F.col("genre").isin(axes), F.col("genre")).otherwise(""))
+    names = [f"axis_{index}" for index in range(len(axes) + 1)]
+    mixes = on_axes.groupBy("user_id").pivot("axis", [*axes, ""]).sum("share").toDF("user_id", *names)
+    points = materialize(mixes.fillna(0).select("user_id", array_to_vector(F.array(names)).alias("features")))
     model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")
 

@@ -10,7 +10,7 @@ from reelwords.sources.folders import materialize
 # Extra viewers assumed for every movie, so that a small audience counts as weak evidence.
 _SHRINKAGE = 10
 # How far a suggestion's own popularity is discounted: 0 not at all, 1 fully.
-_POPULARITY_DISCOUNT = 0.3
+_POPULARITY_DISCOUNT = 0.5
 # How many places of the popularity chart one row of a user's fallback search covers.
 _CHART_PAGE = 10_000
 
@@ -47,7 +47,7 @@ def _best_unseen(scored: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     return top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], k)
 
 
-def recommend_movies(ratings: DataFrame, k: int = 10, per_movie: int = 20, min_users: int = 10) -> DataFrame:
+def recommend_movies(ratings: DataFrame, k: int = 10, per_movie: int = 10, min_users: int = 10) -> DataFrame:
     """For each user, ``k`` movies that others have rated and they have not: ``user_id, rank, movie_id``.
 
     Every movie that a user has seen votes for its ``per_movie`` most related ones. Whoever gets fewer

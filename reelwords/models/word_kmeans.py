@@ -44,7 +44,7 @@ class Iteration:
 
 def stored_vocabulary(occurrences: DataFrame) -> DataFrame:
     """The vocabulary of a table with a ``word`` column, computed once for the many passes to come."""
-    return checkpoint(fill_cores(vocabulary(occurrences), "word"))
+    return checkpoint(fill_cores(vocabulary(occurrences)))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""The steps of clustering words by spelling: drawing centres, assigning words and judging the result.
+"""The steps of clustering words by spelling: drawing centres, assigning words and assessing the result.
 
 Centres are a model whose size the user chooses, not data. They are held as a dict and sent to the tasks.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwords.functions.distance import Distance, word_distance
-from reelwords.functions.spelling import Spellings, nearest_centers
+from reelwords.functions.spelling import nearest_centers
 from reelwords.functions.stats import best, total
 from reelwords.scaling import fill_cores, ranked_list, top_per_group
 from reelwords.sources.folders import materialize
@@ -75,10 +75,10 @@ def assign_clusters(words: DataFrame, centers: Centers, method: Distance | str =
     texts = [centers[cluster_id] for cluster_id in ids]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spellings, id_column, text_column = Spellings(texts), pa.array(ids, pa.int64()), pa.array(texts, pa.string())
+        id_column, text_column = pa.array(ids, pa.int64()), pa.array(texts, pa.string())
         for batch in batches:
             encoded = batch["word"].dictionary_encode()
-            nearest, distances = nearest_centers(Spellings(encoded.dictionary.to_pylist()), spellings, method)
+            nearest, distances = nearest_centers(encoded.dictionary.to_pylist(), texts, method)
             rows = encoded.indices.to_numpy()
             yield (
                 batch.append_column("cluster_id", id_column.take(nearest[rows]))
@@ -134,7 +134,7 @@ def heading_agreement(occurrences: DataFrame, centers: Centers, method: Distance
     share of all occurrences. A lift near 1 means that the cluster says nothing about the heading.
     """
     headed = occurrences.where(F.isnotnull("heading")).groupBy("word", "heading").agg(F.count("*").alias("n"))
-    assigned = assign_clusters(fill_cores(headed, "word", "heading"), centers, method)
+    assigned = assign_clusters(fill_cores(headed), centers, method)
     cells = materialize(assigned.groupBy("cluster_id", "heading").agg(F.sum("n").alias("n")))
     clusters = cells.groupBy("cluster_id").agg(
         F.sum("n").alias("n_occurrences"),

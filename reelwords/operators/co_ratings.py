@@ -26,10 +26,14 @@ _MOMENTS = ("mean_x", "mean_y", "xx", "yy", "xy")
 _PARTIAL_SCHEMA = "owner bigint, partner bigint, n bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
 
 
-def _moments(pair: np.ndarray, first: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The ``_MOMENTS`` of each pair. Scores are taken from the pair's first, so equal ones give exactly 0."""
-    dx, dy = x - x[first][pair], y - y[first][pair]
-    n, sx, sy, sxx, syy, sxy = (np.bincount(pair, terms) for terms in (None, dx, dy, dx * dx, dy * dy, dx * dy))
+def _moments(n: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The ``_MOMENTS`` of consecutive runs of ``n`` scores each.
+
+    Scores are measured from the first of their run, so that a constant run has a spread of exactly 0.
+    """
+    first = np.cumsum(n) - n
+    dx, dy = x - x[first].repeat(n), y - y[first].repeat(n)
+    sx, sy, sxx, syy, sxy = np.add.reduceat([dx, dy, dx * dx, dy * dy, dx * dy], first, axis=1)
     return np.stack([x[first] + sx / n, y[first] + sy / n, sxx - sx * sx / n, syy - sy * sy / n, sxy - sx * sy / n])
 
 
@@ -48,12 +52,13 @@ def _multiply_block(block: pa.Table, min_users: int) -> pa.Table:
         spans = n_later[rows]
         own = np.repeat(rows, spans)
         other = own + 1 + np.arange(len(own)) - np.repeat(np.cumsum(spans) - spans, spans)
-        partners, first, pair, n = np.unique(movie[other], True, True, True)
+        partners, n = np.unique(movie[other], return_counts=True)
         # A split owner's block sees only some of its users, so it cannot rule any partner out.
         kept = is_split[rows[0]] | (n >= min_users)
         if kept.any():
             keys.append(np.stack([np.full_like(partners, movie[rows[0]]), partners, n])[:, kept])
-            moments.append(_moments(pair, first, score[own], score[other])[:, kept])
+            by_partner = np.argsort(movie[other])[kept.repeat(n)]
+            moments.append(_moments(n[kept], score[own[by_partner]], score[other[by_partner]]))
     return pa.table([*np.hstack(keys), *np.hstack(moments)], names=["owner", "partner", "n", *_MOMENTS])
 
 
@@ -128,8 +133,8 @@ def co_rated_pairs(
     A block gets about ``block_work`` products. An audience or a history of more than ``split_above`` is
     split over tasks. Neither setting changes the result.
     """
-    audiences = scores.groupBy("movie_id").agg(F.count("*").alias("audience"))
-    histories = scores.groupBy("user_id").agg(F.count("*").alias("history"))
+    audiences = materialize(scores.groupBy("movie_id").agg(F.count("*").alias("audience")))
+    histories = materialize(scores.groupBy("user_id").agg(F.count("*").alias("history")))
     popular = lookup(scores, audiences.where(F.col("audience") >= min_users), "movie_id")
     sized = lookup(popular, histories, "user_id", skew_of=scores)
 

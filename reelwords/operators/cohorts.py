@@ -40,27 +40,28 @@ def cohort_views_cube(tables: RatingTables) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 when gender, age and occupation are outside the subset.
 
     A plain cube with two distinct counts would copy every fact 24 times. Here the facts first shrink to
-    one row per user and one per cohort and movie, and only those rows are rolled up.
+    one row per user and one per cohort and movie, and only those rows are rolled up. That needs every
+    user to be in one cohort, so that users add up.
     """
-    facts = rating_facts(tables, *DEMOGRAPHICS, "user_id", "movie_id", "rating")
-    finest = facts.groupingSets(
-        [(*DEMOGRAPHICS, "user_id"), (*DEMOGRAPHICS, "movie_id")], *DEMOGRAPHICS, "user_id", "movie_id"
-    ).agg(F.count("*").alias("views"), F.sum("rating").alias("stars"), F.count("rating").alias("rated"))
-
-    rolled_up = F.col("rolled_up")
+    if not tables.unique_ids:
+        raise ValueError("the cube needs each user id on one row")
+    ids = ("user_id", "movie_id")
+    finest = (
+        rating_facts(tables, *DEMOGRAPHICS, *ids, "rating")
+        .groupingSets([(*DEMOGRAPHICS, name) for name in ids], *DEMOGRAPHICS, *ids)
+        .agg(F.count("*").alias("views"), F.sum("rating").alias("stars"), F.count("rating").alias("rated"))
+    )
     subsets = finest.withColumn("rolled_up", F.explode(F.lit(list(range(8))))).withColumns(
-        {name: F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)) for name, bit in zip(DEMOGRAPHICS, (4, 2, 1))}
+        {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in zip(DEMOGRAPHICS, (4, 2, 1))}
     )
-    # A user with one row is in one finest cohort, so users add up; movies must be told apart again.
-    per_id = subsets.groupBy("rolled_up", *DEMOGRAPHICS, "movie_id", *([] if tables.unique_ids else ["user_id"]))
-    of_movie = F.isnotnull("movie_id")
-    merged = per_id.agg(
+    # Each group now gets a row per movie, and one row without a movie that sums up its users.
+    merged = subsets.groupBy("rolled_up", *DEMOGRAPHICS, "movie_id").agg(
         F.count("user_id").alias("users"),
-        *(F.sum(F.when(of_movie, F.col(name))).alias(name) for name in ("views", "stars", "rated")),
+        *(F.expr(f"sum({name}) FILTER (WHERE movie_id IS NULL) AS {name}") for name in ("views", "stars", "rated")),
     )
     return merged.groupBy("rolled_up", *DEMOGRAPHICS).agg(
         F.sum("views").alias("n_views"),
-        (F.sum("users") if tables.unique_ids else F.count("user_id")).alias("n_users"),
+        F.sum("users").alias("n_users"),
         F.count("movie_id").alias("n_movies"),
         F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"),
     )

@@ -146,11 +146,11 @@ def demographic_correlations(tables: RatingTables, attributes: Sequence[str] = (
 
 def occupation_movie_correlation(tables: RatingTables) -> DataFrame:
     """Correlate having an occupation with having seen a movie, for the pairs that some user combines."""
-    seen = rating_facts(tables.having("occupation"), "user_id", "occupation", "movie_id")
+    seen = materialize(rating_facts(tables.having("occupation"), "user_id", "occupation", "movie_id").distinct())
     occupations = materialize(seen.groupBy("occupation").agg(F.count_distinct("user_id").alias("n_occupation")))
     cells = (
         seen.groupBy("occupation", "movie_id")
-        .agg(F.count_distinct("user_id").alias("n_both"))
+        .agg(F.count("*").alias("n_both"))
         .withColumn("n_movie", F.sum("n_both").over(Window.partitionBy("movie_id")))
     )
     counts = ("n_occupation", "n_movie", "n_both")

@@ -64,7 +64,7 @@ def _lanes_blanked(words: DataFrame, max_distance: int) -> DataFrame:
     Lane i holds every eighth letter from position i, so a word has a few dozen keys however long it is.
     In a short word a lane is one position, and it also gets the keys with fewer blanks.
     """
-    masks = [mask for mask in range(1 << _N_LANES) if mask.bit_count() <= max_distance]
+    masks = [mask for mask in range(1, 1 << _N_LANES) if mask.bit_count() <= max_distance]
     every_eighth = f"(?s)(.).{{0,{_N_LANES - 1}}}"
     lanes = [F.regexp_replace(F.substr("word", F.lit(lane + 1)), every_eighth, "$1") for lane in range(_N_LANES)]
     keyed = words.withColumns({"length": F.length("word"), "lanes": F.array(lanes)})
@@ -82,21 +82,26 @@ def nearest_known_words(words: DataFrame, known: DataFrame, max_distance: int =
     Ties in ``distance`` go to the more frequent word, then the first in code-point order. Both columns
     are null if every known word differs in more than ``max_distance`` positions. The result is exact.
     """
-    if not 0 <= max_distance <= _N_LANES // 2:
-        raise ValueError(f"max_distance must be from 0 to {_N_LANES // 2}")
+    if not 1 <= max_distance <= _N_LANES // 2:
+        raise ValueError(f"max_distance must be from 1 to {_N_LANES // 2}")
+    known = materialize(known)
+    checked = materialize(words.select("word").join(known, "word", "left"))
+    themselves = checked.where("freq IS NOT NULL").selectExpr("word", "word AS nearest", "0 AS distance")
+    wanted = _lanes_blanked(fill_cores(checked.where("freq IS NULL").select("word")), max_distance)
+
     key = ["rest", "length", "mask"]
     # Of the short words under one key only the commonest can win; a nearer one shares a narrower key.
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("freq"), "word"))
     offers = (
-        _lanes_blanked(fill_cores(known, "word"), max_distance)
+        _lanes_blanked(fill_cores(known), max_distance)
         .withColumn("place", place)
         .where((F.col("place") == 1) | (F.col("length") > _N_LANES))
         .withColumnRenamed("word", "nearest")
     )
-    wanted = _lanes_blanked(fill_cores(words.select("word"), "word"), max_distance)
     candidates = wanted.join(offers.hint("merge"), key, "left").withColumn("distance", hamming("word", "nearest"))
     ranked = F.when(F.col("distance") <= max_distance, F.struct("distance", F.negative("freq"), "nearest"))
-    return candidates.groupBy("word").agg(F.min(ranked).alias("best")).select("word", "best.nearest", "best.distance")
+    matched = candidates.groupBy("word").agg(F.min(ranked).alias("best"))
+    return matched.select("word", "best.nearest", "best.distance").unionByName(themselves)
 
 
 def _shuffled_spellings(batches: Iterator[pa.RecordBatch], n_orders: int, seed: int) -> Iterator[pa.RecordBatch]:
@@ -144,7 +149,7 @@ def approx_nearest_words(
     order. By default the number of orders grows slowly with the vocabulary, to keep such misses rare.
     Sorting is by range, so words that share most of their letters form no hot bucket.
     """
-    words = checkpoint(fill_cores(vocabulary.select("word"), "word"))
+    words = checkpoint(fill_cores(vocabulary.select("word")))
     n_orders = n_orders or max(8, math.ceil(1.5 * words.count() ** 0.2))
     in_order = (
         words.mapInArrow(lambda batches: _shuffled_spellings(batches, n_orders, seed), "key string, word string")

@@ -47,14 +47,14 @@ def html_paragraphs(pages: DataFrame, container: str | None = None, skip: int =
     ``container`` is a tag name or ``#id``. ``para_idx`` counts from 0, and the first ``skip`` paragraphs
     of each page are left out. Empty paragraphs stay.
     """
-    spread = fill_cores(pages.select("page_id", "html"), "page_id")
+    spread = fill_cores(pages.select("page_id", "html"))
     listed = spread.select("page_id", F.posexplode(paragraphs_of("html", container)).alias("para_idx", "paragraph"))
     return listed.where(F.col("para_idx") >= skip).select("page_id", "para_idx", "paragraph.*")
 
 
 def html_words(pages: DataFrame, without: Collection[str] = ()) -> DataFrame:
     """Every word of every page with its case, head and menus included: ``page_id, pos, word``."""
-    spread = fill_cores(pages.select("page_id", "html"), "page_id")
+    spread = fill_cores(pages.select("page_id", "html"))
     return tokenize(spread.select("page_id", text_of("html", without).alias("text")), lower=False)
 
 

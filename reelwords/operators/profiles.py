@@ -1,15 +1,17 @@
 """Nested user profiles: a user's attributes with one ``(title, rating, genres)`` entry per fact.
 
 An ordinary profile is one row. One array cannot hold the history of, say, a shared kiosk account, so a
-profile beyond ``part_size`` entries is spread over several rows, told apart by ``part``.
+profile beyond ``part_size`` ratings is spread over several rows, told apart by ``part``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.functions.stats import total
-from reelwords.operators.facts import DEMOGRAPHICS
-from reelwords.scaling import first_per_group, lookup
+from reelwords.operators.facts import DEMOGRAPHICS, RatingTables, rating_facts
+from reelwords.scaling import lookup, shuffle_partitions
 from reelwords.sources.folders import materialize
 
 USER_COLUMNS = ("user_id", *DEMOGRAPHICS)
@@ -17,43 +19,36 @@ ENTRY_FIELDS = ("title", "rating", "genres")
 PART_SIZE = 100_000
 
 
-def _in_parts(entries: DataFrame, oversized: DataFrame, part_size: int) -> DataFrame:
-    """Give each entry its ``part`` and the user's ``n_parts``, dealing out those of oversized users."""
-    tagged = lookup(entries, oversized, "user_id", "left")
-    ordinary = tagged.where(F.isnull("n_parts")).withColumns({"n_parts": F.lit(1), "part": F.lit(0)})
+def _in_parts(ratings: DataFrame, part_size: int) -> DataFrame:
+    """Give each rating its user's ``n_parts`` and a ``part``, dealing out those of oversized users."""
+    sizes = ratings.groupBy("user_id").agg(F.ceil(F.count("*") / part_size).cast("int").alias("n_parts"))
+    oversized = materialize(sizes.where("n_parts > 1"))
+    single_part = {"n_parts": F.lit(1), "part": F.lit(0)}
+    if oversized.isEmpty():
+        return ratings.withColumns(single_part)
 
-    # Equal entries hash alike, so they are counted first and then dealt out in short runs.
+    # Equal ratings hash alike, so they are counted, dealt out in short runs, and only then restored.
     run_length = max(1, part_size // 16)
-    identity = [name for name in tagged.columns if name != "n_facts"]
-    repeats = tagged.where(F.isnotnull("n_parts")).groupBy(identity).agg(F.sum("n_facts").alias("left"))
-    runs = repeats.withColumn("left", F.explode(F.sequence("left", F.lit(1), F.lit(-run_length))))
-    dealt = runs.withColumns(
-        {"n_facts": F.least("left", F.lit(run_length)), "part": F.pmod(F.hash("entry", "left"), "n_parts")}
+    dealt = (
+        lookup(ratings, oversized, "user_id")
+        .groupBy(*ratings.columns, "n_parts")
+        .count()
+        .withColumn("remaining", F.explode(F.sequence("count", F.lit(1), F.lit(-run_length))))
+        .withColumn("part", F.pmod(F.hash(*ratings.columns, "remaining"), "n_parts"))
+        .repartition(shuffle_partitions(ratings.sparkSession), "user_id", "part")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("remaining", F.lit(run_length)))))
     )
-    return ordinary.unionByName(dealt.drop("left"))
+    ordinary = lookup(ratings, oversized, "user_id", "left_anti").withColumns(single_part)
+    return ordinary.unionByName(dealt.select(ordinary.columns))
 
 
-def nest_profiles(facts: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
-    """Nest facts into rows of ``n_parts, part, n_ratings`` and a sorted list of ``ratings``.
-
-    ``facts`` has ``user_id`` and the ``ENTRY_FIELDS``. If it has ``n_facts``, each row gives that many
-    entries. All its other columns must describe the user, and are kept.
-    """
-    attributes = [name for name in facts.columns if name not in (*ENTRY_FIELDS, "n_facts")]
-    n_facts = F.col("n_facts") if "n_facts" in facts.columns else F.lit(1)
-    entries = facts.select(*attributes, F.struct(*ENTRY_FIELDS).alias("entry"), n_facts.alias("n_facts"))
-
-    sizes = entries.groupBy("user_id").agg(F.ceil(F.sum("n_facts") / part_size).cast("int").alias("n_parts"))
-    oversized = materialize(sizes.where(F.col("n_parts") > 1))
-    if oversized.isEmpty():
-        entries = entries.withColumns({"n_parts": F.lit(1), "part": F.lit(0)})
-    else:
-        entries = _in_parts(entries, oversized, part_size)
-
-    repeated = F.array_repeat("entry", F.col("n_facts").cast("int"))
-    return entries.groupBy(*attributes, "n_parts", "part").agg(
-        F.sum("n_facts").alias("n_ratings"), F.sort_array(F.flatten(F.collect_list(repeated))).alias("ratings")
-    )
+def nest_profiles(tables: RatingTables, *more_user_columns: str, part_size: int = PART_SIZE) -> DataFrame:
+    """Nest the facts into rows of ``USER_COLUMNS``, ``n_parts, part, n_ratings`` and sorted ``ratings``."""
+    ratings = _in_parts(tables.ratings.select("user_id", "movie_id", "rating"), part_size)
+    row = (*USER_COLUMNS, *more_user_columns, "n_parts", "part")
+    facts = rating_facts(replace(tables, ratings=ratings), *row, *ENTRY_FIELDS)
+    entries = F.sort_array(F.collect_list(F.struct(*ENTRY_FIELDS)))
+    return facts.groupBy(*row).agg(F.count("*").alias("n_ratings"), entries.alias("ratings"))
 
 
 def whole_profiles(profiles: DataFrame) -> DataFrame:
@@ -78,24 +73,29 @@ def flatten_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.select(*USER_COLUMNS, F.inline("ratings"))
 
 
-def extend_profiles(stored: DataFrame, delivered: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
-    """The rows to upsert by ``user_id, part`` so that the ``stored`` profiles gain the ``delivered`` ones.
+def extend_profiles(stored: DataFrame, delivery: RatingTables, part_size: int = PART_SIZE) -> DataFrame:
+    """The rows to upsert by ``user_id, part`` so that the ``stored`` profiles gain a delivery's facts.
 
     New entries go into a user's last part while it has room, and into further parts after that, so a
-    long history is never rewritten. ``n_new`` counts the delivered entries in each row.
+    long history is neither moved nor rewritten. ``n_new`` counts the delivered entries in each row.
     """
-    last = first_per_group(stored, ["user_id"], [F.desc("part")]).select(
-        "user_id", F.struct("part", "n_ratings", "ratings").alias("last")
+    ends = stored.groupBy("user_id").agg(
+        F.max("part").alias("last_part"), F.max_by("n_ratings", "part").alias("last_size")
     )
-    fits = (F.col("part") == 0) & (F.col("last.n_ratings") + F.col("n_ratings") <= part_size)
-    next_part = F.coalesce(F.col("last.part") + 1, F.lit(0)) + F.col("part")
-    merged = F.sort_array(F.concat("last.ratings", "ratings"))
-    return lookup(delivered, last, "user_id", "left").select(
-        *USER_COLUMNS,
-        F.when(fits, F.col("last.part")).otherwise(next_part).alias("part"),
-        (F.when(fits, F.col("last.n_ratings")).otherwise(0) + F.col("n_ratings")).alias("n_ratings"),
-        F.col("n_ratings").alias("n_new"),
-        F.when(fits, merged).otherwise(F.col("ratings")).alias("ratings"),
+    raters = delivery.users.join(delivery.ratings.select("user_id").distinct(), "user_id", "left_semi")
+    users = materialize(raters.join(ends, "user_id", "left"))
+    delivered = nest_profiles(replace(delivery, users=users), "last_part", "last_size", part_size=part_size)
+
+    key = ["user_id", "part"]
+    fits = (F.col("part") == 0) & (F.col("last_size") + F.col("n_ratings") <= part_size)
+    part = F.when(fits, F.col("last_part")).otherwise(F.zeroifnull(F.col("last_part") + 1) + F.col("part"))
+    last_parts = stored.join(users.select("user_id", "last_part").toDF(*key), key, "left_semi")
+    merged = F.sort_array(F.concat(F.coalesce("earlier", F.array()), "ratings"))
+    return (
+        delivered.withColumn("part", part)
+        .join(last_parts.select(*key, F.col("ratings").alias("earlier")), key, "left")
+        .select(*USER_COLUMNS, "part", F.col("n_ratings").alias("n_new"), merged.alias("ratings"))
+        .withColumn("n_ratings", F.size("ratings"))
     )
 
 

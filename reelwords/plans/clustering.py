@@ -24,7 +24,7 @@ def start_centers(spark: SparkSession, data_dir: str) -> dict[int, str]:
 
 
 def _vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fill_cores(vocabulary(load_table(spark, data_dir, "word_list")), "word")
+    return fill_cores(vocabulary(load_table(spark, data_dir, "word_list")))
 
 
 def sample_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +167,13 @@ def cluster_page_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_clusters.cluster_page_words(load_table(spark, data_dir, "article_pages"), output)
 
 
+def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word's cluster under the three coarsest settings, to see how clusters split as K grows."""
+    output, coarsest = scratch_folder(spark, "sweep"), word_clusters.SWEEP[:3]
+    word_clusters.sweep_settings(load_table(spark, data_dir, "word_list"), output, coarsest)
+    return word_clusters.swept_members(spark, output, coarsest)
+
+
 def kmeans_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the word list under the nine standard settings, store each, and return all their centres."""
     swept = word_clusters.sweep_settings(load_table(spark, data_dir, "word_list"), scratch_folder(spark, "sweep"))

@@ -25,7 +25,9 @@ def read_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-PAGE_CHECKSUMS_SQL = "SELECT page_id, length(html) AS n_chars, sha256(html) AS sha256 FROM article_pages WHERE html <> ''"
+PAGE_CHECKSUMS_SQL = """
+SELECT page_id, length(html) AS n_chars, sha256(html) AS sha256 FROM article_pages WHERE html <> ''
+"""
 
 
 def html_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:

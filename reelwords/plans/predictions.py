@@ -9,7 +9,7 @@ from reelwords.models import audiences, biases, favourites, recommender, stars
 from reelwords.operators.facts import RatingTables
 from reelwords.sources.tables import load_table
 
-# Deliveries from this day on are kept out of training, so that the models can be judged on them.
+# Deliveries from this day on are kept out of training, so that the models can be evaluated on them.
 HELD_OUT_FROM = datetime.date(2023, 11, 1)
 
 

@@ -38,8 +38,7 @@ RATING_FACTS_SQL = f"SELECT user_id, gender, age, occupation, movie_id, title, g
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's attributes with a nested list of all they rated; very long lists come in parts."""
-    tables = RatingTables.load(spark, data_dir)
-    return profiles.nest_profiles(facts.rating_facts(tables, *profiles.USER_COLUMNS, *profiles.ENTRY_FIELDS))
+    return profiles.nest_profiles(RatingTables.load(spark, data_dir))
 
 
 def flatten_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

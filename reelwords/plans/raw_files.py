@@ -6,8 +6,8 @@ same readers and jobs as the command line does, with their outputs in a scratch
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwords.concurrency import run_all
 from reelwords.jobs import rating_files
-from reelwords.jobs.concurrency import run_all
 from reelwords.jobs.rating_files import RatingFiles
 from reelwords.jobs.ratings_report import ratings_report
 from reelwords.operators.audit import faulty_lines
@@ -55,7 +55,9 @@ def _parsed_lines_sql(table: str, **fields: str) -> str:
     """
 
 
-PARSED_RATINGS_SQL = _parsed_lines_sql("rating_lines", user_id="BIGINT", movie_id="BIGINT", rating="INT", seconds="TEXT")
+PARSED_RATINGS_SQL = _parsed_lines_sql(
+    "rating_lines", user_id="BIGINT", movie_id="BIGINT", rating="INT", seconds="TEXT"
+)
 PARSED_MOVIES_SQL = _parsed_lines_sql("movie_lines", movie_id="BIGINT", title="TEXT", genres="TEXT")
 PARSED_USERS_SQL = _parsed_lines_sql(
     "user_lines", user_id="BIGINT", gender="TEXT", age="INT", occupation="INT", zip="TEXT"
@@ -107,7 +109,7 @@ def validate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FAULTY_LINES_SQL = f"""
 WITH r AS ({PARSED_RATINGS_SQL}), m AS ({PARSED_MOVIES_SQL}), u AS ({PARSED_USERS_SQL}),
-judged (file_name, line_id, line, reason) AS (
+labelled (file_name, line_id, line, reason) AS (
     SELECT 'ratings', line_id, line, coalesce(reason, CASE
         WHEN movie_id NOT IN (SELECT movie_id FROM m WHERE m.reason IS NULL) THEN 'unknown_movie'
         WHEN user_id NOT IN (SELECT user_id FROM u WHERE u.reason IS NULL) THEN 'unknown_user' END) FROM r
@@ -115,7 +117,7 @@ judged (file_name, line_id, line, reason) AS (
         WHEN line_id > min(line_id) OVER (PARTITION BY movie_id, reason) THEN 'repeated_id' END) FROM m
     UNION ALL SELECT 'users', line_id, line, coalesce(reason, CASE
         WHEN line_id > min(line_id) OVER (PARTITION BY user_id, reason) THEN 'repeated_id' END) FROM u)
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM labelled WHERE reason IS NOT NULL
 """
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelwords.functions.distance import Distance
 from reelwords.operators import neighbours, word_pairs
 from reelwords.operators.words import vocabulary
+from reelwords.scaling import fill_cores
 from reelwords.sources.tables import load_table
 from reelwords.sources.word_rows import split_words
 
@@ -29,7 +30,7 @@ def _vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pair_distances(spark: SparkSession, data_dir: str, method: Distance) -> DataFrame:
-    scored = word_pairs.word_distances(load_table(spark, data_dir, "word_pairs"), method=method)
+    scored = word_pairs.word_distances(fill_cores(load_table(spark, data_dir, "word_pairs")), method=method)
     return scored.select("pair_id", "distance")
 
 
@@ -72,7 +73,7 @@ BEST_PADDED_DISTANCES_SQL = f"SELECT pair_id, (list_min(h) + len(h) - 1)::INT AS
 
 def distance_length_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the mean distance favours short words, set against the best-alignment distance."""
-    return word_pairs.distance_length_bias(load_table(spark, data_dir, "word_pairs"))
+    return word_pairs.distance_length_bias(fill_cores(load_table(spark, data_dir, "word_pairs")))
 
 
 DISTANCE_LENGTH_BIAS_SQL = f"""

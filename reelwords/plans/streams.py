@@ -133,7 +133,9 @@ def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_labels.labelled_words(spark, _backfill_words(spark, data_dir, word_labels.start_labelling))
 
 
-LABELLED_WORDS_SQL = f"SELECT word_id, word, cluster_id, distance FROM word_list JOIN ({ASSIGNED_WORDS_SQL}) USING (word)"
+LABELLED_WORDS_SQL = f"""
+SELECT word_id, word, cluster_id, distance FROM word_list JOIN ({ASSIGNED_WORDS_SQL}) USING (word)
+"""
 
 
 def stream_word_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,13 @@ def _word_counts_sql(texts: str) -> str:
 
 
 DOCUMENT_WORDS_SQL = _word_counts_sql("documents")
-PARAGRAPH_WORDS_SQL = _word_counts_sql("(SELECT lang, source, unnest(string_split(text, chr(10))) AS text FROM documents)")
+PARAGRAPH_WORDS_SQL = _word_counts_sql(
+    "(SELECT lang, source, unnest(string_split(text, chr(10))) AS text FROM documents)"
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fill_cores(load_table(spark, data_dir, "documents"), "doc_id")
+    return fill_cores(load_table(spark, data_dir, "documents"))
 
 
 def _word_file(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -113,8 +115,8 @@ WORD_ROW_LENGTHS_SQL = f"SELECT words, len(words)::INT AS n_words FROM ({WORD_RO
 
 def replace_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word line with a random letter of every word replaced; a line's draws depend on its id alone."""
-    lines = load_table(spark, data_dir, "word_lines")
-    return words.replace_letters(lines.select("line_id", word_rows.split_words("line").alias("words")), row_id="line_id")
+    rows = load_table(spark, data_dir, "word_lines").select("line_id", word_rows.split_words("line").alias("words"))
+    return words.replace_letters(fill_cores(rows), row_id="line_id")
 
 
 def replace_letters_job(spark: SparkSession, data_dir: str) -> DataFrame:

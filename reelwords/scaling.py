@@ -3,11 +3,13 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwords.sources.folders import checkpoint
+from reelwords.sources.tables import literal_table
 
 SALT = "_salt"
 SEGMENT = "segment"
@@ -32,13 +34,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
-def fill_cores(frame: DataFrame, *key: str) -> DataFrame:
+def fill_cores(frame: DataFrame) -> DataFrame:
     """Spread an input that has too few row groups to occupy the cluster, ahead of costly per-row work.
 
-    ``key`` must be about unique. A large input already has enough splits and is not shuffled.
+    A large input already has enough splits and is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *key) if estimated_bytes(frame) < cores * _ROW_GROUP_BYTES else frame
+    return frame.repartition(cores) if estimated_bytes(frame) < cores * _ROW_GROUP_BYTES else frame
 
 
 @dataclass(frozen=True)
@@ -135,21 +137,21 @@ def ranked_list(value: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct("rank", entry.alias("entry"))))["entry"]
 
 
-def in_segments(frame: DataFrame, order: Sequence[Column | str], n_segments: int | None = None) -> DataFrame:
+def in_segments(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut ``frame`` into even, consecutive ranges of ``order``, numbered in a ``SEGMENT`` column.
 
     A running total can then be taken per segment and shifted by the totals of the earlier segments,
     instead of in one task. The checkpoint fixes the ranges, which Spark draws by sampling.
     """
-    ranged = frame.repartitionByRange(n_segments or shuffle_partitions(frame.sparkSession), *order)
+    ranged = frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *order)
     return checkpoint(ranged.withColumn(SEGMENT, F.spark_partition_id()))
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in a total ``order``, without moving them into one task."""
     segmented = in_segments(frame, order)
-    earlier = Window.orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = segmented.groupBy(SEGMENT).count().select(SEGMENT, F.sum("count").over(earlier).alias("_before"))
+    sizes = dict(sorted(segmented.groupBy(SEGMENT).count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    offsets = literal_table(frame.sparkSession, starts, f"{SEGMENT} int, _before bigint")
     within = F.row_number().over(Window.partitionBy(SEGMENT).orderBy(*order))
-    numbered = segmented.join(offsets, SEGMENT).withColumn(name, F.coalesce("_before", F.lit(0)) + within)
-    return numbered.drop(SEGMENT, "_before")
+    return segmented.join(offsets, SEGMENT).withColumn(name, F.col("_before") + within).drop(SEGMENT, "_before")

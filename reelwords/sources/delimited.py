@@ -12,13 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwords.concurrency import run_all
 from reelwords.functions.genres import genre_list
 from reelwords.sources.datasets import save_dataset
-from reelwords.sources.folders import entries
+from reelwords.sources.folders import entries, materialize
 
 SEPARATOR = "::"
 FIELD_COUNT = "field_count"
 NOT_INTEGER = "not_integer"
+FAULT_COLUMNS = ("file_name", "path", "line", "reason")
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,10 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     Works on batch and streaming DataFrames alike, without a shuffle.
     """
+    # Splitting at one character, which no line contains, saves compiling a pattern for every line.
+    fields = F.split(F.replace("line", F.lit(SEPARATOR), F.lit("\n")), "\n")
     # Filters stay above a generator, so each line is split once rather than once per tested field.
-    split = lines.select("*", F.explode(F.array(F.split("line", SEPARATOR))).alias("_fields"))
+    split = lines.select("*", F.explode(F.array(fields)).alias("_fields"))
     typed = split.withColumns(
         {
             name: _typed(F.get("_fields", index), sql_type)
@@ -67,13 +71,14 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def parse_text(text: DataFrame, layout: Layout, encoding: str = "UTF-8") -> DataFrame:
-    """``parse_lines`` for the output of Spark's text source, noting where each line came from."""
+    """``parse_lines`` for the output of Spark's text source. The ``FAULT_COLUMNS`` are null on good lines."""
     # The text source hands over a line's bytes unchecked, so a one-byte encoding can still be applied.
     line = F.col("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
     lines = text.select(
         F.lit(layout.name).alias("file_name"), F.col("_metadata.file_path").alias("path"), line.alias("line")
     )
-    return parse_lines(lines, layout)
+    is_bad = F.isnotnull("reason")
+    return parse_lines(lines, layout).withColumns({name: F.when(is_bad, F.col(name)) for name in FAULT_COLUMNS})
 
 
 def read_delimited(
@@ -85,22 +90,20 @@ def read_delimited(
 ) -> list[DataFrame]:
     """Read each ``(path, layout)`` into the fields of its good lines.
 
+    The text is parsed once, into a scratch table, so later passes read only the columns that they need.
+
     Bad lines are never dropped silently. They are saved as ``file_name, path, line, reason`` in the
     ``quarantine`` folder, where each read adds a partition with the next ``attempt`` number. With
     ``strict``, or without such a folder, they raise ``BadLineError``. Older files may need the
     ``encoding`` ISO-8859-1.
     """
-    parsed = [(parse_text(spark.read.text(path), layout, encoding), layout) for path, layout in files]
-    is_bad = F.isnotnull("reason")
-    bad = reduce(
-        DataFrame.unionByName,
-        [lines.where(is_bad).select("file_name", "path", "line", "reason") for lines, _ in parsed],
-    )
+    parsed = run_all(spark, materialize, (parse_text(spark.read.text(path), kind, encoding) for path, kind in files))
+    bad = reduce(DataFrame.union, (lines.select(*FAULT_COLUMNS) for lines in parsed)).where("reason IS NOT NULL")
     if quarantine is not None:
         bad = save_dataset(bad, f"{quarantine}/attempt={len(entries(spark, quarantine)) + 1}")
     if (strict or quarantine is None) and (example := bad.first()):
         raise BadLineError(f"{example.reason} in {example.path}: {example.line!r}")
-    return [lines.where(~is_bad).select(*layout.fields) for lines, layout in parsed]
+    return [lines.where("reason IS NULL").drop(*FAULT_COLUMNS) for lines in parsed]
 
 
 def rated_at(time: Column) -> Column:

@@ -104,9 +104,23 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, so later plans know its true size and can prune it."""
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for applications that never end: the scratch table is removed after the block."""
+    folder = scratch_folder(frame.sparkSession, "table")
+    try:
+        yield _store(frame, folder)
+    finally:
+        file_system, location = _locate(frame.sparkSession, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

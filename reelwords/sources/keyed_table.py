@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from reelwords.scaling import first_per_group
 from reelwords.sources.datasets import load_dataset, save_dataset
-from reelwords.sources.folders import entries, materialize
+from reelwords.sources.folders import entries, materialized
 from reelwords.sources.tables import literal_table
 
 _SNAPSHOT_SUFFIX = ".snapshot"
@@ -44,7 +44,7 @@ class KeyedTable:
         return self._load(self._change_folders()[change_id])
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those that agree with ``matching`` on its key columns."""
+        """The current rows: all of them, or those whose key columns agree with a distinct row of ``matching``."""
         parts = [self._load(folder) for folder in self._live_folders()]
         if not parts:
             return literal_table(self.spark, [], self.schema)
@@ -72,9 +72,9 @@ class KeyedTable:
         """Upsert by adding ``amounts``, one row per key, to the stored values of all other columns."""
         if self.has_change(change_id):
             return
-        amounts = materialize(amounts)
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        self.upsert(amounts.unionByName(self.read(amounts)).groupBy(self.keys).agg(*sums), change_id)
+        with materialized(amounts) as added:
+            self.upsert(added.unionByName(self.read(matching=added)).groupBy(self.keys).agg(*sums), change_id)
 
     def _commit(self, rows: DataFrame, suffix: str) -> None:
         number = max((int(folder[:9]) for folder in entries(self.spark, self.path)), default=0) + 1

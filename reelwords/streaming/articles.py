@@ -29,10 +29,11 @@ def start_article_shares(
     """Keep ``article_shares_table`` current. A fetch older than the stored one is not even parsed."""
     articles = article_shares_table(pages.sparkSession, output)
     recency = F.struct("fetched_at", "page_id")
+    is_newer = F.isnull("stored") | (recency > F.col("stored"))
 
     def apply(fetches: DataFrame, change_id: str) -> None:
         stored = articles.read(matching=fetches.select("url").distinct()).select("url", recency.alias("stored"))
-        newer = newest_fetches(fetches).join(stored, "url", "left").where(F.isnull("stored") | (recency > F.col("stored")))
+        newer = newest_fetches(fetches).join(stored, "url", "left").where(is_newer)
         parsed = newer.withColumn("texts", paragraphs_of("html", container)["text"])
         paragraphs = parsed.withColumn("text", F.explode_outer(F.slice("texts", skip + 1, F.size("texts"))))
         articles.upsert(small_word_totals(paragraphs, ["url", "fetched_at", "page_id"]), change_id)

@@ -19,15 +19,8 @@ def start_ingest(text: DataFrame, output: str, interval: str | None = None) -> S
 
     Both are partitions of one sink, so each line is read once and a batch commits to both or to neither.
     """
-    is_bad = F.isnotnull("reason")
-    rows = parse_text(text, RATINGS).select(
-        "user_id",
-        "movie_id",
-        "rating",
-        rated_at(F.col("time")).alias("rated_at"),
-        *(F.when(is_bad, F.col(name)).alias(name) for name in ("path", "line", "reason")),
-        F.when(is_bad, _QUARANTINED).otherwise(_ACCEPTED).alias("status"),
-    )
+    status = F.when(F.isnull("reason"), _ACCEPTED).otherwise(_QUARANTINED)
+    rows = parse_text(text, RATINGS).withColumns({"rated_at": rated_at(F.col("time")), "status": status}).drop("time")
     return start_appending(rows, output, interval, partition_by=("status",))
 
 

@@ -35,12 +35,12 @@ def _resumable(stream: DataFrame, output: str, interval: str | None) -> DataStre
 def start_batches(
     stream: DataFrame, output: str, apply: Callable[[DataFrame, str], None], interval: str | None = None
 ) -> StreamingQuery:
-    """Call ``apply(rows, change_id)`` for each batch of new or updated rows.
+    """Call ``apply(rows, change_id)`` for each batch of new rows.
 
     A batch that was interrupted comes again with the same rows and the same id. A ``KeyedTable`` skips
     an id that it has committed, so each batch takes effect exactly once.
     """
-    writer = _resumable(stream, output, interval).outputMode("update")
+    writer = _resumable(stream, output, interval)
     return writer.foreachBatch(lambda rows, batch_no: apply(rows, f"batch-{batch_no}")).start()
 
 

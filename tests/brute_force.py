@@ -1,6 +1,7 @@
 """Slow, literal versions of the definitions, for results that SQL cannot state."""
 
 import math
+import operator
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
@@ -22,7 +23,7 @@ def small_word_figures(*texts):
 
 
 def hamming(a, b):
-    return sum(x != y for x, y in zip(a, b))
+    return sum(map(operator.ne, a, b))
 
 
 @cache

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -16,8 +17,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "reelwords-tests",
         {
-            "spark.master": "local[4]",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.default.parallelism": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -29,6 +31,8 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -46,7 +50,7 @@ def no_broadcasts(spark):
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """Tables with enough rows to judge the accuracy of models and estimates."""
+    """Tables with enough rows to measure the accuracy of models and estimates."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -59,6 +63,25 @@ def data_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def finished_queries(request, spark, data_dir, medium_dir):
+    """Run the queries of all selected tests side by side; on small tables each one mostly waits."""
+    folders = {"data_dir": data_dir, "medium_dir": medium_dir}
+    wanted = dict.fromkeys(mark.args for item in request.session.items for mark in item.iter_markers("runs"))
+
+    def run(query, folder):
+        return query(spark, folders[folder]).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {arguments: pool.submit(run, *arguments) for arguments in wanted}
+
+
+@pytest.fixture
+def result(request, finished_queries):
+    """The rows, as an Arrow table, of the query that the test ``runs``."""
+    return finished_queries[request.node.get_closest_marker("runs").args].result()
+
+
 def _database(folder):
     with duckdb.connect() as connection:
         for name in SCHEMAS:

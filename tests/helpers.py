@@ -8,12 +8,18 @@ import math
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from reelwords.operators.facts import RatingTables
 from reelwords.sources.tables import SCHEMAS, literal_table, table_path
 
 
+def runs(query, folder="data_dir"):
+    """Mark a test as wanting the ``result`` of a ready-made query on the tables of a folder fixture."""
+    return pytest.mark.runs(query, folder)
+
+
 def day(text):
     return datetime.date.fromisoformat(text)
 

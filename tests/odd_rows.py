@@ -16,13 +16,13 @@ ODD_ARTICLES = (
     "just text, no markup",
     "<p>No container</p>",
     '<div id="mw-content-text"><p>Only the fact box',
-    "﻿<DIV ID=mw-content-text>\r\n<P>box<P CLASS='a>b'>The <b>cat &amp;amp; a dog<p></p><p>In town</div><p>out",
+    "\ufeff<DIV ID=mw-content-text>\r\n<P>box<P CLASS='a>b'>The <b>cat &amp;amp; a dog<p></p><p>In town</div><p>out",
     '<div data-id="mw-content-text"><p>a<p>b</div><div title=" id=x" id="mw-content-text"><p>c<p>d</div>',
     '<div id="mw-content-text"><p>box</p><h2>\n One <i>two</i> </h2><h2>Three</h2><div><p>deep</div>tail'
     "<p>x<!-- <p>no --><br>y</span></i>z<ul><li>not in p</ul></p><table><tr><td><p>cell<td>next</table></div>"
     '<div id="mw-content-text"><p>second container</p></div>',
     '<script>s = "<div id=mw-content-text><p>&amp; "</script><style>p > b { }</style>'
-    '<div id="mw-content-text"><p>box<p>1 < 2 &eacute;t&#xE9;&nbsp;\U0001d49c é THE\tan \U0001f331 on</div>',
+    '<div id="mw-content-text"><p>box<p>1 < 2 &eacute;t&#xE9;&nbsp;\U0001d49c e\u0301 THE\tan \U0001f331 on</div>',
 )
 
 ODD_ROWS = {
@@ -131,7 +131,7 @@ ODD_ROWS = {
         ("", "en", "odd"),
         ("123 !!\n\n", "wordless", "wordless"),
         ("The cat and the dog.", None, None),
-        ("In 2015, a café's Sci-Fi\nthe\tend \U0001d49c é A", "EN", "odd"),
+        ("In 2015, a café's Sci-Fi\nthe\tend \U0001d49c e\u0301\u00a0A", "EN", "odd"),
         ("the a\n a-n  o.r \nin", None, "odd"),
     ),
     "word_list": _numbered(
@@ -141,7 +141,7 @@ ODD_ROWS = {
         ("", "The"),
         ("Odd", "\U0001d49che"),
         ("Odd", "Ａhe"),
-        ("odd", "é"),
+        ("odd", "e\u0301"),
         ("Odd", "ab" * 70),
         ("Odd", "ab" * 69 + "aa"),
         ("Odd", "a\nb$1\\c.d*efgh"),
@@ -162,7 +162,7 @@ ODD_ROWS = {
         ("an", "banana"),
         ("banana", "an"),
         ("cat ", "cat"),
-        ("é", "é"),
+        ("é", "e\u0301"),
         ("\U0001d49cb", "\U0001d49eb"),
         ("ab" * 100, "ba" * 300),
     ),

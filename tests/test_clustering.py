@@ -14,7 +14,7 @@ from reelwords.plans import clustering
 from reelwords.plans.spelling import VOCABULARY_SQL
 from reelwords.sources.tables import literal_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, json_files, modification_times, rows_of, table, vocabulary_table
+from tests.helpers import assert_same_rows, json_files, modification_times, rows_of, runs, table, vocabulary_table
 
 ASSIGNED_SCHEMA = "word string, freq bigint, cluster_id bigint, center string, distance double"
 PETS = {"car": 1, "cat": 2, "cot": 1, "dig": 1, "dog": 2, "hamster": 3, "rat": 1, "parrot": 2}
@@ -78,8 +78,9 @@ def test_centroids_of_worked_examples(spark, kind, expected):
     assert_same_rows(centroids.select("cluster_id", "centroid"), enumerate(expected))
 
 
-def test_sampled_centers_are_spread_evenly_and_ignore_order_and_frequency(spark, data_dir, frequencies):
-    drawn = collect_centers(clustering.sample_centers(spark, data_dir))
+@runs(clustering.sample_centers)
+def test_sampled_centers_are_spread_evenly_and_ignore_order_and_frequency(spark, result, frequencies):
+    drawn = dict(rows_of(result))
     assert sorted(drawn) == list(range(300))
     assert len(set(drawn.values()) & frequencies.keys()) == 300
     for order in (sorted(frequencies), sorted(sorted(frequencies), key=frequencies.get)):
@@ -115,18 +116,22 @@ def test_of_equal_centers_the_lower_id_gets_the_words(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "rules"),
+    "rules",
     [
-        (clustering.word_kmeans, {}),
-        (clustering.word_kmeans_best_padded, {"method": "best_padded"}),
-        (clustering.word_kmeans_halving_stride, {"method": "halving", "kind": "stride", "keep_empty": False}),
+        pytest.param({}, marks=runs(clustering.word_kmeans), id="mean"),
+        pytest.param({"method": "best_padded"}, marks=runs(clustering.word_kmeans_best_padded), id="best padded"),
+        pytest.param(
+            {"method": "halving", "kind": "stride", "keep_empty": False},
+            marks=runs(clustering.word_kmeans_halving_stride),
+            id="halving and stride",
+        ),
     ],
 )
-def test_kmeans_equals_brute_force(spark, data_dir, frequencies, start, query, rules):
+def test_kmeans_equals_brute_force(result, frequencies, start, rules):
     history = brute_force.kmeans(frequencies, start, epsilon=1, **rules)
     centers, joined, _ = history[-1]
     expected = [(word, freq, joined[word], centers[joined[word]], len(history)) for word, freq in frequencies.items()]
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_a_resumed_run_equals_brute_force_and_repeats_no_iteration(spark, data_dir, frequencies, start, passes):
@@ -171,30 +176,45 @@ def test_sweep_equals_brute_force_and_skips_what_is_written(spark, tmp_path):
         history = brute_force.kmeans(PETS, start, setting.epsilon, setting.max_iterations)
         centers, joined, _ = history[-1]
         sizes = _sizes(PETS, joined)
-        assert_same_rows(own, [(setting.k, c, setting.epsilon, start[c], len(history), centers[c], sizes[c]) for c in start])
+        expected = [(setting.k, c, setting.epsilon, start[c], len(history), centers[c], sizes[c]) for c in start]
+        assert_same_rows(own, expected)
         members = map(json.loads, json_files(tmp_path / setting.folder / "members"))
         assert {member["word"]: member["cluster_id"] for member in members} == joined
 
 
-def test_the_standard_sweep_places_every_occurrence_under_each_setting(spark, data_dir, frequencies):
-    totals = clustering.kmeans_sweep_job(spark, data_dir).groupBy("k", "epsilon").sum("n_occurrences")
+@runs(clustering.kmeans_sweep_job)
+def test_the_standard_sweep_places_every_occurrence_under_each_setting(result, frequencies):
+    totals = result.group_by(["k", "epsilon"]).aggregate([("n_occurrences", "sum")])
     assert_same_rows(totals, [(s.k, s.epsilon, sum(frequencies.values())) for s in word_clusters.SWEEP])
 
 
+@runs(clustering.kmeans_sweep)
+def test_swept_members_cover_the_vocabulary_under_each_setting(result, frequencies):
+    for k in (3, 5, 10):
+        members = [row[2:] for row in rows_of(result) if row[:2] == (k, 3)]
+        assert_same_rows([member[:2] for member in members], frequencies.items())
+        _assert_joined_the_nearest(members)
+
+
 def _assert_joined_the_nearest(rows):
     centers = {cluster_id: center for _, _, cluster_id, center, *_ in rows}
-    assert all(brute_force.nearest_center(word, centers) == cluster_id for word, _, cluster_id, *_ in rows)
+    for word, _, cluster_id, center, *_ in rows:
+        assert centers[cluster_id] == center
+        assert brute_force.nearest_center(word, centers) == cluster_id
 
 
-def test_page_words_are_all_clustered(spark, data_dir, database):
-    rows = rows_of(clustering.cluster_page_words_job(spark, data_dir))
-    texts = (brute_force.html_tree(html).text() for (html,) in database.sql("SELECT html FROM article_pages").fetchall())
+@runs(clustering.cluster_page_words_job)
+def test_page_words_are_all_clustered(result, database):
+    rows = rows_of(result)
+    pages = database.sql("SELECT html FROM article_pages").fetchall()
+    texts = (brute_force.html_tree(html).text() for (html,) in pages)
     assert_same_rows([row[:2] for row in rows], Counter(brute_force.words(" ".join(texts), lower=False)).items())
     _assert_joined_the_nearest(rows)
 
 
-def test_centers_from_samples_cover_the_whole_vocabulary(spark, data_dir, frequencies):
-    rows = rows_of(clustering.word_kmeans_sampled(spark, data_dir))
+@runs(clustering.word_kmeans_sampled)
+def test_centers_from_samples_cover_the_whole_vocabulary(result, frequencies):
+    rows = rows_of(result)
     assert_same_rows([row[:2] for row in rows], frequencies.items())
     _assert_joined_the_nearest(rows)
 

@@ -10,7 +10,7 @@ from reelwords.functions import spelling
 from reelwords.functions.distance import Distance, hamming, word_distance
 from reelwords.functions.genres import leading_genre
 from reelwords.functions.markup import page_paragraphs, page_text
-from reelwords.functions.spelling import Spellings, nearest_centers
+from reelwords.functions.spelling import nearest_centers
 from reelwords.functions.stats import phi
 from reelwords.functions.text import replace_letter, word_counts, words_of
 from reelwords.sources.tables import literal_table
@@ -18,7 +18,7 @@ from tests import brute_force
 from tests.helpers import assert_same_rows
 
 WORDS = st.lists(st.text("abc\0é\U0001d49c", min_size=1, max_size=40), min_size=1, max_size=8)
-MARKUP_PIECES = st.sampled_from("< > </ <!-- --> = ' \" &amp &# ; p h2 div script id x <p> </p> <b> <h2>".split() + [" "])
+MARKUP_PIECES = [" ", *"< > </ <!-- --> = ' \" &amp &# ; p h2 div script id x <p> </p> <b> <h2>".split()]
 
 
 def test_word_distances_of_worked_examples(spark):
@@ -45,7 +45,7 @@ def test_words_are_split_at_spaces_only_and_keep_only_letters(spark):
     examples = [
         ("The cat and the dog.", ["the", "cat", "and", "the", "dog"], (5, 3)),
         ("In 2015, a café's sci-fi", ["in", "a", "cafés", "scifi"], (4, 2)),
-        ("one\nthe  end on", ["onethe", "endon"], (2, 0)),
+        ("one\nthe  end\u00a0on", ["onethe", "endon"], (2, 0)),
         ("İN ΟΔΟΣ", ["in", "οδος"], (2, 1)),
         ("123 !!", [], (0, 0)),
         (None, [], (0, 0)),
@@ -89,17 +89,18 @@ def test_phi_is_exact_for_huge_populations_and_null_for_constants(spark):
 @settings(deadline=None, database=None)
 @given(words=WORDS, centers=WORDS, method=st.sampled_from(Distance))
 def test_nearest_centers_equal_brute_force(words, centers, method):
-    nearest, distances = nearest_centers(Spellings(words), Spellings(centers), method)
+    nearest, distances = nearest_centers(words, centers, method)
     for word, index, distance in zip(words, nearest, distances):
         assert index == brute_force.nearest_center(word, dict(enumerate(centers)), method)
         assert distance == float(brute_force.distance(word, centers[index], method))
 
 
 @pytest.mark.parametrize("method", Distance)
-def test_nearest_centers_do_not_depend_on_the_chunk_size(monkeypatch, method):
-    words, centers = Spellings([f"{n * n:b}" for n in range(200)]), Spellings(["1", "0110", "1" * 300])
+def test_nearest_centers_do_not_depend_on_the_tile_size(monkeypatch, method):
+    words, centers = [f"{n * n:b}" for n in range(200)], ["101", "0110", "101", "1" * 300, "001"]
     whole = nearest_centers(words, centers, method)
-    monkeypatch.setattr(spelling, "_MAX_CELLS", 7)
+    monkeypatch.setattr(spelling, "_TILE_LETTERS", 50)
+    monkeypatch.setattr(spelling, "_TILE_CENTERS", 2)
     assert np.array_equal(whole, nearest_centers(words, centers, method))
 
 
@@ -117,7 +118,7 @@ def test_nearest_centers_do_not_depend_on_the_chunk_size(monkeypatch, method):
         ("<p><a title='x > <p>y' href=\"'\">a</a>", ["a"]),
         ("<p>a<!-- <p>b -->c<!-- cut off <p>d", ["ac"]),
         ("<script>x = '<p>a</p>'</SCRIPT ><p>b", ["b"]),
-        ("<p>1 < 2 &lt;p&gt; &amp;amp; &#xF6;&nbsp;& &am<i>p;", ["1 < 2 <p> &amp; ö & &amp;"]),
+        ("<p>1 < 2 &lt;p&gt; &amp;amp; &#xF6;&nbsp;& &am<i>p;", ["1 < 2 <p> &amp; ö\u00a0& &amp;"]),
         ('<p>cut <a href="off>in', ["cut "]),
     ],
 )
@@ -133,8 +134,8 @@ def test_container_is_the_first_match_and_ends_with_its_own_end_tag():
 
 
 def test_sections_count_every_heading_before_a_paragraph():
-    html = "<p>a<h2>Empty</h2><h2>\n <span>B</span> </h2><h3>C</h3><p>b"
-    assert page_paragraphs(html) == [(0, None, "a"), (2, "B ", "b")]
+    html = "<p>a<h2>Empty</h2><h2>\n <span>B</span>\u00a0</h2><h3>C</h3><p>b"
+    assert page_paragraphs(html) == [(0, None, "a"), (2, "B\u00a0", "b")]
 
 
 def test_page_text_keeps_code_undecoded_unless_it_is_left_out():
@@ -144,7 +145,7 @@ def test_page_text_keeps_code_undecoded_unless_it_is_left_out():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(MARKUP_PIECES, max_size=30).map("".join))
+@given(st.lists(st.sampled_from(MARKUP_PIECES), max_size=30).map("".join))
 def test_any_markup_is_read_and_paragraphs_are_part_of_the_page_text(html):
     assert all(text in page_text(html) for _, _, text in page_paragraphs(html))
 
@@ -155,4 +156,4 @@ def test_deep_nesting_and_many_stray_tags_are_read_whole():
 
 
 def test_an_absurdly_long_numeric_entity_does_not_fail():
-    assert page_text("a&#" + "9" * 5_000 + ";b") == "a�b"
+    assert page_text("a&#" + "9" * 5_000 + ";b") == "a\ufffdb"

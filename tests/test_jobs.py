@@ -28,6 +28,11 @@ def files(tmp_path):
     return RatingFiles(*(str(tmp_path / f"{name}.dat") for name in contents))
 
 
+def _failing(rows):
+    """The rows as a DataFrame whose tasks fail."""
+    return rows.repartition(2).where("boolean(raise_error('on purpose'))")
+
+
 def _run(command, *flags, **options):
     cli.main([command, *flags, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
@@ -40,7 +45,8 @@ def test_a_file_job_stores_its_result_and_quarantine_and_does_not_overwrite(spar
     with pytest.raises(FileExistsError):
         _run("top-movies", **locations)
 
-    assert_same_rows(load_dataset(spark, f"{tmp_path}/out/top_movies"), [("F", [("Beta", 5.0)]), ("M", [("Beta", 3.0)])])
+    lists = load_dataset(spark, f"{tmp_path}/out/top_movies")
+    assert_same_rows(lists, [("F", [("Beta", 5.0)]), ("M", [("Beta", 3.0)])])
     assert_same_rows(
         load_dataset(spark, f"{tmp_path}/out/quarantine").where("attempt = 2").select("file_name", "reason"),
         [("ratings", "field_count"), ("movies", "not_integer"), ("users", "not_integer")],
@@ -50,7 +56,7 @@ def test_a_file_job_stores_its_result_and_quarantine_and_does_not_overwrite(spar
 def test_a_stopped_report_redoes_only_its_unfinished_section(spark, files, tmp_path, monkeypatch):
     output = tmp_path / "report"
     with monkeypatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-        patch.setitem(ratings_report.SECTIONS, "top", lambda facts: facts.selectExpr("double(raise_error('on purpose')) value"))
+        patch.setitem(ratings_report.SECTIONS, "top", _failing)
         ratings_report.ratings_report(spark, files, str(output))
     assert (output / "views").exists() and not (output / "top").exists()
     written = modification_times(output)
@@ -72,15 +78,15 @@ def test_a_stopped_report_redoes_only_its_unfinished_section(spark, files, tmp_p
 
 def test_merges_keep_the_newest_rating_through_stops_and_repeats(spark, tmp_path):
     january, february = moment("2023-01-10 00:00:00"), moment("2023-02-10 00:00:00")
-    first = [(1, 1, 3, february, day("2023-02-10")), (1, 2, 3, january, day("2023-01-10")), (1, 3, 3, None, day("2023-01-10"))]
-    arrived = day("2023-03-01")
-    second = [(1, 1, 5, january, arrived), (1, 2, None, february, arrived), (1, 3, 1, january, arrived), (2, 1, 9, None, arrived)]
+    early, late = day("2023-02-10"), day("2023-03-01")
+    first = [(1, 1, 3, february, early), (1, 2, 3, january, early), (1, 3, 3, None, early)]
+    second = [(1, 1, 5, january, late), (1, 2, None, february, late), (1, 3, 1, january, late), (2, 1, 9, None, late)]
     stored = deliveries.latest_ratings_table(spark, str(tmp_path / "table"))
     deliveries.merge_latest_ratings(stored, table(spark, "ratings", first), "first")
 
     delivery = table(spark, "ratings", second * 2)
     with pytest.raises(Exception, match="on purpose"):
-        deliveries.merge_latest_ratings(stored, delivery.repartition(2).where("boolean(raise_error('on purpose'))"), "second")
+        deliveries.merge_latest_ratings(stored, _failing(delivery), "second")
     assert_same_rows(stored.read(), first)
 
     delivery.write.parquet(f"{tmp_path}/delivery")

@@ -15,7 +15,7 @@ from reelwords.operators.facts import RatingTables
 from reelwords.plans import predictions
 from reelwords.plans.genres import FAVOURITE_GENRES_SQL, USER_GENRES_SQL
 from reelwords.sources.tables import load_table
-from tests.helpers import assert_same_rows, day, rating_tables, rows_of, table
+from tests.helpers import assert_same_rows, day, rating_tables, rows_of, runs, table
 
 VALID_RATINGS = f"""
 SELECT user_id, movie_id, rating::DOUBLE AS rating, delivered_on >= '{predictions.HELD_OUT_FROM}' AS is_later
@@ -37,8 +37,9 @@ def _adjusted_row_by_row(database, iterations):
     return movies.agg({"rating": ["size", "mean"], "adjusted": "first"}).itertuples()
 
 
-def test_bias_adjusted_ratings_equal_brute_force(spark, data_dir, database):
-    assert_same_rows(predictions.bias_adjusted_ratings(spark, data_dir), _adjusted_row_by_row(database, 10))
+@runs(predictions.bias_adjusted_ratings)
+def test_bias_adjusted_ratings_equal_brute_force(result, database):
+    assert_same_rows(result, _adjusted_row_by_row(database, 10))
 
 
 @pytest.mark.usefixtures("no_broadcasts")
@@ -47,10 +48,11 @@ def test_biases_are_the_same_when_offsets_are_too_large_to_broadcast(spark, data
     assert_same_rows(adjusted, _adjusted_row_by_row(database, 3))
 
 
-def test_predicted_stars_beat_the_movie_means_on_held_out_rows(spark, medium_dir, medium_database):
+@runs(predictions.predict_ratings, "medium_dir")
+def test_predicted_stars_beat_the_movie_means_on_held_out_rows(result, medium_database):
     rows = medium_database.sql(VALID_RATINGS).df()
     earlier, later = rows[~rows.is_later], rows[rows.is_later]
-    predicted = predictions.predict_ratings(spark, medium_dir).toArrow().to_pandas()
+    predicted = result.to_pandas()
     actual = later.groupby(["user_id", "movie_id"], as_index=False).rating.agg(["size", "mean"])
     assert_same_rows(predicted.drop(columns="predicted").itertuples(False), actual.itertuples(False))
     assert predicted.predicted.between(1, 5).all()
@@ -61,7 +63,7 @@ def test_predicted_stars_beat_the_movie_means_on_held_out_rows(spark, medium_dir
 
 
 def test_held_out_rows_do_not_influence_predictions(spark):
-    earlier = [(1, 1, 2, None, day("2020-01-01")), (2, 2, 2, None, day("2020-01-01")), (2, 2, 9, None, day("2020-01-01"))]
+    earlier = [(*rating, None, day("2020-01-01")) for rating in ((1, 1, 2), (2, 2, 2), (2, 2, 9))]
     later = [(user, movie, 5, None, day("2021-01-01")) for user, movie in ((1, 1), (1, 2), (1, 77), (88, 1))]
     movies = table(spark, "movies", [(1, "A", "War|War"), (2, "B", None)])
     predicted = predict_later_ratings(table(spark, "ratings", earlier + later), movies, day("2021-01-01"))
@@ -76,14 +78,16 @@ def _lists(recommendations):
     return lists
 
 
-def test_recommendations_beat_popularity_on_held_out_rows(spark, medium_dir, medium_database):
+@runs(predictions.recommend_movies, "medium_dir")
+def test_recommendations_beat_popularity_on_held_out_rows(result, medium_database):
     seen, later = defaultdict(set), defaultdict(set)
-    for user, movie, delivered_on in medium_database.sql("SELECT user_id, movie_id, delivered_on FROM ratings").fetchall():
+    ratings = medium_database.sql("SELECT user_id, movie_id, delivered_on FROM ratings").fetchall()
+    for user, movie, delivered_on in ratings:
         (seen if delivered_on < predictions.HELD_OUT_FROM else later)[user].add(movie)
     audience = Counter(movie for movies in seen.values() for movie in movies)
     chart = sorted(audience, key=lambda movie: (-audience[movie], movie))
 
-    lists = _lists(predictions.recommend_movies(spark, medium_dir))
+    lists = _lists(result)
     assert lists.keys() == seen.keys()
     assert all(len(set(movies) & set(chart) - seen[user]) == len(movies) == 10 for user, movies in lists.items())
     hits = sum(len(later[user].intersection(movies)) for user, movies in lists.items())
@@ -103,10 +107,11 @@ def test_lists_are_topped_up_past_everything_a_user_has_seen(spark):
     }
 
 
-def test_predicted_favourites_beat_the_commonest_favourite(spark, medium_dir, medium_database):
-    rows = rows_of(predictions.predict_favourite_genre(spark, medium_dir))
-    actual = medium_database.sql(f"SELECT user_id, genre FROM viewers LEFT JOIN ({FAVOURITE_GENRES_SQL}) USING (user_id)")
-    assert_same_rows([row[:2] for row in rows], actual)
+@runs(predictions.predict_favourite_genre, "medium_dir")
+def test_predicted_favourites_beat_the_commonest_favourite(result, medium_database):
+    rows = rows_of(result)
+    actual = f"SELECT user_id, genre FROM viewers LEFT JOIN ({FAVOURITE_GENRES_SQL}) USING (user_id)"
+    assert_same_rows([row[:2] for row in rows], medium_database.sql(actual))
     favourites = Counter(genre for _, genre, _ in rows if genre)
     assert {predicted for _, _, predicted in rows} <= favourites.keys()
     assert sum(genre == predicted for _, genre, predicted in rows) >= 1.2 * max(favourites.values())
@@ -124,7 +129,7 @@ def test_a_users_own_favourite_never_informs_their_prediction(spark):
 
 def _distances_to_cluster_means(clusters, database):
     """Check the sizes and distances, and return each user's shares and distance to every cluster's mean."""
-    clusters = clusters.toArrow().to_pandas().set_index("user_id").sort_index()
+    clusters = clusters.to_pandas().set_index("user_id").sort_index()
     pieces = database.sql(USER_GENRES_SQL).df()
     counts = pd.crosstab(pieces.user_id, pieces.genre)
     assert clusters.n_pieces.to_dict() == counts.sum(axis=1).to_dict()
@@ -135,12 +140,14 @@ def _distances_to_cluster_means(clusters, database):
     return shares, own, np.linalg.norm(shares.to_numpy()[:, None] - by_cluster.mean().to_numpy(), axis=2)
 
 
-def test_audiences_explain_much_of_the_variance(spark, medium_dir, medium_database):
-    shares, own, to_all = _distances_to_cluster_means(predictions.viewer_taste_clusters(spark, medium_dir), medium_database)
+@runs(predictions.viewer_taste_clusters, "medium_dir")
+def test_audiences_explain_much_of_the_variance(result, medium_database):
+    shares, own, to_all = _distances_to_cluster_means(result, medium_database)
     assert to_all.shape[1] == 10
     assert (own**2).sum() <= 0.7 * ((shares - shares.mean()) ** 2).to_numpy().sum()
     assert (own <= to_all.min(axis=1) + 1e-12).mean() >= 0.95
 
 
 def test_audience_distances_cover_the_genres_that_share_an_axis(spark, data_dir, database):
-    _distances_to_cluster_means(taste_clusters(RatingTables.load(spark, data_dir), k=3, n_axes=4), database)
+    clusters = taste_clusters(RatingTables.load(spark, data_dir), k=3, n_axes=4)
+    _distances_to_cluster_means(clusters.toArrow(), database)

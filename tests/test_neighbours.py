@@ -12,7 +12,7 @@ from reelwords.operators.neighbours import nearest_known_words, similar_word_pai
 from reelwords.plans import spelling
 from reelwords.sources.tables import literal_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of, vocabulary_table
+from tests.helpers import assert_same_rows, rows_of, runs, vocabulary_table
 
 
 def _dense_vocabulary(seed):
@@ -28,7 +28,8 @@ def _differ_in_one(a, b):
 
 def _nearest_known(words, known, max_distance):
     for word in words:
-        ranked = ((brute_force.hamming(word, other), -known[other], other) for other in known if len(other) == len(word))
+        equally_long = (other for other in known if len(other) == len(word))
+        ranked = ((brute_force.hamming(word, other), -known[other], other) for other in equally_long)
         distance, _, nearest = min((entry for entry in ranked if entry[0] <= max_distance), default=(None,) * 3)
         yield word, nearest, distance
 
@@ -50,14 +51,16 @@ def test_nearest_known_words(spark, max_distance):
     assert_same_rows(found, _nearest_known(words, known, max_distance))
 
 
-def test_nearest_known_word_of_the_word_lines(spark, data_dir, database):
+@runs(spelling.nearest_known_word)
+def test_nearest_known_word_of_the_word_lines(result, database):
     known = dict(database.sql(spelling.VOCABULARY_SQL).fetchall())
     words = {word for (line,) in database.sql("SELECT line FROM word_lines").fetchall() for word in line.split(";")}
-    assert_same_rows(spelling.nearest_known_word(spark, data_dir), _nearest_known(words - {""}, known, 2))
+    assert_same_rows(result, _nearest_known(words - {""}, known, 2))
 
 
-def test_approx_nearest_words_miss_few_close_words(spark, medium_dir, medium_database):
-    found = {word: rest for word, *rest in rows_of(spelling.approx_nearest_words(spark, medium_dir))}
+@runs(spelling.approx_nearest_words, "medium_dir")
+def test_approx_nearest_words_miss_few_close_words(result, medium_database):
+    found = {word: rest for word, *rest in rows_of(result)}
     assert found.keys() == dict(medium_database.sql(spelling.VOCABULARY_SQL).fetchall()).keys()
     by_length = defaultdict(list)
     for word, (neighbour, distance) in found.items():
@@ -71,18 +74,20 @@ def test_approx_nearest_words_miss_few_close_words(spark, medium_dir, medium_dat
         letters = np.array([list(map(ord, word)) for word in words])
         distances = (letters[:, None] != letters).sum(axis=2)
         np.fill_diagonal(distances, length + 1)
-        is_least += [found[word][1] == least for word, least in zip(words, distances.min(axis=1)) if 3 * least <= length]
+        closest = zip(words, distances.min(axis=1))
+        is_least += [found[word][1] == least for word, least in closest if 3 * least <= length]
     assert np.mean(is_least) >= 0.97
 
 
-def test_word_families(spark, data_dir, database):
+@runs(spelling.word_families)
+def test_word_families(result, database):
     known = dict(database.sql(spelling.VOCABULARY_SQL).fetchall())
     expected = [
         (word, min(family), len(family), sum(map(known.get, family)))
         for family in brute_force.components(known, _differ_in_one)
         for word in family
     ]
-    assert_same_rows(spelling.word_families(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("max_task_edges", [1_000, 12], ids=["in one step", "after contractions"])

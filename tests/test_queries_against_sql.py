@@ -14,7 +14,7 @@ from reelwords.plans import (
     streams,
     texts,
 )
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, runs
 
 EQUIVALENT_SQL = {
     raw_files.read_ratings: raw_files.GOOD_RATING_LINES_SQL,
@@ -97,14 +97,15 @@ def _type_names(table):
     return [str(field.type).partition("<")[0].partition("[")[0] for field in table.schema]
 
 
-@pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, data_dir, database, query):
-    actual = query(spark, data_dir).toArrow()
-    expected = database.sql(EQUIVALENT_SQL[query]).to_arrow_table()
+@pytest.mark.parametrize(
+    "sql", [pytest.param(sql, marks=runs(query), id=query.__name__) for query, sql in EQUIVALENT_SQL.items()]
+)
+def test_query_equals_its_sql(result, database, sql):
+    expected = database.sql(sql).to_arrow_table()
     assert expected.num_rows > 0
-    assert actual.column_names == expected.column_names
-    assert _type_names(actual) == _type_names(expected)
-    assert_same_rows(actual, expected)
+    assert result.column_names == expected.column_names
+    assert _type_names(result) == _type_names(expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.usefixtures("no_broadcasts")

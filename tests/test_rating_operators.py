@@ -14,7 +14,7 @@ from reelwords.operators.co_ratings import co_rated_pairs
 from reelwords.plans import correlations as correlation_plans
 from reelwords.plans import ratings as rating_plans
 from reelwords.sources.tables import literal_table
-from tests.helpers import assert_same_rows, rating_tables, rows_of
+from tests.helpers import assert_same_rows, rating_tables, rows_of, runs
 
 USERS = [(1, "F", 1, 12), (2, "M", 25, 12), (3, "F", 25, 9), (4, "M", 35, 4), (5, "F", 56, 2), (6, "M", 45, 15)]
 MOVIES = [
@@ -28,7 +28,6 @@ RATINGS = [
     *[(1, 10, 4), (1, 40, 5), (2, 10, 5), (2, 40, 3), (3, 10, 3)],
     *[(3, 20, 4), (4, 30, 2), (5, 20, 1), (5, 30, 5), (5, 99, 5)],
 ]
-FACT_SCHEMA = "user_id bigint, gender string, age int, occupation int, title string, rating int, genres string"
 
 
 @pytest.fixture(scope="module")
@@ -100,19 +99,21 @@ def test_intervals_match_resampling_the_members_one_by_one(spark):
     assert bounds[2] == bounds[9] == [None, None]
 
 
-def test_study_intervals_surround_the_correlations(spark, medium_dir):
-    rows = correlation_plans.correlation_intervals(spark, medium_dir).collect()
-    assert len(rows) == 25
-    assert all(row.r_low < row.r < row.r_high if row.n_both >= 5 else row.r_low is None for row in rows)
+@runs(correlation_plans.correlation_intervals, "medium_dir")
+def test_study_intervals_surround_the_correlations(result):
+    assert len(result) == 25
+    for *_, n_both, r, r_low, r_high in rows_of(result):
+        assert r_low < r < r_high if n_both >= 5 else r_low is r_high is None
 
 
-def test_cohort_reach_is_close_to_the_true_counts(spark, medium_dir, medium_database):
+@runs(rating_plans.approx_cohort_reach, "medium_dir")
+def test_cohort_reach_is_close_to_the_true_counts(result, medium_database):
     exact = medium_database.sql(
         f"""SELECT age, occupation, count(*), count(DISTINCT user_id), count(DISTINCT movie_id)
         FROM ({rating_plans.FACTS_SQL}) WHERE age IS NOT NULL AND occupation IS NOT NULL
         GROUP BY age, ROLLUP (occupation)"""
     ).fetchall()
-    estimates = {row[:2]: row[2:] for row in rows_of(rating_plans.approx_cohort_reach(spark, medium_dir))}
+    estimates = {row[:2]: row[2:] for row in rows_of(result)}
     assert estimates == {
         (age, occupation): (n_views, pytest.approx(users, rel=0.05, abs=2), pytest.approx(movies, rel=0.05, abs=2))
         for age, occupation, n_views, users, movies in exact
@@ -126,26 +127,29 @@ def test_merging_a_sketch_twice_adds_views_but_no_reach(tables):
 
 
 def test_an_oversized_profile_is_split_into_parts_and_loses_nothing(spark):
-    copies = [(1, "F", 25, 4, "Same", 5, "Drama")] * 150
-    varied = [(1, "F", 25, 4, f"Title {n}", n % 5, "War") for n in range(150)]
-    facts = [*copies, *varied, (2, None, None, None, None, None, None)]
-    nested = profiles.nest_profiles(literal_table(spark, facts, FACT_SCHEMA), part_size=32)
+    ratings = [*[(1, 0, 5)] * 150, *((1, movie, movie % 5) for movie in range(150)), (2, 999, None)]
+    movies = [*((movie, f"Title {movie}", "War") for movie in range(150)), (999,)]
+    nested = profiles.nest_profiles(rating_tables(spark, ratings, movies, [(1, "F", 25, 4), (2,)]), part_size=32)
+    entries = [(f"Title {movie}", stars, "War") for _, movie, stars in ratings[:-1]]
 
     assert nested.agg(F.max(F.size("ratings"))).first()[0] <= 2 * 32
-    assert_same_rows(profiles.flatten_profiles(nested), facts)
+    assert_same_rows(
+        profiles.flatten_profiles(nested), [*((1, "F", 25, 4, *entry) for entry in entries), (2, *[None] * 6)]
+    )
     assert_same_rows(
         profiles.whole_profiles(nested).select("user_id", "n_ratings", "ratings"),
-        [(1, 300, sorted(fact[4:] for fact in copies + varied)), (2, 1, [(None, None, None)])],
+        [(1, 300, sorted(entries)), (2, 1, [(None, None, None)])],
     )
 
 
-def test_user_profiles_have_one_sorted_row_per_ordinary_user(spark, data_dir, database):
+@runs(rating_plans.user_profiles)
+def test_user_profiles_have_one_sorted_row_per_ordinary_user(result, database):
     expected = database.sql(
         f"""SELECT user_id, gender, age, occupation, 1, 0, count(*),
             list(struct_pack(title, rating, genres) ORDER BY title NULLS FIRST, rating NULLS FIRST, genres NULLS FIRST)
         FROM ({rating_plans.FACTS_SQL}) GROUP BY ALL"""
     )
-    assert_same_rows(rating_plans.user_profiles(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def _scores_with_a_hot_user_and_movie():

@@ -1,5 +1,7 @@
 """Hot keys are spread out, and query plans keep the shape that lets them scale."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def labels(spark):
 
 
 def test_salting_splits_even_exact_copies_of_a_hot_key(skewed):
-    salting = Salting.measure(skewed, "key")
+    salting = replace(Salting.measure(skewed, "key"), n_salts=4)
     assert 7 in salting.hot_values
     sizes = salting.split(skewed).groupBy("key", SALT).count().collect()
     assert max(row["count"] for row in sizes) < 100

@@ -29,7 +29,11 @@ def test_good_and_quarantined_lines_are_all_the_lines(spark, tmp_path):
     bad = load_dataset(spark, str(tmp_path / "bad"))
     assert_same_rows(
         bad.select("file_name", "line", "reason"),
-        [("ratings", "", "field_count"), ("ratings", "1::2::4.5::60", "not_integer"), ("ratings", "1::2::3", "field_count")],
+        [
+            ("ratings", "", "field_count"),
+            ("ratings", "1::2::4.5::60", "not_integer"),
+            ("ratings", "1::2::3", "field_count"),
+        ],
     )
     assert bad.first().path.endswith("/input.dat")
 
@@ -78,7 +82,7 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
 
 
 def test_html_files_round_trip_byte_for_byte(spark, tmp_path):
-    pages = [(-1, "u", "﻿<p>a\r\nb\r\U0001f331\n\n"), (2, "u", " "), (3, "u", " "), (4, "u", ""), (5, "u", None)]
+    pages = [(-1, "u", "\ufeff<p>a\r\nb\r\U0001f331\n\n"), (2, "u", " "), (3, "u", " "), (4, "u", ""), (5, "u", None)]
     folder = tmp_path / "pages é"
     write_html_pages(table(spark, "pages", pages), str(folder))
     assert sorted(file.name for file in folder.iterdir()) == ["-1.html", "2.html", "3.html"]

@@ -44,7 +44,11 @@ class Feed:
 
 def _rating_feed(spark, folder, start, **options):
     tables = rating_tables(spark, [], MOVIES, USERS)
-    return Feed(spark, folder, "ratings", lambda stream, output: start(replace(tables, ratings=stream), output, **options))
+
+    def start_on(stream, output):
+        return start(replace(tables, ratings=stream), output, **options)
+
+    return Feed(spark, folder, "ratings", start_on)
 
 
 def test_late_rows_correct_earlier_days(spark, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelwords.operators.words import replace_letters
 from reelwords.plans import pages, streams, texts
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, runs
 
 
 @pytest.fixture(scope="module")
@@ -33,76 +33,84 @@ def newest_page_ids(database):
     return dict(fetches.fetchall())
 
 
-def test_html_paragraphs(spark, data_dir, paragraphs):
-    assert_same_rows(pages.html_paragraphs(spark, data_dir), [(*row[:2], row[-1]) for row in paragraphs])
+@runs(pages.html_paragraphs)
+def test_html_paragraphs(result, paragraphs):
+    assert_same_rows(result, [(*row[:2], row[-1]) for row in paragraphs])
 
 
-def test_html_paragraphs_by_tag(spark, data_dir, database):
+@runs(pages.html_paragraphs_by_tag)
+def test_html_paragraphs_by_tag(result, database):
     expected = [
         (page_id, index, text)
         for page_id, html in database.sql("SELECT page_id, html FROM pages").fetchall()
         for index, (_, _, text) in enumerate(brute_force.paragraphs(html, lambda element: element.tag == "article"))
     ]
-    assert_same_rows(pages.html_paragraphs_by_tag(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_html_words(spark, data_dir, articles):
+@runs(pages.html_words)
+def test_html_words(result, articles):
     expected = [
         (page_id, *numbered)
         for page_id, html in articles.items()
         for numbered in enumerate(brute_force.words(brute_force.html_tree(html).text(), lower=False))
     ]
-    assert_same_rows(pages.html_words(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_page_vocabulary(spark, data_dir, articles, newest_page_ids):
+@runs(pages.page_vocabulary)
+def test_page_vocabulary(result, articles, newest_page_ids):
     freq, n_pages = Counter(), Counter()
     for page_id in newest_page_ids.values():
         words = brute_force.words(brute_force.html_tree(articles[page_id]).text(("script", "style")), lower=False)
         freq.update(words)
         n_pages.update(set(words))
-    assert_same_rows(pages.page_vocabulary(spark, data_dir), [(word, freq[word], n_pages[word]) for word in freq])
+    assert_same_rows(result, [(word, freq[word], n_pages[word]) for word in freq])
 
 
-def test_small_words_job(spark, data_dir, paragraphs):
+@runs(pages.small_words_job)
+def test_small_words_job(result, paragraphs):
     expected = [(*row[:2], *brute_force.small_word_figures(row[-1])) for row in paragraphs]
-    assert_same_rows(pages.small_words_job(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_small_words_by_section(spark, data_dir, paragraphs):
+@runs(pages.small_words_by_section)
+def test_small_words_by_section(result, paragraphs):
     sections = defaultdict(list)
     for page_id, _, section, heading, text in paragraphs:
         sections[page_id, section, heading].append(text)
     expected = [(*key, len(found), *brute_force.small_word_figures(*found)) for key, found in sections.items()]
-    assert_same_rows(pages.small_words_by_section(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_streamed_article_shares(spark, data_dir, paragraphs, newest_page_ids):
+@runs(streams.stream_page_small_words)
+def test_streamed_article_shares(result, paragraphs, newest_page_ids):
     expected = []
     for url, page_id in newest_page_ids.items():
         found = [row[-1] for row in paragraphs if row[0] == page_id]
         expected.append((url, page_id, len(found), *brute_force.small_word_figures(*found)))
-    assert_same_rows(streams.stream_page_small_words(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_frequent_words_keep_their_error_bounds(spark, medium_dir, medium_database):
+@runs(texts.approx_frequent_words, "medium_dir")
+def test_frequent_words_keep_their_error_bounds(result, medium_database):
     exact = dict(medium_database.sql(f"SELECT word, count(*) FROM ({texts.TOKENS_SQL}) GROUP BY word").fetchall())
     n_total = sum(exact.values())
-    rows = texts.approx_frequent_words(spark, medium_dir).collect()
-    assert {row.word for row in rows} >= {word for word, freq in exact.items() if freq >= n_total / 1000}
-    for row in rows:
-        assert exact[row.word] >= n_total / 2000 >= abs(row.approx_freq - exact[row.word])
-        assert (row.n_total, row.is_small) == (n_total, row.word in brute_force.SMALL_WORDS)
+    assert set(result["word"].to_pylist()) >= {word for word, freq in exact.items() if freq >= n_total / 1000}
+    for word, approx_freq, total, is_small in rows_of(result):
+        assert exact[word] >= n_total / 2000 >= abs(approx_freq - exact[word])
+        assert (total, is_small) == (n_total, word in brute_force.SMALL_WORDS)
 
 
-def test_small_word_quantiles_keep_their_rank_bounds(spark, data_dir, database):
+@runs(texts.approx_small_word_quantiles)
+def test_small_word_quantiles_keep_their_rank_bounds(result, database):
     shares = dict(
         database.sql(
             f"""SELECT source, list_sort(list(n_small / n_words)) FROM ({texts.PARAGRAPH_WORDS_SQL})
             WHERE n_words > 0 GROUP BY source"""
         ).fetchall()
     )
-    rows = rows_of(texts.approx_small_word_quantiles(spark, data_dir))
+    rows = rows_of(result)
     expected = [(source, pct, len(found)) for source, found in shares.items() for pct in (5, 25, 50, 75, 95)]
     assert_same_rows([row[:3] for row in rows], expected)
     for source, pct, n, ratio in rows:
@@ -110,9 +118,8 @@ def test_small_word_quantiles_keep_their_rank_bounds(spark, data_dir, database):
         assert any(abs(rank - n * pct / 100) <= n / 100 + 1 for rank in ranks)
 
 
-@pytest.mark.parametrize("query", [texts.replace_letters, texts.replace_letters_job])
-def test_each_word_has_one_of_its_characters_replaced(spark, data_dir, database, query):
-    rows = rows_of(query(spark, data_dir).select("letter", "words", "changed"))
+def _assert_one_character_replaced(result, database):
+    rows = rows_of(result.select(["letter", "words", "changed"]))
     word_rows = database.sql(texts.WORD_ROWS_SQL).fetchall()
     assert_same_rows([row[:2] for row in rows], [(letter, *row) for row in word_rows for letter in "aei"])
     for letter, words, changed in rows:
@@ -120,6 +127,16 @@ def test_each_word_has_one_of_its_characters_replaced(spark, data_dir, database,
             assert result in ({word.replace(character, letter) for character in word} or {""})
 
 
+@runs(texts.replace_letters)
+def test_each_word_of_the_table_has_one_character_replaced(result, database):
+    _assert_one_character_replaced(result, database)
+
+
+@runs(texts.replace_letters_job)
+def test_each_word_of_the_file_has_one_character_replaced(result, database):
+    _assert_one_character_replaced(result, database)
+
+
 def test_letter_draws_are_uniform_and_do_not_depend_on_partitioning(spark):
     word_rows = spark.range(400).withColumn("words", F.array_repeat(F.lit("wxyz"), 5))
     changed = rows_of(replace_letters(word_rows, "a", row_id="id"))
