@@ -2,6 +2,7 @@
 
 import argparse
 import importlib
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -22,7 +23,7 @@ from reelwords.operators.clusters import collect_centers
 from reelwords.operators.facts import DEMOGRAPHICS, RatingTables
 from reelwords.operators.pages import ARTICLE_CONTAINER, ARTICLE_SKIP
 from reelwords.session import build_session
-from reelwords.sources.datasets import save_dataset
+from reelwords.sources.datasets import save_dataset, save_text
 from reelwords.sources.html_files import read_html_pages
 from reelwords.sources.tables import read_table
 from reelwords.streaming import articles, ingest, tastes, viewing, word_labels
@@ -133,7 +134,10 @@ def _add_text_jobs(add: AddCommand) -> None:
         words = stored_vocabulary(read_table(spark, args.words, "word_list"))
         rules = (args.epsilon, args.max_iterations, Distance(args.distance), Centroid(args.centroid))
         kmeans = WordKMeans(*rules, keep_empty=not args.drop_empty)
-        return word_clusters.cluster_resumably(words, _centers(spark, args), args.state, kmeans, args.stop_after)
+        progress = word_clusters.cluster_resumably(words, _centers(spark, args), args.state, kmeans, args.stop_after)
+        if args.members:
+            save_text(kmeans.members(words, word_clusters.latest_centers(spark, args.state)), args.members)
+        return progress
 
     changing = add("replace-letters", "change a random letter of every word", change, "input", "output")
     changing.add_argument("--letters", default=REPLACEMENT_LETTERS)
@@ -157,6 +161,7 @@ def _add_text_jobs(add: AddCommand) -> None:
     resuming.add_argument("--centroid", choices=[method.value for method in Centroid], default="mode")
     resuming.add_argument("--drop-empty", action="store_true", help="let clusters without words vanish")
     resuming.add_argument("--stop-after", type=int, help="run at most this many iterations now")
+    resuming.add_argument("--members", help="write the members of the last iteration here")
 
     for command in (measuring, clustering):
         command.add_argument("--html-files", action="store_true", help="the pages are files, not Parquet")
@@ -214,6 +219,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A batch job shows its first result rows; a stream runs until it ends."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("reelwords").setLevel(logging.INFO)
     result = args.run(build_session(), args)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

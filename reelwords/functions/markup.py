@@ -9,6 +9,8 @@ from collections import Counter
 from collections.abc import Collection, Iterator
 from html import unescape
 
+CODE_ELEMENTS = ("script", "style")
+
 # HTML elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # HTML elements whose start tag ends an open paragraph.
@@ -97,8 +99,16 @@ def _inside(html: str, selector: str) -> Iterator[tuple[str, str, str]]:
 
 
 def page_text(html: str, without: Collection[str] = ()) -> str:
-    """All character data of a page, joined with nothing between. ``without`` may name script and style."""
-    return "".join(content for kind, name, content in _tokens(html) if kind == _TEXT and name not in without)
+    """All character data of a page outside the elements named in ``without``, with nothing added between."""
+    # Scripts and styles come as single tokens. Only for other elements must the nesting be followed.
+    tokens = _tokens(html) if set(without) <= set(CODE_ELEMENTS) else _balanced(html)
+    pieces, n_hiding = [], 0
+    for kind, name, content in tokens:
+        if name in without:
+            n_hiding += (kind == _START) - (kind == _END)
+        elif kind == _TEXT and not n_hiding:
+            pieces.append(content)
+    return "".join(pieces)
 
 
 def page_paragraphs(html: str, container: str | None = None) -> list[tuple[int, str | None, str]]:

@@ -76,10 +76,12 @@ def _slide(words: np.ndarray, centers: Spellings, n_offsets: np.ndarray) -> Iter
     for offset in range(n_offsets.max()):
         active = np.flatnonzero(n_offsets > offset)
         lengths = centers.lengths[active]
-        places = np.arange(length)[:, None] + np.sign(lengths - length) * offset
+        # Once only shorter centres are left, just a window of a long word faces any of them.
+        window = slice(offset, offset + lengths.max()) if lengths.max() < length else slice(None)
+        places = np.arange(length)[window, None] + np.sign(lengths - length) * offset
         facing = centers.letters.take(centers.starts[active] + places, mode="clip")
         facing[(places < 0) | (places >= lengths)] = _NO_LETTER
-        matches = (words.T[:, :, None] == facing[:, None, :]).sum(axis=0, dtype=np.int32)
+        matches = (words.T[window, :, None] == facing[:, None, :]).sum(axis=0, dtype=np.int32)
         yield active, np.minimum(lengths, length) - matches
 
 

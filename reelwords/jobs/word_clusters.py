@@ -1,29 +1,29 @@
 """Jobs that cluster words and store the clusters, or their progress, as text."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelwords.concurrency import run_all
+from reelwords.functions.distance import Distance
 from reelwords.models.word_kmeans import Iteration, WordKMeans, stored_vocabulary
+from reelwords.operators.centroids import Centroid
 from reelwords.operators.clusters import Centers, collect_centers, sample_centers
 from reelwords.operators.pages import html_words
 from reelwords.sources.datasets import load_text, save_text
-from reelwords.sources.folders import exists, make_folder, publish_file, publishing, refuse_existing
+from reelwords.sources.folders import entries, exists, make_folder, publish_file, publishing, refuse_existing
 
 CENTERS_SCHEMA = """
     k int, cluster_id bigint, epsilon double, start_word string, rounds int, center string, n_occurrences bigint
 """
 MEMBERS_SCHEMA = "word string, freq bigint, cluster_id bigint, center string"
-PROGRESS_SCHEMA = """
-    round_no int, shift double, n_clusters bigint, largest bigint, avg_distance double,
-    next_centers map<string, string>
-"""
+PROGRESS_SCHEMA = "round_no int, shift double, n_clusters bigint, largest bigint, avg_distance double"
+_STATE_SCHEMA = f"{PROGRESS_SCHEMA}, rules string, centers map<string, string>, next_centers map<string, string>"
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,11 @@ SWEEP = (
 )
 
 
+def _save_records(spark: SparkSession, path: str, records: Iterable[dict]) -> None:
+    """Write what is known about the centres in the format of ``save_text``, without a Spark job."""
+    publish_file(spark, path, "".join(json.dumps(record, ensure_ascii=False) + "\n" for record in records))
+
+
 def _cluster_into(path: str, words: DataFrame, start: Centers, setting: Setting) -> None:
     """Cluster a vocabulary and publish ``<path>/centers`` and ``<path>/members`` together."""
     kmeans = WordKMeans(setting.epsilon, setting.max_iterations)
@@ -71,12 +76,8 @@ def _cluster_into(path: str, words: DataFrame, start: Centers, setting: Setting)
         for cluster_id, start_word in sorted(start.items())
     )
     with publishing(words.sparkSession, path) as draft:
-        _save_records(words.sparkSession, f"{draft}/centers/centers.json", *centers)
-        save_text(kmeans.members(words, last), f"{draft}/members")
-
-
-def _save_records(spark: SparkSession, path: str, *records: dict) -> None:
-    publish_file(spark, path, "".join(json.dumps(record, ensure_ascii=False) + "\n" for record in records))
+        _save_records(words.sparkSession, f"{draft}/centers/centers.json", centers)
+        save_text(kmeans.members(words, last.centers), f"{draft}/members")
 
 
 def cluster_page_words(pages: DataFrame, output: str, setting: Setting = Setting(50, 3), seed: int = 1) -> DataFrame:
@@ -123,35 +124,57 @@ def swept_members(spark: SparkSession, output: str, settings: Sequence[Setting]
     return reduce(DataFrame.unionByName, map(members, settings))
 
 
-def _progress_record(iteration: Iteration) -> dict:
+def _progress_record(iteration: Iteration, rules: str) -> dict:
     return {
         "round_no": iteration.round_no,
         "shift": iteration.shift,
         "n_clusters": len(iteration.sizes),
         "largest": max(iteration.sizes.values(), default=0),
         "avg_distance": iteration.avg_distance,
+        "rules": rules,
+        "centers": iteration.centers,
         "next_centers": iteration.next_centers,
     }
 
 
+def _latest_record(spark: SparkSession, state: str) -> Row | None:
+    stored = entries(spark, state)
+    return load_text(spark, f"{state}/{stored[-1]}", _STATE_SCHEMA).first() if stored else None
+
+
+def _by_id(centers: dict[str, str]) -> dict[int, str]:
+    return {int(cluster_id): center for cluster_id, center in centers.items()}
+
+
 def cluster_resumably(
     words: DataFrame, start: Centers, state: str, kmeans: WordKMeans, stop_after: int | None = None
 ) -> DataFrame:
     """Cluster a ``stored_vocabulary``, continuing from what the folder ``state`` holds, and report progress.
 
-    Each finished iteration is stored there with its figures and new centres, and is never run again.
-    ``stop_after`` limits the iterations of this call, for instance to fit a time slot.
+    Each finished iteration is stored there with its figures and centres, and is never run again.
+    ``stop_after`` limits the iterations of this call, for instance to fit a time slot. A resumed run may
+    change when to stop, but not how to cluster.
     """
     spark = words.sparkSession
+    rules = f"{Distance(kmeans.distance).value}, {Centroid(kmeans.centroid).value}, keep_empty={kmeans.keep_empty}"
     make_folder(spark, state)
-    latest = load_text(spark, state, PROGRESS_SCHEMA).orderBy(F.desc("round_no")).first()
+    latest = _latest_record(spark, state)
     if latest is None:
         remaining = kmeans.iterate(words, start)
+    elif latest.rules != rules:
+        raise ValueError(f"{state} holds a run with other rules: {latest.rules}")
     elif kmeans.is_last(latest.round_no, latest.shift):
         remaining = iter(())
     else:
-        centers = {int(cluster_id): center for cluster_id, center in latest.next_centers.items()}
-        remaining = kmeans.iterate(words, centers, done=latest.round_no)
+        remaining = kmeans.iterate(words, _by_id(latest.next_centers), done=latest.round_no)
     for iteration in islice(remaining, stop_after):
-        _save_records(spark, f"{state}/iteration-{iteration.round_no:04d}.json", _progress_record(iteration))
-    return load_text(spark, state, PROGRESS_SCHEMA).drop("next_centers")
+        _save_records(spark, f"{state}/iteration-{iteration.round_no:06d}.json", [_progress_record(iteration, rules)])
+    return load_text(spark, state, PROGRESS_SCHEMA)
+
+
+def latest_centers(spark: SparkSession, state: str) -> dict[int, str]:
+    """The centres that the words joined in the last iteration that ``cluster_resumably`` has stored."""
+    latest = _latest_record(spark, state)
+    if latest is None:
+        raise ValueError(f"{state} holds no finished iteration")
+    return _by_id(latest.centers)

@@ -28,7 +28,7 @@ def _cluster_users(shares: DataFrame, k: int, n_axes: int, seed: int) -> DataFra
     names = [f"axis_{index}" for index in range(len(axes) + 1)]
     mixes = on_axes.groupBy("user_id").pivot("axis", [*axes, ""]).sum("share").toDF("user_id", *names)
     points = materialize(mixes.fillna(0).select("user_id", array_to_vector(F.array(names)).alias("features")))
-    model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_id").fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=30, tol=5e-3, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -42,7 +42,7 @@ class StarModel:
         rows = valid_ratings(ratings).select("user_id", "movie_id", "rating")
         by_genre = lookup(_with_baseline(rows, biases), genres, "movie_id", skew_of=rows)
         surplus = F.sum(F.col("rating") - F.col("baseline")) / (F.count("*") + _DAMPING)
-        return cls(biases, genres, by_genre.groupBy("user_id", "genre").agg(surplus.alias("taste")))
+        return cls(biases, genres, materialize(by_genre.groupBy("user_id", "genre").agg(surplus.alias("taste"))))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted`` stars to distinct rows with a ``user_id`` and a ``movie_id``, known or not."""

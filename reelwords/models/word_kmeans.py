@@ -3,6 +3,7 @@
 Each iteration is one distributed pass over the vocabulary, from which only the new centres come back.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
@@ -26,6 +27,8 @@ from reelwords.operators.words import vocabulary
 from reelwords.scaling import fill_cores, in_segments
 from reelwords.sources.folders import checkpoint
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Iteration:
@@ -64,7 +67,8 @@ class WordKMeans:
 
     def is_last(self, round_no: int, shift: float) -> bool:
         """Whether the run ends after an iteration with this number and shift."""
-        return shift <= self.epsilon or round_no >= self.max_iterations
+        settled = shift <= self.epsilon or math.isclose(shift, self.epsilon, rel_tol=1e-12)
+        return settled or round_no >= self.max_iterations
 
     @cached_property
     def _move(self) -> Column:
@@ -98,6 +102,7 @@ class WordKMeans:
         for round_no in count(done + 1):
             known = next((earlier for earlier in history if earlier.centers == centers), None)
             iteration = replace(known, round_no=round_no) if known else self.step(words, centers, round_no)
+            logger.info("iteration %d moved %d centres by %.4f on average", round_no, len(centers), iteration.shift)
             yield iteration
             if self.is_last(round_no, iteration.shift):
                 return
@@ -109,10 +114,9 @@ class WordKMeans:
         *_, last = self.iterate(words, centers)
         return last
 
-    def members(self, words: DataFrame, iteration: Iteration) -> DataFrame:
-        """Each ``word`` and ``freq`` with the ``cluster_id`` and ``center`` that it joined in an iteration."""
-        assigned = assign_clusters(words, iteration.centers, self.distance)
-        return assigned.select("word", "freq", "cluster_id", "center")
+    def members(self, words: DataFrame, centers: Centers) -> DataFrame:
+        """Each ``word`` and ``freq`` with the ``cluster_id`` and ``center`` that it joins."""
+        return assign_clusters(words, centers, self.distance).select("word", "freq", "cluster_id", "center")
 
 
 def moved_centers(centers: Centers, counts: DataFrame) -> dict[int, str]:

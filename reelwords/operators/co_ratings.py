@@ -1,8 +1,9 @@
 """Pairs of movies that share an audience.
 
 Joining the ratings to themselves would make a row for every two movies of every user. This module
-multiplies the sparse user-by-movie matrix with itself in blocks instead, and only the pairs with
-enough shared users ever become rows. The result is exact:
+multiplies the sparse user-by-movie matrix with itself in blocks instead: histories travel as packed
+lists, products are summed inside the tasks, and pairs that cannot qualify never leave them. The work
+still grows with the square of ordinary users' histories, but it is spread evenly and stays exact:
 
 * A movie with too small an audience cannot be in any pair and is left out first.
 * A pair belongs to its less popular movie, its *owner*, so a hot movie owns next to nothing. Owners
@@ -14,13 +15,16 @@ enough shared users ever become rows. The result is exact:
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwords.scaling import lookup
 from reelwords.sources.folders import materialize
 
+_ENTRY = ("audience", "movie_id", "score")
 # x is the owner's score and y its partner's; xx, yy and xy are sums of products around the two means.
 _MOMENTS = ("mean_x", "mean_y", "xx", "yy", "xy")
 _PARTIAL_SCHEMA = "owner bigint, partner bigint, n bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
@@ -37,90 +41,85 @@ def _moments(n: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.stack([x[first] + sx / n, y[first] + sy / n, sxx - sx * sx / n, syy - sy * sy / n, sxy - sx * sy / n])
 
 
-def _multiply_block(block: pa.Table, min_users: int) -> pa.Table:
-    """Sum up, for each owner in a block, the more popular movies that its users have scored too."""
-    block = block.sort_by([(name, "ascending") for name in ("user_id", "audience", "movie_id")])
-    user, movie, score, is_owner, is_split = (
-        block[name].to_numpy() for name in ("user_id", "movie_id", "score", "is_owner", "is_split")
-    )
-    n_later = np.searchsorted(user, user, side="right") - np.arange(len(user)) - 1
-    owning = np.flatnonzero(is_owner & (n_later > 0))
-    owning = owning[np.argsort(movie[owning], kind="stable")]
+def _unpacked(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    """The ``_ENTRY`` fields of all entries in a column of lists, each as one flat array."""
+    entries = pc.list_flatten(lists)
+    return [pc.struct_field(entries, name).to_numpy() for name in _ENTRY]
+
+
+def _multiply_block(block: pa.Table, min_users: int, split_above: int) -> pa.Table:
+    """Sum up, for each owner in a block, the more popular movies that its users have scored too.
+
+    A row of the block has one user's entries for its ``owners``, and that user's ``partners``.
+    """
+    owner_audience, owner, owner_score = _unpacked(block["owners"])
+    audience, partner, score = _unpacked(block["partners"])
+    row_of_owner = pc.list_parent_indices(block["owners"]).to_numpy()
+    row_length = pc.list_value_length(block["partners"]).to_numpy()
+    row_end = np.cumsum(row_length)
 
     keys, moments = [np.empty((3, 0), dtype=np.int64)], [np.empty((len(_MOMENTS), 0))]
-    for rows in np.split(owning, np.unique(movie[owning], return_index=True)[1])[1:]:
-        spans = n_later[rows]
-        own = np.repeat(rows, spans)
-        other = own + 1 + np.arange(len(own)) - np.repeat(np.cumsum(spans) - spans, spans)
-        partners, n = np.unique(movie[other], return_counts=True)
+    for movie, entries in pd.Series(owner).groupby(owner).indices.items():
+        rows, popularity = row_of_owner[entries], owner_audience[entries[0]]
+        spans = row_length[rows]
+        own = entries.repeat(spans)
+        other = np.arange(len(own)) + (row_end[rows] - np.cumsum(spans)).repeat(spans)
+        # Of two equally popular movies, the one with the lower id is the owner.
+        is_owned = audience[other] + (partner[other] > movie) > popularity
+        own, other = own[is_owned], other[is_owned]
+
+        partners, n = np.unique(partner[other], return_counts=True)
         # A split owner's block sees only some of its users, so it cannot rule any partner out.
-        kept = is_split[rows[0]] | (n >= min_users)
+        kept = (popularity > split_above) | (n >= min_users)
         if kept.any():
-            keys.append(np.stack([np.full_like(partners, movie[rows[0]]), partners, n])[:, kept])
-            by_partner = np.argsort(movie[other])[kept.repeat(n)]
-            moments.append(_moments(n[kept], score[own[by_partner]], score[other[by_partner]]))
+            keys.append(np.stack([np.full_like(partners, movie), partners, n])[:, kept])
+            by_partner = np.argsort(partner[other])[kept.repeat(n)]
+            moments.append(_moments(n[kept], owner_score[own[by_partner]], score[other[by_partner]]))
     return pa.table([*np.hstack(keys), *np.hstack(moments)], names=["owner", "partner", "n", *_MOMENTS])
 
 
 def _multiply(scores: DataFrame, min_users: int, n_blocks: int, split_above: int) -> DataFrame:
-    """Send each block the scores that its owners can pair with, and sum them up there."""
+    """Send each block the histories that its owners can pair with, and sum them up there."""
 
-    def pieces(size: str) -> Column:
-        return F.ceil(F.col(size) / split_above)
+    def piece(dealt_by: str, size: str) -> Column:
+        return F.expr(f"pmod(xxhash64({dealt_by}), ceil({size} / {split_above:d}))")
 
-    audience_piece = F.pmod(F.xxhash64("user_id"), pieces("audience"))
-    placed = scores.withColumns(
-        {
-            "home": F.pmod(F.hash("movie_id", audience_piece), F.lit(n_blocks)),
-            "history_piece": F.pmod(F.xxhash64("movie_id"), pieces("history")),
-        }
-    )
+    entries = F.collect_list(F.struct(*_ENTRY))
+    histories = scores.groupBy("user_id", piece("movie_id", "history").alias("piece")).agg(entries.alias("scored"))
+    block = F.pmod(F.hash("movie_id", piece("user_id", "audience")), F.lit(n_blocks)).alias("block")
     requests = (
-        placed.groupBy("user_id", "history", F.col("home").alias("block"))
-        .agg(F.min("audience").alias("least_audience"))
-        .withColumn("history_piece", F.explode(F.sequence(F.lit(0), pieces("history") - 1)))
+        scores.groupBy("user_id", "history", block)
+        .agg(entries.alias("owners"), F.min("audience").alias("least_audience"))
+        .withColumn("piece", F.expr(f"explode(sequence(0, ceil(history / {split_above:d}) - 1))"))
     )
-    needed = placed.join(requests, ["user_id", "history_piece"]).where("audience >= least_audience")
-    blocks = needed.select(
-        "block",
-        "user_id",
-        "movie_id",
-        "audience",
-        "score",
-        (F.col("home") == F.col("block")).alias("is_owner"),
-        (F.col("audience") > split_above).alias("is_split"),
+    blocks = requests.join(histories, ["user_id", "piece"]).selectExpr(
+        "block", "owners", "filter(scored, entry -> entry.audience >= least_audience) AS partners"
     )
     by_block = blocks.repartitionById(n_blocks, "block").groupBy("block")
-    return by_block.applyInArrow(lambda block: _multiply_block(block, min_users), _PARTIAL_SCHEMA)
+    return by_block.applyInArrow(lambda rows: _multiply_block(rows, min_users, split_above), _PARTIAL_SCHEMA)
 
 
 def _add_users(partials: DataFrame, scores: DataFrame) -> DataFrame:
     """Add the few users in ``scores`` to those pairs of ``partials`` in which they scored both movies."""
     partials = materialize(partials)
-    of_owner = scores.select(F.col("movie_id").alias("owner"), "user_id", F.col("score").alias("mean_x"))
-    of_partner = scores.select(
-        F.col("movie_id").alias("partner"), F.col("user_id").alias("same_user"), F.col("score").alias("mean_y")
-    )
-    pairs = partials.select("owner", "partner").distinct()
-    found = lookup(lookup(pairs, of_owner, "owner", skew_of=partials), of_partner, "partner", skew_of=partials)
+    found = partials.select("owner", "partner").distinct()
+    for movie, score in (("owner", "mean_x"), ("partner", "mean_y")):
+        side = scores.withColumnsRenamed({"movie_id": movie, "score": score})
+        found = lookup(found, side, movie, skew_of=partials, also_on=["user_id"] if movie == "partner" else [])
     single = {"n": F.lit(1), "xx": F.lit(0.0), "yy": F.lit(0.0), "xy": F.lit(0.0)}
-    return partials.unionByName(found.where("user_id = same_user").withColumns(single).select(partials.columns))
+    return partials.unionByName(found.withColumns(single).select(partials.columns))
 
 
 def _merge(partials: DataFrame) -> DataFrame:
     """Combine the partial moments of each pair: the spread within the parts plus that between them."""
     pair = Window.partitionBy("owner", "partner")
-    shifted = partials.withColumns(
-        {axis: F.col(f"mean_{axis}") - F.min(f"mean_{axis}").over(pair) for axis in "xy"}
-    )
-    n = F.col("n")
+    shifted = partials.withColumns({axis: F.col(f"mean_{axis}") - F.min(f"mean_{axis}").over(pair) for axis in "xy"})
 
     def spread(a: str, b: str) -> Column:
-        between = F.sum(n * F.col(a) * F.col(b)) - F.sum(n * F.col(a)) * F.sum(n * F.col(b)) / F.sum(n)
-        return F.sum(a + b) + between
+        return F.expr(f"sum({a}{b}) + (sum(n * {a} * {b}) - sum(n * {a}) * sum(n * {b}) / sum(n))")
 
     r = F.try_divide(spread("x", "y"), F.sqrt(spread("x", "x") * spread("y", "y")))
-    return shifted.groupBy("owner", "partner").agg(F.sum(n).alias("n_users"), r.alias("r"))
+    return shifted.groupBy("owner", "partner").agg(F.sum("n").alias("n_users"), r.alias("r"))
 
 
 def co_rated_pairs(
@@ -135,8 +134,6 @@ def co_rated_pairs(
     """
     audiences = materialize(scores.groupBy("movie_id").agg(F.count("*").alias("audience")))
     histories = materialize(scores.groupBy("user_id").agg(F.count("*").alias("history")))
-    popular = lookup(scores, audiences.where(F.col("audience") >= min_users), "movie_id")
-    sized = lookup(popular, histories, "user_id", skew_of=scores)
 
     work = F.pow("history", 2) / 2
     all_work, longest = histories.agg(F.sum(work), F.max("history")).fillna(0).first()
@@ -147,9 +144,12 @@ def co_rated_pairs(
         dominant = dict(histories.where(is_dominant).select("user_id", work).take(min_users - 1))
     is_aside = F.col("user_id").isin(*dominant)
 
+    ordinary = scores.where(~is_aside)
+    popular = lookup(ordinary, audiences.where(F.col("audience") >= min_users), "movie_id")
+    sized = lookup(popular, histories, "user_id", skew_of=ordinary)
     cores = scores.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(cores, math.ceil((all_work - sum(dominant.values())) / block_work))
-    partials = _multiply(sized.where(~is_aside), min_users - len(dominant), n_blocks, split_above)
+    partials = _multiply(sized, min_users - len(dominant), n_blocks, split_above)
     if dominant:
         partials = _add_users(partials, scores.where(is_aside))
     return (

@@ -69,16 +69,20 @@ def ratings_with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, "title", "genres")
 
 
-def rating_facts(tables: RatingTables, *columns: str) -> DataFrame:
-    """One row per fact, with the given columns of the three tables or else with ``FACT_COLUMNS``."""
+def rating_facts(tables: RatingTables, *columns: str, skew_of: DataFrame | None = None) -> DataFrame:
+    """One row per fact, with the given columns of the three tables or else with ``FACT_COLUMNS``.
+
+    If the ratings are costly to compute, hot keys can be measured on their source, ``skew_of``.
+    """
     columns = columns or FACT_COLUMNS
+    skew_of = tables.ratings if skew_of is None else skew_of
 
     def wanted(table: DataFrame) -> DataFrame:
         return table.select([name for name in table.columns if name in ("user_id", "movie_id", *columns)])
 
-    # Users come first so that titles, the widest values, never pass through a shuffle.
-    with_users = lookup(wanted(tables.ratings), wanted(tables.users), "user_id")
-    return lookup(with_users, wanted(tables.movies), "movie_id", skew_of=tables.ratings).select(*columns)
+    # Users come first so that titles, the widest values, are not shuffled once per rating.
+    with_users = lookup(wanted(tables.ratings), wanted(tables.users), "user_id", skew_of=skew_of)
+    return lookup(with_users, wanted(tables.movies), "movie_id", skew_of=skew_of).select(*columns)
 
 
 def weighted_facts(tables: RatingTables) -> DataFrame:

@@ -150,7 +150,7 @@ def approx_nearest_words(
     Sorting is by range, so words that share most of their letters form no hot bucket.
     """
     words = checkpoint(fill_cores(vocabulary.select("word")))
-    n_orders = n_orders or max(8, math.ceil(1.5 * words.count() ** 0.2))
+    n_orders = n_orders or max(4, math.ceil(words.count() ** 0.2))
     in_order = (
         words.mapInArrow(lambda batches: _shuffled_spellings(batches, n_orders, seed), "key string, word string")
         .repartitionByRange(shuffle_partitions(words.sparkSession), "key")

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwords.functions.markup import page_paragraphs, page_text
+from reelwords.functions.markup import CODE_ELEMENTS, page_paragraphs, page_text
 from reelwords.functions.text import words_of
 from reelwords.operators.words import tokenize
 from reelwords.scaling import fill_cores, first_per_group
@@ -15,8 +15,6 @@ from reelwords.scaling import fill_cores, first_per_group
 ARTICLE_CONTAINER = "#mw-content-text"
 ARTICLE_SKIP = 1
 
-CODE_ELEMENTS = ("script", "style")
-
 
 def paragraphs_of(html: Column | str, container: str | None = None) -> Column:
     """A page's paragraphs as a list of ``section_idx, heading, text``; see ``markup.page_paragraphs``."""
@@ -30,9 +28,7 @@ def paragraphs_of(html: Column | str, container: str | None = None) -> Column:
 
 
 def text_of(html: Column | str, without: Collection[str] = ()) -> Column:
-    """All character data of a page. ``without`` may name any of the ``CODE_ELEMENTS``."""
-    if not set(without) <= set(CODE_ELEMENTS):
-        raise ValueError(f"only {CODE_ELEMENTS} can be left out, not {without}")
+    """All character data of a page, except within the elements whose lower-case names are in ``without``."""
 
     @F.arrow_udf("string")
     def extract_text(pages: pa.Array) -> pa.Array:

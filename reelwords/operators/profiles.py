@@ -46,7 +46,7 @@ def nest_profiles(tables: RatingTables, *more_user_columns: str, part_size: int
     """Nest the facts into rows of ``USER_COLUMNS``, ``n_parts, part, n_ratings`` and sorted ``ratings``."""
     ratings = _in_parts(tables.ratings.select("user_id", "movie_id", "rating"), part_size)
     row = (*USER_COLUMNS, *more_user_columns, "n_parts", "part")
-    facts = rating_facts(replace(tables, ratings=ratings), *row, *ENTRY_FIELDS)
+    facts = rating_facts(replace(tables, ratings=ratings), *row, *ENTRY_FIELDS, skew_of=tables.ratings)
     entries = F.sort_array(F.collect_list(F.struct(*ENTRY_FIELDS)))
     return facts.groupBy(*row).agg(F.count("*").alias("n_ratings"), entries.alias("ratings"))
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from reelwords.codes import REPLACEMENT_LETTERS, SMALL_WORDS
 from reelwords.functions.text import replace_letter, words_of
 
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+_SKETCH_SHARDS = 1_000
+
 
 def tokenize(texts: DataFrame, text: str = "text", lower: bool = True) -> DataFrame:
     """Replace the column ``text`` by one row per ``word``, with its ``pos`` from 0."""
@@ -32,9 +35,17 @@ def frequent_words(
     sketch of fixed size, so the vocabulary is never shuffled.
     """
     # A sketch that tracks m items overcounts by at most 3.5 / m of the total, and never undercounts.
-    sketch = F.call_function("approx_top_k", F.col("word"), F.lit(2 * one_in), F.lit(8 * one_in))
-    summary = texts.select(F.explode(words_of(text)).alias("word")).agg(
-        sketch.alias("top"), F.count("*").alias("n_total")
+    n_tracked = 8 * one_in
+    words = texts.withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS).select(
+        "shard", F.explode(words_of(text)).alias("word")
+    )
+    shards = words.groupBy("shard").agg(
+        F.expr(f"approx_top_k_accumulate(word, {n_tracked:d}) AS sketch"), F.count("*").alias("n")
+    )
+    # Spark cannot combine zero sketches. With a grouping key, a task without input does not try to.
+    summary = shards.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked:d}), {2 * one_in:d}) AS top"),
+        F.sum("n").alias("n_total"),
     )
     return (
         summary.select(F.inline("top").alias("word", "approx_freq"), "n_total")

@@ -127,7 +127,7 @@ FROM cells QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY n DESC, h
 def _cluster_from_start(spark: SparkSession, data_dir: str, kmeans: WordKMeans) -> DataFrame:
     words = stored_vocabulary(load_table(spark, data_dir, "word_list"))
     last = kmeans.fit(words, start_centers(spark, data_dir))
-    return kmeans.members(words, last).withColumn("rounds", F.lit(last.round_no))
+    return kmeans.members(words, last.centers).withColumn("rounds", F.lit(last.round_no))
 
 
 def word_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ SALT = "_salt"
 SEGMENT = "segment"
 
 _ROW_GROUP_BYTES = 128 << 20
+_SAMPLE_BYTES = 1 << 20
+_LEAST_SAMPLE_FRACTION = 0.001
+# Any further key holds under a thousandth of the rows, and is joined without salt.
 _MAX_HOT_KEYS = 1_000
 
 
@@ -53,11 +56,12 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> "Salting":
-        """Find the values that could overfill a task, in one pass with a bounded frequent-items summary."""
+        """Find, from a sample, the values that alone would take up half of an average task."""
         partitions = shuffle_partitions(rows.sparkSession)
-        support = 1 / min(2 * partitions, _MAX_HOT_KEYS)
-        (frequent,) = rows.select(key).dropna().freqItems([key], support).first()
-        return cls(key, tuple(frequent), partitions)
+        fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, estimated_bytes(rows))))
+        counts = rows.select(key).dropna().sample(fraction, seed=1).groupBy(key).count()
+        hot = counts.where(F.col("count") * 2 * partitions > counts.select(F.sum("count")).scalar())
+        return cls(key, tuple(row[key] for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)), partitions)
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Deal out the rows with a hot or null key; all others get salt 0.
@@ -121,6 +125,7 @@ def top_per_group(
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies the limit inside every map task, so even a hot group shuffles only ``k`` rows per task.
+    That holds up to ``spark.sql.optimizer.windowGroupLimitThreshold``, by default a ``k`` of 1,000.
     """
     number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return frame.withColumn(rank, number).where(F.col(rank) <= k)

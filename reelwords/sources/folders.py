@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system: listing, all-or-nothing outputs and scratch space."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -65,6 +68,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     except BaseException:
         file_system.delete(draft, True)
         raise
+    logger.info("wrote %s", path)
 
 
 def publish_file(spark: SparkSession, path: str, text: str) -> None:

@@ -28,7 +28,8 @@ def write_html_pages(pages: DataFrame, path: str) -> None:
     """Store every page that has any ``html`` as ``<page_id>.html``, byte for byte in UTF-8.
 
     Spark's own writers can neither name a file nor leave out the final line break, so the tasks write
-    the files. Each is renamed into place once complete, which makes a repeated task harmless.
+    the files, through Arrow, which must support the file system (a shared mount or HDFS). Each file is
+    renamed into place once complete, which makes a repeated task harmless.
     """
     spark = pages.sparkSession
     with publishing(spark, path) as draft:

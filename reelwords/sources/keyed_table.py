@@ -1,5 +1,6 @@
 """A Parquet table that takes upserts, for clusters without a table format that has ``MERGE``."""
 
+import logging
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -13,6 +14,9 @@ from reelwords.sources.datasets import load_dataset, save_dataset
 from reelwords.sources.folders import entries, materialized
 from reelwords.sources.tables import literal_table
 
+logger = logging.getLogger(__name__)
+
+_NUMBER_DIGITS = 9
 _SNAPSHOT_SUFFIX = ".snapshot"
 _CHANGE_ID = re.compile(r"[A-Za-z0-9_-]+")
 
@@ -23,12 +27,12 @@ class KeyedTable:
     An upsert writes only the rows that it inserts or updates, as one all-or-nothing folder named after
     the change. Nothing is overwritten, so a stopped upsert leaves the table as it was and a repeated
     one is skipped. Every ``compact_after`` changes are folded into a snapshot, from which later reads
-    start. There must be one writer at a time, and keys must not be null.
+    start; the folders before it only keep their changes from being applied again, and may be archived.
+
+    There must be one writer at a time, and keys must not be null.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 16):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
@@ -62,7 +66,7 @@ class KeyedTable:
         """Insert or replace ``rows``, one per key, unless ``change_id`` has been committed before."""
         if not _CHANGE_ID.fullmatch(change_id):
             raise ValueError(f"a change id consists of letters, digits, - and _, unlike {change_id!r}")
-        if self.has_change(change_id):
+        if self._skips(change_id):
             return
         self._commit(rows, f"-{change_id}")
         if len(self._live_folders()) > self.compact_after:
@@ -70,15 +74,20 @@ class KeyedTable:
 
     def add(self, amounts: DataFrame, change_id: str) -> None:
         """Upsert by adding ``amounts``, one row per key, to the stored values of all other columns."""
-        if self.has_change(change_id):
+        if self._skips(change_id):
             return
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
         with materialized(amounts) as added:
             self.upsert(added.unionByName(self.read(matching=added)).groupBy(self.keys).agg(*sums), change_id)
 
+    def _skips(self, change_id: str) -> bool:
+        if committed := self.has_change(change_id):
+            logger.info("%s already has the change %s", self.path, change_id)
+        return committed
+
     def _commit(self, rows: DataFrame, suffix: str) -> None:
-        number = max((int(folder[:9]) for folder in entries(self.spark, self.path)), default=0) + 1
-        save_dataset(rows.to(self.schema), f"{self.path}/{number:09d}{suffix}")
+        number = max((int(folder[:_NUMBER_DIGITS]) for folder in entries(self.spark, self.path)), default=0) + 1
+        save_dataset(rows.to(self.schema), f"{self.path}/{number:0{_NUMBER_DIGITS}d}{suffix}")
 
     def _change_folders(self) -> dict[str, str]:
         return {folder.partition("-")[2]: folder for folder in entries(self.spark, self.path) if "-" in folder}

@@ -145,6 +145,8 @@ def test_resuming_a_finished_run_does_nothing(spark, tmp_path, passes):
     for _ in range(2):
         assert_same_rows(word_clusters.cluster_resumably(*run), [(1, 0.0, 1, 3, 1 / 3)])
     assert passes == [1]
+    with pytest.raises(ValueError, match="other rules"):
+        word_clusters.cluster_resumably(*run[:3], WordKMeans(distance="halving"))
 
 
 def test_centers_that_go_in_a_circle_reach_the_cap_without_further_passes(spark, passes):

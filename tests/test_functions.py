@@ -144,6 +144,10 @@ def test_page_text_keeps_code_undecoded_unless_it_is_left_out():
     assert page_text(html, ("script", "style")) == "T&x"
 
 
+def test_page_text_can_leave_out_nested_and_unclosed_elements():
+    assert page_text("a<nav>b<nav>c</nav>d</nav>e<div><NAV>f</div>g</nav>h", ["nav"]) == "aegh"
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(MARKUP_PIECES), max_size=30).map("".join))
 def test_any_markup_is_read_and_paragraphs_are_part_of_the_page_text(html):

@@ -128,3 +128,16 @@ def test_a_ready_made_query_runs_by_name(spark, data_dir, tmp_path):
     assert load_dataset(spark, f"{tmp_path}/out").columns == ["n", "r"]
     with pytest.raises(SystemExit):
         _run("query", "correlations.nothing", data=data_dir)
+
+
+def test_clustering_in_time_slots_ends_with_the_members(spark, tmp_path):
+    occurrences = [(0, None, word) for word in ("cat", "cat", "cot", "dog")]
+    table(spark, "word_list", occurrences).write.parquet(f"{tmp_path}/words")
+    table(spark, "start_centers", [(-1, "cxx"), (5, "dxx")]).write.parquet(f"{tmp_path}/centers")
+    locations = {name: tmp_path / name for name in ("words", "centers", "state")}
+    _run("cluster-words", **locations, stop_after=1)
+    _run("cluster-words", **locations, members=tmp_path / "members")
+    assert_same_rows(
+        [tuple(json.loads(line).values()) for line in json_files(tmp_path / "members")],
+        [("cat", 2, -1, "cat"), ("cot", 1, -1, "cat"), ("dog", 1, 5, "dog")],
+    )
