@@ -1,21 +1,23 @@
 """The command line: one command per job, each taking its input and output locations."""
 
-import argparse
 import importlib
+import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from functools import partial
+from pkgutil import iter_modules
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelwords import plans
 from reelwords.codes import REPLACEMENT_LETTERS, STUDY_GENRES, STUDY_OCCUPATIONS
 from reelwords.functions.distance import Distance
 from reelwords.jobs import deliveries, rating_files, texts, word_clusters
 from reelwords.jobs.rating_files import RatingFiles
-from reelwords.jobs.ratings_report import ratings_report
-from reelwords.jobs.word_clusters import Setting
+from reelwords.jobs.ratings_report import write_report
+from reelwords.jobs.word_clusters import SWEEP, Setting
 from reelwords.models.word_kmeans import WordKMeans, stored_vocabulary
 from reelwords.operators.audit import faulty_lines
 from reelwords.operators.centroids import Centroid
@@ -30,189 +32,314 @@ from reelwords.streaming import articles, ingest, tastes, viewing, word_labels
 from reelwords.streaming.running import TEXT, arriving
 
 Handler = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery | None]
-AddCommand = Callable[..., ArgumentParser]
+Option = tuple[str, dict[str, Any]]
 
-_RATING_INPUTS = ("ratings", "movies", "users")
+_COMMANDS: dict[Handler, tuple[Option, ...]] = {}
 
 
-def _files(args: Namespace) -> RatingFiles:
-    return RatingFiles(args.ratings, args.movies, args.users, args.strict, args.encoding)
-
-
-def _tables(spark: SparkSession, ratings: DataFrame, args: Namespace) -> RatingTables:
-    return RatingTables(
-        ratings, read_table(spark, args.movies, "movies"), read_table(spark, args.users, "viewers")
-    )
-
-
-def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_html_pages(spark, args.pages) if args.html_files else read_table(spark, args.pages, "pages")
-
-
-def _centers(spark: SparkSession, args: Namespace) -> dict[int, str]:
-    return collect_centers(read_table(spark, args.centers, "start_centers"))
-
-
-def _setting(text: str) -> Setting:
-    k, epsilon, *cap = text.split(",")
-    return Setting(int(k), float(epsilon), *map(int, cap))
-
+def command(*options: Option) -> Callable[[Handler], Handler]:
+    """Make a function a command. Its name is the command's, and its docstring is the help."""
 
-def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"reelwords.plans.{module}"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise argparse.ArgumentTypeError(f"reelwords.plans has no query {name}") from None
+    def register(handler: Handler) -> Handler:
+        _COMMANDS[handler] = options
+        return handler
 
+    return register
 
-def _add_file_jobs(add: AddCommand) -> None:
-    def add_job(name: str, summary: str, job: Callable[..., DataFrame], *options: str) -> ArgumentParser:
-        def run(spark: SparkSession, args: Namespace) -> DataFrame:
-            return job(spark, _files(args), args.output, *(getattr(args, option) for option in options))
 
-        command = add(name, summary, run, *_RATING_INPUTS, "output")
-        command.add_argument("--strict", action="store_true", help="fail if any line is bad")
-        command.add_argument("--encoding", choices=("UTF-8", "ISO-8859-1"), default="UTF-8")
-        return command
+def option(flag: str, meaning: str, **settings: Any) -> Option:
+    """The arguments of one ``add_argument`` call."""
+    return flag, {"help": meaning, **settings}
 
-    add_job("prepare-profiles", "store a nested profile per user", rating_files.prepare_profiles)
-    add_job("employed-adult-views", "count employed adults' views", rating_files.count_employed_adult_views)
-    add_job("ratings-report", "write or finish the whole ratings report", ratings_report)
 
-    command = add_job("top-movies", "list each group's best titles", rating_files.list_top_movies, "by", "k")
-    command.add_argument("--by", choices=DEMOGRAPHICS, default="age")
-    command.add_argument("--k", type=int, default=10)
+def required(flag: str, meaning: str) -> Option:
+    """An option that must be given."""
+    return option(flag, meaning, required=True)
 
-    summary = "correlate occupations with favourite genres"
-    command = add_job("correlation-study", summary, rating_files.study_correlations, "occupations", "genres")
-    command.add_argument("--occupations", type=int, nargs="+", default=STUDY_OCCUPATIONS)
-    command.add_argument("--genres", nargs="+", default=STUDY_GENRES)
 
+OUTPUT = required("--output", "folder for the results")
+RAW_FILES = (
+    required("--ratings", "text file or folder of rating lines"),
+    required("--movies", "text file or folder of movie lines"),
+    required("--users", "text file or folder of user lines"),
+    option("--strict", "fail if any line is bad", action="store_true"),
+    option("--encoding", "of the three files", choices=("UTF-8", "ISO-8859-1"), default="UTF-8"),
+)
+MOVIES_AND_USERS = (required("--movies", "Parquet table of movies"), required("--users", "Parquet table of users"))
+DELIVERY = (
+    required("--ratings", "Parquet table with the delivered ratings"),
+    required("--delivery-id", "name of the delivery; one that the table already has is skipped"),
+    required("--table", "folder of the stored table"),
+)
+PAGES = (
+    required("--pages", "Parquet table of page_id and html"),
+    option("--html-files", "the pages are a folder of HTML files instead", action="store_true"),
+)
+STREAM = (
+    required("--inbox", "folder in which files arrive"),
+    required("--output", "folder for the results and the checkpoint"),
+    option("--interval", 'keep running at this interval, such as "5 minutes", instead of catching up once'),
+)
+WORDS = required("--words", "Parquet table with a word per row")
+CENTERS = required("--centers", "Parquet table of cluster_id and center")
+SEED = option("--seed", "of the random draws", type=int, default=1)
+MAX_ITERATIONS = option("--max-iterations", "stop after so many in any case", type=int, default=40)
 
-def _add_table_jobs(add: AddCommand) -> None:
-    def validate(spark: SparkSession, args: Namespace) -> DataFrame:
-        lines = (read_table(spark, getattr(args, name), "rating_lines") for name in _RATING_INPUTS)
-        return save_dataset(faulty_lines(*lines), args.output)
 
-    def merge(spark: SparkSession, args: Namespace) -> None:
-        table = deliveries.latest_ratings_table(spark, args.table)
-        deliveries.merge_latest_ratings(table, read_table(spark, args.ratings, "ratings"), args.delivery_id)
-
-    def refresh(spark: SparkSession, args: Namespace) -> None:
-        delivery = _tables(spark, read_table(spark, args.ratings, "ratings"), args)
-        deliveries.refresh_profiles(deliveries.profile_table(spark, args.table), delivery, args.delivery_id)
+def _files(args: Namespace) -> RatingFiles:
+    return RatingFiles(args.ratings, args.movies, args.users, args.strict, args.encoding)
 
-    def query(spark: SparkSession, args: Namespace) -> DataFrame:
-        result = args.name(spark, args.data)
-        return save_dataset(result, args.output) if args.output else result
 
-    add("validate", "report the faulty rows of three tables of raw lines", validate, *_RATING_INPUTS, "output")
-    add("merge-ratings", "merge a delivery into the current ratings", merge, "ratings", "table", "delivery-id")
-    add("refresh-profiles", "add a delivery to the profiles", refresh, *_RATING_INPUTS, "table", "delivery-id")
-    command = add("query", "run a ready-made query on a folder of Parquet tables", query, "data")
-    command.add_argument("name", type=_query, help="module and function, such as rankings.top_movies")
-    command.add_argument("--output", help="also save the result here")
+def _tables(spark: SparkSession, ratings: DataFrame, args: Namespace) -> RatingTables:
+    return RatingTables(ratings, read_table(spark, args.movies, "movies"), read_table(spark, args.users, "viewers"))
 
 
-def _add_text_jobs(add: AddCommand) -> None:
-    def change(spark: SparkSession, args: Namespace) -> DataFrame:
-        return texts.change_word_file(spark, args.input, args.output, args.letters, args.seed)
+def _arriving_ratings(spark: SparkSession, args: Namespace) -> RatingTables:
+    return _tables(spark, arriving(spark, args.inbox, "ratings"), args)
 
-    def measure(spark: SparkSession, args: Namespace) -> DataFrame:
-        return texts.measure_small_words(_pages(spark, args), args.output, args.container, args.skip)
 
-    def cluster(spark: SparkSession, args: Namespace) -> DataFrame:
-        setting = Setting(args.k, args.epsilon, args.max_iterations)
-        return word_clusters.cluster_page_words(_pages(spark, args), args.output, setting, args.seed)
+def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_html_pages(spark, args.pages) if args.html_files else read_table(spark, args.pages, "pages")
 
-    def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
-        words = read_table(spark, args.words, "word_list")
-        return word_clusters.sweep_settings(words, args.output, args.settings, args.seed)
 
-    def resume(spark: SparkSession, args: Namespace) -> DataFrame:
-        words = stored_vocabulary(read_table(spark, args.words, "word_list"))
-        rules = (args.epsilon, args.max_iterations, Distance(args.distance), Centroid(args.centroid))
-        kmeans = WordKMeans(*rules, keep_empty=not args.drop_empty)
-        progress = word_clusters.cluster_resumably(words, _centers(spark, args), args.state, kmeans, args.stop_after)
-        if args.members:
-            save_text(kmeans.members(words, word_clusters.latest_centers(spark, args.state)), args.members)
-        return progress
+def _centers(spark: SparkSession, args: Namespace) -> dict[int, str]:
+    return collect_centers(read_table(spark, args.centers, "start_centers"))
 
-    changing = add("replace-letters", "change a random letter of every word", change, "input", "output")
-    changing.add_argument("--letters", default=REPLACEMENT_LETTERS)
 
-    measuring = add("small-words", "measure each paragraph's share of small words", measure, "pages", "output")
-    measuring.add_argument("--container", default=ARTICLE_CONTAINER, help="tag name or #id of the content")
-    measuring.add_argument("--skip", type=int, default=ARTICLE_SKIP, help="leading paragraphs to leave out")
+def _setting(text: str) -> Setting:
+    k, epsilon, *cap = text.split(",")
+    return Setting(int(k), float(epsilon), *map(int, cap))
 
-    clustering = add("cluster-page-words", "cluster the words of pages by spelling", cluster, "pages", "output")
-    clustering.add_argument("--k", type=int, default=50)
-    clustering.add_argument("--epsilon", type=float, default=3)
 
-    sweeping = add("sweep", "cluster a word list under several settings", sweep, "words", "output")
-    sweeping.add_argument(
-        "--settings", type=_setting, nargs="+", default=word_clusters.SWEEP, metavar="K,EPSILON[,ITERATIONS]"
+@command(*RAW_FILES, OUTPUT)
+def prepare_profiles(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a nested profile per user."""
+    return rating_files.prepare_profiles(spark, _files(args), args.output)
+
+
+@command(*RAW_FILES, OUTPUT)
+def employed_adult_views(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the movies that employed adults have seen."""
+    return rating_files.count_employed_adult_views(spark, _files(args), args.output)
+
+
+@command(
+    *RAW_FILES,
+    OUTPUT,
+    option("--by", "what groups the users", choices=DEMOGRAPHICS, default="age"),
+    option("--k", "titles per list", type=int, default=10),
+)
+def top_movies(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the best-rated titles of each group of users."""
+    return rating_files.list_top_movies(spark, _files(args), args.output, args.by, args.k)
+
+
+@command(
+    *RAW_FILES,
+    OUTPUT,
+    option("--occupations", "occupation codes", type=int, nargs="+", default=STUDY_OCCUPATIONS),
+    option("--genres", "genre names", nargs="+", default=STUDY_GENRES),
+)
+def correlation_study(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Correlate occupations with favourite genres."""
+    return rating_files.study_correlations(spark, _files(args), args.output, args.occupations, args.genres)
+
+
+@command(*RAW_FILES, OUTPUT)
+def ratings_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the whole ratings report, or finish one that was stopped."""
+    return write_report(spark, _files(args), args.output)
+
+
+@command(
+    required("--ratings", "Parquet table of numbered rating lines"),
+    required("--movies", "Parquet table of numbered movie lines"),
+    required("--users", "Parquet table of numbered user lines"),
+    OUTPUT,
+)
+def validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report the raw lines that would be rejected, dropped or multiplied."""
+    faults = faulty_lines(
+        read_table(spark, args.ratings, "rating_lines"),
+        read_table(spark, args.movies, "movie_lines"),
+        read_table(spark, args.users, "user_lines"),
     )
-
-    resuming = add("cluster-words", "start or resume k-means on a word list", resume, "words", "centers", "state")
-    resuming.add_argument("--epsilon", type=float, default=0)
-    resuming.add_argument("--distance", choices=[method.value for method in Distance], default="mean")
-    resuming.add_argument("--centroid", choices=[method.value for method in Centroid], default="mode")
-    resuming.add_argument("--drop-empty", action="store_true", help="let clusters without words vanish")
-    resuming.add_argument("--stop-after", type=int, help="run at most this many iterations now")
-    resuming.add_argument("--members", help="write the members of the last iteration here")
-
-    for command in (measuring, clustering):
-        command.add_argument("--html-files", action="store_true", help="the pages are files, not Parquet")
-    for command in (changing, clustering, sweeping):
-        command.add_argument("--seed", type=int, default=1)
-    for command in (clustering, resuming):
-        command.add_argument("--max-iterations", type=int, default=40)
-
-
-def _add_streams(add: AddCommand) -> None:
-    def of_lines(start: Callable[..., StreamingQuery], spark: SparkSession, args: Namespace) -> StreamingQuery:
-        return start(arriving(spark, args.inbox, TEXT), args.output, args.interval)
-
-    def of_pages(start: Callable[..., StreamingQuery], spark: SparkSession, args: Namespace) -> StreamingQuery:
-        return start(arriving(spark, args.inbox, "article_pages"), args.output, args.interval)
-
-    def of_ratings(start: Callable[..., StreamingQuery], spark: SparkSession, args: Namespace) -> StreamingQuery:
-        return start(_tables(spark, arriving(spark, args.inbox, "ratings"), args), args.output, args.interval)
-
-    def of_words(start: Callable[..., StreamingQuery], spark: SparkSession, args: Namespace) -> StreamingQuery:
-        return start(arriving(spark, args.inbox, "word_list"), _centers(spark, args), args.output, args.interval)
-
-    static_inputs = {of_lines: (), of_pages: (), of_ratings: ("movies", "users"), of_words: ("centers",)}
-    for name, summary, source, start in (
-        ("ingest", "ingest arriving rating files", of_lines, ingest.start_ingest),
-        ("views", "keep employed adults' daily views current", of_ratings, viewing.start_daily_views),
-        ("top-movies", "keep the monthly top tens current", of_ratings, viewing.start_monthly_ranking),
-        ("favourites", "keep favourite genres current", of_ratings, tastes.start_favourites),
-        ("correlations", "keep the taste study current", of_ratings, tastes.start_correlation_study),
-        ("articles", "keep articles' small-word shares current", of_pages, articles.start_article_shares),
-        ("labels", "label arriving words with fixed centres", of_words, word_labels.start_labelling),
-        ("kmeans", "label arriving words while the centres learn", of_words, word_labels.start_learning),
-    ):
-        command = add(f"stream-{name}", summary, partial(source, start), "inbox", *static_inputs[source], "output")
-        command.add_argument("--interval", help='keep running at this interval, such as "5 minutes"')
+    return save_dataset(faults, args.output)
+
+
+@command(*DELIVERY)
+def merge_ratings(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivery into the table of each user's current rating of each movie."""
+    table = deliveries.latest_ratings_table(spark, args.table)
+    deliveries.merge_latest_ratings(table, read_table(spark, args.ratings, "ratings"), args.delivery_id)
+
+
+@command(*DELIVERY, *MOVIES_AND_USERS)
+def refresh_profiles(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery to the table of user profiles."""
+    delivery = _tables(spark, read_table(spark, args.ratings, "ratings"), args)
+    deliveries.refresh_profiles(deliveries.profile_table(spark, args.table), delivery, args.delivery_id)
+
+
+@command(
+    required("--input", "text file or folder of ;-separated words"),
+    OUTPUT,
+    option("--letters", "each of them gives one changed copy", default=REPLACEMENT_LETTERS),
+    SEED,
+)
+def replace_letters(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace a random letter of every word."""
+    return texts.change_word_file(spark, args.input, args.output, args.letters, args.seed)
+
+
+@command(
+    *PAGES,
+    OUTPUT,
+    option("--container", "tag name or #id of the content", default=ARTICLE_CONTAINER),
+    option("--skip", "leading paragraphs to leave out", type=int, default=ARTICLE_SKIP),
+)
+def small_words(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Measure each paragraph's share of small words."""
+    return texts.measure_small_words(_pages(spark, args), args.output, args.container, args.skip)
+
+
+@command(
+    *PAGES,
+    OUTPUT,
+    option("--k", "number of clusters", type=int, default=50),
+    option("--epsilon", "stop once the centres' mean move is at most this", type=float, default=3),
+    MAX_ITERATIONS,
+    SEED,
+)
+def cluster_page_words(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cluster the words of pages by spelling."""
+    setting = Setting(args.k, args.epsilon, args.max_iterations)
+    return word_clusters.cluster_page_words(_pages(spark, args), args.output, setting, args.seed)
+
+
+@command(
+    WORDS,
+    OUTPUT,
+    option("--settings", "each as K,EPSILON or K,EPSILON,ITERATIONS", type=_setting, nargs="+", default=SWEEP),
+    SEED,
+)
+def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cluster a word list under several settings, skipping those already written."""
+    words = read_table(spark, args.words, "word_list")
+    return word_clusters.sweep_settings(words, args.output, args.settings, args.seed)
+
+
+@command(
+    WORDS,
+    CENTERS,
+    required("--state", "folder for the finished iterations"),
+    option("--members", "folder for the members of the last iteration"),
+    option("--epsilon", "stop once the centres' mean move is at most this", type=float, default=0),
+    MAX_ITERATIONS,
+    option("--stop-after", "run at most this many iterations now", type=int),
+    option("--distance", "between words", choices=[kind.value for kind in Distance], default="mean"),
+    option("--centroid", "of a cluster", choices=[kind.value for kind in Centroid], default="mode"),
+    option("--drop-empty", "let clusters without words vanish", action="store_true"),
+)
+def cluster_words(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start or resume k-means on a word list."""
+    words = stored_vocabulary(read_table(spark, args.words, "word_list"))
+    kmeans = WordKMeans(args.epsilon, args.max_iterations, args.distance, args.centroid, not args.drop_empty)
+    progress = word_clusters.cluster_resumably(words, _centers(spark, args), args.state, kmeans, args.stop_after)
+    if args.members:
+        save_text(kmeans.members(words, word_clusters.latest_centers(spark, args.state)), args.members)
+    return progress
+
+
+@command(*STREAM)
+def stream_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Append arriving rating lines to a typed table."""
+    return ingest.start_ingest(arriving(spark, args.inbox, TEXT), args.output, args.interval)
+
+
+@command(*STREAM, *MOVIES_AND_USERS)
+def stream_views(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep the employed adults' daily views current."""
+    return viewing.start_daily_views(_arriving_ratings(spark, args), args.output, args.interval)
+
+
+@command(*STREAM, *MOVIES_AND_USERS)
+def stream_top_movies(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep the monthly top tens current."""
+    return viewing.start_monthly_ranking(_arriving_ratings(spark, args), args.output, args.interval)
+
+
+@command(*STREAM, *MOVIES_AND_USERS)
+def stream_favourites(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep the users' favourite genres current."""
+    return tastes.start_favourites(_arriving_ratings(spark, args), args.output, args.interval)
+
+
+@command(*STREAM, *MOVIES_AND_USERS)
+def stream_correlations(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep the correlations of occupations with favourite genres current."""
+    return tastes.start_correlation_study(_arriving_ratings(spark, args), args.output, args.interval)
+
+
+@command(*STREAM)
+def stream_articles(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep each article's share of small words current."""
+    return articles.start_article_shares(arriving(spark, args.inbox, "article_pages"), args.output, args.interval)
+
+
+@command(*STREAM, CENTERS)
+def stream_labels(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Label arriving words with fixed centres."""
+    words = arriving(spark, args.inbox, "word_list")
+    return word_labels.start_labelling(words, _centers(spark, args), args.output, args.interval)
+
+
+@command(*STREAM, CENTERS)
+def stream_kmeans(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Label arriving words while the centres keep learning."""
+    words = arriving(spark, args.inbox, "word_list")
+    return word_labels.start_learning(words, _centers(spark, args), args.output, args.interval)
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of ``reelwords.plans`` by name."""
+    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in iter_modules(plans.__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and function.__annotations__ == {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+    }
+
+
+@command(
+    option("name", "one of the queries below", choices=ready_made_queries(), metavar="name"),
+    required("--data", "folder of Parquet tables"),
+    option("--output", "folder to save the result in"),
+)
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query."""
+    result = ready_made_queries()[args.name](spark, args.data)
+    return save_dataset(result, args.output) if args.output else result
 
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Parsed arguments carry their ``Handler`` as ``run``."""
     parser = ArgumentParser(prog="reelwords", description="Movie-rating and article-text analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, summary: str, run: Handler, *required: str) -> ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(run=run)
-        for option in required:
-            command.add_argument(f"--{option}", required=True)
-        return command
-
-    for add_group in (_add_file_jobs, _add_table_jobs, _add_text_jobs, _add_streams):
-        add_group(add)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    catalogue = "\n".join(f"{name}\n    {function.__doc__}" for name, function in ready_made_queries().items())
+    for handler, options in _COMMANDS.items():
+        subparser = subparsers.add_parser(
+            handler.__name__.replace("_", "-"),
+            help=handler.__doc__,
+            description=handler.__doc__,
+            epilog=catalogue if handler is query else None,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
+        subparser.set_defaults(run=handler)
+        for flag, settings in options:
+            subparser.add_argument(flag, **settings)
     return parser
 
 

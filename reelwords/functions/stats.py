@@ -14,6 +14,14 @@ def best(value: str, score: str) -> Column:
     return F.expr(f"min(struct(-`{score}`, `{value}`)).`{value}`")
 
 
+def uniform_draw(seed: int, *identity: Column | str) -> Column:
+    """A random number above 0 and up to 1 that depends only on ``seed`` and ``identity``.
+
+    Unlike ``rand``, it is the same however the rows are partitioned, and in a retried task.
+    """
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) + 1) / 2.0**53
+
+
 def phi(n: str, n_x: str, n_y: str, n_both: str) -> Column:
     """The Pearson correlation of two yes/no variables from their counts; null if either is constant.
 

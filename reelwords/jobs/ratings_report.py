@@ -57,7 +57,7 @@ SECTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def ratings_report(spark: SparkSession, files: RatingFiles, output: str) -> DataFrame:
+def write_report(spark: SparkSession, files: RatingFiles, output: str) -> DataFrame:
     """Report the number of profiles, the employed adults' views, the top tens and the trial correlation.
 
     The files are parsed and joined once, into ``<output>/prepared``, and each section is written from

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.functions.distance import Distance, word_distance
+from reelwords.functions.stats import uniform_draw
 from reelwords.operators.centroids import (
-    LETTER_KEYS,
-    TOTALS,
     Centroid,
+    add_letter_counts,
     centroids_from_counts,
     cluster_centroids,
     letter_counts,
@@ -61,8 +61,8 @@ class WordKMeans:
 
     epsilon: float = 1
     max_iterations: int = 40
-    distance: Distance = Distance.MEAN
-    centroid: Centroid = Centroid.MODE
+    distance: Distance | str = Distance.MEAN
+    centroid: Centroid | str = Centroid.MODE
     keep_empty: bool = True
 
     def is_last(self, round_no: int, shift: float) -> bool:
@@ -140,13 +140,12 @@ def fit_on_samples(
     """
     n_occurrences = words.agg(F.sum("freq")).first()[0] or 0
     sure_from = max(1, n_occurrences // max(1, occurrences_per_center * len(centers)))
+    weight = F.greatest("freq", F.lit(sure_from))
     counts = None
     for sample_no in range(n_samples):
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(sample_no), "word"), 11) / 2.0**53
-        sample = words.where(draw * sure_from < F.col("freq")).withColumn("freq", F.greatest("freq", F.lit(sure_from)))
+        draw = uniform_draw(seed, F.lit(sample_no), "word")
+        sample = words.where(draw * sure_from <= F.col("freq")).withColumn("freq", weight)
         added = letter_counts(assign_clusters(sample, centers, distance))
-        if counts is not None:
-            added = added.unionByName(counts).groupBy(*LETTER_KEYS).agg(*(F.sum(name).alias(name) for name in TOTALS))
-        counts = checkpoint(added)
+        counts = checkpoint(added if counts is None else add_letter_counts(counts, added))
         centers = moved_centers(centers, counts)
     return dict(centers)

@@ -36,13 +36,11 @@ def faulty_lines(rating_lines: DataFrame, movie_lines: DataFrame, user_lines: Da
         reports.append(report(lookup(lines, known, key, "left"), layout, repeated))
         ratings = lookup(ratings, known, key, "left", skew_of=parsed)
 
-    unknown = F.when(F.isnull("first_movies_line"), "unknown_movie").when(
-        F.isnull("first_users_line"), "unknown_user"
-    )
+    unknown = F.when(F.isnull("first_movies_line"), "unknown_movie").when(F.isnull("first_users_line"), "unknown_user")
     return reduce(DataFrame.unionByName, reports, report(ratings, RATINGS, unknown))
 
 
-def _checks(rows: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
+def _findings(rows: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
     """One report row per check, from its two aggregates: the rows checked and the rows that failed."""
     results = [
         F.struct(F.lit(name).alias("check_name"), n_rows.alias("n_rows"), n_failed.alias("n_failed"))
@@ -63,7 +61,7 @@ def integrity_audit(tables: RatingTables) -> DataFrame:
     pairs = ratings.groupBy("user_id", "movie_id").agg(
         n_rows.alias("n"), _failing(F.col("rating").between(MIN_STARS, MAX_STARS)).alias("n_bad")
     )
-    of_ratings = _checks(pairs, bad_rating=(total(n), total("n_bad")), repeated_pair=(total(n), total(n - 1)))
+    of_ratings = _findings(pairs, bad_rating=(total(n), total("n_bad")), repeated_pair=(total(n), total(n - 1)))
 
     def usage(table: DataFrame, key: str) -> DataFrame:
         """Each id that is rated or listed in ``table``, with its number of ratings."""
@@ -72,22 +70,22 @@ def integrity_audit(tables: RatingTables) -> DataFrame:
 
     listed = F.col("listed")
     unknown = (total(n), total(F.when(~listed, n)))
-    of_movie_ids = _checks(
+    of_movie_ids = _findings(
         usage(tables.movies, "movie_id"),
         unknown_movie=unknown,
         unrated_movie=(F.count_if(listed), F.count_if(n == 0)),
     )
-    of_user_ids = _checks(
+    of_user_ids = _findings(
         usage(tables.users, "user_id"),
         unknown_user=unknown,
         few_ratings=(F.count_if(listed), F.count_if(listed & (n < MIN_RATINGS_PER_USER))),
     )
-    of_movies = _checks(
+    of_movies = _findings(
         tables.movies,
         bad_title=(n_rows, _failing(F.col("title").rlike(r"\([0-9]{4}\)\z"))),
         bad_genres=(n_rows, _failing(F.forall(F.split("genres", r"\|"), lambda piece: piece.isin(*GENRES)))),
     )
-    of_users = _checks(
+    of_users = _findings(
         tables.users,
         bad_gender=(n_rows, _failing(F.col("gender").isin(*GENDERS))),
         bad_age=(n_rows, _failing(F.col("age").isin(*AGE_CODES))),

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwords.functions.stats import best
-from reelwords.functions.text import letters_of
 from reelwords.scaling import SEGMENT, in_segments
 from reelwords.sources.folders import checkpoint
 
@@ -37,9 +36,8 @@ def _totals() -> list[Column]:
     return [F.expr(f"{value} AS {name}") for name, value in zip(TOTALS, values)]
 
 
-def _spelled(letters: str, order: str) -> Column:
-    """Aggregate: the ``letters`` of a centroid joined in ``order``."""
-    return F.expr(f"array_join(sort_array(collect_list(struct({order}, {letters}))).{letters}, '')")
+def _summed_totals() -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in TOTALS]
 
 
 def letter_counts(assigned: DataFrame, cluster: Sequence[str] = ("cluster_id",)) -> DataFrame:
@@ -47,22 +45,27 @@ def letter_counts(assigned: DataFrame, cluster: Sequence[str] = ("cluster_id",))
 
     This is all that a mode centroid depends on, and the counts of two batches of words add up.
     """
-    letters = assigned.select("*", F.posexplode(letters_of("word")).alias("position", "letter"))
+    letters = assigned.selectExpr("*", "posexplode(split(word, '')) AS (position, letter)")
     return letters.groupBy(*cluster, "position", "letter").agg(*_totals())
 
 
+def add_letter_counts(counts: DataFrame, more: DataFrame) -> DataFrame:
+    """The ``letter_counts`` of two batches of words together."""
+    return counts.unionByName(more).groupBy(*LETTER_KEYS).agg(*_summed_totals())
+
+
 def centroids_from_counts(counts: DataFrame, cluster: Sequence[str] = ("cluster_id",)) -> DataFrame:
     """Mode centroids from ``letter_counts``, of which a cluster has at most one per position and letter."""
     positions = (
         counts.repartition(*cluster)
         .groupBy(*cluster, "position")
-        .agg(best("letter", "n_occurrences").alias("letter"), *(F.sum(name).alias(name) for name in TOTALS))
+        .agg(best("letter", "n_occurrences").alias("letter"), *_summed_totals())
     )
     # Every word reaches the first position, and each occurrence is counted once per letter.
-    length = F.expr("int((sum(n_occurrences) - 1) div max(n_occurrences) + 1)")
+    length = "int((sum(n_occurrences) - 1) div max(n_occurrences) + 1)"
     return positions.groupBy(*cluster).agg(
-        *(F.min_by(name, "position").alias(name) for name in TOTALS),
-        F.left(_spelled("letter", "position"), length).alias("centroid"),
+        *(F.expr(f"min_by({name}, position) AS {name}") for name in TOTALS),
+        F.expr(f"left(listagg(letter) WITHIN GROUP (ORDER BY position), {length}) AS centroid"),
     )
 
 
@@ -101,7 +104,7 @@ def stride_centroids(assigned: DataFrame) -> DataFrame:
         .where("first_hit < span")
         .withColumn("letters", F.expr(hit_letters))
         .groupBy(*_CLUSTER, *TOTALS)
-        .agg(_spelled("letters", "word").alias("centroid"))
+        .agg(F.expr("listagg(letters) WITHIN GROUP (ORDER BY word) AS centroid"))
     )
 
 

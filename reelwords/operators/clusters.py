@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from reelwords.functions.distance import Distance, word_distance
 from reelwords.functions.spelling import nearest_centers
-from reelwords.functions.stats import best, total
+from reelwords.functions.stats import best, total, uniform_draw
 from reelwords.scaling import fill_cores, ranked_list, top_per_group
 from reelwords.sources.folders import materialize
 
@@ -45,8 +45,7 @@ def _occurrence_tickets(vocabulary: DataFrame, k: int, seed: int) -> DataFrame:
     If each occurrence has an exponential ticket, the gaps between a word's lowest tickets are exponential
     too, at the rate of the occurrences still left. So the lowest can be drawn without the others.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "word", "taken"), 11) + 1) / 2.0**53
-    gap = -F.log(uniform) / (F.col("freq") - F.col("taken"))
+    gap = -F.log(uniform_draw(seed, "word", "taken")) / (F.col("freq") - F.col("taken"))
     contenders = vocabulary.withColumn("taken", F.lit(0)).orderBy(gap, "word").limit(k)
     turns = F.sequence(F.lit(0), F.least("freq", F.lit(k)).cast("int") - 1)
     ticket = F.sum(gap).over(Window.partitionBy("word").orderBy("taken"))

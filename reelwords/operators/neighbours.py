@@ -27,9 +27,8 @@ def _one_blanked(vocabulary: DataFrame) -> DataFrame:
     Words that share both differ in just that letter, so such a group is no larger than the alphabet.
     """
     position = F.col("position")
-    return vocabulary.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("word") - 1))).withColumn(
-        "rest", F.concat(F.left("word", position), F.substr("word", position + 2))
-    )
+    placed = vocabulary.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
+    return placed.withColumn("rest", F.concat(F.left("word", position), F.substr("word", position + 2)))
 
 
 def similar_word_pairs(vocabulary: DataFrame) -> DataFrame:
@@ -91,6 +90,7 @@ def nearest_known_words(words: DataFrame, known: DataFrame, max_distance: int =
 
     key = ["rest", "length", "mask"]
     # Of the short words under one key only the commonest can win; a nearer one shares a narrower key.
+    # Long words that share a key agree in most letters, spread over their whole length, so they are few.
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("freq"), "word"))
     offers = (
         _lanes_blanked(fill_cores(known), max_distance)
@@ -112,6 +112,7 @@ def _shuffled_spellings(batches: Iterator[pa.RecordBatch], n_orders: int, seed:
             length = letters.shape[1]
             orders = np.random.default_rng([seed, length]).random((n_orders, length)).argsort(axis=1)
             keys = np.empty((len(rows), n_orders, length + 2), dtype="<i4")
+            # Two leading characters keep the orders, and nearly all lengths, apart.
             keys[:, :, 0] = np.arange(1, n_orders + 1)
             keys[:, :, 1] = length % 127 + 1
             keys[:, :, 2:] = letters[:, orders]
@@ -150,7 +151,7 @@ def approx_nearest_words(
     Sorting is by range, so words that share most of their letters form no hot bucket.
     """
     words = checkpoint(fill_cores(vocabulary.select("word")))
-    n_orders = n_orders or max(4, math.ceil(words.count() ** 0.2))
+    n_orders = n_orders or max(8, math.ceil(1.5 * words.count() ** 0.2))
     in_order = (
         words.mapInArrow(lambda batches: _shuffled_spellings(batches, n_orders, seed), "key string, word string")
         .repartitionByRange(shuffle_partitions(words.sparkSession), "key")

@@ -41,6 +41,15 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.nest_profiles(RatingTables.load(spark, data_dir))
 
 
+# Holds as long as no user has enough ratings to be split into parts.
+USER_PROFILES_SQL = f"""
+SELECT user_id, gender, age, occupation, 1 AS n_parts, 0 AS part, count(*) AS n_ratings,
+       list(struct_pack(title, rating, genres) ORDER BY title NULLS FIRST, rating NULLS FIRST, genres NULLS FIRST)
+           AS ratings
+FROM ({FACTS_SQL}) GROUP BY ALL
+"""
+
+
 def flatten_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the nested profiles, load them, and unnest them into one row per rating."""
     stored = save_dataset(user_profiles(spark, data_dir), f"{scratch_folder(spark, 'flatten')}/profiles")
@@ -121,6 +130,13 @@ def approx_cohort_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_reach(save_dataset(sketches, f"{scratch_folder(spark, 'reach')}/sketches"))
 
 
+# The true counts that ``approx_cohort_reach`` estimates.
+EXACT_COHORT_REACH_SQL = f"""
+SELECT age, occupation, count(*) AS n_views, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies
+FROM ({FACTS_SQL}) WHERE age IS NOT NULL AND occupation IS NOT NULL GROUP BY age, ROLLUP (occupation)
+"""
+
+
 def ratings_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the ratings, movies and users break their documented rules."""
     return audit.integrity_audit(RatingTables.load(spark, data_dir))

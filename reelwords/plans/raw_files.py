@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwords.concurrency import run_all
 from reelwords.jobs import rating_files
 from reelwords.jobs.rating_files import RatingFiles
-from reelwords.jobs.ratings_report import ratings_report
+from reelwords.jobs.ratings_report import write_report
 from reelwords.operators.audit import faulty_lines
 from reelwords.plans.correlations import STUDY_PAIRS_SQL, TRIAL_PAIR_SQL, indicator_correlation_sql
 from reelwords.plans.genres import favourites_sql
@@ -162,7 +162,7 @@ LINE_CORRELATION_STUDY_SQL = indicator_correlation_sql(favourites_sql(LINE_FACTS
 
 def ratings_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the three files, prepare the data once and report profiles, views, top tens and a correlation."""
-    return ratings_report(spark, *_exported_files(spark, data_dir))
+    return write_report(spark, *_exported_files(spark, data_dir))
 
 
 RATINGS_REPORT_SQL = f"""

@@ -88,11 +88,22 @@ def approx_small_word_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return small_words.small_word_quantiles(_documents(spark, data_dir))
 
 
+# The sorted shares whose percentiles ``approx_small_word_quantiles`` estimates.
+PARAGRAPH_SHARES_SQL = f"""
+SELECT source, list_sort(list(n_small / n_words)) AS shares
+FROM ({PARAGRAPH_WORDS_SQL}) WHERE n_words > 0 GROUP BY source
+"""
+
+
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's commonest words with approximate counts: the candidates for a small-word list."""
     return words.frequent_words(_documents(spark, data_dir))
 
 
+# The true counts that ``approx_frequent_words`` estimates.
+WORD_FREQUENCIES_SQL = f"SELECT word, count(*) AS freq FROM ({TOKENS_SQL}) GROUP BY word"
+
+
 def read_word_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ragged lines of the word file as lists of words."""
     source, _ = _word_file(spark, data_dir)

@@ -2,7 +2,10 @@
 
 Every job keeps its results and its checkpoint in one ``output`` folder, and resumes from there when it is
 started again. With an ``interval`` such as ``"5 minutes"`` it keeps running; without one it works off
-what has arrived and stops.
+what has arrived and stops. Its other settings must stay the same for one ``output``.
+
+Running totals are kept in stored tables rather than in Spark's state store. They never expire, others can
+query them, and each batch goes through the batch operators with their size checks and salting.
 """
 
 from collections.abc import Callable

@@ -57,11 +57,11 @@ def test_a_stopped_report_redoes_only_its_unfinished_section(spark, files, tmp_p
     output = tmp_path / "report"
     with monkeypatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setitem(ratings_report.SECTIONS, "top", _failing)
-        ratings_report.ratings_report(spark, files, str(output))
+        ratings_report.write_report(spark, files, str(output))
     assert (output / "views").exists() and not (output / "top").exists()
     written = modification_times(output)
 
-    report = ratings_report.ratings_report(spark, RatingFiles("gone", "gone", "gone"), str(output))
+    report = ratings_report.write_report(spark, RatingFiles("gone", "gone", "gone"), str(output))
     assert written.items() < modification_times(output).items()
     assert_same_rows(
         report,
@@ -124,10 +124,10 @@ def test_page_jobs_read_a_folder_of_html_files_and_write_text(spark, tmp_path):
 
 
 def test_a_ready_made_query_runs_by_name(spark, data_dir, tmp_path):
-    _run("query", "correlations.pearson", data=data_dir, output=tmp_path / "out")
+    _run("query", "pearson", data=data_dir, output=tmp_path / "out")
     assert load_dataset(spark, f"{tmp_path}/out").columns == ["n", "r"]
     with pytest.raises(SystemExit):
-        _run("query", "correlations.nothing", data=data_dir)
+        _run("query", "nothing", data=data_dir)
 
 
 def test_clustering_in_time_slots_ends_with_the_members(spark, tmp_path):

@@ -28,6 +28,7 @@ EQUIVALENT_SQL = {
     raw_files.ratings_report_job: raw_files.RATINGS_REPORT_SQL,
     ratings.ratings_with_movies: ratings.RATINGS_WITH_MOVIES_SQL,
     ratings.rating_facts: ratings.RATING_FACTS_SQL,
+    ratings.user_profiles: ratings.USER_PROFILES_SQL,
     ratings.flatten_profiles: ratings.FLATTENED_PROFILES_SQL,
     ratings.refresh_user_profiles: ratings.REFRESHED_PROFILES_SQL,
     ratings.upsert_latest_ratings: ratings.LATEST_RATINGS_SQL,

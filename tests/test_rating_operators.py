@@ -108,11 +108,7 @@ def test_study_intervals_surround_the_correlations(result):
 
 @runs(rating_plans.approx_cohort_reach, "medium_dir")
 def test_cohort_reach_is_close_to_the_true_counts(result, medium_database):
-    exact = medium_database.sql(
-        f"""SELECT age, occupation, count(*), count(DISTINCT user_id), count(DISTINCT movie_id)
-        FROM ({rating_plans.FACTS_SQL}) WHERE age IS NOT NULL AND occupation IS NOT NULL
-        GROUP BY age, ROLLUP (occupation)"""
-    ).fetchall()
+    exact = medium_database.sql(rating_plans.EXACT_COHORT_REACH_SQL).fetchall()
     estimates = {row[:2]: row[2:] for row in rows_of(result)}
     assert estimates == {
         (age, occupation): (n_views, pytest.approx(users, rel=0.05, abs=2), pytest.approx(movies, rel=0.05, abs=2))
@@ -142,16 +138,6 @@ def test_an_oversized_profile_is_split_into_parts_and_loses_nothing(spark):
     )
 
 
-@runs(rating_plans.user_profiles)
-def test_user_profiles_have_one_sorted_row_per_ordinary_user(result, database):
-    expected = database.sql(
-        f"""SELECT user_id, gender, age, occupation, 1, 0, count(*),
-            list(struct_pack(title, rating, genres) ORDER BY title NULLS FIRST, rating NULLS FIRST, genres NULLS FIRST)
-        FROM ({rating_plans.FACTS_SQL}) GROUP BY ALL"""
-    )
-    assert_same_rows(result, expected)
-
-
 def _scores_with_a_hot_user_and_movie():
     draw = random.Random(3)
     scores = {(0, movie): draw.choice([1, 2.5, 10 / 3]) for movie in range(60)}

@@ -6,10 +6,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from reelwords.operators.words import replace_letters
+from reelwords.operators.words import frequent_words, replace_letters
 from reelwords.plans import pages, streams, texts
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of, runs
+from tests.helpers import assert_same_rows, rows_of, runs, table
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +94,7 @@ def test_streamed_article_shares(result, paragraphs, newest_page_ids):
 
 @runs(texts.approx_frequent_words, "medium_dir")
 def test_frequent_words_keep_their_error_bounds(result, medium_database):
-    exact = dict(medium_database.sql(f"SELECT word, count(*) FROM ({texts.TOKENS_SQL}) GROUP BY word").fetchall())
+    exact = dict(medium_database.sql(texts.WORD_FREQUENCIES_SQL).fetchall())
     n_total = sum(exact.values())
     assert set(result["word"].to_pylist()) >= {word for word, freq in exact.items() if freq >= n_total / 1000}
     for word, approx_freq, total, is_small in rows_of(result):
@@ -102,14 +102,13 @@ def test_frequent_words_keep_their_error_bounds(result, medium_database):
         assert (total, is_small) == (n_total, word in brute_force.SMALL_WORDS)
 
 
+def test_a_corpus_without_words_has_no_frequent_ones(spark):
+    assert frequent_words(table(spark, "documents", [(1, None), (2, "123")])).collect() == []
+
+
 @runs(texts.approx_small_word_quantiles)
 def test_small_word_quantiles_keep_their_rank_bounds(result, database):
-    shares = dict(
-        database.sql(
-            f"""SELECT source, list_sort(list(n_small / n_words)) FROM ({texts.PARAGRAPH_WORDS_SQL})
-            WHERE n_words > 0 GROUP BY source"""
-        ).fetchall()
-    )
+    shares = dict(database.sql(texts.PARAGRAPH_SHARES_SQL).fetchall())
     rows = rows_of(result)
     expected = [(source, pct, len(found)) for source, found in shares.items() for pct in (5, 25, 50, 75, 95)]
     assert_same_rows([row[:3] for row in rows], expected)
