@@ -15,20 +15,52 @@ from pyspark.sql import functions as F
 from reelwords.functions.distance import hamming
 from reelwords.functions.spelling import Spellings
 from reelwords.operators.components import MAX_TASK_EDGES, connected_components
-from reelwords.scaling import fill_cores, lookup, shuffle_partitions
+from reelwords.scaling import fill_cores, in_ranges, lookup
 from reelwords.sources.folders import checkpoint, materialize
 
 _N_LANES = 8
+_LANE_KEY = ["rest", "length", "mask"]
+
+
+def _lanes_blanked(words: DataFrame, max_distance: int) -> DataFrame:
+    """Each word once per ``mask`` that blanks ``max_distance`` of its lanes, with the ``rest`` of its letters.
+
+    Lane i holds every eighth letter from position i, so a word has a few dozen keys however long it is.
+    In a short word a lane is one position, and it also gets the keys with fewer blanks. Long words that
+    share a key agree in most letters, spread over their whole length, so a common prefix is not enough.
+    """
+
+    def lane(index: int) -> str:
+        every_eighth = f"regexp_replace(substr(word, {index + 1}), '(?s)(.).{{0,{_N_LANES - 1}}}', '$1')"
+        return f"if(length > {index + _N_LANES}, {every_eighth}, substr(word, {index + 1}, 1))"
+
+    indexes = range(_N_LANES)
+    masks = [mask for mask in range(1, 1 << _N_LANES) if mask.bit_count() <= max_distance]
+    return (
+        words.withColumn("length", F.length("word"))
+        .withColumn("lanes", F.array([F.expr(lane(index)) for index in indexes]))
+        .withColumn("mask", F.explode(F.lit(masks)))
+        .where(f"if(length > {_N_LANES}, bit_count(mask) = {max_distance:d}, mask < shiftleft(1, length))")
+        .withColumn("rest", F.concat(*(F.expr(f"if(getbit(mask, {i}) = 0, lanes[{i}], '')") for i in indexes)))
+        .drop("lanes")
+    )
 
 
 def _one_blanked(vocabulary: DataFrame) -> DataFrame:
-    """Each word once per ``position``, with the ``rest`` of its letters.
+    """Each word once per ``position`` at which it may have a neighbour, with the ``rest`` of its letters.
 
     Words that share both differ in just that letter, so such a group is no larger than the alphabet.
+    A lane is looked into only if some word differs nowhere else; a key for every position of every word
+    would grow with the square of the length.
     """
-    position = F.col("position")
-    placed = vocabulary.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-    return placed.withColumn("rest", F.concat(F.left("word", position), F.substr("word", position + 2)))
+    n_alike = F.count("*").over(Window.partitionBy(_LANE_KEY))
+    return (
+        _lanes_blanked(vocabulary, 1)
+        .withColumn("n_alike", n_alike)
+        .where("n_alike > 1")
+        .selectExpr("word", "freq", f"explode(sequence(bit_count(mask - 1), length - 1, {_N_LANES})) AS position")
+        .withColumn("rest", F.expr("concat(left(word, position), substr(word, position + 2))"))
+    )
 
 
 def similar_word_pairs(vocabulary: DataFrame) -> DataFrame:
@@ -57,24 +89,6 @@ def word_families(vocabulary: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -
     return lookup(members, families, "component").select("word", "family", "n_words", "n_occurrences")
 
 
-def _lanes_blanked(words: DataFrame, max_distance: int) -> DataFrame:
-    """Each word once per way to blank ``max_distance`` of its lanes, with the ``rest`` of its letters.
-
-    Lane i holds every eighth letter from position i, so a word has a few dozen keys however long it is.
-    In a short word a lane is one position, and it also gets the keys with fewer blanks.
-    """
-    masks = [mask for mask in range(1, 1 << _N_LANES) if mask.bit_count() <= max_distance]
-    every_eighth = f"(?s)(.).{{0,{_N_LANES - 1}}}"
-    lanes = [F.regexp_replace(F.substr("word", F.lit(lane + 1)), every_eighth, "$1") for lane in range(_N_LANES)]
-    keyed = words.withColumns({"length": F.length("word"), "lanes": F.array(lanes)})
-
-    mask, length = F.col("mask"), F.col("length")
-    applies = F.when(length <= _N_LANES, mask < F.pow(2, length)).otherwise(F.bit_count(mask) == max_distance)
-    kept = [F.when(mask.bitwiseAND(1 << lane) == 0, F.col("lanes")[lane]) for lane in range(_N_LANES)]
-    masked = keyed.withColumn("mask", F.explode(F.lit(masks))).where(applies)
-    return masked.withColumn("rest", F.concat_ws("", *kept)).drop("lanes")
-
-
 def nearest_known_words(words: DataFrame, known: DataFrame, max_distance: int = 2) -> DataFrame:
     """Match each distinct ``word`` to the ``nearest`` equally long word of the vocabulary ``known``.
 
@@ -88,17 +102,16 @@ def nearest_known_words(words: DataFrame, known: DataFrame, max_distance: int =
     themselves = checked.where("freq IS NOT NULL").selectExpr("word", "word AS nearest", "0 AS distance")
     wanted = _lanes_blanked(fill_cores(checked.where("freq IS NULL").select("word")), max_distance)
 
-    key = ["rest", "length", "mask"]
     # Of the short words under one key only the commonest can win; a nearer one shares a narrower key.
-    # Long words that share a key agree in most letters, spread over their whole length, so they are few.
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("freq"), "word"))
+    place = F.row_number().over(Window.partitionBy(_LANE_KEY).orderBy(F.desc("freq"), "word"))
     offers = (
         _lanes_blanked(fill_cores(known), max_distance)
         .withColumn("place", place)
         .where((F.col("place") == 1) | (F.col("length") > _N_LANES))
         .withColumnRenamed("word", "nearest")
     )
-    candidates = wanted.join(offers.hint("merge"), key, "left").withColumn("distance", hamming("word", "nearest"))
+    candidates = wanted.join(offers.hint("merge"), _LANE_KEY, "left")
+    candidates = candidates.withColumn("distance", hamming("word", "nearest"))
     ranked = F.when(F.col("distance") <= max_distance, F.struct("distance", F.negative("freq"), "nearest"))
     matched = candidates.groupBy("word").agg(F.min(ranked).alias("best"))
     return matched.select("word", "best.nearest", "best.distance").unionByName(themselves)
@@ -152,11 +165,8 @@ def approx_nearest_words(
     """
     words = checkpoint(fill_cores(vocabulary.select("word")))
     n_orders = n_orders or max(8, math.ceil(1.5 * words.count() ** 0.2))
-    in_order = (
-        words.mapInArrow(lambda batches: _shuffled_spellings(batches, n_orders, seed), "key string, word string")
-        .repartitionByRange(shuffle_partitions(words.sparkSession), "key")
-        .sortWithinPartitions("key")
-    )
+    keyed = words.mapInArrow(lambda batches: _shuffled_spellings(batches, n_orders, seed), "key string, word string")
+    in_order = in_ranges(keyed, ["key"], growth=2 * n_orders).sortWithinPartitions("key")
     found = in_order.select("word").mapInArrow(
         lambda batches: _closest_in_reach(batches, reach), "word string, neighbour string, distance int"
     )

@@ -1,5 +1,6 @@
 """Building blocks that keep work spread out when tables are huge or one key holds most of the rows."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ SALT = "_salt"
 SEGMENT = "segment"
 
 _ROW_GROUP_BYTES = 128 << 20
+_RANGE_BYTES = 16 << 20
 _SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_FRACTION = 0.001
 # Any further key holds under a thousandth of the rows, and is joined without salt.
@@ -142,14 +144,23 @@ def ranked_list(value: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct("rank", entry.alias("entry"))))["entry"]
 
 
+def in_ranges(frame: DataFrame, order: Sequence[Column | str], growth: float = 1) -> DataFrame:
+    """Partition by even ranges of ``order``: one per core, or as many more as the data needs.
+
+    ``growth`` is how many times larger the frame is than the optimizer can know.
+    """
+    spark = frame.sparkSession
+    needed = min(shuffle_partitions(spark), math.ceil(growth * estimated_bytes(frame) / _RANGE_BYTES))
+    return frame.repartitionByRange(max(spark.sparkContext.defaultParallelism, needed), *order)
+
+
 def in_segments(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut ``frame`` into even, consecutive ranges of ``order``, numbered in a ``SEGMENT`` column.
 
     A running total can then be taken per segment and shifted by the totals of the earlier segments,
     instead of in one task. The checkpoint fixes the ranges, which Spark draws by sampling.
     """
-    ranged = frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *order)
-    return checkpoint(ranged.withColumn(SEGMENT, F.spark_partition_id()))
+    return checkpoint(in_ranges(frame, order).withColumn(SEGMENT, F.spark_partition_id()))
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

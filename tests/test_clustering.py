@@ -134,6 +134,14 @@ def test_kmeans_equals_brute_force(result, frequencies, start, rules):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize(("kind", "second_center", "shift"), [(Centroid.MODE, "dog", 0), (Centroid.STRIDE, "ddd", 1)])
+def test_one_iteration_of_a_worked_example(spark, kind, second_center, shift):
+    words = vocabulary_table(spark, {"car": 1, "cat": 2, "cot": 1, "dig": 1, "dog": 2})
+    last = WordKMeans(epsilon=1, centroid=kind).fit(words, {0: "cat", 1: "dog"})
+    assert (last.round_no, last.shift, last.sizes) == (1, shift, {0: 4, 1: 3})
+    assert last.next_centers == {0: "cat", 1: second_center}
+
+
 def test_a_resumed_run_equals_brute_force_and_repeats_no_iteration(spark, data_dir, frequencies, start, passes):
     progress = clustering.word_kmeans_resume(spark, data_dir)
     assert_same_rows(progress, _progress(frequencies, brute_force.kmeans(frequencies, start, epsilon=0)))
@@ -160,7 +168,7 @@ def test_centers_that_go_in_a_circle_reach_the_cap_without_further_passes(spark,
 def test_clustering_no_words_ends_at_once(spark):
     words, kmeans = vocabulary_table(spark, {}), WordKMeans(epsilon=0)
     last = kmeans.fit(words, collect_centers(sample_centers(words, 5)))
-    assert (last.round_no, last.shift, kmeans.members(words, last).count()) == (1, 0, 0)
+    assert (last.round_no, last.shift, kmeans.members(words, last.centers).count()) == (1, 0, 0)
 
 
 def test_sweep_equals_brute_force_and_skips_what_is_written(spark, tmp_path):

@@ -35,7 +35,7 @@ def _nearest_known(words, known, max_distance):
 
 
 def test_similar_word_pairs(spark):
-    known = _dense_vocabulary(1)
+    known = {**_dense_vocabulary(1), "x" * 500: 1, "x" * 499 + "y": 2, "junk" * 50_000: 1}
     expected = [
         (a, b, [x == y for x, y in zip(a, b)].index(False), known[a], known[b])
         for a, b in combinations(sorted(known), 2)

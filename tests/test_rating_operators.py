@@ -69,6 +69,12 @@ def test_study_counts_the_whole_population_and_lists_absent_pairs(tables):
     )
 
 
+def test_the_matrix_equals_the_study_cell_by_cell(tables):
+    population = correlation.user_favourites(tables)
+    study = correlation.correlation_study(population, [2, 4, 9, 12], ["Documentary", "Fantasy", "Horror"])
+    assert_same_rows(correlation.correlation_matrix(population), study)
+
+
 def test_study_of_nobody_still_has_every_pair(spark):
     nobody = literal_table(spark, [], "occupation int, genre string")
     assert_same_rows(correlation.correlation_study(nobody).select("n", "r"), [(0, None)] * 25)

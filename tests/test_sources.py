@@ -97,6 +97,13 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert Path(first.removeprefix("file:")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_temporary_table_is_removed_after_its_block(spark):
+    with folders.materialized(spark.range(3)) as stored:
+        assert stored.count() == 3
+        files = stored.inputFiles()
+    assert files and not any(folders.exists(spark, file) for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

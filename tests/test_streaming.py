@@ -109,6 +109,21 @@ def test_each_batch_is_labelled_with_the_centers_of_its_moment(spark, tmp_path):
     assert word_labels.learned_centers(spark, start, feed.output) == {**start, 0: "cot", 1: "dog"}
 
 
+def test_a_job_with_an_interval_keeps_taking_what_arrives(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    words = arriving(spark, str(inbox), "word_list")
+    job = word_labels.start_labelling(words, {0: "cat", 1: "dog"}, output, interval="100 milliseconds")
+    try:
+        for row in ((1, None, "cot"), (2, None, "dog")):
+            table(spark, "word_list", [row]).write.parquet(str(inbox), mode="append")
+            job.processAllAvailable()
+        assert job.isActive
+    finally:
+        job.stop()
+    assert_same_rows(word_labels.labelled_words(spark, output), [(1, "cot", 0, 1.0), (2, "dog", 1, 0.0)])
+
+
 def test_ingest_takes_each_line_once_even_if_a_batch_is_repeated(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
