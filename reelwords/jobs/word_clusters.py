@@ -97,7 +97,8 @@ def sweep_settings(
     """Cluster one corpus under several settings, and return the centres of them all for comparison.
 
     Each setting gets a folder in ``output`` like that of ``cluster_page_words``. Settings whose folder is
-    already there are skipped. The others share one vocabulary and one draw of start words.
+    already there are skipped, so another corpus or seed needs another ``output``. The others share one
+    vocabulary and one draw of start words.
     """
     spark = occurrences.sparkSession
     paths = {setting: f"{output}/{setting.folder}" for setting in settings}
