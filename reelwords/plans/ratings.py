@@ -159,7 +159,10 @@ WITH checked (check_name, passed) AS (
     UNION ALL SELECT 'bad_gender', gender IN ('M', 'F') FROM viewers
     UNION ALL SELECT 'bad_age', age IN (1, 18, 25, 35, 45, 50, 56) FROM viewers
     UNION ALL SELECT 'bad_occupation', occupation BETWEEN 0 AND 20 FROM viewers)
-SELECT check_name, count(*) AS n_rows, count(*) FILTER (passed IS NOT TRUE) AS n_failed FROM checked GROUP BY 1
+SELECT check_name, count(checked.check_name) AS n_rows, n_rows - count(*) FILTER (passed) AS n_failed
+FROM unnest(['unknown_movie', 'unknown_user', 'bad_rating', 'repeated_pair', 'unrated_movie', 'bad_title',
+             'bad_genres', 'few_ratings', 'bad_gender', 'bad_age', 'bad_occupation']) AS listed (check_name)
+LEFT JOIN checked USING (check_name) GROUP BY 1
 """
 
 
