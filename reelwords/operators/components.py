@@ -6,24 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.scaling import lookup
-from reelwords.sources.folders import materialize
+from reelwords.sources.folders import Scratch, materialize
 
 MAX_TASK_EDGES = 1_000_000
 
 
-def _label_edges(edges: pa.Table) -> pa.Table:
-    """The components of a bounded set of edges, by hooking trees onto each other and flattening them."""
-    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the trees of a flat forest along the edges from ``a`` to ``b``; the smallest node stays the root."""
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
+    return root
+
+
+def _label_edges(edges: pa.Table) -> pa.Table:
+    """The components of a bounded set of edges."""
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+    root = merge_roots(np.arange(len(ends.dictionary)), *ends.indices.to_numpy().reshape(2, -1))
     return pa.table({"node": ends.dictionary, "component": ends.dictionary.take(root)})
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _contract(edges: DataFrame, seed: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Merge every node into the first of itself and its neighbours in a random order.
 
     Returns each ``node`` with its ``leader``, and the edges left between leaders. The random order makes
@@ -32,7 +36,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """
     around = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
     a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in "ab")
-    leaders = materialize(around.groupBy("node").agg(F.min(F.least(a, b))["node"].alias("leader")))
+    leaders = scratch.store(around.groupBy("node").agg(F.min(F.least(a, b))["node"].alias("leader")))
     merged = edges
     for end in "ab":
         merged = lookup(merged, leaders.toDF(end, f"new_{end}"), end, skew_of=edges)
@@ -47,18 +51,20 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     graph is contracted with joins, a logarithmic number of times, until no part has more than
     ``max_task_edges`` left. Then each part is finished by a task of its own.
     """
-    edges = materialize(edges.select("part", "a", "b"))
-    contractions = []
-    while not edges.groupBy("part").count().where(F.col("count") > max_task_edges).isEmpty():
-        leaders, remaining = _contract(edges, seed=len(contractions))
-        contractions.append(leaders)
-        edges = materialize(remaining)
+    with Scratch() as scratch:
+        edges = scratch.store(edges.select("part", "a", "b"))
+        contractions = []
+        while not edges.groupBy("part").count().where(F.col("count") > max_task_edges).isEmpty():
+            leaders, remaining = _contract(edges, len(contractions), scratch)
+            contractions.append(leaders)
+            edges, contracted = scratch.store(remaining), edges
+            scratch.release(contracted)
 
-    node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.groupBy("part").applyInArrow(_label_edges, f"node {node_type}, component {node_type}")
-    for leaders in reversed(contractions):
-        known = materialize(labels.withColumnRenamed("node", "leader"))
-        labels = lookup(leaders, known, "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+        node_type = edges.schema["a"].dataType.simpleString()
+        labels = edges.groupBy("part").applyInArrow(_label_edges, f"node {node_type}, component {node_type}")
+        for leaders in reversed(contractions):
+            known = scratch.store(labels.withColumnRenamed("node", "leader"))
+            labels = lookup(leaders, known, "leader", "left").select(
+                "node", F.coalesce("component", "leader").alias("component")
+            )
+        return materialize(labels)

@@ -4,13 +4,14 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -108,23 +109,59 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not whenever garbage is next collected."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def _store(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows")
+    with _freeing_shuffle_files(frame.sparkSession):
+        frame.write.parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, so later plans know its true size and can prune it."""
+    """Like ``checkpoint``, but as a Parquet table, so later plans know its true size and can prune it.
+
+    The table lasts until the application ends. Use ``Scratch`` for one that is needed only for a while.
+    """
     return _store(frame, scratch_folder(frame.sparkSession, "table"))
 
 
+class Scratch(AbstractContextManager):
+    """The intermediate tables of one computation. Those still held are removed when the block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """``materialize`` the frame until it is released."""
+        folder = scratch_folder(frame.sparkSession, "table")
+        table = _store(frame, folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned and that nothing will read again."""
+        for table in tables:
+            file_system, location = _locate(table.sparkSession, self._folders.pop(table))
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for applications that never end: the scratch table is removed after the block."""
-    folder = scratch_folder(frame.sparkSession, "table")
-    try:
-        yield _store(frame, folder)
-    finally:
-        file_system, location = _locate(frame.sparkSession, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+    """``materialize`` one table for the length of a block."""
+    with Scratch() as scratch:
+        yield scratch.store(frame)
