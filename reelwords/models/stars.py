@@ -40,13 +40,15 @@ class StarModel:
         biases = replace(biases, users=materialize(biases.users))
         genres = movie_genres(movies)
         rows = valid_ratings(ratings).select("user_id", "movie_id", "rating")
-        by_genre = lookup(_with_baseline(rows, biases), genres, "movie_id", skew_of=rows)
+        with_genres = lookup(_with_baseline(rows, biases), genres, "movie_id", skew_of=rows)
+        by_genre = with_genres.withColumn("genre", F.explode("genres"))
         surplus = F.sum(F.col("rating") - F.col("baseline")) / (F.count("*") + _DAMPING)
         return cls(biases, genres, materialize(by_genre.groupBy("user_id", "genre").agg(surplus.alias("taste"))))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted`` stars to distinct rows with a ``user_id`` and a ``movie_id``, known or not."""
-        by_genre = lookup(_with_baseline(pairs, self.biases), self.genres, "movie_id", "left", skew_of=pairs)
+        with_genres = lookup(_with_baseline(pairs, self.biases), self.genres, "movie_id", "left", skew_of=pairs)
+        by_genre = with_genres.withColumn("genre", F.explode_outer("genres")).drop("genres")
         tasted = lookup(by_genre, self.tastes, "user_id", "left", skew_of=pairs, also_on=["genre"])
         stars = F.col("baseline") + F.avg(F.zeroifnull("taste"))
         on_scale = F.greatest(F.lit(MIN_STARS), F.least(F.lit(MAX_STARS), stars))

@@ -1,33 +1,37 @@
 """Which genres users watch. Every viewing counts, whatever its stars."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.functions.genres import genre_list
 from reelwords.functions.stats import best
-from reelwords.operators.facts import RatingTables
+from reelwords.operators.facts import RatingTables, rating_facts
 from reelwords.scaling import lookup
 from reelwords.sources.folders import materialize
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
-    """One ``movie_id, genre`` row per genre piece, so that strings are split per movie, not per rating."""
-    return movies.select("movie_id", F.explode(genre_list("genres")).alias("genre"))
+    """Each ``movie_id`` with its list of ``genres``, so that strings are split per movie, not per rating.
+
+    The lists are exploded only after a join, which keeps the table's size known when it is broadcast.
+    """
+    return movies.select("movie_id", genre_list("genres").alias("genres"))
 
 
 def user_genres(tables: RatingTables) -> DataFrame:
     """One ``user_id, movie_id, genre`` row per fact and genre piece."""
-    views = lookup(tables.ratings.select("user_id", "movie_id"), tables.users.select("user_id"), "user_id")
-    pieces = lookup(views, movie_genres(tables.movies), "movie_id", skew_of=tables.ratings)
-    return pieces.select("user_id", "movie_id", "genre")
+    facts = rating_facts(replace(tables, movies=movie_genres(tables.movies)), "user_id", "movie_id", "genres")
+    return facts.select("user_id", "movie_id", F.explode("genres").alias("genre"))
 
 
 def genre_views(tables: RatingTables) -> DataFrame:
     """``n_views`` per user id and genre. Unknown users are still included."""
     genres = tables.counted(movie_genres(tables.movies))
-    pieces = lookup(tables.ratings.select("user_id", "movie_id"), genres, "movie_id")
+    views = lookup(tables.ratings.select("user_id", "movie_id"), genres, "movie_id", skew_of=tables.ratings)
+    pieces = views.withColumn("genre", F.explode("genres"))
     return pieces.groupBy("user_id", "genre").agg(F.sum("copies").alias("n_views"))
 
 
@@ -58,6 +62,7 @@ def genre_lift(tables: RatingTables, by: str = "occupation") -> DataFrame:
     )
     cells = materialize(
         per_movie.join(movie_genres(tables.movies), "movie_id")
+        .withColumn("genre", F.explode("genres"))
         .groupBy(by, "genre")
         .agg(F.sum("views").alias("n_views"), F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"))
     )

@@ -9,13 +9,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwords.functions.distance import hamming
 from reelwords.functions.spelling import Spellings
 from reelwords.operators.components import MAX_TASK_EDGES, connected_components
-from reelwords.scaling import fill_cores, in_ranges, lookup
+from reelwords.scaling import fill_cores, lookup, number_rows
 from reelwords.sources.folders import checkpoint, materialize
 
 _N_LANES = 8
@@ -133,27 +134,27 @@ def _shuffled_spellings(batches: Iterator[pa.RecordBatch], n_orders: int, seed:
             yield pa.record_batch({"key": pa.array(as_text, pa.string()), "word": words.take(rows.repeat(n_orders))})
 
 
-def _closest_in_reach(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Each word with the closest other one among the ``reach`` equally long words on either side of it."""
-    for batch in batches:
-        words = batch["word"]
-        unmatched = np.iinfo(np.int32).max
-        distances = np.full(len(words), unmatched, dtype=np.int32)
-        neighbours = np.zeros(len(words), dtype=np.int64)
-        for rows, letters in Spellings(words.to_pylist()).by_length():
-            for step in range(1, reach + 1):
-                differing = (letters[step:] != letters[:-step]).sum(axis=1)
-                for own, other in ((rows[step:], rows[:-step]), (rows[:-step], rows[step:])):
-                    better = (0 < differing) & (differing < distances[own])
-                    distances[own[better]] = differing[better]
-                    neighbours[own[better]] = other[better]
-        alone = distances == unmatched
-        found = {"neighbour": words.take(pa.array(neighbours, mask=alone)), "distance": pa.array(distances, mask=alone)}
-        yield pa.record_batch({"word": words, **found})
+def _closest_in_reach(stretch: pa.Table, reach: int) -> pa.Table:
+    """Each word with the closest other one of its length among the ``reach`` places on either side of it."""
+    words = stretch.sort_by("place")["word"].combine_chunks()
+    # A candidate is its distance above its rank by spelling, so the smallest is the closest, then the first.
+    by_spelling = pc.sort_indices(words).to_numpy().astype(np.int64)
+    rank, unmatched = np.argsort(by_spelling), np.iinfo(np.int64).max
+    best = np.full(len(words), unmatched)
+    for rows, letters in Spellings(words.to_pylist()).by_length():
+        for step in range(1, reach + 1):
+            differing = (letters[step:] != letters[:-step]).sum(axis=1)
+            counts = (differing > 0) & (rows[step:] - rows[:-step] <= reach)
+            for own, other in ((rows[step:], rows[:-step]), (rows[:-step], rows[step:])):
+                best[own] = np.minimum(best[own], np.where(counts, differing * len(words) + rank[other], unmatched))
+    distances, ranks = np.divmod(best, len(words))
+    neighbours = words.take(pa.array(by_spelling[ranks], mask=best == unmatched))
+    distances = pa.array(distances.astype(np.int32), mask=best == unmatched)
+    return pa.table({"word": words, "neighbour": neighbours, "distance": distances})
 
 
 def approx_nearest_words(
-    vocabulary: DataFrame, n_orders: int | None = None, reach: int = 16, seed: int = 1
+    vocabulary: DataFrame, n_orders: int | None = None, reach: int = 16, seed: int = 1, stretch_rows: int = 20_000
 ) -> DataFrame:
     """For each word, the closest other word of its length that was found, and their exact ``distance``.
 
@@ -161,14 +162,17 @@ def approx_nearest_words(
     and compared with those that land within ``reach`` (Charikar, "Similarity estimation techniques from
     rounding algorithms", 2002). A close pair lands together unless a difference comes early in every
     order. By default the number of orders grows slowly with the vocabulary, to keep such misses rare.
-    Sorting is by range, so words that share most of their letters form no hot bucket.
+    Sorting is by range, so words that share most of their letters form no hot bucket. Tasks take
+    ``stretch_rows`` places at a time and overlap by ``reach``, so the result does not depend on how work is cut.
     """
     words = checkpoint(fill_cores(vocabulary.select("word")))
     n_orders = n_orders or max(8, math.ceil(1.5 * words.count() ** 0.2))
     keyed = words.mapInArrow(lambda batches: _shuffled_spellings(batches, n_orders, seed), "key string, word string")
-    in_order = in_ranges(keyed, ["key"], growth=2 * n_orders).sortWithinPartitions("key")
-    found = in_order.select("word").mapInArrow(
-        lambda batches: _closest_in_reach(batches, reach), "word string, neighbour string, distance int"
+    placed = number_rows(keyed, ["key", "word"], "place", growth=2 * n_orders)
+    own, reached = (F.expr(f"(place + {offset}) div {stretch_rows}") for offset in (0, reach))
+    stretches = placed.select("word", "place", F.explode(F.sequence(own, reached)).alias("stretch")).groupBy("stretch")
+    found = stretches.applyInArrow(
+        lambda stretch: _closest_in_reach(stretch, reach), "word string, neighbour string, distance int"
     )
     closest = F.min(F.when(F.isnotnull("distance"), F.struct("distance", "neighbour")))
     return found.groupBy("word").agg(closest.alias("best")).select("word", "best.neighbour", "best.distance")

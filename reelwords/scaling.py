@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ _ROW_GROUP_BYTES = 128 << 20
 _RANGE_BYTES = 16 << 20
 _SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_FRACTION = 0.001
-# Any further key holds under a thousandth of the rows, and is joined without salt.
-_MAX_HOT_KEYS = 1_000
+
+# The hot values of each key column of the tables that have been measured.
+_measured: WeakKeyDictionary[DataFrame, dict[str, tuple]] = WeakKeyDictionary()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -34,9 +36,12 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``frame`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The estimate takes no account of the rows that an ``explode`` adds, so such a frame never qualifies.
+    """
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) <= limit and "Generate " not in frame._jdf.queryExecution().optimizedPlan().toString()
 
 
 def fill_cores(frame: DataFrame) -> DataFrame:
@@ -48,6 +53,23 @@ def fill_cores(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if estimated_bytes(frame) < cores * _ROW_GROUP_BYTES else frame
 
 
+def hot_values(rows: DataFrame, key: str) -> tuple:
+    """The values of ``key`` that, going by a sample, would each take up half of an average task.
+
+    So there are fewer than two per shuffle partition. The same pass measures all ``*_id`` columns, and the
+    findings are kept for as long as ``rows`` is in use, so that further joins of it need no further scan.
+    """
+    known = _measured.setdefault(rows, {})
+    if key not in known:
+        keys = sorted({key, *(name for name in rows.columns if name.endswith("_id"))} - known.keys())
+        fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, estimated_bytes(rows))))
+        counts = rows.select(keys).sample(fraction, seed=1).groupingSets([[name] for name in keys], *keys).count()
+        n_sampled = counts.select(F.sum("count") / len(keys)).scalar()
+        hot = counts.where(F.col("count") * 2 * shuffle_partitions(rows.sparkSession) > n_sampled).collect()
+        known |= {name: tuple(row[name] for row in hot if row[name] is not None) for name in keys}
+    return known[key]
+
+
 @dataclass(frozen=True)
 class Salting:
     """Splits the hot values of a join key over many tasks: join on ``[key, SALT]`` instead of ``key``."""
@@ -58,22 +80,18 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> "Salting":
-        """Find, from a sample, the values that alone would take up half of an average task."""
-        partitions = shuffle_partitions(rows.sparkSession)
-        fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, estimated_bytes(rows))))
-        counts = rows.select(key).dropna().sample(fraction, seed=1).groupBy(key).count()
-        hot = counts.where(F.col("count") * 2 * partitions > counts.select(F.sum("count")).scalar())
-        return cls(key, tuple(row[key] for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)), partitions)
+        """Spread the ``hot_values`` of ``rows`` over all shuffle partitions."""
+        return cls(key, hot_values(rows, key), shuffle_partitions(rows.sparkSession))
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Deal out the rows with a hot or null key; all others get salt 0.
 
-        The salt depends on a row's values and on its input partition, never on row order, so a retried
-        task deals the same way. The partition is what separates exact copies of a row.
+        The salt depends on nothing but a row's values. So a retried task deals the same way, and the optimizer
+        can still move later filters into the scan. Exact copies of a row share their salt; where they make a
+        partition too large, adaptive execution splits it, as both sides of a salted join are plain shuffles.
         """
         is_hot = F.isnull(self.key) | F.col(self.key).isin(*self.hot_values)
-        dealt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self.n_salts))
-        return rows.withColumn(SALT, F.when(is_hot, dealt).otherwise(0))
+        return rows.withColumn(SALT, F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(self.n_salts))).otherwise(0))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat the other side's rows with a hot key once per salt."""
@@ -102,6 +120,15 @@ def lookup(
     return salting.split(rows).join(salting.copy(table), [key, SALT, *also_on], how).drop(SALT)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` for the length of a block. It keeps its lineage, so lost partitions are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, like: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield an inner ``lookup`` for loops that join the same ``rows`` to ever new tables the size of ``like``.
@@ -114,11 +141,8 @@ def repeated_lookup(rows: DataFrame, like: DataFrame, key: str) -> Iterator[Call
         return
     salting = Salting.measure(rows, key)
     placed = salting.split(rows).repartition(shuffle_partitions(rows.sparkSession), key, SALT)
-    cached = placed.sortWithinPartitions(key, SALT).persist()
-    try:
-        yield lambda table: cached.join(salting.copy(table), [key, SALT]).drop(SALT)
-    finally:
-        cached.unpersist()
+    with cached(placed.sortWithinPartitions(key, SALT)) as in_place:
+        yield lambda table: in_place.join(salting.copy(table), [key, SALT]).drop(SALT)
 
 
 def top_per_group(
@@ -144,28 +168,23 @@ def ranked_list(value: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct("rank", entry.alias("entry"))))["entry"]
 
 
-def in_ranges(frame: DataFrame, order: Sequence[Column | str], growth: float = 1) -> DataFrame:
-    """Partition by even ranges of ``order``: one per core, or as many more as the data needs.
-
-    ``growth`` is how many times larger the frame is than the optimizer can know.
-    """
-    spark = frame.sparkSession
-    needed = min(shuffle_partitions(spark), math.ceil(growth * estimated_bytes(frame) / _RANGE_BYTES))
-    return frame.repartitionByRange(max(spark.sparkContext.defaultParallelism, needed), *order)
-
-
-def in_segments(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def in_segments(frame: DataFrame, order: Sequence[Column | str], growth: float = 1) -> DataFrame:
     """Cut ``frame`` into even, consecutive ranges of ``order``, numbered in a ``SEGMENT`` column.
 
     A running total can then be taken per segment and shifted by the totals of the earlier segments,
-    instead of in one task. The checkpoint fixes the ranges, which Spark draws by sampling.
+    instead of in one task. There is one range per core, or as many more as the data needs, which is
+    ``growth`` times larger than the optimizer can know. The checkpoint fixes the ranges, which Spark
+    draws by sampling.
     """
-    return checkpoint(in_ranges(frame, order).withColumn(SEGMENT, F.spark_partition_id()))
+    spark = frame.sparkSession
+    needed = min(shuffle_partitions(spark), math.ceil(growth * estimated_bytes(frame) / _RANGE_BYTES))
+    ranges = frame.repartitionByRange(max(spark.sparkContext.defaultParallelism, needed), *order)
+    return checkpoint(ranges.withColumn(SEGMENT, F.spark_partition_id()))
 
 
-def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in a total ``order``, without moving them into one task."""
-    segmented = in_segments(frame, order)
+def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, growth: float = 1) -> DataFrame:
+    """Number all rows from 1 in a total ``order``, without moving them into one task; see ``in_segments``."""
+    segmented = in_segments(frame, order, growth)
     sizes = dict(sorted(segmented.groupBy(SEGMENT).count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0))
     offsets = literal_table(frame.sparkSession, starts, f"{SEGMENT} int, _before bigint")

@@ -91,6 +91,27 @@ def plan_of(frame, mode="formatted"):
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def settings(spark, changes):
+    """Run a block with some session settings changed."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def rows_scanned(frame):
+    """Run a DataFrame, planned without adaptive execution, and count the rows that it reads from files."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
 def json_files(folder):
     """The lines of all JSON text files under a folder."""
     return [line for file in sorted(folder.rglob("*.json")) for line in file.read_text("utf-8").splitlines()]

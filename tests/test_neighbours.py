@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 
 from reelwords.operators.components import connected_components
-from reelwords.operators.neighbours import nearest_known_words, similar_word_pairs
+from reelwords.operators.neighbours import approx_nearest_words, nearest_known_words, similar_word_pairs, word_families
 from reelwords.plans import spelling
 from reelwords.sources.tables import literal_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of, runs, vocabulary_table
+from tests.helpers import assert_same_rows, rows_of, runs, settings, vocabulary_table
 
 
 def _dense_vocabulary(seed):
@@ -79,6 +79,20 @@ def test_approx_nearest_words_miss_few_close_words(result, medium_database):
     assert np.mean(is_least) >= 0.97
 
 
+def test_approx_nearest_words_do_not_depend_on_batches_or_partitions(spark):
+    words = vocabulary_table(spark, _dense_vocabulary(1))
+    expected = rows_of(approx_nearest_words(words, n_orders=2, reach=3))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.shuffle.partitions": "5"}):
+        assert_same_rows(approx_nearest_words(words.repartition(4), n_orders=2, reach=3, stretch_rows=11), expected)
+
+
+def test_word_families_survive_contracting_the_graph(spark):
+    known = _dense_vocabulary(1)
+    families = word_families(vocabulary_table(spark, known), max_task_edges=4).select("word", "family")
+    expected = brute_force.components(known, _differ_in_one)
+    assert_same_rows(families, [(word, min(family)) for family in expected for word in family])
+
+
 @runs(spelling.word_families)
 def test_word_families(result, database):
     known = dict(database.sql(spelling.VOCABULARY_SQL).fetchall())

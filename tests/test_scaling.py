@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwords.plans import clustering, correlations, genres, pages, rankings, ratings, spelling, texts
-from reelwords.scaling import SALT, Salting, lookup, number_rows, repeated_lookup
-from tests.helpers import assert_same_rows, plan_of
+from reelwords.scaling import SALT, Salting, fits_broadcast, hot_values, lookup, number_rows, repeated_lookup
+from tests.helpers import assert_same_rows, plan_of, settings
 
 
 @pytest.fixture
@@ -22,11 +22,42 @@ def labels(spark):
     return spark.range(300).selectExpr("id div 2 AS key", "id AS label")
 
 
-def test_salting_splits_even_exact_copies_of_a_hot_key(skewed):
-    salting = replace(Salting.measure(skewed, "key"), n_salts=4)
-    assert 7 in salting.hot_values
-    sizes = salting.split(skewed).groupBy("key", SALT).count().collect()
-    assert max(row["count"] for row in sizes) < 100
+def test_salting_spreads_the_rows_of_a_hot_key(spark):
+    rows = spark.range(600).selectExpr("if(id % 3 = 0, 7, id) AS key", "id AS value")
+    salting = replace(Salting.measure(rows, "key"), n_salts=4)
+    assert salting.hot_values == (7,)
+    assert max(row["count"] for row in salting.split(rows).groupBy("key", SALT).count().collect()) < 100
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_exact_copies_of_a_hot_row_are_split_too(spark):
+    rows = spark.range(0, 60_000, numPartitions=12).selectExpr("if(id % 500 = 0, id, 7) AS key")
+    skew = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
+    skew |= {"skewJoin.skewedPartitionFactor": "2"}
+    with settings(spark, {f"spark.sql.adaptive.{name}": value for name, value in skew.items()}):
+        joined = lookup(rows, rows.groupBy("key").count(), "key")
+        assert len(joined.collect()) == 60_000 and "skew=true" in plan_of(joined)
+
+
+def test_one_pass_measures_all_id_columns_of_a_table(spark, tmp_path):
+    spark.range(600).selectExpr("if(id % 3 = 0, 7, id) AS user_id", "id % 2 AS movie_id").write.parquet(f"{tmp_path}/t")
+    rows = spark.read.parquet(f"{tmp_path}/t")
+    assert hot_values(rows, "user_id") == (7,)
+    for file in tmp_path.glob("t/*.parquet"):
+        file.write_bytes(b"")
+    assert sorted(hot_values(rows, "movie_id")) == [0, 1]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_callers_filter_reaches_the_scan_through_salted_joins(spark, data_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(ratings.rating_facts(spark, data_dir).where("rating = 5 and movie_id = 7"))
+    [pushed] = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "rating" in line]
+    assert SALT in plan and "EqualTo(rating,5)" in pushed and "EqualTo(movie_id,7)" in pushed
+
+
+def test_an_exploded_table_is_never_forced_into_a_broadcast(labels):
+    assert fits_broadcast(labels) and not fits_broadcast(labels.selectExpr("key", "explode(sequence(0, label))"))
 
 
 @pytest.mark.usefixtures("no_broadcasts")
