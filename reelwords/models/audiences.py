@@ -1,14 +1,15 @@
 """Grouping users into audiences by the mix of genres they watch."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwords.operators.facts import RatingTables
 from reelwords.operators.genres import genre_views
-from reelwords.scaling import lookup
-from reelwords.sources.folders import materialize
+from reelwords.scaling import lookup, number_rows
+from reelwords.sources.folders import Scratch, materialize
 
 
 def _genre_shares(tables: RatingTables) -> DataFrame:
@@ -17,29 +18,35 @@ def _genre_shares(tables: RatingTables) -> DataFrame:
     return with_total.select("user_id", "n_pieces", "genre", (F.col("n_views") / F.col("n_pieces")).alias("share"))
 
 
-def _cluster_users(shares: DataFrame, k: int, n_axes: int, seed: int) -> DataFrame:
-    """``user_id, cluster_id`` from k-means. Any genres beyond the ``n_axes`` largest share one axis."""
-    largest = shares.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(n_axes)
-    if not largest:
-        return shares.select("user_id", F.lit(0).alias("cluster_id"))
-    axes = [row.genre for row in largest]
-    # No genre is the empty string, which leaves that name free for the shared axis.
-    on_axes = shares.withColumn("axis", F.when(F.col("genre").isin(axes), F.col("genre")).otherwise(""))
-    names = [f"axis_{index}" for index in range(len(axes) + 1)]
-    mixes = on_axes.groupBy("user_id").pivot("axis", [*axes, ""]).sum("share").toDF("user_id", *names)
-    points = materialize(mixes.fillna(0).select("user_id", array_to_vector(F.array(names)).alias("features")))
-    model = KMeans(k=k, seed=seed, maxIter=30, tol=5e-3, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+def _share_vectors(shares: DataFrame, axes: DataFrame, n_genres: int) -> DataFrame:
+    """Each user's shares as a sparse vector of ``features``, with an ``axis`` for every genre."""
+    entries = F.sort_array(F.collect_list(F.struct((F.col("axis") - 1).alias("index"), "share")))
+    mixes = lookup(shares, axes, "genre").groupBy("user_id").agg(entries.alias("entries"))
+    # SQL has no constructor for sparse vectors, but it parses their stored form, in which type 0 means sparse.
+    stored_form = F.expr(f"struct(0 AS type, {n_genres} AS size, entries.index AS indices, entries.share AS values)")
+    vector = F.from_json(F.to_json(F.struct(stored_form.alias("features"))), StructType().add("features", VectorUDT()))
+    return mixes.select("user_id", vector["features"].alias("features"))
 
 
-def taste_clusters(tables: RatingTables, k: int = 10, n_axes: int = 64, seed: int = 1) -> DataFrame:
+def _cluster_users(shares: DataFrame, k: int, seed: int) -> DataFrame:
+    """``user_id, cluster_id`` from k-means over all genres."""
+    with Scratch() as scratch:
+        axes = scratch.store(number_rows(shares.select("genre").distinct(), ["genre"], "axis"))
+        if not (n_genres := axes.count()):
+            return shares.select("user_id", F.lit(0).alias("cluster_id"))
+        points = scratch.store(_share_vectors(shares, axes, n_genres))
+        model = KMeans(k=k, seed=seed, maxIter=30, tol=5e-3, predictionCol="cluster_id").fit(points)
+        return materialize(model.transform(points).drop("features"))
+
+
+def taste_clusters(tables: RatingTables, k: int = 10, seed: int = 1) -> DataFrame:
     """Put each user with any genre into one of ``k`` audiences.
 
     ``n_pieces`` counts the genre pieces of the user's facts. ``distance`` is Euclidean, over all genres,
     from the user's genre shares to the mean shares of their audience.
     """
     shares = materialize(_genre_shares(tables))
-    clusters = _cluster_users(shares, k, n_axes, seed)
+    clusters = _cluster_users(shares, k, seed)
     members = shares.join(clusters, "user_id")
 
     of_cluster = Window.partitionBy("cluster_id")

@@ -1,74 +1,92 @@
-"""Personal top lists: users who watched your movies also watched these."""
+"""Personal top lists from a mixture of tastes.
+
+Each taste is a distribution over all movies, and each user's history is drawn from one of them. The tastes are
+learned by tempered expectation-maximisation (Hofmann and Puzicha, "Latent class models for collaborative
+filtering", 1999), and a user gets the head of their taste's chart. A pass is two joins and two sums over the
+ratings, so the work is linear in them: no pairs of movies are formed, and no user is scored against all movies.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwords.operators.co_ratings import co_rated_pairs
-from reelwords.scaling import lookup, number_rows, top_per_group
-from reelwords.sources.folders import materialize
+from reelwords.scaling import lookup, number_rows, shuffle_partitions, top_per_group
+from reelwords.sources.folders import Scratch, materialize
 
-# Extra viewers assumed for every movie, so that a small audience counts as weak evidence.
-_SHRINKAGE = 10
-# How far a suggestion's own popularity is discounted: 0 not at all, 1 fully.
-_POPULARITY_DISCOUNT = 0.5
-# How many places of the popularity chart one row of a user's fallback search covers.
+# Extra viewers assumed for every movie, of all tastes alike, so that a small audience is weak evidence.
+_SHRINKAGE = 20
+# Histories count for less than they would if independent, which keeps users from settling on a taste too early.
+_TEMPERING = 0.5
+# How many places of a chart one row of a user's search covers.
 _CHART_PAGE = 10_000
 
 
-def related_movies(seen: DataFrame, audiences: DataFrame, per_movie: int, min_users: int) -> DataFrame:
-    """The model: for each ``movie_id``, the movies that its viewers are likeliest to watch as well."""
-    pairs = co_rated_pairs(seen.withColumn("score", F.lit(1.0)), min_users)
-    links = materialize(
-        pairs.selectExpr("stack(2, movie_a, movie_b, movie_b, movie_a) AS (movie_id, suggestion)", "n_users")
-    )
-    sized = lookup(
-        lookup(links, audiences, "movie_id"), audiences.toDF("suggestion", "reach"), "suggestion", skew_of=links
-    )
-    weight = F.col("n_users") / (F.col("audience") + _SHRINKAGE) / F.pow("reach", _POPULARITY_DISCOUNT)
-    order = [F.desc("weight"), "suggestion"]
-    strongest = top_per_group(sized.withColumn("weight", weight), ["movie_id"], order, per_movie)
-    return strongest.select("movie_id", "suggestion", "weight")
-
-
-def _chart_movies(needs: DataFrame, audiences: DataFrame) -> DataFrame:
-    """For each ``user_id``, the ``depth`` most-watched movies, with scores below any of the model's."""
-    chart = number_rows(audiences, [F.desc("audience"), "movie_id"], "place").drop("audience")
-    pages = needs.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_CHART_PAGE))))
-    last = F.least("depth", F.col("first") + (_CHART_PAGE - 1))
-    places = pages.repartition("user_id", "first").select(
-        "user_id", F.explode(F.sequence("first", last)).alias("place")
+def _user_fits(seen: DataFrame, lifts: DataFrame, tastes: list[str]) -> DataFrame:
+    """Each user's number of movies, and for each taste how much likelier than usual it makes them, as a log."""
+    fits = (F.sum(taste).alias(taste) for taste in tastes)
+    return lookup(seen, lifts, "movie_id").groupBy("user_id").agg(F.count("*").alias("n_seen"), *fits)
+
+
+def _memberships(fits: DataFrame, tastes: list[str]) -> DataFrame:
+    """The probability with which each user has each taste."""
+    leading = fits.withColumn("best", F.array_max(F.array(*tastes)))
+    odds = leading.selectExpr("user_id", *(f"exp({_TEMPERING}d * ({taste} - best)) AS {taste}" for taste in tastes))
+    summed = odds.withColumn("total", F.expr(" + ".join(tastes)))
+    return summed.selectExpr("user_id", *(f"{taste} / total AS {taste}" for taste in tastes))
+
+
+def _lifts(viewers: DataFrame, tastes: list[str]) -> DataFrame:
+    """From each movie's ``viewers`` of each taste: the log of how much more than everyone that taste watches it."""
+    n_views, *totals = viewers.agg(*map(F.sum, ["audience", *tastes])).first()
+    scales = (n_views / total if total else 0.0 for total in totals)
+    lifts = (
+        f"ln(({taste} * {scale!r}d + {_SHRINKAGE}) / (audience + {_SHRINKAGE})) AS {taste}"
+        for taste, scale in zip(tastes, scales)
     )
-    charted = lookup(places, materialize(chart), "place")
-    return charted.select("user_id", "movie_id", F.negative("place").cast("double").alias("score"))
+    return viewers.selectExpr("movie_id", "audience", *lifts)
 
 
-def _best_unseen(scored: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    unseen = scored.join(seen, ["user_id", "movie_id"], "left_anti")
-    return top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], k)
+def _learn_tastes(seen: DataFrame, tastes: list[str], passes: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The ``_lifts`` of all movies and the ``_user_fits`` of all users. Movies start out dealt by popularity."""
+    audiences = seen.groupBy("movie_id").agg(F.count("*").alias("audience"))
+    dealt = (f"double(place % {len(tastes)} = {number}) AS {taste}" for number, taste in enumerate(tastes))
+    chart = number_rows(audiences, [F.desc("audience"), "movie_id"], "place")
+    lifts = viewers = scratch.store(chart.selectExpr("movie_id", "audience", *dealt))
+    sums = [F.count("*").alias("audience"), *(F.sum(taste).alias(taste) for taste in tastes)]
+    for _ in range(passes):
+        members = scratch.store(_memberships(_user_fits(seen, lifts, tastes), tastes))
+        earlier, viewers = viewers, scratch.store(lookup(seen, members, "user_id").groupBy("movie_id").agg(*sums))
+        scratch.release(earlier, members)
+        lifts = _lifts(viewers, tastes)
+    return lifts, _user_fits(seen, lifts, tastes)
+
 
+def _chart_heads(fits: DataFrame, tastes: list[str], n_movies: int, k: int) -> DataFrame:
+    """For each user, enough leading places of their taste's chart to get ``k`` past all that they have seen.
+
+    The charts of all tastes are numbered through, one after another.
+    """
+    fit_list = F.array(*tastes)
+    before = (F.array_position(fit_list, F.array_max(fit_list)) - 1) * n_movies
+    depth = F.least(F.col("n_seen") + k, F.lit(n_movies))
+    spans = fits.select("user_id", (before + 1).alias("first"), (before + depth).alias("last"))
+    pages = spans.withColumn("first", F.explode(F.sequence("first", "last", F.lit(_CHART_PAGE))))
+    places = F.sequence("first", F.least("last", F.col("first") + (_CHART_PAGE - 1)))
+    spread = pages.repartition(shuffle_partitions(fits.sparkSession), "user_id", "first")
+    return spread.select("user_id", F.explode(places).alias("place"))
 
-def recommend_movies(ratings: DataFrame, k: int = 10, per_movie: int = 10, min_users: int = 10) -> DataFrame:
+
+def recommend_movies(ratings: DataFrame, k: int = 10, n_tastes: int = 16, passes: int = 6) -> DataFrame:
     """For each user, ``k`` movies that others have rated and they have not: ``user_id, rank, movie_id``.
 
-    Every movie that a user has seen votes for its ``per_movie`` most related ones. Whoever gets fewer
-    than ``k`` suggestions that way is topped up from the popularity chart, searched deep enough to get
-    past all they have seen. So a list is short only when no other movie is left.
+    Every rating is used, and every chart ranks all movies, so a list is short only when no other movie is left.
     """
-    seen = materialize(ratings.select("user_id", "movie_id").distinct())
-    audiences = seen.groupBy("movie_id").agg(F.count("*").alias("audience"))
-    related = materialize(related_movies(seen, audiences, per_movie, min_users))
-
-    votes = lookup(seen, related, "movie_id").groupBy("user_id", F.col("suggestion").alias("movie_id"))
-    personal = materialize(_best_unseen(votes.agg(F.sum("weight").alias("score")), seen, k))
-
-    served = personal.where(F.col("rank") == k).select("user_id")
-    needs = seen.groupBy("user_id").agg((F.count("*") + k).alias("depth")).join(served, "user_id", "left_anti")
-    topped_up = (
-        personal.join(served, "user_id", "left_anti")
-        .drop("rank")
-        .unionByName(_chart_movies(needs, audiences))
-        .groupBy("user_id", "movie_id")
-        .agg(F.max("score").alias("score"))
-    )
-    lists = personal.join(served, "user_id", "left_semi").unionByName(_best_unseen(topped_up, seen, k))
-    return lists.select("user_id", "rank", "movie_id")
+    tastes = [f"taste_{number}" for number in range(n_tastes)]
+    with Scratch() as scratch:
+        seen = scratch.store(ratings.select("user_id", "movie_id").distinct())
+        lifts, fits = _learn_tastes(seen, tastes, passes, scratch)
+        entries = lifts.select("movie_id", "audience", F.posexplode(F.array(*tastes)).alias("taste", "lift"))
+        order = ["taste", (F.col("lift") + F.log("audience")).desc(), "movie_id"]
+        charts = scratch.store(number_rows(entries, order, "place", growth=n_tastes).select("place", "movie_id"))
+        offered = lookup(scratch.store(_chart_heads(fits, tastes, lifts.count(), k)), charts, "place")
+        unseen = offered.join(seen, ["user_id", "movie_id"], "left_anti")
+        return materialize(top_per_group(unseen, ["user_id"], ["place"], k).select("user_id", "rank", "movie_id"))

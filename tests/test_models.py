@@ -11,7 +11,6 @@ from reelwords.models.biases import bias_adjusted_ratings
 from reelwords.models.favourites import predict_favourite_genres
 from reelwords.models.recommender import recommend_movies
 from reelwords.models.stars import predict_later_ratings
-from reelwords.operators.facts import RatingTables
 from reelwords.plans import predictions
 from reelwords.plans.genres import FAVOURITE_GENRES_SQL, USER_GENRES_SQL
 from reelwords.sources.tables import load_table
@@ -95,10 +94,10 @@ def test_recommendations_beat_popularity_on_held_out_rows(result, medium_databas
     assert hits > 1.1 * sum(len(later[user].intersection(movies)) for user, movies in popular.items())
 
 
-def test_lists_are_topped_up_past_everything_a_user_has_seen(spark):
+def test_lists_reach_past_everything_a_user_has_seen(spark):
     seen = {1: range(8), 2: range(7), 3: [6], 4: [5, 6], 5: [5, 6], 6: [0, 0]}
     ratings = table(spark, "ratings", [(user, movie) for user, movies in seen.items() for movie in movies])
-    assert _lists(recommend_movies(ratings, k=3, min_users=4)) == {
+    assert _lists(recommend_movies(ratings, k=3, n_tastes=1, passes=1)) == {
         2: [7],
         3: [5, 0, 1],
         4: [0, 1, 2],
@@ -107,6 +106,14 @@ def test_lists_are_topped_up_past_everything_a_user_has_seen(spark):
     }
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_users_get_the_missing_movie_of_their_own_taste(spark):
+    missing = {user: user % 11 + (110 if user % 3 == 0 else 0) for user in range(150)}
+    rows = [(user, gap - gap % 11 + own) for user, gap in missing.items() for own in range(11) if own != gap % 11]
+    lists = _lists(recommend_movies(table(spark, "ratings", rows), k=1, n_tastes=2, passes=3))
+    assert lists == {user: [movie] for user, movie in missing.items()}
+
+
 @runs(predictions.predict_favourite_genre, "medium_dir")
 def test_predicted_favourites_beat_the_commonest_favourite(result, medium_database):
     rows = rows_of(result)
@@ -148,6 +155,17 @@ def test_audiences_explain_much_of_the_variance(result, medium_database):
     assert (own <= to_all.min(axis=1) + 1e-12).mean() >= 0.95
 
 
-def test_audience_distances_cover_the_genres_that_share_an_axis(spark, data_dir, database):
-    clusters = taste_clusters(RatingTables.load(spark, data_dir), k=3, n_axes=4)
-    _distances_to_cluster_means(clusters.toArrow(), database)
+def test_audiences_tell_users_apart_by_rare_genres(spark):
+    draw, counts = np.random.default_rng(1), np.zeros((1_200, 74), int)
+    for user, own in enumerate(counts):
+        own[draw.choice(64, 10, replace=False)] = 1
+        own[64 + user % 10] = 15
+    ratings = [(user, movie) for user, movie in np.argwhere(counts).tolist() for _ in range(counts[user, movie])]
+    movies = [(movie, "A", f"Genre {movie}") for movie in range(74)]
+    clusters = taste_clusters(rating_tables(spark, ratings, movies, [(user,) for user in range(1_200)]))
+    _, _, joined, distances = map(np.array, zip(*sorted(rows_of(clusters))))
+
+    shares = counts / 25
+    means = np.array([shares[joined == cluster].mean(axis=0) for cluster in np.unique(joined)])
+    assert (distances**2).sum() <= 0.7 * ((shares - shares.mean(axis=0)) ** 2).sum()
+    assert np.isclose(distances, np.linalg.norm(shares[:, None] - means, axis=2).min(axis=1)).mean() >= 0.95
