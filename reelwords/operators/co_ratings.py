@@ -8,6 +8,9 @@ still grows with the square of ordinary users' histories, but it is spread evenl
 * A movie with too small an audience cannot be in any pair and is left out first.
 * A pair belongs to its less popular movie, its *owner*, so a hot movie owns next to nothing. Owners
   are hashed to blocks, and one that is still popular is split by user over several blocks.
+* The pairs among the most popular movies are few, so they are summed in their user's block instead.
+* Blocks only bound a task's memory. A history is shuffled once to each of the session's partitions
+  that needs it, and is copied to that partition's blocks after the shuffle.
 * A user who alone would cause a large share of the work is kept out of the multiplication. Their
   scores are looked up afterwards, only for the pairs that the other users brought close enough.
 """
@@ -21,9 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwords.scaling import lookup
+from reelwords.scaling import lookup, shuffle_partitions
 from reelwords.sources.folders import materialize
 
+_MAX_TOP_MOVIES = 1_000
 _ENTRY = ("audience", "movie_id", "score")
 # x is the owner's score and y its partner's; xx, yy and xy are sums of products around the two means.
 _MOMENTS = ("mean_x", "mean_y", "xx", "yy", "xy")
@@ -78,25 +82,32 @@ def _multiply_block(block: pa.Table, min_users: int, split_above: int) -> pa.Tab
     return pa.table([*np.hstack(keys), *np.hstack(moments)], names=["owner", "partner", "n", *_MOMENTS])
 
 
-def _multiply(scores: DataFrame, min_users: int, n_blocks: int, split_above: int) -> DataFrame:
-    """Send each block the histories that its owners can pair with, and sum them up there."""
+def pair_blocks(scores: DataFrame, n_blocks: int, split_above: int, top_above: int) -> DataFrame:
+    """Rows of one user's ``owners`` and ``partners`` in at least ``n_blocks`` blocks, partitioned by ``task``."""
+    n_tasks = shuffle_partitions(scores.sparkSession)
+    blocks_per_task = max(1, math.ceil(n_blocks / n_tasks))
 
     def piece(dealt_by: str, size: str) -> Column:
         return F.expr(f"pmod(xxhash64({dealt_by}), ceil({size} / {split_above:d}))")
 
     entries = F.collect_list(F.struct(*_ENTRY))
     histories = scores.groupBy("user_id", piece("movie_id", "history").alias("piece")).agg(entries.alias("scored"))
-    block = F.pmod(F.hash("movie_id", piece("user_id", "audience")), F.lit(n_blocks)).alias("block")
+    by_owner = F.xxhash64("movie_id", piece("user_id", "audience"))
+    draw = F.when(F.col("audience") > top_above, F.xxhash64("user_id")).otherwise(by_owner)
     requests = (
-        scores.groupBy("user_id", "history", block)
-        .agg(entries.alias("owners"), F.min("audience").alias("least_audience"))
+        scores.withColumn("block", F.pmod(draw, F.lit(n_tasks * blocks_per_task)))
+        .groupBy("user_id", "history", (F.col("block") % n_tasks).cast("int").alias("task"))
+        .agg(F.collect_list(F.struct(*_ENTRY, "block")).alias("owners"), F.min("audience").alias("least_audience"))
         .withColumn("piece", F.expr(f"explode(sequence(0, ceil(history / {split_above:d}) - 1))"))
     )
-    blocks = requests.join(histories, ["user_id", "piece"]).selectExpr(
-        "block", "owners", "filter(scored, entry -> entry.audience >= least_audience) AS partners"
+    shipped = requests.join(histories, ["user_id", "piece"]).selectExpr(
+        "task", "owners", "filter(scored, entry -> entry.audience >= least_audience) AS partners"
+    )
+    return (
+        shipped.repartitionById(n_tasks, "task")
+        .withColumn("block", F.explode(F.array_distinct("owners.block")))
+        .withColumn("owners", F.expr("filter(owners, owner -> owner.block = block)"))
     )
-    by_block = blocks.repartitionById(n_blocks, "block").groupBy("block")
-    return by_block.applyInArrow(lambda rows: _multiply_block(rows, min_users, split_above), _PARTIAL_SCHEMA)
 
 
 def _add_users(partials: DataFrame, scores: DataFrame) -> DataFrame:
@@ -136,7 +147,7 @@ def co_rated_pairs(
     histories = materialize(scores.groupBy("user_id").agg(F.count("*").alias("history")))
 
     work = F.pow("history", 2) / 2
-    all_work, longest = histories.agg(F.sum(work), F.max("history")).fillna(0).first()
+    all_work, longest, n_scores = histories.agg(F.sum(work), F.max("history"), F.sum("history")).fillna(0).first()
     dominant = {}
     if longest > split_above:
         # Fewer than min_users can exceed this share, so every pair still has a user in the product.
@@ -147,9 +158,12 @@ def co_rated_pairs(
     ordinary = scores.where(~is_aside)
     popular = lookup(ordinary, audiences.where(F.col("audience") >= min_users), "movie_id")
     sized = lookup(popular, histories, "user_id", skew_of=ordinary)
-    cores = scores.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(cores, math.ceil((all_work - sum(dominant.values())) / block_work))
-    partials = _multiply(sized, min_users - len(dominant), n_blocks, split_above)
+    n_blocks = math.ceil((all_work - sum(dominant.values())) / block_work)
+    blocks = pair_blocks(sized, n_blocks, split_above, top_above=max(split_above, n_scores // _MAX_TOP_MOVIES))
+    least_users = min_users - len(dominant)
+    partials = blocks.groupBy("task", "block").applyInArrow(
+        lambda rows: _multiply_block(rows, least_users, split_above), _PARTIAL_SCHEMA
+    )
     if dominant:
         partials = _add_users(partials, scores.where(is_aside))
     return (

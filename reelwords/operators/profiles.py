@@ -1,7 +1,7 @@
 """Nested user profiles: a user's attributes with one ``(title, rating, genres)`` entry per fact.
 
 An ordinary profile is one row. One array cannot hold the history of, say, a shared kiosk account, so a
-profile beyond ``part_size`` ratings is spread over several rows, told apart by ``part``.
+profile beyond ``part_size`` entries is spread over several rows, told apart by ``part``.
 """
 
 from dataclasses import replace
@@ -11,44 +11,34 @@ from pyspark.sql import functions as F
 
 from reelwords.functions.stats import total
 from reelwords.operators.facts import DEMOGRAPHICS, RatingTables, rating_facts
-from reelwords.scaling import lookup, shuffle_partitions
-from reelwords.sources.folders import materialize
+from reelwords.scaling import lookup
 
 USER_COLUMNS = ("user_id", *DEMOGRAPHICS)
 ENTRY_FIELDS = ("title", "rating", "genres")
 PART_SIZE = 100_000
 
 
-def _in_parts(ratings: DataFrame, part_size: int) -> DataFrame:
-    """Give each rating its user's ``n_parts`` and a ``part``, dealing out those of oversized users."""
-    sizes = ratings.groupBy("user_id").agg(F.ceil(F.count("*") / part_size).cast("int").alias("n_parts"))
-    oversized = materialize(sizes.where("n_parts > 1"))
-    single_part = {"n_parts": F.lit(1), "part": F.lit(0)}
-    if oversized.isEmpty():
-        return ratings.withColumns(single_part)
-
-    # Equal ratings hash alike, so they are counted, dealt out in short runs, and only then restored.
-    run_length = max(1, part_size // 16)
-    dealt = (
-        lookup(ratings, oversized, "user_id")
-        .groupBy(*ratings.columns, "n_parts")
-        .count()
-        .withColumn("remaining", F.explode(F.sequence("count", F.lit(1), F.lit(-run_length))))
-        .withColumn("part", F.pmod(F.hash(*ratings.columns, "remaining"), "n_parts"))
-        .repartition(shuffle_partitions(ratings.sparkSession), "user_id", "part")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("remaining", F.lit(run_length)))))
-    )
-    ordinary = lookup(ratings, oversized, "user_id", "left_anti").withColumns(single_part)
-    return ordinary.unionByName(dealt.select(ordinary.columns))
+def nest_profiles(tables: RatingTables, *more_user_columns: str, part_size: int = PART_SIZE) -> DataFrame:
+    """Nest the facts into rows of ``USER_COLUMNS``, ``n_parts, part, n_ratings`` and sorted ``ratings``.
 
+    The key is the user and ``part``. ``n_ratings`` is the user's total of facts on each of their rows, and
+    ``n_parts`` is as many as it takes to hold those at ``part_size`` each.
+    """
+    ratings = tables.ratings.select("user_id", "movie_id", "rating")
+    known = lookup(ratings, tables.counted(tables.movies.select("movie_id")), "movie_id")
+    totals = known.groupBy("user_id").agg(F.sum("copies").alias("n_ratings"))
+    users = tables.users.join(totals, "user_id").withColumn("n_parts", F.expr(f"int(ceil(n_ratings / {part_size}))"))
 
-def nest_profiles(tables: RatingTables, *more_user_columns: str, part_size: int = PART_SIZE) -> DataFrame:
-    """Nest the facts into rows of ``USER_COLUMNS``, ``n_parts, part, n_ratings`` and sorted ``ratings``."""
-    ratings = _in_parts(tables.ratings.select("user_id", "movie_id", "rating"), part_size)
-    row = (*USER_COLUMNS, *more_user_columns, "n_parts", "part")
-    facts = rating_facts(replace(tables, ratings=ratings), *row, *ENTRY_FIELDS, skew_of=tables.ratings)
-    entries = F.sort_array(F.collect_list(F.struct(*ENTRY_FIELDS)))
-    return facts.groupBy(*row).agg(F.count("*").alias("n_ratings"), entries.alias("ratings"))
+    # Equal ratings hash alike, so they are counted and dealt out in short runs, and restored within their part.
+    run_length = max(1, part_size // 16)
+    runs = ratings.groupBy(ratings.columns).count()
+    runs = runs.withColumn("remaining", F.explode(F.sequence("count", F.lit(1), F.lit(-run_length))))
+    user = (*USER_COLUMNS, *more_user_columns, "n_parts")
+    columns = (*user, "n_ratings", "movie_id", *ENTRY_FIELDS, "remaining")
+    facts = rating_facts(RatingTables(runs, tables.movies, users), *columns, skew_of=ratings)
+    part = F.pmod(F.hash("movie_id", *ENTRY_FIELDS, "remaining"), "n_parts").alias("part")
+    run = F.array_repeat(F.struct(*ENTRY_FIELDS), F.least("remaining", F.lit(run_length)).cast("int"))
+    return facts.groupBy(*user, part, "n_ratings").agg(F.sort_array(F.flatten(F.collect_list(run))).alias("ratings"))
 
 
 def whole_profiles(profiles: DataFrame) -> DataFrame:
@@ -56,15 +46,9 @@ def whole_profiles(profiles: DataFrame) -> DataFrame:
 
     Only the profiles that are in several parts are shuffled.
     """
-    attributes = [name for name in profiles.columns if name not in ("n_parts", "part", "n_ratings", "ratings")]
-    joined = (
-        profiles.where(F.col("n_parts") > 1)
-        .groupBy(attributes)
-        .agg(
-            F.sum("n_ratings").alias("n_ratings"),
-            F.sort_array(F.flatten(F.collect_list("ratings"))).alias("ratings"),
-        )
-    )
+    attributes = [name for name in profiles.columns if name not in ("n_parts", "part", "ratings")]
+    entries = F.sort_array(F.flatten(F.collect_list("ratings")))
+    joined = profiles.where(F.col("n_parts") > 1).groupBy(attributes).agg(entries.alias("ratings"))
     return profiles.where(F.col("n_parts") == 1).select(joined.columns).unionByName(joined)
 
 
@@ -77,25 +61,24 @@ def extend_profiles(stored: DataFrame, delivery: RatingTables, part_size: int =
     """The rows to upsert by ``user_id, part`` so that the ``stored`` profiles gain a delivery's facts.
 
     New entries go into a user's last part while it has room, and into further parts after that, so a
-    long history is neither moved nor rewritten. ``n_new`` counts the delivered entries in each row.
+    long history is neither moved nor rewritten. Of a row's ``n_entries``, ``n_new`` were delivered.
     """
     ends = stored.groupBy("user_id").agg(
-        F.max("part").alias("last_part"), F.max_by("n_ratings", "part").alias("last_size")
+        F.max("part").alias("last_part"), F.max_by("n_entries", "part").alias("last_size")
     )
-    raters = delivery.users.join(delivery.ratings.select("user_id").distinct(), "user_id", "left_semi")
-    users = materialize(raters.join(ends, "user_id", "left"))
+    users = delivery.users.join(ends, "user_id", "left")
     delivered = nest_profiles(replace(delivery, users=users), "last_part", "last_size", part_size=part_size)
 
     key = ["user_id", "part"]
-    fits = (F.col("part") == 0) & (F.col("last_size") + F.col("n_ratings") <= part_size)
+    fits = (F.col("part") == 0) & (F.col("last_size") + F.size("ratings") <= part_size)
     part = F.when(fits, F.col("last_part")).otherwise(F.zeroifnull(F.col("last_part") + 1) + F.col("part"))
     last_parts = stored.join(users.select("user_id", "last_part").toDF(*key), key, "left_semi")
     merged = F.sort_array(F.concat(F.coalesce("earlier", F.array()), "ratings"))
     return (
         delivered.withColumn("part", part)
         .join(last_parts.select(*key, F.col("ratings").alias("earlier")), key, "left")
-        .select(*USER_COLUMNS, "part", F.col("n_ratings").alias("n_new"), merged.alias("ratings"))
-        .withColumn("n_ratings", F.size("ratings"))
+        .select(*USER_COLUMNS, "part", F.size("ratings").alias("n_new"), merged.alias("ratings"))
+        .withColumn("n_entries", F.size("ratings"))
     )
 
 

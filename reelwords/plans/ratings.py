@@ -41,9 +41,10 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.nest_profiles(RatingTables.load(spark, data_dir))
 
 
-# Holds as long as no user has enough ratings to be split into parts.
+# One row per user; the query gives the same wherever ``n_parts`` is 1.
 USER_PROFILES_SQL = f"""
-SELECT user_id, gender, age, occupation, 1 AS n_parts, 0 AS part, count(*) AS n_ratings,
+SELECT user_id, gender, age, occupation,
+       ceil(count(*) / {profiles.PART_SIZE})::INT AS n_parts, 0 AS part, count(*) AS n_ratings,
        list(struct_pack(title, rating, genres) ORDER BY title NULLS FIRST, rating NULLS FIRST, genres NULLS FIRST)
            AS ratings
 FROM ({FACTS_SQL}) GROUP BY ALL

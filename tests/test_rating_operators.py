@@ -1,6 +1,7 @@
 """Rating operators on small hand-written tables, and the estimates on larger ones."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from itertools import combinations
@@ -14,7 +15,7 @@ from reelwords.operators.co_ratings import co_rated_pairs
 from reelwords.plans import correlations as correlation_plans
 from reelwords.plans import ratings as rating_plans
 from reelwords.sources.tables import literal_table
-from tests.helpers import assert_same_rows, rating_tables, rows_of, runs
+from tests.helpers import assert_same_rows, plan_of, rating_tables, rows_of, runs
 
 USERS = [(1, "F", 1, 12), (2, "M", 25, 12), (3, "F", 25, 9), (4, "M", 35, 4), (5, "F", 56, 2), (6, "M", 45, 15)]
 MOVIES = [
@@ -135,6 +136,8 @@ def test_an_oversized_profile_is_split_into_parts_and_loses_nothing(spark):
     entries = [(f"Title {movie}", stars, "War") for _, movie, stars in ratings[:-1]]
 
     assert nested.agg(F.max(F.size("ratings"))).first()[0] <= 2 * 32
+    parts = nested.where("user_id = 1").select("n_parts", "part", "n_ratings")
+    assert_same_rows(parts, [(10, n, 300) for n in range(10)])
     assert_same_rows(
         profiles.flatten_profiles(nested), [*((1, "F", 25, 4, *entry) for entry in entries), (2, *[None] * 6)]
     )
@@ -144,6 +147,12 @@ def test_an_oversized_profile_is_split_into_parts_and_loses_nothing(spark):
     )
 
 
+def test_ratings_that_are_no_facts_do_not_split_a_profile(spark):
+    ratings = [(1, movie, 3) for movie in range(500)]
+    nested = profiles.nest_profiles(rating_tables(spark, ratings, MOVIES, USERS), part_size=32)
+    assert_same_rows(nested.select("user_id", "n_parts", "part", "n_ratings", F.size("ratings")), [(1, 1, 0, 5, 5)])
+
+
 def _scores_with_a_hot_user_and_movie():
     draw = random.Random(3)
     scores = {(0, movie): draw.choice([1, 2.5, 10 / 3]) for movie in range(60)}
@@ -171,7 +180,9 @@ def test_co_rated_pairs_equal_brute_force(spark, settings):
 
     rows = [(*key, float(score)) for key, score in scores.items()]
     frame = literal_table(spark, rows, "user_id bigint, movie_id bigint, score double")
-    assert_same_rows(co_rated_pairs(frame, min_users=4, **settings), expected)
+    pairs = co_rated_pairs(frame, min_users=4, **settings)
+    assert_same_rows(pairs, expected)
+    assert set(re.findall(r"Exchange .*, (\d+)\), [A-Z]", plan_of(pairs, "simple"))) == {"3"}
 
 
 def test_leaving_out_nulls_applies_to_whichever_table_has_the_column(spark):
