@@ -9,6 +9,11 @@ def total(value: Column | str) -> Column:
     return F.zeroifnull(F.sum(value))
 
 
+def content_digest(*columns: str) -> Column:
+    """Aggregate: a hash of the rows that does not depend on their order, but on how often each one comes."""
+    return F.md5(total(F.xxhash64(*columns).cast("decimal(28)")).cast("string"))
+
+
 def best(value: str, score: str) -> Column:
     """Aggregate: the ``value`` with the highest ``score``, the smallest value on a tie."""
     return F.expr(f"min(struct(-`{score}`, `{value}`)).`{value}`")

@@ -9,6 +9,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwords.functions.stats import content_digest
 from reelwords.operators.facts import RatingTables
 from reelwords.operators.profiles import PART_SIZE, extend_profiles
 from reelwords.scaling import first_per_group
@@ -20,47 +21,46 @@ _PAIR = ["user_id", "movie_id"]
 _RECENCY = ("rated_at", "delivered_on", "rating")
 
 _PROFILE_SCHEMA = """
-    user_id bigint, gender string, age int, occupation int, part int, n_ratings bigint, n_new bigint,
+    user_id bigint, gender string, age int, occupation int, part int, n_entries bigint, n_new bigint,
     ratings array<struct<title: string, rating: int, genres: string>>
 """
 
 
 def latest_ratings_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that holds each user's current rating of each movie."""
-    return KeyedTable(spark, path, SCHEMAS["ratings"], _PAIR)
+    return KeyedTable(spark, path, SCHEMAS["ratings"], _PAIR, recency=_RECENCY)
 
 
 def merge_latest_ratings(table: KeyedTable, delivery: DataFrame, delivery_id: str) -> None:
     """Insert a delivery's new pairs of user and movie, and update those for which it has a newer rating.
 
-    Null ratings are ignored, and a late row never replaces a more recent one.
+    Null ratings are ignored, and a late row never replaces a more recent one. The table settles that when
+    it is read, so a merge only appends the delivery's own winners and reads nothing that is stored.
     """
     rated = delivery.where(F.isnotnull("rating"))
-    newest = first_per_group(rated, _PAIR, [F.desc(name) for name in _RECENCY])
-    stored = table.read(matching=newest).select(*_PAIR, F.struct(*_RECENCY).alias("stored"))
-    is_news = F.isnull("stored") | (F.struct(*_RECENCY) > F.col("stored"))
-    table.upsert(newest.join(stored, _PAIR, "left").where(is_news), delivery_id)
+    table.upsert(first_per_group(rated, _PAIR, [F.desc(name) for name in _RECENCY]), delivery_id)
 
 
 def load_ratings_by_month(table: KeyedTable, ratings: DataFrame, monthly_from: datetime.date) -> None:
     """Load all ratings delivered before ``monthly_from``, then merge in each later calendar month in order.
 
-    A load is named after its last delivery day and its number of rows. So a rerun skips what is
-    unchanged, and merges a month again if more of it has arrived since.
+    A load is named after its last delivery day and a hash of its rows. So a rerun skips what is
+    unchanged, and merges a month again if it has grown or been corrected since.
     """
     day = F.col("delivered_on")
     period = F.when(day >= monthly_from, F.trunc(day, "month"))
-    loads = ratings.groupBy(period).agg(F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("n"))
-    for first, last, n_rows in sorted(loads.select("first", "last", "n").collect()):
-        merge_latest_ratings(table, ratings.where(day.between(first, last)), f"to-{last}-rows-{n_rows}")
+    loads = ratings.groupBy(period.alias("period")).agg(F.min(day), F.max(day), content_digest(*_PAIR, *_RECENCY))
+    for first, last, digest in sorted(loads.drop("period").collect()):
+        merge_latest_ratings(table, ratings.where(day.between(first, last)), f"to-{last}-{digest}")
 
 
 def profile_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of nested user profiles; see ``operators.profiles``."""
-    return KeyedTable(spark, path, _PROFILE_SCHEMA, ["user_id", "part"])
+    return KeyedTable(spark, path, _PROFILE_SCHEMA, ["user_id", "part"], found_by=["user_id"])
 
 
 def refresh_profiles(table: KeyedTable, delivery: RatingTables, delivery_id: str, part_size: int = PART_SIZE) -> None:
-    """Add the facts of a delivery to the stored profiles, rewriting only those of the users in it."""
+    """Add the facts of a delivery to the stored profiles, reading and writing only those of its users."""
     if not table.has_change(delivery_id):
-        table.upsert(extend_profiles(table.read(), delivery, part_size), delivery_id)
+        stored = table.read(matching=delivery.ratings)
+        table.upsert(extend_profiles(stored, delivery, part_size), delivery_id)

@@ -26,7 +26,12 @@ DATED_FACTS_SQL = f"SELECT *, make_timestamp(epoch_us(rated_at))::DATE AS rated_
 
 
 def _backfill(
-    spark: SparkSession, data_dir: str, table: str, arrival: str, start: Callable[[DataFrame, str], StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    arrival: str,
+    start: Callable[[DataFrame, str], StreamingQuery],
+    n_deliveries: int = 2,
 ) -> str:
     """Replay ``table`` through the job ``start(stream, output)``, and return that output folder."""
     inbox, output = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
@@ -35,6 +40,7 @@ def _backfill(
         arrival,
         deliver=lambda rows: rows.write.parquet(inbox, mode="append"),
         start=lambda: start(arriving(spark, inbox, table), output),
+        n_deliveries=n_deliveries,
     )
     return output
 
@@ -48,9 +54,13 @@ def _backfill_ratings(spark: SparkSession, data_dir: str, start: Callable[[Ratin
     return _backfill(spark, data_dir, "ratings", "delivered_on", start_on)
 
 
-def _backfill_words(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> str:
+def _backfill_words(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], n_batches: int) -> str:
     centers = start_centers(spark, data_dir)
-    return _backfill(spark, data_dir, "word_list", "word_id", lambda stream, output: start(stream, centers, output))
+
+    def start_on(stream: DataFrame, output: str) -> StreamingQuery:
+        return start(stream, centers, output)
+
+    return _backfill(spark, data_dir, "word_list", "word_id", start_on, n_batches)
 
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +140,7 @@ def stream_page_small_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving word, labelled with the nearest of the start centres."""
-    return word_labels.labelled_words(spark, _backfill_words(spark, data_dir, word_labels.start_labelling))
+    return word_labels.labelled_words(spark, _backfill_words(spark, data_dir, word_labels.start_labelling, n_batches=2))
 
 
 LABELLED_WORDS_SQL = f"""
@@ -139,5 +149,5 @@ SELECT word_id, word, cluster_id, distance FROM word_list JOIN ({ASSIGNED_WORDS_
 
 
 def stream_word_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every arriving word, labelled with the nearest centre of its moment while the centres keep learning."""
-    return word_labels.learned_labels(spark, _backfill_words(spark, data_dir, word_labels.start_learning))
+    """Every word with the nearest centre of its moment; the centres learn after each sixth of the id range."""
+    return word_labels.learned_labels(spark, _backfill_words(spark, data_dir, word_labels.start_learning, n_batches=6))

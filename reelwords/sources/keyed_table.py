@@ -3,9 +3,11 @@
 import logging
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,92 +19,122 @@ from reelwords.sources.tables import literal_table
 logger = logging.getLogger(__name__)
 
 _NUMBER_DIGITS = 9
-_SNAPSHOT_SUFFIX = ".snapshot"
+_MERGED_FROM = ".from"
 _CHANGE_ID = re.compile(r"[A-Za-z0-9_-]+")
+_BUCKET = "key_bucket"
+_N_BUCKETS = 1 << 16
+_MAX_RANGES = 128
 
 
+@dataclass(frozen=True)
 class KeyedTable:
-    """A folder of numbered changes, in which the newest row of each key is the current one.
+    """A folder of numbered changes. A key's current row has the greatest ``recency``, then the latest change.
 
-    An upsert writes only the rows that it inserts or updates, as one all-or-nothing folder named after
-    the change. Nothing is overwritten, so a stopped upsert leaves the table as it was and a repeated
-    one is skipped. Every ``compact_after`` changes are folded into a snapshot, from which later reads
-    start; the folders before it only keep their changes from being applied again, and may be archived.
+    An upsert writes just its own rows, as one all-or-nothing folder named after the change. Nothing is
+    overwritten, so a stopped upsert leaves the table as it was and a repeated one is skipped.
+
+    Rows are stored in the order of a hash bucket of the key columns ``found_by``, so a lookup by those reads
+    only the Parquet pages of its own buckets. Every ``merge_every`` changes are merged into one folder, as many
+    of those into one, and so on; a row is rewritten a logarithmic number of times. The folders that were merged
+    only keep their changes from being applied again, and their contents may be archived.
 
     There must be one writer at a time, and keys must not be null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 16):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema)
-        self.keys = list(keys)
-        self.compact_after = compact_after
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    found_by: Sequence[str] = ()
+    recency: Sequence[str] = ()
+    merge_every: int = 8
 
     def has_change(self, change_id: str) -> bool:
         """Whether the upsert named ``change_id`` has been committed."""
         return change_id in self._change_folders()
 
     def read_change(self, change_id: str) -> DataFrame:
-        """The rows that the committed upsert ``change_id`` inserted or updated."""
-        return self._load(self._change_folders()[change_id])
+        """The rows of the committed upsert ``change_id``."""
+        return self._load(self._change_folders()[change_id]).drop(_BUCKET)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key columns agree with a distinct row of ``matching``."""
+        """The current rows: all of them, or those that agree with a row of ``matching`` in ``found_by``."""
         parts = [self._load(folder) for folder in self._live_folders()]
         if not parts:
             return literal_table(self.spark, [], self.schema)
         if matching is not None:
-            shared = [key for key in self.keys if key in matching.columns]
-            return self._newest([part.join(matching.select(shared), shared, "left_semi") for part in parts])
-        base, *changes = parts
-        if not changes:
-            return base
-        # Only the changes are ranked; the much larger base just loses the keys that they replace.
-        replaced = reduce(DataFrame.unionByName, changes).select(self.keys)
-        return self._newest(changes).unionByName(base.join(replaced, self.keys, "left_anti"))
+            wanted = matching.select(*self.found_by).distinct()
+            in_buckets = self._bucket_filter(wanted)
+            parts = [part.where(in_buckets).join(wanted, list(self.found_by), "left_semi") for part in parts]
+        return self._current(parts)
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
-        """Insert or replace ``rows``, one per key, unless ``change_id`` has been committed before."""
+        """Store ``rows``, one per key, unless ``change_id`` has been committed before."""
         if not _CHANGE_ID.fullmatch(change_id):
             raise ValueError(f"a change id consists of letters, digits, - and _, unlike {change_id!r}")
-        if self._skips(change_id):
+        changes = self._change_folders()
+        if change_id in changes:
+            logger.info("%s already has the change %s", self.path, change_id)
             return
-        self._commit(rows, f"-{change_id}")
-        if len(self._live_folders()) > self.compact_after:
-            self._commit(self.read(), _SNAPSHOT_SUFFIX)
+        number, span = max(map(_number, changes.values()), default=0) + 1, 1
+        self._commit(rows, number, f"-{change_id}")
+        while number % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        if span > 1:
+            recent = [self._load(folder) for folder in self._live_folders() if _number(folder) > number - span]
+            self._commit(self._current(recent), number, f"{_MERGED_FROM}{number - span + 1}")
 
     def add(self, amounts: DataFrame, change_id: str) -> None:
         """Upsert by adding ``amounts``, one row per key, to the stored values of all other columns."""
-        if self._skips(change_id):
+        if self.has_change(change_id):
             return
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
         with materialized(amounts) as added:
-            self.upsert(added.unionByName(self.read(matching=added)).groupBy(self.keys).agg(*sums), change_id)
-
-    def _skips(self, change_id: str) -> bool:
-        if committed := self.has_change(change_id):
-            logger.info("%s already has the change %s", self.path, change_id)
-        return committed
-
-    def _commit(self, rows: DataFrame, suffix: str) -> None:
-        number = max((int(folder[:_NUMBER_DIGITS]) for folder in entries(self.spark, self.path)), default=0) + 1
-        save_dataset(rows.to(self.schema), f"{self.path}/{number:0{_NUMBER_DIGITS}d}{suffix}")
+            stored = self.read(matching=added).join(added, list(self.keys), "left_semi")
+            self.upsert(added.unionByName(stored).groupBy(*self.keys).agg(*sums), change_id)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.found_by), F.lit(_N_BUCKETS)).alias(_BUCKET)
+
+    def _bucket_filter(self, wanted: DataFrame) -> str:
+        """A few ranges that hold the buckets of ``wanted`` and leave out the widest gaps between them."""
+        typed = wanted.to(StructType.fromDDL(self.schema))
+        buckets = np.sort(typed.select(self._bucket()).distinct().toArrow()[_BUCKET])
+        cuts = np.sort(np.argsort(-np.diff(buckets))[: _MAX_RANGES - 1]) + 1
+        ranges = (f"{_BUCKET} BETWEEN {run[0]} AND {run[-1]}" for run in np.split(buckets, cuts) if len(run))
+        # Folders that were written without ``found_by`` have no buckets, and are read in full.
+        return " OR ".join([f"{_BUCKET} IS NULL", *ranges])
+
+    def _commit(self, rows: DataFrame, number: int, suffix: str) -> None:
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if self.found_by:
+            bucketed = rows.select("*", self._bucket())
+            rows = bucketed.repartitionByRange(_BUCKET, *self.keys).sortWithinPartitions(_BUCKET)
+        save_dataset(rows, f"{self.path}/{number:0{_NUMBER_DIGITS}d}{suffix}")
 
     def _change_folders(self) -> dict[str, str]:
         return {folder.partition("-")[2]: folder for folder in entries(self.spark, self.path) if "-" in folder}
 
     def _live_folders(self) -> list[str]:
-        folders = entries(self.spark, self.path)
-        snapshots = (index for index, folder in enumerate(folders) if folder.endswith(_SNAPSHOT_SUFFIX))
-        return folders[max(snapshots, default=0) :]
+        """The folders that no merged one has replaced, oldest first."""
+        live = []
+        for folder in entries(self.spark, self.path):
+            if _MERGED_FROM in folder:
+                live = [older for older in live if _number(older) < int(folder.partition(_MERGED_FROM)[2])]
+            live.append(folder)
+        return live
 
     def _load(self, folder: str) -> DataFrame:
-        return load_dataset(self.spark, f"{self.path}/{folder}", self.schema)
+        return load_dataset(self.spark, f"{self.path}/{folder}", f"{self.schema}, {_BUCKET} int")
 
-    def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
+    def _current(self, parts: Sequence[DataFrame]) -> DataFrame:
         rows = parts[0]
         if len(parts) > 1:
             versions = [part.withColumn("_version", F.lit(version)) for version, part in enumerate(parts)]
-            rows = first_per_group(reduce(DataFrame.unionByName, versions), self.keys, [F.desc("_version")])
-        return rows.select(self.schema.names)
+            newest_first = [F.desc(name) for name in (*self.recency, "_version")]
+            rows = first_per_group(reduce(DataFrame.unionByName, versions), self.keys, newest_first)
+        return rows.select(StructType.fromDDL(self.schema).names)
+
+
+def _number(folder: str) -> int:
+    return int(folder[:_NUMBER_DIGITS])

@@ -16,7 +16,7 @@ def article_shares_table(spark: SparkSession, output: str) -> KeyedTable:
         url string, fetched_at timestamp, page_id bigint,
         n_paragraphs bigint, n_words bigint, n_small bigint, ratio double
     """
-    return KeyedTable(spark, f"{output}/articles", schema, ["url"])
+    return KeyedTable(spark, f"{output}/articles", schema, ["url"], recency=["fetched_at", "page_id"])
 
 
 def start_article_shares(
@@ -26,15 +26,11 @@ def start_article_shares(
     container: str | None = ARTICLE_CONTAINER,
     skip: int = ARTICLE_SKIP,
 ) -> StreamingQuery:
-    """Keep ``article_shares_table`` current. A fetch older than the stored one is not even parsed."""
+    """Keep ``article_shares_table`` current. A batch appends its own newest fetches and reads nothing stored."""
     articles = article_shares_table(pages.sparkSession, output)
-    recency = F.struct("fetched_at", "page_id")
-    is_newer = F.isnull("stored") | (recency > F.col("stored"))
 
     def apply(fetches: DataFrame, change_id: str) -> None:
-        stored = articles.read(matching=fetches.select("url").distinct()).select("url", recency.alias("stored"))
-        newer = newest_fetches(fetches).join(stored, "url", "left").where(is_newer)
-        parsed = newer.withColumn("texts", paragraphs_of("html", container)["text"])
+        parsed = newest_fetches(fetches).withColumn("texts", paragraphs_of("html", container)["text"])
         paragraphs = parsed.withColumn("text", F.explode_outer(F.slice("texts", skip + 1, F.size("texts"))))
         articles.upsert(small_word_totals(paragraphs, ["url", "fetched_at", "page_id"]), change_id)
 

@@ -18,15 +18,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from reelwords.sources.tables import SCHEMAS
 
 TEXT = "text"
-_BATCH_BYTES = 64 << 30
 
 
-def arriving(spark: SparkSession, inbox: str, table: str, batch_bytes: int = _BATCH_BYTES) -> DataFrame:
+def arriving(spark: SparkSession, inbox: str, table: str, batch_bytes: int | None = None) -> DataFrame:
     """The files that arrive in ``inbox`` as a stream: Parquet files of the named table, or ``TEXT``.
 
-    A backlog is worked off in batches of about ``batch_bytes``.
+    A batch is all that has arrived since the last one, unless ``batch_bytes`` cuts a backlog into smaller ones.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream
     return reader.text(inbox) if table == TEXT else reader.schema(SCHEMAS[table]).parquet(inbox)
 
 

@@ -28,13 +28,13 @@ def favourites_table(spark: SparkSession, output: str) -> KeyedTable:
         user_id bigint, genre string, n_views bigint, margin bigint, previous_genre string,
         views array<struct<genre: string, n_views: bigint>>
     """
-    return KeyedTable(spark, f"{output}/favourites", schema, ["user_id"])
+    return KeyedTable(spark, f"{output}/favourites", schema, ["user_id"], found_by=["user_id"])
 
 
 def _update_favourites(favourites: KeyedTable, batch: RatingTables, change_id: str) -> None:
     """Add a batch's views to those stored for its users, and upsert the users whose views changed."""
     added = genre_views(batch).withColumn("is_new", F.lit(True))
-    stored = favourites.read(matching=batch.ratings.select("user_id").distinct())
+    stored = favourites.read(matching=batch.ratings)
     earlier = stored.select("user_id", F.col("genre").alias("previous_genre"), F.inline("views"))
     notes = [F.max(name).alias(name) for name in ("is_new", "previous_genre")]
     views = (

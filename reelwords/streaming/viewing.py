@@ -22,7 +22,8 @@ _CHART = ["month_start", "age"]
 
 def daily_views_table(spark: SparkSession, output: str) -> KeyedTable:
     """Per UTC day of rating: the employed adults' ``n_views``, and ``n_late`` delivered on a later day."""
-    return KeyedTable(spark, f"{output}/daily_views", "rated_on date, n_views bigint, n_late bigint", ["rated_on"])
+    schema = "rated_on date, n_views bigint, n_late bigint"
+    return KeyedTable(spark, f"{output}/daily_views", schema, ["rated_on"], found_by=["rated_on"])
 
 
 def start_daily_views(tables: RatingTables, output: str, interval: str | None = None) -> StreamingQuery:
@@ -54,17 +55,17 @@ def start_monthly_ranking(
     """Keep ``monthly_ranking_table`` current.
 
     Any title can rise into a top ``k``, so totals are kept for all of them. A batch adds to those, and
-    only the charts that it touched are ranked again.
+    only the charts that it touched are read and ranked again.
     """
     spark = tables.ratings.sparkSession
     schema = "month_start date, age int, title string, n_ratings bigint, star_sum bigint"
-    totals = KeyedTable(spark, f"{output}/title_totals", schema, [*_CHART, "title"])
+    totals = KeyedTable(spark, f"{output}/title_totals", schema, [*_CHART, "title"], found_by=_CHART)
     ranking = monthly_ranking_table(spark, output)
 
     def apply(ratings: DataFrame, change_id: str) -> None:
         dated = ratings.withColumn("month_start", F.trunc(utc_date("rated_at"), "month"))
         totals.add(title_totals(replace(tables, ratings=dated), _CHART), change_id)
-        touched = totals.read_change(change_id).select(_CHART).distinct()
-        ranking.upsert(rank_titles(totals.read(matching=touched), _CHART, k), change_id)
+        touched = totals.read(matching=totals.read_change(change_id))
+        ranking.upsert(rank_titles(touched, _CHART, k), change_id)
 
     return start_batches(tables.ratings, output, apply, interval)

@@ -34,7 +34,7 @@ def _letter_counts_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = """
         cluster_id bigint, position int, letter string, n_words bigint, n_occurrences bigint, distance_sum double
     """
-    return KeyedTable(spark, f"{output}/letter_counts", schema, LETTER_KEYS)
+    return KeyedTable(spark, f"{output}/letter_counts", schema, LETTER_KEYS, found_by=["cluster_id"])
 
 
 def learned_centers(spark: SparkSession, start: Centers, output: str) -> dict[int, str]:

@@ -1,15 +1,18 @@
 """Streaming jobs keep their tables current, and neither lose nor repeat rows when they are interrupted."""
 
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelwords import cli
+from reelwords.plans import streams
 from reelwords.sources.keyed_table import KeyedTable
 from reelwords.streaming import articles, ingest, tastes, viewing, word_labels
 from reelwords.streaming.running import arriving
-from tests.helpers import assert_same_rows, day, moment, rating_tables, table
+from tests import brute_force
+from tests.helpers import assert_same_rows, day, moment, rating_tables, runs, table
 
 JANUARY, FEBRUARY = moment("2023-01-31 23:00:00"), moment("2023-02-01 01:00:00")
 MOVIES = [(1, "Alpha", "Horror"), (2, "Beta", "War"), (3, "Gamma", None)]
@@ -109,6 +112,24 @@ def test_each_batch_is_labelled_with_the_centers_of_its_moment(spark, tmp_path):
     assert word_labels.learned_centers(spark, start, feed.output) == {**start, 0: "cot", 1: "dog"}
 
 
+@runs(streams.stream_word_kmeans, "medium_dir")
+def test_the_learning_backfill_equals_a_replay_in_six_batches(result, medium_database):
+    rows = medium_database.sql("SELECT word_id, word FROM word_list").fetchall()
+    centers = dict(medium_database.sql("FROM start_centers").fetchall())
+    first, last = min(rows)[0], max(rows)[0]
+    cuts = [first - 1, *(first + (last - first) * sixth // 6 for sixth in range(1, 7))]
+    members, expected = defaultdict(list), []
+    for batch in range(6):
+        for word_id, word in rows:
+            if word and cuts[batch] < word_id <= cuts[batch + 1]:
+                nearest = brute_force.nearest_center(word, centers)
+                members[nearest].append(word)
+                expected.append((word_id, word, f"batch-{batch}", nearest, centers[nearest]))
+        centers |= {cluster_id: brute_force.centroid(words) for cluster_id, words in members.items()}
+    assert len({row[2] for row in expected}) == 6
+    assert_same_rows(result.drop_columns("distance"), expected)
+
+
 def test_a_job_with_an_interval_keeps_taking_what_arrives(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
