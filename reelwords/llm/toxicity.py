@@ -8,7 +8,7 @@ prior weights.
 
 import re
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,9 +43,14 @@ _COUNTING_BYTES = 8 << 20
 _MAX_TERM_CHARS = 40
 _STEM_CHARS = 5
 _MIN_EVIDENCE = 6.0
-_MIN_TERM_WEIGHT = 0.5
+_SPARSITY, _MIN_TERM_WEIGHT = 0.1, 0.5
+# With no evidence against it, one plain use of a term is enough to call a text toxic.
+_TERM_PRIOR = 8.0
 _STEPS, _STEP_SIZE = 400, 0.2
 
+# The hits of a text, whether it is toxic, and how many texts are alike in both.
+Example = tuple[list, bool, int]
+
 
 def _cues(words: Words, word: int, text: int) -> tuple[bool, bool, bool, bool]:
     """Whether a word is quoted, follows a reporting word, stands near an address, and is exclaimed."""
@@ -101,12 +106,16 @@ class ToxicityModel:
         return _sigmoid(self.bias + np.bincount(text, evidence, len(hits)))
 
 
+def _stems(words: Iterable[str]) -> set[str]:
+    return {word[:_STEM_CHARS] + STEM_MARK for word in words if len(word) >= _STEM_CHARS}
+
+
 def _count_documents(rows: pa.RecordBatch) -> dict:
     """In how many toxic and clean documents each word and each stem stands."""
     counts = {True: Counter(), False: Counter()}
     for toxic, text in zip(rows["toxic"].to_pylist(), rows["text"].to_pylist()):
         own = set(_WORD.findall(text.casefold()))
-        counts[toxic].update(own | {word[:_STEM_CHARS] + STEM_MARK for word in own if len(word) >= _STEM_CHARS})
+        counts[toxic].update(own | _stems(own))
     words = [word for word in counts[True].keys() | counts[False].keys() if len(word) <= _MAX_TERM_CHARS]
     toxic, clean = (pa.array([counts[label][word] for word in words], pa.int64()) for label in (True, False))
     return {"word": pa.array(words, pa.string()), "toxic": toxic, "clean": clean}
@@ -127,34 +136,55 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
     return [row.word for row in ranked.take(max_terms)]
 
 
-def _fit_weights(sample: DataFrame, terms: Sequence[str], max_edits: int, sparsity: float, prior: float) -> ToxicityModel:
-    """Maximise the likelihood of the labels with Adam, drawing term weights to ``prior`` and cues to theirs."""
+def _labelled_hits(sample: DataFrame, terms: Sequence[str], max_edits: int) -> list[Example]:
+    """Each distinct pair of a text's hits and its label, with the number of such texts."""
     automaton = LexiconAutomaton(terms, max_edits)
     find = finding_function(lambda texts: find_hits(texts, automaton), _HIT)
-    patterns = sorted(sample.groupBy(find(F.col("text")).alias("hits"), "toxic").count().collect())
-    lean = Counter()
-    for hits, toxic, n in patterns:
-        lean.update({hit.word: -n if toxic else n for hit in hits if hit.edits})
-    # Look-alikes that were seen only once stay in, and teach what an unseen one is worth.
-    harmless = frozenset(word for word, surplus in lean.items() if surplus > 1)
-    text, term, times, cues = _design([[hit for hit in hits if hit.word not in harmless] for hits, _, _ in patterns])
-    labels, counts = (np.array([row[name] for row in patterns], float) for name in ("toxic", "count"))
-
-    centre = np.concatenate([np.full(len(terms), prior), list(CUE_PRIORS.values()), [-3.0]])
-    stiffness = np.concatenate([np.full(len(terms), 0.02), np.full(len(CUE_PRIORS), 1.0), [0.1]])
+    return sorted(sample.groupBy(find(F.col("text")), "toxic").count().collect())
+
+
+def _harmless_words(examples: Sequence[Example]) -> frozenset[str]:
+    """The look-alikes that stand in clean texts. Those seen only once stay in, to teach what a new one is worth."""
+    surplus = Counter()
+    for hits, toxic, n_texts in examples:
+        surplus.update({hit.word: -n_texts if toxic else n_texts for hit in hits if hit.edits})
+    return frozenset(word for word, n_texts in surplus.items() if n_texts > 1)
+
+
+def _fit_weights(
+    examples: Sequence[Example], n_terms: int, prior: float, sparsity: float = 0.0
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The likeliest term weights, cue weights and bias, by Adam. Term weights are drawn towards ``prior``."""
+    text, term, times, cues = _design([hits for hits, _, _ in examples])
+    labels, counts = np.array([example[1:] for example in examples], float).reshape(-1, 2).T
+    centre = np.concatenate([np.full(n_terms, prior), list(CUE_PRIORS.values()), [-3.0]])
+    stiffness = np.concatenate([np.full(n_terms, 0.02), np.full(len(CUE_PRIORS), 1.0), [0.1]])
     values, momentum, energy = centre.copy(), 0.0, 0.0
-    weights, cue_weights, bias = np.split(values, [len(terms), -1])
+    weights, cue_weights, bias = np.split(values, [n_terms, -1])
     for step in range(_STEPS):
         context = _sigmoid(cues @ cue_weights)
         evidence = times * weights[term] * context
-        errors = counts * (_sigmoid(bias + np.bincount(text, evidence, len(patterns))) - labels)
-        by_term = np.bincount(term, errors[text] * times * context, len(terms)) + sparsity
+        errors = counts * (_sigmoid(bias + np.bincount(text, evidence, len(examples))) - labels)
+        by_term = np.bincount(term, errors[text] * times * context, n_terms) + sparsity
         by_cue = (errors[text] * evidence * (1 - context)) @ cues
         gradient = np.concatenate([by_term, by_cue, [errors.sum()]]) + stiffness * (values - centre)
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.9 * energy + 0.1 * gradient**2
         values -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(energy) + 1e-9)
         np.maximum(weights, 0, out=weights)
-    return ToxicityModel(tuple(terms), weights, cue_weights, float(bias[0]), harmless, max_edits)
+    return weights, cue_weights, float(bias[0])
+
+
+def _learn_lexicon(sample: DataFrame, max_terms: int) -> set[str]:
+    """The candidates whose mere presence is needed to explain the labels, and the words that begin with them."""
+    candidates = _candidate_terms(sample, max_terms)
+    no_cues = (0,) * (len(CUE_PRIORS) - 1)
+    presence = [
+        ([(1, "", term, *no_cues) for term in {hit.term for hit in hits}], toxic, n_texts)
+        for hits, toxic, n_texts in _labelled_hits(sample, candidates, max_edits=0)
+    ]
+    weights, _, _ = _fit_weights(presence, len(candidates), prior=0.0, sparsity=_SPARSITY)
+    needed = {term for term, weight in zip(candidates, weights) if weight >= _MIN_TERM_WEIGHT}
+    return needed | {term for term in candidates if _stems([term]) & needed}
 
 
 def fit_toxicity_model(
@@ -176,11 +206,11 @@ def fit_toxicity_model(
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     labelled = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     with materialized(first_per_group(labelled, ["doc_id"], ["text"])) as sample:
-        trial = _fit_weights(sample, _candidate_terms(sample, max_terms), max_edits=0, sparsity=0.1, prior=0.0)
-        learned = {term for term, weight in zip(trial.terms, trial.term_weights) if weight >= _MIN_TERM_WEIGHT}
-        learned |= {term for term in trial.terms if term[:_STEM_CHARS] + STEM_MARK in learned}
-        lexicon = sorted(learned | {term.casefold() for term in known_terms})
-        return _fit_weights(sample, lexicon, max_edits, sparsity=0.0, prior=8.0)
+        terms = tuple(sorted(_learn_lexicon(sample, max_terms) | {term.casefold() for term in known_terms}))
+        examples = _labelled_hits(sample, terms, max_edits)
+    harmless = _harmless_words(examples)
+    examples = [([hit for hit in hits if hit.word not in harmless], *rest) for hits, *rest in examples]
+    return ToxicityModel(terms, *_fit_weights(examples, len(terms), _TERM_PRIOR), harmless, max_edits)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -65,10 +65,12 @@ def test_quotation_scores_below_abuse(spark, model):
 
 @runs(queries.toxicity_scores, "medium_dir")
 def test_held_out_labels_are_predicted(result, medium_dir):
-    truth = {row["doc_id"]: row["toxic"] for row in stored_rows(medium_dir, "labels")}
-    held_out = [row for row in result.to_pylist() if row["held_out"] and row["doc_id"] in truth]
-    assert np.mean([row["predicted"] for row in held_out if truth[row["doc_id"]]]) >= 0.9
-    assert np.mean([row["predicted"] for row in held_out if not truth[row["doc_id"]]]) <= 0.02
+    truth = {row["doc_id"]: row for row in stored_rows(medium_dir, "labels")}
+    held_out = [row | truth[row["doc_id"]] for row in result.to_pylist() if row["held_out"] and row["doc_id"] in truth]
+    assert np.mean([row["predicted"] == row["toxic"] for row in held_out]) >= 0.97
+    assert np.mean([row["predicted"] for row in held_out if not row["toxic"]]) <= 0.02
+    # Some garbled documents are labelled toxic although no abusive word is left in them.
+    assert np.mean([row["predicted"] for row in held_out if row["toxic"] and row["quality"]]) >= 0.9
     assert all(row["predicted"] == (row["score"] >= 0.7) for row in result.to_pylist())
 
 
