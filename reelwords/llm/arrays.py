@@ -11,9 +11,12 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, so that every bit depends on all others."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= _MIXERS[0]
+    mixed ^= mixed >> 27
+    mixed *= _MIXERS[1]
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def gram_hashes(values: np.ndarray, n: int) -> np.ndarray:

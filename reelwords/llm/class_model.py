@@ -7,8 +7,10 @@ The vocabulary stays a table, however large. Its commonest words go to every tas
 the join that looks up all other tokens.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.llm.arrays import offsets_of, unfold
-from reelwords.llm.exchange import (
-    END,
-    TOKEN_CHUNK_BYTES,
-    Clustering,
-    cluster_words,
-    commonest,
-    endings,
-    places_in,
-    tokenize,
-)
+from reelwords.llm.exchange import Clustering, cluster_words
 from reelwords.llm.frames import binary_column, flat_bytes, map_chunks, numbers, text_or_empty
+from reelwords.llm.tokens import END, TOKEN_CHUNK_BYTES, endings, is_short, places_in, tokenize
 from reelwords.sources.folders import Scratch, materialize
 
 BROADCAST_WORDS = 250_000
@@ -91,11 +85,20 @@ def _patch_classes(sequences: pa.Array, patches: pa.Array) -> pa.Array:
     return binary_column(patched, sizes)
 
 
+def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` of the commonest short words. A histogram of the counts finds them without a sort."""
+    short = vocabulary.where(is_short()).withColumn("level", F.floor(4 * F.log2("n")))
+    histogram = sorted(short.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(n_words for _, n_words in histogram)
+    levels = [level for (level, _), total in zip(histogram, totals) if total <= limit]
+    return short.where(F.col("level") >= min(levels, default=math.inf)).drop("level").toArrow().combine_chunks()
+
+
 def _encode(
     docs: DataFrame, vocabulary: DataFrame, ending_classes: np.ndarray, broadcast_words: int, scratch: Scratch
 ) -> DataFrame:
     """Each row's ``classes``, a byte per token, its ``n_known`` tokens and the sum of their smoothed ``log_counts``."""
-    listed = commonest(vocabulary, broadcast_words)
+    listed = _commonest(vocabulary, broadcast_words)
     has_rest = vocabulary.count() > len(listed)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     schema = f"{_ENCODED}, rest array<struct<pos: int, word: string>>"

@@ -6,60 +6,23 @@ stops rising. Then every further word that is frequent enough leaves its pool: t
 neighbours and move it to the class that gains most. Only rarer words keep the class of their ending.
 """
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.llm.arrays import offsets_of
 from reelwords.llm.frames import binary_column, flat_bytes, map_chunks, text_chunks
+from reelwords.llm.tokens import END, N_ENDINGS, TOKEN_CHUNK_BYTES, endings, is_short, places_in, tokenize
 from reelwords.sources.tables import literal_table
 
-# The token that ends every text. No word is empty, and it has class 0 to itself.
-END = ""
-N_ENDINGS = 1_024
-TOKEN_CHUNK_BYTES = 8 << 20
-
-_ENDING_CHARS = 3
-_MAX_LISTED_BYTES = 64
 _MAX_SWEEPS = 10
 _MIN_GAIN = 1e-6
 
 
-def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens of some texts, the number of each token among those, and the tokens per text.
-
-    Tokens are the words between ASCII white space, with A to Z in lower case, and then ``END``.
-    """
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts)).cast(pa.string())
-    tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, END, " ")))
-    encoded = tokens.flatten().dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy(), tokens.value_lengths().to_numpy()
-
-
-def endings(words: pa.Array) -> np.ndarray:
-    """The pool of each word, a hash of its last letters."""
-    tails = pc.utf8_slice_codeunits(words, -_ENDING_CHARS).dictionary_encode()
-    pools = np.array([zlib.crc32(tail.encode()) % N_ENDINGS for tail in tails.dictionary.to_pylist()], np.int64)
-    return pools[tails.indices.to_numpy()]
-
-
-def places_in(words: pa.Array, listed: pa.Array) -> np.ndarray:
-    """The position of each word in a list, or -1."""
-    return pc.index_in(words, listed).fill_null(-1).to_numpy()
-
-
-def commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The ``limit`` rows with the highest ``n``, ``END`` first. Long words are passed over, which bounds the size."""
-    short = vocabulary.where(F.octet_length("word") <= _MAX_LISTED_BYTES)
-    return short.orderBy(F.col("word") != END, F.desc("n"), "word").limit(limit).toArrow()
-
-
 def _units(words: pa.Array, core: pa.Array) -> np.ndarray:
     places = places_in(words, core)
     return np.where(places >= 0, places, len(core) + endings(words))
@@ -203,8 +166,8 @@ def cluster_words(texts: DataFrame, counts: DataFrame, settings: Clustering) ->
 
     ``counts`` has each ``word`` of the texts with its count ``n``.
     """
-    frequent = counts.where((F.col("n") >= settings.min_count) & (F.col("word") != END))
-    core = pa.array([END, *commonest(frequent, settings.core_words)["word"].to_pylist()])
+    frequent = counts.where((F.col("n") >= settings.min_count) & (F.col("word") != END) & is_short())
+    core = pa.array([END, *(row.word for row in frequent.orderBy(F.desc("n"), "word").take(settings.core_words))])
     bigrams = _unit_bigrams(texts, core)
     classes = exchange(bigrams, settings.n_classes).astype(np.uint8)
     joint = class_bigrams(bigrams, classes, settings.n_classes) + 0.5

@@ -19,6 +19,8 @@ CHUNK_BYTES = 1 << 18
 KEY = ("id", "variant")
 
 _LAST_ID = 2**63 - 1
+# What even an empty text counts for in a chunk, as kernels also hold some values per row.
+_ROW_BYTES = 64
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -57,7 +59,7 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut texts, none of them null, into slices of about ``limit`` bytes."""
-    return slabs(pc.binary_length(texts).to_numpy() + 1, limit)
+    return slabs(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit)
 
 
 def text_function(work: Callable[[list[str]], pa.Array], returns: str) -> Callable[[Column], Column]:

@@ -4,8 +4,11 @@ Every language has a Bloom filter of its n-grams. The filters share their hash f
 by side, one bit per language in each slot, so one lookup returns all languages that contain an n-gram.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +29,24 @@ MAX_LANGUAGES = 4_096
 _PROBES = 3
 _SLOTS_PER_GRAM = 8
 _PAGE_BYTES = 1 << 12
+_SLAB_GRAMS = 1 << 16
 _COUNTING_BYTES = 8 << 20
 
 
-def _grams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every n-gram of letters, and the number of its text. Any other run of characters is one blank."""
+def _grams(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield, a slab at a time, the hash of every n-gram of letters and the number of its text.
+
+    Any run of other characters counts as one blank, and so do a text's start and end.
+    """
     points, offsets = code_points(texts)
     is_letter = classify(points, np.strings.isalpha)
     kept = is_letter | np.roll(is_letter, 1)
     kept[offsets[:-1]] = True
-    symbols = (points * is_letter)[kept].astype(np.uint64)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))[kept]
-    hashes, owners = [], []
-    for size in GRAM_SIZES:
-        grams = gram_hashes(symbols, size)
-        within_text = owner[: len(grams)] == owner[size - 1 :]
-        hashes.append(grams[within_text])
-        owners.append(owner[: len(grams)][within_text])
-    return np.concatenate(hashes).view(np.int64), np.concatenate(owners)
+    symbols, owners = (points * is_letter)[kept], np.arange(len(texts), dtype=np.int32).repeat(np.diff(offsets))[kept]
+    for start, size in product(range(0, len(symbols), _SLAB_GRAMS), GRAM_SIZES):
+        grams = gram_hashes(symbols[start : start + _SLAB_GRAMS + size - 1], size).view(np.int64)
+        first, last = (owners[start + offset : start + offset + len(grams)] for offset in (0, size - 1))
+        yield grams[first == last], first[first == last]
 
 
 def _count_grams(rows: pa.RecordBatch) -> dict:
@@ -51,8 +54,8 @@ def _count_grams(rows: pa.RecordBatch) -> dict:
     languages, tables = pc.unique(rows["lang"]), []
     for language in languages:
         texts = rows["text"].filter(pc.equal(rows["lang"], language))
-        parts = (np.unique(_grams(texts[chunk].to_pylist())[0], return_counts=True) for chunk in text_chunks(texts))
-        counts = pa.concat_tables(pa.table(list(part), names=["gram", "n"]) for part in parts)
+        slabs = (grams for chunk in text_chunks(texts) for grams, _ in _grams(texts[chunk].to_pylist()))
+        counts = pa.concat_tables(pa.table([*np.unique(grams, return_counts=True)], ["gram", "n"]) for grams in slabs)
         tables.append(counts.group_by("gram", use_threads=False).aggregate([("n", "sum")]))
     grams, counts = numbers(pa.concat_tables(tables), "gram", "n_sum")
     owners = np.repeat(np.arange(len(tables)), [len(table) for table in tables])
@@ -73,14 +76,13 @@ class LanguageFilters:
 
     def popcounts(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """How many n-grams of each text each language's filter claims, and how many n-grams each text has."""
-        grams, owner = _grams(texts)
-        slots = [(grams + probe * (grams >> 32)) & (self.planes.shape[1] - 1) for probe in range(_PROBES)]
-        bits_of_mask = np.arange(256)[:, None] >> np.arange(8) & 1
-        hits = []
-        for plane in self.planes:
-            masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
-            hits.append(np.bincount(owner << 8 | masks, minlength=len(texts) << 8).reshape(-1, 256) @ bits_of_mask)
-        return np.hstack(hits)[:, : len(self.languages)], np.bincount(owner, minlength=len(texts))
+        mask_counts = np.zeros((len(self.planes), len(texts), 256), np.int64)
+        for grams, owner in _grams(texts):
+            slots = [(grams + probe * (grams >> 32)) & (self.planes.shape[1] - 1) for probe in range(_PROBES)]
+            for plane, counts in zip(self.planes, mask_counts):
+                np.add.at(counts.ravel(), owner << 8 | reduce(and_, map(plane.take, slots)), 1)
+        hits = np.hstack(mask_counts @ (np.arange(256)[:, None] >> np.arange(8) & 1))
+        return hits[:, : len(self.languages)], mask_counts[0].sum(axis=1)
 
 
 def _fill_page(entries: pa.Table) -> pa.Table:

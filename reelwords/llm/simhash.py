@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.llm.arrays import bit_matrix, pack_bits, run_starts
-from reelwords.llm.frames import KEY, document_key, numbers, text_function, unpack_rows, with_findings
+from reelwords.llm.frames import KEY, document_key, numbers, text_function, unpack_rows
 from reelwords.operators.components import connected_components, merge_roots
 from reelwords.scaling import first_per_group, lookup, shuffle_partitions
-from reelwords.sources.folders import Scratch, materialize
+from reelwords.sources.folders import Scratch, materialize, materialized
 
 SEED = 42
 MAX_BUCKET = 4_096
@@ -115,18 +115,19 @@ def fingerprint_classes(prints: DataFrame, radius: int = 2, max_bucket: int = MA
         return connected_components(links.distinct().withColumn("part", F.lit(0))).toDF("fingerprint", "class")
 
 
-def _classified(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """Each row's ``KEY``, ``doc_id``, ``fingerprint`` and the ``leader``, the first document of its class."""
-    prints = materialize(
-        docs.select(*document_key(), "doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint"))
-    )
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return docs.select(*document_key(), "doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint"))
+
+
+def _first_documents(prints: DataFrame, radius: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``class`` and its ``first`` document. Copies end here, map-side."""
     firsts = prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first"))
-    with Scratch() as scratch:
-        named = firsts.join(fingerprint_classes(prints, radius), "fingerprint", "left")
-        named = scratch.store(named.withColumn("class", F.coalesce("class", "fingerprint")))
-        class_leaders = named.groupBy("class").agg(F.min("first").alias("leader"))
-        leaders = materialize(lookup(named, class_leaders, "class").select("fingerprint", "leader"))
-    return lookup(prints, leaders, "fingerprint")
+    named = firsts.join(fingerprint_classes(prints, radius), "fingerprint", "left")
+    return named.withColumn("class", F.coalesce("class", "fingerprint"))
+
+
+def _leaders(firsts: DataFrame) -> DataFrame:
+    return firsts.groupBy("class").agg(F.min("first").alias("leader"))
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
@@ -136,8 +137,12 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, radius: int
     connect. Texts without words, null ones included, share the fingerprint 0. Repeated rows are each returned.
     ``component_id`` is null only if all ids of the class are. Other columns are ignored.
     """
-    classified = _classified(docs, shingle_words, radius)
-    return classified.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    prints = materialize(_fingerprints(docs, shingle_words))
+    with materialized(_first_documents(prints, radius)) as firsts:
+        led = lookup(firsts, _leaders(firsts), "class")
+        components = materialize(led.select("fingerprint", F.col("leader.doc_id").alias("component_id")))
+    rows = prints.select("doc_id", "fingerprint")
+    return lookup(rows, components, "fingerprint").select(*rows.columns, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
@@ -145,6 +150,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Different texts with that id are ordered by their hash, and of repeated rows one stays.
     """
-    leading = _classified(docs, shingle_words, radius).where("id = leader.id and variant = leader.variant")
-    kept = with_findings(docs, leading.groupBy(*KEY).count()).where("count > 0")
-    return unpack_rows(first_per_group(kept, KEY, [F.when(F.col("count") > 1, F.col("row").cast("string"))]))
+    with materialized(_fingerprints(docs, shingle_words)) as prints:
+        leaders = materialize(_leaders(_first_documents(prints, radius)).select("leader.*"))
+    rows = docs.select(F.struct("*").alias("row"), *document_key())
+    unrepeated = first_per_group(rows, KEY, [F.xxhash64(F.col("row").withField("text", F.lit("")).cast("string"))])
+    return unpack_rows(unrepeated.join(leaders, list(KEY), "left_semi"))

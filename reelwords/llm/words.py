@@ -4,7 +4,9 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from reelwords.llm.arrays import BASE, mix, offsets_of, true_runs
+from reelwords.llm.arrays import BASE, mix, offsets_of, slabs, true_runs
+
+_SLAB_CHARS = 1 << 15
 
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -32,12 +34,16 @@ class Words:
         self.counts = np.diff(self.first)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, from differences of one running polynomial."""
-        powers = np.full(len(self.points), BASE, np.uint64).cumprod()
-        running = (powers * self.points).cumsum()
-        # Raising every word to the same top power makes its sum independent of where it stands.
-        aligned = (running[self.ends - 1] - running[self.starts - 1]) * powers[len(powers) - 1 - self.starts]
-        return mix(aligned * np.uint64(pow(BASE, -len(powers), 1 << 64)))
+        """A 64-bit hash of each word, from differences of a running polynomial over a slab of words."""
+        hashes, spans = np.empty(len(self.starts), np.uint64), np.diff(self.ends, prepend=0)
+        powers = np.full(max(_SLAB_CHARS, spans.max(initial=0)), BASE, np.uint64).cumprod()
+        for part in slabs(spans, _SLAB_CHARS):
+            begin = self.starts[part.start] - 1
+            starts, ends = self.starts[part] - begin, self.ends[part] - begin
+            running = (powers[: ends[-1]] * self.points[begin : begin + ends[-1]]).cumsum()
+            # Raising every word to the same top power makes its sum independent of where it stands.
+            hashes[part] = (running.take(ends - 1) - running.take(starts - 1)) * powers.take(len(powers) - starts)
+        return mix(hashes * np.uint64(pow(BASE, -len(powers), 1 << 64)))
 
     def locate(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text of each of some words, and the word's position in that text."""

@@ -11,7 +11,8 @@ import pytest
 
 from reelwords.llm import queries
 from reelwords.llm.class_model import fit_class_model, score_documents
-from reelwords.llm.exchange import END, Clustering, class_bigrams, endings, exchange
+from reelwords.llm.exchange import Clustering, class_bigrams, exchange
+from reelwords.llm.tokens import END, endings
 from tests.helpers import assert_same_rows, runs
 from tests.llm import brute_force
 from tests.llm.corpora import documents, stored_rows, with_clashing_columns

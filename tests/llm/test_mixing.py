@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from reelwords.llm import queries
 from reelwords.llm.mixing import mix_sources, pfair_slots, whole_shares
-from tests.helpers import assert_same_rows, runs
+from tests.helpers import assert_same_rows, runs, settings
 from tests.llm.corpora import documents, kept_clashing_columns, prose, stored_rows, with_clashing_columns
 
 
@@ -65,11 +65,8 @@ def test_the_mixture_holds_every_document_and_keeps_to_its_weights(result, data_
 def test_the_sequence_does_not_depend_on_partitioning(spark):
     docs = documents(spark, [(key, "", "en", "hot" if key % 3 else f"s{key % 4}") for key in range(600)])
     first = mix_sources(docs).collect()
-    spark.conf.set("spark.sql.shuffle.partitions", "17")
-    try:
+    with settings(spark, {"spark.sql.shuffle.partitions": "17"}):
         assert_same_rows(mix_sources(docs.repartition(5)).collect(), first)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "3")
 
 
 def test_odd_rows_all_get_a_position(spark):
