@@ -17,13 +17,14 @@ from reelwords.functions.distance import Distance
 from reelwords.jobs import deliveries, rating_files, texts, word_clusters
 from reelwords.jobs.rating_files import RatingFiles
 from reelwords.jobs.ratings_report import write_report
+from reelwords.jobs.screening import screen_files
 from reelwords.jobs.word_clusters import SWEEP, Setting
 from reelwords.models.word_kmeans import WordKMeans, stored_vocabulary
 from reelwords.operators.audit import faulty_lines
 from reelwords.operators.centroids import Centroid
 from reelwords.operators.clusters import collect_centers
 from reelwords.operators.facts import DEMOGRAPHICS, RatingTables
-from reelwords.operators.pages import ARTICLE_CONTAINER, ARTICLE_SKIP
+from reelwords.operators.pages import ARTICLE_CONTAINER, ARTICLE_SKIP, html_words
 from reelwords.session import build_session
 from reelwords.sources.datasets import save_dataset, save_text
 from reelwords.sources.html_files import read_html_pages
@@ -71,14 +72,18 @@ DELIVERY = (
     required("--delivery-id", "name of the delivery; one that the table already has is skipped"),
     required("--table", "folder of the stored table"),
 )
-PAGES = (
-    required("--pages", "Parquet table of page_id and html"),
-    option("--html-files", "the pages are a folder of HTML files instead", action="store_true"),
-)
+HTML_FILES = option("--html-files", "the pages are a folder of HTML files instead", action="store_true")
+PAGES = (required("--pages", "Parquet table of page_id and html"), HTML_FILES)
 STREAM = (
     required("--inbox", "folder in which files arrive"),
     required("--output", "folder for the results and the checkpoint"),
     option("--interval", 'keep running at this interval, such as "5 minutes", instead of catching up once'),
+    option("--batch-bytes", "cut a backlog into batches of about this size", type=int),
+)
+CLUSTERING_RULES = (
+    option("--distance", "between words", choices=[kind.value for kind in Distance], default="mean"),
+    option("--centroid", "of a cluster", choices=[kind.value for kind in Centroid], default="mode"),
+    option("--drop-empty", "let clusters without words vanish", action="store_true"),
 )
 WORDS = required("--words", "Parquet table with a word per row")
 CENTERS = required("--centers", "Parquet table of cluster_id and center")
@@ -94,8 +99,12 @@ def _tables(spark: SparkSession, ratings: DataFrame, args: Namespace) -> RatingT
     return RatingTables(ratings, read_table(spark, args.movies, "movies"), read_table(spark, args.users, "viewers"))
 
 
+def _arriving(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    return arriving(spark, args.inbox, table, args.batch_bytes)
+
+
 def _arriving_ratings(spark: SparkSession, args: Namespace) -> RatingTables:
-    return _tables(spark, arriving(spark, args.inbox, "ratings"), args)
+    return _tables(spark, _arriving(spark, args, "ratings"), args)
 
 
 def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -152,13 +161,14 @@ def ratings_report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @command(
-    required("--ratings", "Parquet table of numbered rating lines"),
-    required("--movies", "Parquet table of numbered movie lines"),
-    required("--users", "Parquet table of numbered user lines"),
+    *RAW_FILES,
     OUTPUT,
+    option("--line-tables", "the inputs are Parquet tables of line_id and line; only report", action="store_true"),
 )
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Report the raw lines that would be rejected, dropped or multiplied."""
+    """Report the raw lines that would be rejected, dropped or multiplied, and pass on the others."""
+    if not args.line_tables:
+        return screen_files(spark, _files(args), args.output)
     faults = faulty_lines(
         read_table(spark, args.ratings, "rating_lines"),
         read_table(spark, args.movies, "movie_lines"),
@@ -218,15 +228,22 @@ def cluster_page_words(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @command(
-    WORDS,
+    option("--words", "Parquet table with a word per row"),
+    option("--pages", "Parquet table of page_id and html, whose words are taken instead"),
+    HTML_FILES,
     OUTPUT,
     option("--settings", "each as K,EPSILON or K,EPSILON,ITERATIONS", type=_setting, nargs="+", default=SWEEP),
+    *CLUSTERING_RULES,
+    option("--draw-occurrences", "draw start words by frequency, so that they may repeat", action="store_true"),
     SEED,
 )
 def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Cluster a word list under several settings, skipping those already written."""
-    words = read_table(spark, args.words, "word_list")
-    return word_clusters.sweep_settings(words, args.output, args.settings, args.seed)
+    """Cluster a word list or the words of pages under several settings, skipping those already written."""
+    if bool(args.words) == bool(args.pages):
+        raise SystemExit("sweep needs either --words or --pages")
+    words = read_table(spark, args.words, "word_list") if args.words else html_words(_pages(spark, args))
+    rules = WordKMeans(distance=args.distance, centroid=args.centroid, keep_empty=not args.drop_empty)
+    return word_clusters.sweep_settings(words, args.output, args.settings, args.seed, rules, not args.draw_occurrences)
 
 
 @command(
@@ -237,9 +254,7 @@ def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
     option("--epsilon", "stop once the centres' mean move is at most this", type=float, default=0),
     MAX_ITERATIONS,
     option("--stop-after", "run at most this many iterations now", type=int),
-    option("--distance", "between words", choices=[kind.value for kind in Distance], default="mean"),
-    option("--centroid", "of a cluster", choices=[kind.value for kind in Centroid], default="mode"),
-    option("--drop-empty", "let clusters without words vanish", action="store_true"),
+    *CLUSTERING_RULES,
 )
 def cluster_words(spark: SparkSession, args: Namespace) -> DataFrame:
     """Start or resume k-means on a word list."""
@@ -254,7 +269,7 @@ def cluster_words(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(*STREAM)
 def stream_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append arriving rating lines to a typed table."""
-    return ingest.start_ingest(arriving(spark, args.inbox, TEXT), args.output, args.interval)
+    return ingest.start_ingest(_arriving(spark, args, TEXT), args.output, args.interval)
 
 
 @command(*STREAM, *MOVIES_AND_USERS)
@@ -284,20 +299,20 @@ def stream_correlations(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @command(*STREAM)
 def stream_articles(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each article's share of small words current."""
-    return articles.start_article_shares(arriving(spark, args.inbox, "article_pages"), args.output, args.interval)
+    return articles.start_article_shares(_arriving(spark, args, "article_pages"), args.output, args.interval)
 
 
 @command(*STREAM, CENTERS)
 def stream_labels(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Label arriving words with fixed centres."""
-    words = arriving(spark, args.inbox, "word_list")
+    words = _arriving(spark, args, "word_list")
     return word_labels.start_labelling(words, _centers(spark, args), args.output, args.interval)
 
 
 @command(*STREAM, CENTERS)
 def stream_kmeans(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Label arriving words while the centres keep learning."""
-    words = arriving(spark, args.inbox, "word_list")
+    words = _arriving(spark, args, "word_list")
     return word_labels.start_learning(words, _centers(spark, args), args.output, args.interval)
 
 

@@ -4,21 +4,20 @@ Each takes the files and an ``output`` folder, sets bad lines aside in ``<output
 result beside them and returns it as read back.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelwords.codes import STUDY_GENRES, STUDY_OCCUPATIONS
 from reelwords.operators.cohorts import employed_adult_views
 from reelwords.operators.correlation import correlation_study, user_favourites
 from reelwords.operators.facts import RatingTables
-from reelwords.operators.profiles import USER_COLUMNS, nest_profiles, whole_profiles
+from reelwords.operators.profiles import USER_COLUMNS, nest_profiles
 from reelwords.operators.rankings import top_movie_lists, top_movies
 from reelwords.sources.datasets import save_dataset
-from reelwords.sources.delimited import MOVIES, RATINGS, USERS, read_delimited
-from reelwords.sources.folders import refuse_existing
+from reelwords.sources.delimited import MOVIES, RATINGS, USERS, Layout, read_delimited
+from reelwords.sources.folders import Scratch, refuse_existing
 
 
 @dataclass(frozen=True)
@@ -34,43 +33,48 @@ class RatingFiles:
     strict: bool = False
     encoding: str = "UTF-8"
 
-    def read(self, spark: SparkSession, quarantine: str) -> RatingTables:
-        """The good lines of the three files. The bad ones go to ``quarantine`` with file and reason."""
-        layouts = ((self.ratings, RATINGS), (self.movies, MOVIES), (self.users, USERS))
-        tables = read_delimited(spark, layouts, quarantine, self.strict, self.encoding)
-        return RatingTables(*tables, unique_ids=False)
+    @property
+    def layouts(self) -> tuple[tuple[str, Layout], ...]:
+        """Each location with the layout of its lines."""
+        return (self.ratings, RATINGS), (self.movies, MOVIES), (self.users, USERS)
 
+    def save(
+        self, spark: SparkSession, output: str, result: str, compute: Callable[[RatingTables], DataFrame]
+    ) -> DataFrame:
+        """Store in ``<output>/<result>`` what ``compute`` makes of the good lines, and return it as read back.
 
-def _begin(spark: SparkSession, files: RatingFiles, output: str, result: str) -> tuple[RatingTables, str]:
-    """Check that the folder ``result`` is free before any work is done, then read the files."""
-    path = f"{output}/{result}"
-    refuse_existing(spark, path)
-    return files.read(spark, f"{output}/quarantine"), path
+        The folder is checked before any work is done, and the parsed lines are freed once it is written.
+        """
+        path = f"{output}/{result}"
+        refuse_existing(spark, path)
+        with Scratch() as scratch:
+            quarantine = f"{output}/quarantine"
+            tables = read_delimited(spark, self.layouts, quarantine, self.strict, self.encoding, scratch.store)
+            return save_dataset(compute(RatingTables(*tables, unique_ids=False)), path)
 
 
 def prepare_profiles(spark: SparkSession, files: RatingFiles, output: str) -> DataFrame:
-    """Store a nested profile for each user in ``<output>/profiles``.
+    """Store a nested profile for each user in ``<output>/profiles``; a very long one is in several parts.
 
-    Equal user lines are stored once, with their number as ``user_copies``; the returned rows have one
-    whole profile per line.
+    Equal user lines are stored once, with their number as ``user_copies``.
     """
-    tables, path = _begin(spark, files, output, "profiles")
-    user_lines = tables.counted(tables.users.select(*USER_COLUMNS), "user_copies")
-    stored = save_dataset(nest_profiles(replace(tables, users=user_lines), "user_copies"), path)
-    per_line = whole_profiles(stored).withColumn("line", F.explode(F.sequence(F.lit(1), "user_copies")))
-    return per_line.select(*USER_COLUMNS, "n_ratings", "ratings")
+
+    def nest(tables: RatingTables) -> DataFrame:
+        user_lines = tables.counted(tables.users.select(*USER_COLUMNS), "user_copies")
+        return nest_profiles(replace(tables, users=user_lines), "user_copies")
+
+    return files.save(spark, output, "profiles", nest)
 
 
 def count_employed_adult_views(spark: SparkSession, files: RatingFiles, output: str) -> DataFrame:
     """Store in ``<output>/views`` how many movies employed adults have seen."""
-    tables, path = _begin(spark, files, output, "views")
-    return save_dataset(employed_adult_views(tables), path)
+    return files.save(spark, output, "views", employed_adult_views)
 
 
 def list_top_movies(spark: SparkSession, files: RatingFiles, output: str, by: str = "age", k: int = 10) -> DataFrame:
     """Store each group's ``k`` best-rated titles in ``<output>/top_movies``, the groups ascending."""
-    tables, path = _begin(spark, files, output, "top_movies")
-    return save_dataset(top_movie_lists(top_movies(tables, by, k), by), path).orderBy(by)
+    lists = files.save(spark, output, "top_movies", lambda tables: top_movie_lists(top_movies(tables, by, k), by))
+    return lists.orderBy(by)
 
 
 def study_correlations(
@@ -81,5 +85,6 @@ def study_correlations(
     genres: Sequence[str] = STUDY_GENRES,
 ) -> DataFrame:
     """Store in ``<output>/correlations`` how each occupation correlates with each favourite genre."""
-    tables, path = _begin(spark, files, output, "correlations")
-    return save_dataset(correlation_study(user_favourites(tables), occupations, genres), path)
+    return files.save(
+        spark, output, "correlations", lambda tables: correlation_study(user_favourites(tables), occupations, genres)
+    )

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from reelwords.codes import TRIAL_GENRE, TRIAL_OCCUPATION
 from reelwords.concurrency import run_all
-from reelwords.functions.genres import genre_list
 from reelwords.functions.stats import total
 from reelwords.jobs.rating_files import RatingFiles
 from reelwords.operators.cohorts import is_employed_adult
@@ -18,7 +17,7 @@ from reelwords.operators.facts import DEMOGRAPHICS, weighted_facts
 from reelwords.operators.genres import most_viewed_genre
 from reelwords.operators.rankings import rank_titles, star_totals
 from reelwords.sources.datasets import load_dataset, save_dataset
-from reelwords.sources.folders import exists
+from reelwords.sources.folders import claim_output, exists, qualified
 
 REPORT_SCHEMA = "section string, code int, item string, value double"
 
@@ -43,7 +42,7 @@ def _top(facts: DataFrame) -> DataFrame:
 
 
 def _correlation(facts: DataFrame) -> DataFrame:
-    pieces = facts.withColumn("genre", F.explode(genre_list("genres")))
+    pieces = facts.withColumn("genre", F.explode("genres"))
     views = pieces.groupBy(*_USER_LINE, "genre").agg(F.sum("n_facts").alias("n_views"))
     study = correlation_study(most_viewed_genre(views, _USER_LINE), [TRIAL_OCCUPATION], [TRIAL_GENRE], "user_copies")
     return study.selectExpr("occupation AS code", "genre AS item", "r AS value")
@@ -62,13 +61,15 @@ def write_report(spark: SparkSession, files: RatingFiles, output: str) -> DataFr
 
     The files are parsed and joined once, into ``<output>/prepared``, and each section is written from
     there to ``<output>/<section>``. A folder appears only when it is complete, so running the job again
-    on the same ``output`` does just what a stopped run left undone.
+    on the same ``output`` does just what a stopped run left undone. Other files raise ``ValueError``.
     """
+    locations = {layout.name: qualified(spark, path) for path, layout in files.layouts}
+    claim_output(spark, output, **locations, encoding=files.encoding)
     prepared = f"{output}/prepared"
     if exists(spark, prepared):
         facts = load_dataset(spark, prepared)
     else:
-        facts = save_dataset(weighted_facts(files.read(spark, f"{output}/quarantine")), prepared)
+        facts = files.save(spark, output, "prepared", weighted_facts)
     schema = StructType.fromDDL(REPORT_SCHEMA)
 
     def section(name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import islice
 
@@ -10,20 +10,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelwords.concurrency import run_all
-from reelwords.functions.distance import Distance
+from reelwords.functions.stats import content_digest
 from reelwords.models.word_kmeans import Iteration, WordKMeans, stored_vocabulary
-from reelwords.operators.centroids import Centroid
 from reelwords.operators.clusters import Centers, collect_centers, sample_centers
 from reelwords.operators.pages import html_words
 from reelwords.sources.datasets import load_text, save_text
-from reelwords.sources.folders import entries, exists, make_folder, publish_file, publishing, refuse_existing
+from reelwords.sources.folders import claim_output, entries, exists, publish_file, publishing, refuse_existing
 
 CENTERS_SCHEMA = """
     k int, cluster_id bigint, epsilon double, start_word string, rounds int, center string, n_occurrences bigint
 """
 MEMBERS_SCHEMA = "word string, freq bigint, cluster_id bigint, center string"
 PROGRESS_SCHEMA = "round_no int, shift double, n_clusters bigint, largest bigint, avg_distance double"
-_STATE_SCHEMA = f"{PROGRESS_SCHEMA}, rules string, centers map<string, string>, next_centers map<string, string>"
+_STATE_SCHEMA = f"{PROGRESS_SCHEMA}, centers map<string, string>, next_centers map<string, string>"
 
 
 @dataclass(frozen=True)
@@ -59,25 +58,28 @@ def _save_records(spark: SparkSession, path: str, records: Iterable[dict]) -> No
     publish_file(spark, path, "".join(json.dumps(record, ensure_ascii=False) + "\n" for record in records))
 
 
-def _cluster_into(path: str, words: DataFrame, start: Centers, setting: Setting) -> None:
+def _corpus_digest(words: DataFrame) -> str:
+    return words.agg(content_digest("word", "freq")).first()[0]
+
+
+def _cluster_into(path: str, words: DataFrame, start: Centers, setting: Setting, rules: WordKMeans) -> None:
     """Cluster a vocabulary and publish ``<path>/centers`` and ``<path>/members`` together."""
-    kmeans = WordKMeans(setting.epsilon, setting.max_iterations)
-    last = kmeans.fit(words, start)
-    centers = (
-        {
-            "k": setting.k,
-            "cluster_id": cluster_id,
-            "epsilon": setting.epsilon,
-            "start_word": start_word,
-            "rounds": last.round_no,
-            "center": last.centers[cluster_id],
-            "n_occurrences": last.sizes.get(cluster_id, 0),
-        }
-        for cluster_id, start_word in sorted(start.items())
-    )
+    kmeans = replace(rules, epsilon=setting.epsilon, max_iterations=setting.max_iterations)
     with publishing(words.sparkSession, path) as draft:
+        last = kmeans.fit(words, start, keep=lambda members: save_text(members, f"{draft}/members"))
+        centers = (
+            {
+                "k": setting.k,
+                "cluster_id": cluster_id,
+                "epsilon": setting.epsilon,
+                "start_word": start_word,
+                "rounds": last.round_no,
+                "center": last.centers[cluster_id] if kmeans.keep_empty or cluster_id in last.sizes else None,
+                "n_occurrences": last.sizes.get(cluster_id, 0),
+            }
+            for cluster_id, start_word in sorted(start.items())
+        )
         _save_records(words.sparkSession, f"{draft}/centers/centers.json", centers)
-        save_text(kmeans.members(words, last.centers), f"{draft}/members")
 
 
 def cluster_page_words(pages: DataFrame, output: str, setting: Setting = Setting(50, 3), seed: int = 1) -> DataFrame:
@@ -87,29 +89,38 @@ def cluster_page_words(pages: DataFrame, output: str, setting: Setting = Setting
     """
     refuse_existing(pages.sparkSession, output)
     words = stored_vocabulary(html_words(pages))
-    _cluster_into(output, words, collect_centers(sample_centers(words, setting.k, seed)), setting)
+    _cluster_into(output, words, collect_centers(sample_centers(words, setting.k, seed)), setting, WordKMeans())
     return load_text(pages.sparkSession, f"{output}/members", MEMBERS_SCHEMA)
 
 
 def sweep_settings(
-    occurrences: DataFrame, output: str, settings: Sequence[Setting] = SWEEP, seed: int = 1, parallelism: int = 4
+    occurrences: DataFrame,
+    output: str,
+    settings: Sequence[Setting] = SWEEP,
+    seed: int = 1,
+    rules: WordKMeans = WordKMeans(),
+    distinct_starts: bool = True,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Cluster one corpus under several settings, and return the centres of them all for comparison.
 
-    Each setting gets a folder in ``output`` like that of ``cluster_page_words``. Settings whose folder is
-    already there are skipped, so another corpus or seed needs another ``output``. The others share one
-    vocabulary and one draw of start words.
+    ``rules`` says how to cluster, and each setting when to stop. Without ``distinct_starts`` the start words
+    are drawn from the occurrences, so they may repeat. A cluster that has vanished has a null centre.
+
+    Each setting gets a folder in ``output`` like that of ``cluster_page_words``. Those already there are
+    skipped, and the others share one vocabulary and one draw. An ``output`` that was begun with other words,
+    rules or draws raises ``ValueError``.
     """
-    spark = occurrences.sparkSession
+    spark, words = occurrences.sparkSession, stored_vocabulary(occurrences)
+    claim_output(spark, output, words=_corpus_digest(words), rules=rules.rules, draws=[seed, distinct_starts])
     paths = {setting: f"{output}/{setting.folder}" for setting in settings}
     pending = sorted((setting for setting in paths if not exists(spark, paths[setting])), key=lambda s: -s.k)
     if pending:
-        words = stored_vocabulary(occurrences)
-        drawn = collect_centers(sample_centers(words, pending[0].k, seed))
+        drawn = collect_centers(sample_centers(words, pending[0].k, seed, distinct_starts))
 
         def run(setting: Setting) -> None:
             start = {cluster_id: word for cluster_id, word in drawn.items() if cluster_id < setting.k}
-            _cluster_into(paths[setting], words, start, setting)
+            _cluster_into(paths[setting], words, start, setting, rules)
 
         run_all(spark, run, pending, parallelism)
     return load_text(spark, [f"{path}/centers" for path in paths.values()], CENTERS_SCHEMA)
@@ -125,14 +136,13 @@ def swept_members(spark: SparkSession, output: str, settings: Sequence[Setting]
     return reduce(DataFrame.unionByName, map(members, settings))
 
 
-def _progress_record(iteration: Iteration, rules: str) -> dict:
+def _progress_record(iteration: Iteration) -> dict:
     return {
         "round_no": iteration.round_no,
         "shift": iteration.shift,
         "n_clusters": len(iteration.sizes),
         "largest": max(iteration.sizes.values(), default=0),
         "avg_distance": iteration.avg_distance,
-        "rules": rules,
         "centers": iteration.centers,
         "next_centers": iteration.next_centers,
     }
@@ -154,22 +164,19 @@ def cluster_resumably(
 
     Each finished iteration is stored there with its figures and centres, and is never run again.
     ``stop_after`` limits the iterations of this call, for instance to fit a time slot. A resumed run may
-    change when to stop, but not how to cluster.
+    change when to stop; other words, start centres or rules raise ``ValueError``.
     """
     spark = words.sparkSession
-    rules = f"{Distance(kmeans.distance).value}, {Centroid(kmeans.centroid).value}, keep_empty={kmeans.keep_empty}"
-    make_folder(spark, state)
+    claim_output(spark, state, words=_corpus_digest(words), rules=kmeans.rules, centres=dict(start))
     latest = _latest_record(spark, state)
     if latest is None:
         remaining = kmeans.iterate(words, start)
-    elif latest.rules != rules:
-        raise ValueError(f"{state} holds a run with other rules: {latest.rules}")
     elif kmeans.is_last(latest.round_no, latest.shift):
         remaining = iter(())
     else:
         remaining = kmeans.iterate(words, _by_id(latest.next_centers), done=latest.round_no)
     for iteration in islice(remaining, stop_after):
-        _save_records(spark, f"{state}/iteration-{iteration.round_no:06d}.json", [_progress_record(iteration, rules)])
+        _save_records(spark, f"{state}/iteration-{iteration.round_no:06d}.json", [_progress_record(iteration)])
     return load_text(spark, state, PROGRESS_SCHEMA)
 
 

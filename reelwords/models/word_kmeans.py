@@ -5,7 +5,8 @@ Each iteration is one distributed pass over the vocabulary, from which only the
 
 import logging
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import count
@@ -24,11 +25,13 @@ from reelwords.operators.centroids import (
 )
 from reelwords.operators.clusters import Centers, assign_clusters
 from reelwords.operators.words import vocabulary
-from reelwords.scaling import fill_cores, in_segments
+from reelwords.scaling import cached, fill_cores, in_segments
 from reelwords.sources.folders import checkpoint
 
 logger = logging.getLogger(__name__)
 
+_MEMBER_COLUMNS = ("word", "freq", "cluster_id", "center")
+
 
 @dataclass(frozen=True)
 class Iteration:
@@ -74,9 +77,14 @@ class WordKMeans:
     def _move(self) -> Column:
         return word_distance("center", "centroid", self.distance)
 
-    def step(self, words: DataFrame, centers: Centers, round_no: int) -> Iteration:
-        """Assign the vocabulary ``words`` to ``centers`` and work out their successors."""
-        centroids = cluster_centroids(assign_clusters(words, centers, self.distance), self.centroid)
+    @property
+    def rules(self) -> str:
+        """How this run clusters, leaving aside when it stops."""
+        return f"{Distance(self.distance).value}, {Centroid(self.centroid).value}, keep_empty={self.keep_empty}"
+
+    def step(self, assigned: DataFrame, centers: Centers, round_no: int) -> Iteration:
+        """Work out the successors of ``centers`` from the words that are ``assigned`` to them."""
+        centroids = cluster_centroids(assigned, self.centroid)
         clusters = centroids.withColumn("move", self._move).collect()
         sizes = {cluster.cluster_id: cluster.n_occurrences for cluster in clusters}
         distance_sum = math.fsum(cluster.distance_sum for cluster in clusters)
@@ -90,33 +98,43 @@ class WordKMeans:
             next_centers={**centers, **moved} if self.keep_empty else moved,
         )
 
-    def iterate(self, words: DataFrame, centers: Centers, done: int = 0) -> Iterator[Iteration]:
+    def iterate(
+        self, words: DataFrame, centers: Centers, done: int = 0, keep: Callable[[DataFrame], None] | None = None
+    ) -> Iterator[Iteration]:
         """Yield every iteration until the run ends, at least one. ``done`` counts those of an earlier run.
 
         Centres that never settle end up going in a circle. Once they come back to an earlier state, the
         iterations that follow are known already and cost no further pass.
+
+        ``keep`` is given the ``members`` of the last iteration while they are still cached, so that storing
+        them takes no further distances.
         """
-        if self.centroid == Centroid.STRIDE:
-            words = in_segments(words, ["word"])
+        is_stride = self.centroid == Centroid.STRIDE
+        words = in_segments(words, ["word"]) if is_stride else words
         history: list[Iteration] = []
         for round_no in count(done + 1):
             known = next((earlier for earlier in history if earlier.centers == centers), None)
-            iteration = replace(known, round_no=round_no) if known else self.step(words, centers, round_no)
+            assigned = assign_clusters(words, centers, self.distance)
+            with cached(assigned) if keep or is_stride else nullcontext():
+                iteration = replace(known, round_no=round_no) if known else self.step(assigned, centers, round_no)
+                is_last = self.is_last(round_no, iteration.shift)
+                if is_last and keep:
+                    keep(assigned.select(*_MEMBER_COLUMNS))
             logger.info("iteration %d moved %d centres by %.4f on average", round_no, len(centers), iteration.shift)
             yield iteration
-            if self.is_last(round_no, iteration.shift):
+            if is_last:
                 return
             history.append(iteration)
             centers = iteration.next_centers
 
-    def fit(self, words: DataFrame, centers: Centers) -> Iteration:
-        """Run from ``centers`` on a ``stored_vocabulary`` and return the last iteration."""
-        *_, last = self.iterate(words, centers)
+    def fit(self, words: DataFrame, centers: Centers, keep: Callable[[DataFrame], None] | None = None) -> Iteration:
+        """Run from ``centers`` on a ``stored_vocabulary`` and return the last iteration; see ``iterate``."""
+        *_, last = self.iterate(words, centers, keep=keep)
         return last
 
     def members(self, words: DataFrame, centers: Centers) -> DataFrame:
         """Each ``word`` and ``freq`` with the ``cluster_id`` and ``center`` that it joins."""
-        return assign_clusters(words, centers, self.distance).select("word", "freq", "cluster_id", "center")
+        return assign_clusters(words, centers, self.distance).select(*_MEMBER_COLUMNS)
 
 
 def moved_centers(centers: Centers, counts: DataFrame) -> dict[int, str]:

@@ -15,16 +15,16 @@ from reelwords.sources.folders import materialize
 MIN_RATINGS_PER_USER = 20
 
 
-def faulty_lines(rating_lines: DataFrame, movie_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
-    """Every ``line_id, line`` of the three raw files that preparation would reject, drop or multiply.
+def line_reasons(rating_lines: DataFrame, movie_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
+    """Every ``line_id, line`` of the three raw files, with its ``file_name`` and what is wrong with it.
 
     ``reason`` is the first that applies of ``field_count``, ``not_integer``, ``repeated_id`` (on an
-    earlier good line too), ``unknown_movie`` and ``unknown_user``.
+    earlier good line too), ``unknown_movie`` and ``unknown_user``, or else null.
     """
 
     def report(lines: DataFrame, layout: Layout, further_reason: Column) -> DataFrame:
         reason = F.coalesce("reason", further_reason).alias("reason")
-        return lines.select(F.lit(layout.name).alias("file_name"), "line_id", "line", reason).dropna(subset="reason")
+        return lines.select(F.lit(layout.name).alias("file_name"), "line_id", "line", reason)
 
     parsed = parse_lines(rating_lines, RATINGS).select("line_id", "line", "reason", "user_id", "movie_id")
     ratings, reports = parsed, []
@@ -40,6 +40,11 @@ def faulty_lines(rating_lines: DataFrame, movie_lines: DataFrame, user_lines: Da
     return reduce(DataFrame.unionByName, reports, report(ratings, RATINGS, unknown))
 
 
+def faulty_lines(rating_lines: DataFrame, movie_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
+    """The ``line_reasons`` of the lines that preparation would reject, drop or multiply."""
+    return line_reasons(rating_lines, movie_lines, user_lines).dropna(subset="reason")
+
+
 def _findings(rows: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
     """One report row per check, from its two aggregates: the rows checked and the rows that failed."""
     results = [

@@ -73,11 +73,10 @@ def stride_centroids(assigned: DataFrame) -> DataFrame:
     """Stride centroids, found from each word's place in a concatenation that is never built.
 
     The places are running totals, taken per segment of the vocabulary. A caller that iterates can pass
-    words that are already ``in_segments`` by ``word``.
+    cached words that are already ``in_segments`` by ``word``.
     """
-    assigned = checkpoint(assigned)
     if SEGMENT not in assigned.columns:
-        assigned = in_segments(assigned, ["word"])
+        assigned = in_segments(checkpoint(assigned), ["word"])
     words = assigned.withColumn("span", F.expr("freq * length(word)"))
 
     cluster = Window.partitionBy("cluster_id")

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwords.functions.genres import genre_list
 from reelwords.scaling import lookup
 from reelwords.sources.tables import load_table
 
@@ -88,11 +89,12 @@ def rating_facts(tables: RatingTables, *columns: str, skew_of: DataFrame | None
 def weighted_facts(tables: RatingTables) -> DataFrame:
     """The facts, with those that equal movie or user rows would repeat folded into one row.
 
-    A row stands for ``n_facts`` facts of each of ``user_copies`` equal user rows.
+    A row stands for ``n_facts`` facts of each of ``user_copies`` equal user rows. Its ``genres`` are a
+    list, split once per movie.
     """
     folded = RatingTables(
         tables.ratings,
-        tables.counted(tables.movies.select("movie_id", "title", "genres"), "n_facts"),
+        tables.counted(tables.movies.select("movie_id", "title", genre_list("genres").alias("genres")), "n_facts"),
         tables.counted(tables.users.select("user_id", *DEMOGRAPHICS), "user_copies"),
     )
     return rating_facts(folded, *FACT_COLUMNS, "user_copies", "n_facts")

@@ -8,6 +8,7 @@ from reelwords.jobs import word_clusters
 from reelwords.models.word_kmeans import WordKMeans, fit_on_samples, stored_vocabulary
 from reelwords.operators import centroids, clusters
 from reelwords.operators.centroids import Centroid
+from reelwords.operators.pages import html_words
 from reelwords.operators.words import vocabulary
 from reelwords.plans.spelling import VOCABULARY_SQL, offset_distances_sql
 from reelwords.scaling import fill_cores
@@ -16,6 +17,7 @@ from reelwords.sources.tables import load_table
 
 N_SAMPLED_CENTERS = 300
 N_CENTERS_FROM_SAMPLES = 2000
+HALVING_AND_STRIDE = WordKMeans(distance=Distance.HALVING, centroid=Centroid.STRIDE, keep_empty=False)
 
 
 def start_centers(spark: SparkSession, data_dir: str) -> dict[int, str]:
@@ -137,8 +139,7 @@ def word_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_kmeans_halving_stride(spark: SparkSession, data_dir: str) -> DataFrame:
     """String k-means with the halving distance and stride centroids, in which empty clusters vanish."""
-    kmeans = WordKMeans(distance=Distance.HALVING, centroid=Centroid.STRIDE, keep_empty=False)
-    return _cluster_from_start(spark, data_dir, kmeans)
+    return _cluster_from_start(spark, data_dir, HALVING_AND_STRIDE)
 
 
 def word_kmeans_best_padded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,13 +169,20 @@ def cluster_page_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word's cluster under the three coarsest settings, to see how clusters split as K grows."""
-    output, coarsest = scratch_folder(spark, "sweep"), word_clusters.SWEEP[:3]
-    word_clusters.sweep_settings(load_table(spark, data_dir, "word_list"), output, coarsest)
-    return word_clusters.swept_members(spark, output, coarsest)
+    """Every word's cluster under each of the nine standard settings, to see how clusters split as K grows."""
+    output = scratch_folder(spark, "sweep")
+    word_clusters.sweep_settings(load_table(spark, data_dir, "word_list"), output)
+    return word_clusters.swept_members(spark, output)
 
 
 def kmeans_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the word list under the nine standard settings, store each, and return all their centres."""
     swept = word_clusters.sweep_settings(load_table(spark, data_dir, "word_list"), scratch_folder(spark, "sweep"))
     return swept.withColumn("epsilon", F.col("epsilon").cast("int"))
+
+
+def page_clustering_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sweep the words of the article pages, with start words drawn from occurrences, halving and strides."""
+    occurrences, output = html_words(load_table(spark, data_dir, "article_pages")), scratch_folder(spark, "study")
+    swept = word_clusters.sweep_settings(occurrences, output, rules=HALVING_AND_STRIDE, distinct_starts=False)
+    return swept.withColumn("epsilon", F.col("epsilon").cast("int"))

@@ -5,12 +5,15 @@ same readers and jobs as the command line does, with their outputs in a scratch
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwords.concurrency import run_all
 from reelwords.jobs import rating_files
 from reelwords.jobs.rating_files import RatingFiles
 from reelwords.jobs.ratings_report import write_report
+from reelwords.jobs.screening import screen_files
 from reelwords.operators.audit import faulty_lines
+from reelwords.operators.profiles import USER_COLUMNS, whole_profiles
 from reelwords.plans.correlations import STUDY_PAIRS_SQL, TRIAL_PAIR_SQL, indicator_correlation_sql
 from reelwords.plans.genres import favourites_sql
 from reelwords.plans.rankings import top_lists_sql, top_titles_sql
@@ -29,12 +32,13 @@ def _exported(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]
     return export_lines(load_table(spark, data_dir, table), f"{folder}/text"), f"{folder}/quarantine"
 
 
-def _exported_files(spark: SparkSession, data_dir: str) -> tuple[RatingFiles, str]:
-    """All three line tables as text files, and a folder for a job's output."""
+def _exported_files(spark: SparkSession, data_dir: str, in_order: bool = False) -> tuple[RatingFiles, str]:
+    """All three line tables as text files, sorted only if ``in_order``, and a folder for a job's output."""
     folder = scratch_folder(spark, "rating-files")
 
     def export(table: str) -> str:
-        return export_lines(load_table(spark, data_dir, table), f"{folder}/{table}")
+        lines = load_table(spark, data_dir, table)
+        return export_lines(lines.orderBy("line_id") if in_order else lines, f"{folder}/{table}")
 
     return RatingFiles(*run_all(spark, export, LINE_TABLES)), f"{folder}/output"
 
@@ -107,7 +111,7 @@ def validate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_dataset(faults, f"{scratch_folder(spark, 'validation')}/report")
 
 
-FAULTY_LINES_SQL = f"""
+LINE_REASONS_SQL = f"""
 WITH r AS ({PARSED_RATINGS_SQL}), m AS ({PARSED_MOVIES_SQL}), u AS ({PARSED_USERS_SQL}),
 labelled (file_name, line_id, line, reason) AS (
     SELECT 'ratings', line_id, line, coalesce(reason, CASE
@@ -117,13 +121,29 @@ labelled (file_name, line_id, line, reason) AS (
         WHEN line_id > min(line_id) OVER (PARTITION BY movie_id, reason) THEN 'repeated_id' END) FROM m
     UNION ALL SELECT 'users', line_id, line, coalesce(reason, CASE
         WHEN line_id > min(line_id) OVER (PARTITION BY user_id, reason) THEN 'repeated_id' END) FROM u)
-SELECT * FROM labelled WHERE reason IS NOT NULL
+SELECT * FROM labelled
+"""
+FAULTY_LINES_SQL = f"SELECT * FROM ({LINE_REASONS_SQL}) WHERE reason IS NOT NULL"
+
+
+def screen_rating_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the lines of the three text files into accepted and faulty ones, and account for every line."""
+    return screen_files(spark, *_exported_files(spark, data_dir, in_order=True))
+
+
+LINE_OUTCOMES_SQL = f"""
+SELECT file_name, coalesce(reason, 'accepted') AS outcome, count(*) AS n_lines,
+       min(line_no) AS first_line_no, arg_min(line, line_no) AS first_line
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no FROM ({LINE_REASONS_SQL}))
+GROUP BY ALL
 """
 
 
 def prepare_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the three files into one stored, nested profile per user line."""
-    return rating_files.prepare_profiles(spark, *_exported_files(spark, data_dir))
+    stored = rating_files.prepare_profiles(spark, *_exported_files(spark, data_dir))
+    per_line = whole_profiles(stored).withColumn("line", F.explode(F.sequence(F.lit(1), "user_copies")))
+    return per_line.select(*USER_COLUMNS, "n_ratings", "ratings")
 
 
 LINE_PROFILES_SQL = f"""

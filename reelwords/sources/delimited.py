@@ -5,7 +5,7 @@ fields and every integer field is an optionally signed run of digits that fits i
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -70,12 +70,15 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_fields")
 
 
+def decoded_line(encoding: str) -> Column:
+    """The line that Spark's text source has read. It hands over the bytes unchecked, so they can still be decoded."""
+    return (F.col("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)).alias("line")
+
+
 def parse_text(text: DataFrame, layout: Layout, encoding: str = "UTF-8") -> DataFrame:
     """``parse_lines`` for the output of Spark's text source. The ``FAULT_COLUMNS`` are null on good lines."""
-    # The text source hands over a line's bytes unchecked, so a one-byte encoding can still be applied.
-    line = F.col("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
     lines = text.select(
-        F.lit(layout.name).alias("file_name"), F.col("_metadata.file_path").alias("path"), line.alias("line")
+        F.lit(layout.name).alias("file_name"), F.col("_metadata.file_path").alias("path"), decoded_line(encoding)
     )
     is_bad = F.isnotnull("reason")
     return parse_lines(lines, layout).withColumns({name: F.when(is_bad, F.col(name)) for name in FAULT_COLUMNS})
@@ -87,17 +90,18 @@ def read_delimited(
     quarantine: str | None = None,
     strict: bool = False,
     encoding: str = "UTF-8",
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> list[DataFrame]:
     """Read each ``(path, layout)`` into the fields of its good lines.
 
-    The text is parsed once, into a scratch table, so later passes read only the columns that they need.
+    The text is parsed once, into a table made by ``store``, so later passes read only the columns they need.
 
     Bad lines are never dropped silently. They are saved as ``file_name, path, line, reason`` in the
     ``quarantine`` folder, where each read adds a partition with the next ``attempt`` number. With
     ``strict``, or without such a folder, they raise ``BadLineError``. Older files may need the
     ``encoding`` ISO-8859-1.
     """
-    parsed = run_all(spark, materialize, (parse_text(spark.read.text(path), kind, encoding) for path, kind in files))
+    parsed = run_all(spark, store, (parse_text(spark.read.text(path), kind, encoding) for path, kind in files))
     bad = reduce(DataFrame.union, (lines.select(*FAULT_COLUMNS) for lines in parsed)).where("reason IS NOT NULL")
     if quarantine is not None:
         bad = save_dataset(bad, f"{quarantine}/attempt={len(entries(spark, quarantine)) + 1}")

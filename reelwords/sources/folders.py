@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system: listing, all-or-nothing outputs and scratch space."""
 
+import json
 import logging
 import tempfile
 import uuid
@@ -22,6 +23,16 @@ def _locate(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def default_scheme(spark: SparkSession) -> str:
+    """The file system of paths that name none, such as ``hdfs``."""
+    return _locate(spark, "/")[1].toUri().getScheme()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, however it was written."""
+    return _locate(spark, path)[1].toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     file_system, location = _locate(spark, path)
@@ -80,6 +91,22 @@ def publish_file(spark: SparkSession, path: str, text: str) -> None:
             stream.write(text.encode("utf-8"))
 
 
+def claim_output(spark: SparkSession, folder: str, **inputs: object) -> None:
+    """Record in a resumable job's ``folder`` what it works from, or check that against the record there.
+
+    A difference raises ``ValueError``, since resuming would mix in the results of other inputs.
+    """
+    path, wanted = f"{folder}/_inputs", json.dumps(inputs)
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        publish_file(spark, path, wanted)
+        return
+    with closing(file_system.open(location)) as stream:
+        recorded = json.loads(stream.readAllBytes())
+    if differing := [name for name, value in json.loads(wanted).items() if recorded.get(name) != value]:
+        raise ValueError(f"{folder} holds a run with other {' and '.join(differing)}; use a new folder")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 

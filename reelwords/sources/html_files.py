@@ -2,12 +2,16 @@
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwords.sources.folders import make_folder, publishing
+from reelwords.sources.folders import default_scheme, make_folder, publishing
+
+_WRITABLE_SCHEMES = ("file", "hdfs", "viewfs")
 
 
 def read_html_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -28,19 +32,25 @@ def write_html_pages(pages: DataFrame, path: str) -> None:
     """Store every page that has any ``html`` as ``<page_id>.html``, byte for byte in UTF-8.
 
     Spark's own writers can neither name a file nor leave out the final line break, so the tasks write
-    the files, through Arrow, which must support the file system (a shared mount or HDFS). Each file is
-    renamed into place once complete, which makes a repeated task harmless.
+    the files through Arrow. Each file is renamed into place once complete, which makes a repeated task
+    harmless. That takes a shared mount or HDFS; any other file system raises ``ValueError`` at once.
     """
     spark = pages.sparkSession
+    scheme = urlsplit(path).scheme or default_scheme(spark)
+    if scheme not in _WRITABLE_SCHEMES:
+        raise ValueError(f"HTML files cannot be written to {scheme}://, only to {', '.join(_WRITABLE_SCHEMES)}")
     with publishing(spark, path) as draft:
         uri = make_folder(spark, draft)
 
-        def write_files(rows: Iterator[Row]) -> None:
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, folder = FileSystem.from_uri(uri)
             unfinished = f"{folder}/_{uuid.uuid4().hex}"
-            for page_id, html in rows:
-                with file_system.open_output_stream(unfinished) as file:
-                    file.write(html.encode("utf-8"))
-                file_system.move(unfinished, f"{folder}/{page_id}.html")
-
-        pages.where(F.col("html") != "").select("page_id", "html").foreachPartition(write_files)
+            for batch in batches:
+                for page_id, html in zip(batch["page_id"].to_pylist(), batch["html"]):
+                    with file_system.open_output_stream(unfinished) as file:
+                        file.write(html.as_buffer())
+                    file_system.move(unfinished, f"{folder}/{page_id}.html")
+                yield batch.select(["page_id"])
+
+        written = pages.where(F.col("html") != "").select("page_id", "html").mapInArrow(write_files, "page_id bigint")
+        written.write.format("noop").mode("append").save()

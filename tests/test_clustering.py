@@ -18,6 +18,10 @@ from tests.helpers import assert_same_rows, json_files, modification_times, rows
 
 ASSIGNED_SCHEMA = "word string, freq bigint, cluster_id bigint, center string, distance double"
 PETS = {"car": 1, "cat": 2, "cot": 1, "dig": 1, "dog": 2, "hamster": 3, "rat": 1, "parrot": 2}
+STANDARD_SETTINGS = [
+    *[(3, 3, 20), (5, 3, 20), (10, 3, 20), (20, 3, 20)],
+    *[(50, 3, 40), (300, 3, 40), (1000, 2, 40), (2000, 2, 40), (4000, 1, 40)],
+]
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +39,9 @@ def passes(monkeypatch):
     """The numbers of the iterations for which a pass over the words was really made."""
     made, step = [], WordKMeans.step
 
-    def recording_step(kmeans, words, centers, round_no):
+    def recording_step(kmeans, assigned, centers, round_no):
         made.append(round_no)
-        return step(kmeans, words, centers, round_no)
+        return step(kmeans, assigned, centers, round_no)
 
     monkeypatch.setattr(WordKMeans, "step", recording_step)
     return made
@@ -155,6 +159,8 @@ def test_resuming_a_finished_run_does_nothing(spark, tmp_path, passes):
     assert passes == [1]
     with pytest.raises(ValueError, match="other rules"):
         word_clusters.cluster_resumably(*run[:3], WordKMeans(distance="halving"))
+    with pytest.raises(ValueError, match="other words and centres"):
+        word_clusters.cluster_resumably(vocabulary_table(spark, {"cat": 1, "cot": 2}), {0: "cot"}, *run[2:])
 
 
 def test_centers_that_go_in_a_circle_reach_the_cap_without_further_passes(spark, passes):
@@ -178,6 +184,10 @@ def test_sweep_equals_brute_force_and_skips_what_is_written(spark, tmp_path):
     written = modification_times(tmp_path)
     rows = rows_of(word_clusters.sweep_settings(occurrences, str(tmp_path), settings))
     assert written.items() < modification_times(tmp_path).items()
+    with pytest.raises(ValueError, match="other words"):
+        word_clusters.sweep_settings(occurrences.where("word != 'rat'"), str(tmp_path), settings)
+    with pytest.raises(ValueError, match="other draws"):
+        word_clusters.sweep_settings(occurrences, str(tmp_path), settings, seed=2)
 
     for setting in settings:
         own = [row for row in rows if row[0] == setting.k]
@@ -195,13 +205,30 @@ def test_sweep_equals_brute_force_and_skips_what_is_written(spark, tmp_path):
 @runs(clustering.kmeans_sweep_job)
 def test_the_standard_sweep_places_every_occurrence_under_each_setting(result, frequencies):
     totals = result.group_by(["k", "epsilon"]).aggregate([("n_occurrences", "sum")])
-    assert_same_rows(totals, [(s.k, s.epsilon, sum(frequencies.values())) for s in word_clusters.SWEEP])
+    assert_same_rows(totals, [(k, epsilon, sum(frequencies.values())) for k, epsilon, _ in STANDARD_SETTINGS])
+    assert list(word_clusters.SWEEP) == [Setting(*values) for values in STANDARD_SETTINGS]
+
+
+@runs(clustering.page_clustering_study_job)
+def test_the_page_study_equals_brute_force(result, database):
+    pages = database.sql("SELECT html FROM article_pages").fetchall()
+    words = Counter(brute_force.words(" ".join(brute_force.html_tree(html).text() for (html,) in pages), lower=False))
+    for k, epsilon, cap in STANDARD_SETTINGS:
+        own = [row[1:] for row in rows_of(result) if row[0] == k]
+        start = {cluster_id: start_word for cluster_id, _, start_word, *_ in own}
+        assert sorted(start) == list(range(min(k, words.total()))) and Counter(start.values()) <= words
+        assert sum(row[-1] for row in own) == words.total()
+        if k <= 300:
+            history = brute_force.kmeans(words, start, epsilon, cap, "halving", "stride", keep_empty=False)
+            centers, sizes = history[-1][0], _sizes(words, history[-1][1])
+            expected = [(c, epsilon, start[c], len(history), centers[c] if sizes[c] else None, sizes[c]) for c in start]
+            assert_same_rows(own, expected)
 
 
 @runs(clustering.kmeans_sweep)
 def test_swept_members_cover_the_vocabulary_under_each_setting(result, frequencies):
-    for k in (3, 5, 10):
-        members = [row[2:] for row in rows_of(result) if row[:2] == (k, 3)]
+    for k, epsilon, _ in STANDARD_SETTINGS:
+        members = [row[2:] for row in rows_of(result) if row[:2] == (k, epsilon)]
         assert_same_rows([member[:2] for member in members], frequencies.items())
         _assert_joined_the_nearest(members)
 
@@ -229,6 +256,14 @@ def test_centers_from_samples_cover_the_whole_vocabulary(result, frequencies):
     _assert_joined_the_nearest(rows)
 
 
+@runs(clustering.word_kmeans_sampled, "medium_dir")
+def test_centers_from_samples_fit_better_than_their_start(spark, result):
+    words = spark.createDataFrame(result.select(["word", "freq"]))
+    unlearned = assign_clusters(words, collect_centers(sample_centers(words, 2_000))).toArrow()
+    before, after = (sum(row["freq"] * row["distance"] for row in rows.to_pylist()) for rows in (unlearned, result))
+    assert after < 0.8 * before
+
+
 def test_samples_are_enough_to_recover_misspelled_words(spark):
     originals = ["potato", "garlic"]
     typos = {word[:at] + letter + word[at + 1 :]: 1 for word in originals for at in range(6) for letter in "0123456789"}

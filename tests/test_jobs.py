@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -53,6 +54,26 @@ def test_a_file_job_stores_its_result_and_quarantine_and_does_not_overwrite(spar
     )
 
 
+def test_screened_text_files_pass_a_strict_preparation(spark, files, tmp_path):
+    locations = {"ratings": files.ratings, "movies": files.movies, "users": files.users}
+    with pytest.raises(BadLineError):
+        _run("validate", "--strict", **locations, output=tmp_path / "screened")
+    assert_same_rows(
+        load_dataset(spark, f"{tmp_path}/screened/report"),
+        [
+            ("ratings", 4, "2::99::3::4", "unknown_movie"),
+            ("ratings", 5, "broken", "field_count"),
+            ("movies", 3, "x::Gamma::War", "not_integer"),
+            ("users", 3, "3::M::::4::3", "not_integer"),
+        ],
+    )
+    accepted = {name: tmp_path / "screened" / "accepted" / name for name in locations}
+    assert_same_rows(spark.read.text(str(accepted["movies"])), [("10::Alpha::Fantasy",), ("20::Beta::Horror",)])
+    _run("prepare-profiles", "--strict", **accepted, output=tmp_path / "out")
+    profiles = load_dataset(spark, f"{tmp_path}/out/profiles")
+    assert_same_rows(profiles.select("user_id", "part", "n_ratings"), [(1, 0, 2), (2, 0, 1)])
+
+
 def test_a_stopped_report_redoes_only_its_unfinished_section(spark, files, tmp_path, monkeypatch):
     output = tmp_path / "report"
     with monkeypatch.context() as patch, pytest.raises(Exception, match="on purpose"):
@@ -61,7 +82,10 @@ def test_a_stopped_report_redoes_only_its_unfinished_section(spark, files, tmp_p
     assert (output / "views").exists() and not (output / "top").exists()
     written = modification_times(output)
 
-    report = ratings_report.write_report(spark, RatingFiles("gone", "gone", "gone"), str(output))
+    with pytest.raises(ValueError, match="other movies"):
+        ratings_report.write_report(spark, replace(files, movies=files.users), str(output))
+    Path(files.ratings).write_text("")
+    report = ratings_report.write_report(spark, files, str(output))
     assert written.items() < modification_times(output).items()
     assert_same_rows(
         report,
@@ -93,7 +117,24 @@ def test_merges_keep_the_newest_rating_through_stops_and_repeats(spark, tmp_path
     for delivery_id in ("second", "second", "second-under-another-name"):
         _run("merge-ratings", ratings=tmp_path / "delivery", table=stored.path, delivery_id=delivery_id)
     assert_same_rows(stored.read(), first[:2] + second[2:])
-    assert stored.read_change("second-under-another-name").isEmpty()
+
+
+def test_a_merge_reads_nothing_that_is_stored(spark, tmp_path):
+    stored = deliveries.latest_ratings_table(spark, str(tmp_path))
+    deliveries.merge_latest_ratings(stored, table(spark, "ratings", [(1, 1, 3)]), "first")
+    for file in tmp_path.rglob("*.parquet"):
+        file.write_bytes(b"damaged on purpose")
+    deliveries.merge_latest_ratings(stored, table(spark, "ratings", [(1, 1, 4), (1, 1, 2)]), "second")
+    assert_same_rows(stored.read_change("second"), [(1, 1, 4, None, None)])
+
+
+def test_a_corrected_month_is_merged_even_with_as_many_rows_and_an_unchanged_one_is_skipped(spark, tmp_path):
+    stored = deliveries.latest_ratings_table(spark, str(tmp_path))
+    first, corrected = ((key, key, 3, None, day("2023-10-05")) for key in (1, 2))
+    for row in (first, corrected, corrected):
+        deliveries.load_ratings_by_month(stored, table(spark, "ratings", [row]), day("2023-10-01"))
+    assert_same_rows(stored.read(), [first, corrected])
+    assert len(list(tmp_path.iterdir())) == 2
 
 
 def test_refreshed_profiles_equal_those_of_all_facts_and_leave_full_parts_alone(spark, tmp_path):
@@ -106,7 +147,7 @@ def test_refreshed_profiles_equal_those_of_all_facts_and_leave_full_parts_alone(
 
     assert_same_rows(flatten_profiles(stored.read()), rating_facts(tables, *USER_COLUMNS, *ENTRY_FIELDS))
     changed = stored.read_change("delivery")
-    assert_same_rows(changed.where("user_id > 1").select("user_id", "part", "n_ratings"), [(2, 0, 2), (4, 0, 1)])
+    assert_same_rows(changed.where("user_id > 1").select("user_id", "part", "n_entries"), [(2, 0, 2), (4, 0, 1)])
     assert flatten_profiles(changed).where("user_id = 1").count() <= 9 + 4
 
 
@@ -123,6 +164,19 @@ def test_page_jobs_read_a_folder_of_html_files_and_write_text(spark, tmp_path):
     assert len(start_words & words) == 2
 
 
+def test_a_sweep_takes_pages_and_other_rules(spark, tmp_path):
+    table(spark, "pages", [(1, "u", "<p>of of <b>cat")]).write.parquet(f"{tmp_path}/pages")
+    rules = {"distance": "halving", "centroid": "stride", "settings": "3,0,2"}
+    _run("sweep", "--drop-empty", "--draw-occurrences", pages=tmp_path / "pages", output=tmp_path / "out", **rules)
+    centers = map(json.loads, json_files(tmp_path / "out" / "k3-epsilon0-max2" / "centers"))
+    assert_same_rows(
+        [(center["start_word"], center["center"], center["n_occurrences"]) for center in centers],
+        [("cat", "cat", 1), ("of", "oo", 2), ("of", None, 0)],
+    )
+    with pytest.raises(SystemExit):
+        _run("sweep", output=tmp_path / "out")
+
+
 def test_a_ready_made_query_runs_by_name(spark, data_dir, tmp_path):
     _run("query", "pearson", data=data_dir, output=tmp_path / "out")
     assert load_dataset(spark, f"{tmp_path}/out").columns == ["n", "r"]

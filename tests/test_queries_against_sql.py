@@ -21,6 +21,7 @@ EQUIVALENT_SQL = {
     raw_files.read_movies: raw_files.GOOD_MOVIE_LINES_SQL,
     raw_files.read_users: raw_files.GOOD_USER_LINES_SQL,
     raw_files.validate_rating_files: raw_files.FAULTY_LINES_SQL,
+    raw_files.screen_rating_files_job: raw_files.LINE_OUTCOMES_SQL,
     raw_files.prepare_profiles_job: raw_files.LINE_PROFILES_SQL,
     raw_files.employed_adult_views_job: raw_files.LINE_EMPLOYED_ADULT_VIEWS_SQL,
     raw_files.top_movie_lists_job: raw_files.LINE_TOP_MOVIE_LISTS_SQL,

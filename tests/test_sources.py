@@ -11,9 +11,10 @@ from reelwords.sources.datasets import load_dataset, save_dataset, save_text
 from reelwords.sources.delimited import BadLineError, read_movies, read_ratings, read_users
 from reelwords.sources.html_files import read_html_pages, write_html_pages
 from reelwords.sources.keyed_table import KeyedTable
+from reelwords.sources.numbered_lines import read_numbered_lines
 from reelwords.sources.tables import literal_table
 from reelwords.sources.word_rows import read_word_rows
-from tests.helpers import assert_same_rows, json_files, moment, rows_of, table
+from tests.helpers import assert_same_rows, json_files, moment, rows_of, rows_scanned, settings, table
 
 
 def text_file(folder, text, encoding="utf-8"):
@@ -91,6 +92,19 @@ def test_html_files_round_trip_byte_for_byte(spark, tmp_path):
     assert all(url.endswith(f"/{page_id}.html") for page_id, url, _ in loaded)
 
 
+def test_html_files_are_refused_on_an_object_store(spark):
+    with pytest.raises(ValueError, match="s3a"):
+        write_html_pages(table(spark, "pages", [(1, "u", "x")]), "s3a://made-up-bucket/pages")
+
+
+def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
+    lines = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 901)]
+    for name, part in (("b.dat", lines[500:]), ("a.dat", lines[:500])):
+        (tmp_path / name).write_text("\n".join(part) + "\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}), folders.Scratch() as scratch:
+        assert_same_rows(read_numbered_lines(spark, str(tmp_path), scratch), enumerate(lines, 1))
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = (folders.scratch_folder(spark, "x") for _ in range(2))
     assert first != second
@@ -110,9 +124,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         folders.shared_folder(cluster)
 
 
-def test_keyed_table_upserts_once_per_change_also_across_snapshots(spark, tmp_path):
+def test_keyed_table_upserts_once_per_change_also_across_merges(spark, tmp_path):
     schema = "key int, rank bigint"
-    stored = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"], compact_after=2)
+    stored = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"], found_by=["key"], merge_every=2)
     assert stored.read().isEmpty()
 
     stored.upsert(literal_table(spark, [(1, 10), (2, 20)], schema), "first")
@@ -122,9 +136,23 @@ def test_keyed_table_upserts_once_per_change_also_across_snapshots(spark, tmp_pa
     (tmp_path / "table" / "_draft-of-a-killed-run").mkdir()
     for change_id in ("third", "third", "first", "fourth"):
         stored.add(literal_table(spark, [(2, 100), (4, 100)], schema), change_id)
-    assert [folder.name for folder in tmp_path.glob("table/*.snapshot")] == ["000000004.snapshot"]
+    assert sorted(folder.name for folder in tmp_path.glob("table/*.from*")) == ["000000002.from1", "000000004.from1"]
     assert_same_rows(stored.read(), [(1, 10), (2, 221), (3, 30), (4, 200)])
     assert_same_rows(stored.read(matching=literal_table(spark, [(2,), (2,), (9,)], "key int")), [(2, 221)])
     assert_same_rows(stored.read_change("second"), [(2, 21), (3, 30)])
     with pytest.raises(ValueError):
         stored.upsert(stored.read(), "../elsewhere")
+
+
+def test_a_small_batch_neither_scans_nor_rewrites_a_large_store(spark, tmp_path):
+    schema = "key bigint, total bigint"
+    stored = KeyedTable(spark, str(tmp_path), schema, ["key"], found_by=["key"], merge_every=3)
+    stored.upsert(spark.range(600_000).selectExpr("id AS key", "1 AS total"), "history")
+    for number in range(5):
+        stored.add(literal_table(spark, [(5, 10), (-1, 1)], schema), f"batch-{number}")
+    assert spark.read.parquet(f"{tmp_path}/000000006.from4").count() == 2
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = stored.read(matching=literal_table(spark, [(5,), (77,)], "key int"))
+        assert rows_scanned(found) < 60_000
+    assert_same_rows(found, [(5, 51), (77, 1)])
