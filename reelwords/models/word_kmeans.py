@@ -147,7 +147,7 @@ def fit_on_samples(
     centers: Centers,
     n_samples: int = 4,
     occurrences_per_center: int = 20,
-    distance: Distance = Distance.MEAN,
+    distance: Distance = Distance.BEST_PADDED,
     seed: int = 1,
 ) -> dict[int, str]:
     """Learn many centres from samples of a ``stored_vocabulary`` instead of from whole passes.
@@ -155,6 +155,9 @@ def fit_on_samples(
     Each sample is assigned to the current centres, which then move to the centroids of all samples so
     far (Sculley, "Web-scale k-means clustering", 2010). So the number of distances depends on the number
     of centres alone. A word's chance to be drawn follows its frequency, and its weight makes up for it.
+
+    The mean distance is a poor choice here. Among thousands of centres some are one letter long, which is within
+    1 of every word, and no centroid improves on that.
     """
     n_occurrences = words.agg(F.sum("freq")).first()[0] or 0
     sure_from = max(1, n_occurrences // max(1, occurrences_per_center * len(centers)))

@@ -156,10 +156,10 @@ def word_kmeans_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_kmeans_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct word with the nearest of 2,000 centres that were learned from samples."""
+    """Every distinct word with the nearest of 2,000 centres that were learned from samples, by best alignment."""
     words = stored_vocabulary(load_table(spark, data_dir, "word_list"))
     start = clusters.collect_centers(clusters.sample_centers(words, N_CENTERS_FROM_SAMPLES))
-    return clusters.assign_clusters(words, fit_on_samples(words, start))
+    return clusters.assign_clusters(words, fit_on_samples(words, start), Distance.BEST_PADDED)
 
 
 def cluster_page_words_job(spark: SparkSession, data_dir: str) -> DataFrame:

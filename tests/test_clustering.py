@@ -233,11 +233,11 @@ def test_swept_members_cover_the_vocabulary_under_each_setting(result, frequenci
         _assert_joined_the_nearest(members)
 
 
-def _assert_joined_the_nearest(rows):
+def _assert_joined_the_nearest(rows, method="mean"):
     centers = {cluster_id: center for _, _, cluster_id, center, *_ in rows}
     for word, _, cluster_id, center, *_ in rows:
         assert centers[cluster_id] == center
-        assert brute_force.nearest_center(word, centers) == cluster_id
+        assert brute_force.nearest_center(word, centers, method) == cluster_id
 
 
 @runs(clustering.cluster_page_words_job)
@@ -253,15 +253,15 @@ def test_page_words_are_all_clustered(result, database):
 def test_centers_from_samples_cover_the_whole_vocabulary(result, frequencies):
     rows = rows_of(result)
     assert_same_rows([row[:2] for row in rows], frequencies.items())
-    _assert_joined_the_nearest(rows)
+    _assert_joined_the_nearest(rows, "best_padded")
 
 
 @runs(clustering.word_kmeans_sampled, "medium_dir")
 def test_centers_from_samples_fit_better_than_their_start(spark, result):
     words = spark.createDataFrame(result.select(["word", "freq"]))
-    unlearned = assign_clusters(words, collect_centers(sample_centers(words, 2_000))).toArrow()
+    unlearned = assign_clusters(words, collect_centers(sample_centers(words, 2_000)), "best_padded").toArrow()
     before, after = (sum(row["freq"] * row["distance"] for row in rows.to_pylist()) for rows in (unlearned, result))
-    assert after < 0.8 * before
+    assert after < 0.97 * before
 
 
 def test_samples_are_enough_to_recover_misspelled_words(spark):

@@ -165,13 +165,13 @@ def test_page_jobs_read_a_folder_of_html_files_and_write_text(spark, tmp_path):
 
 
 def test_a_sweep_takes_pages_and_other_rules(spark, tmp_path):
-    table(spark, "pages", [(1, "u", "<p>of of <b>cat")]).write.parquet(f"{tmp_path}/pages")
+    table(spark, "pages", [(1, "u", "<p>moon moon <b>bird")]).write.parquet(f"{tmp_path}/pages")
     rules = {"distance": "halving", "centroid": "stride", "settings": "3,0,2"}
     _run("sweep", "--drop-empty", "--draw-occurrences", pages=tmp_path / "pages", output=tmp_path / "out", **rules)
     centers = map(json.loads, json_files(tmp_path / "out" / "k3-epsilon0-max2" / "centers"))
     assert_same_rows(
         [(center["start_word"], center["center"], center["n_occurrences"]) for center in centers],
-        [("cat", "cat", 1), ("of", "oo", 2), ("of", None, 0)],
+        [("bird", "bird", 1), ("moon", "momo", 2), ("moon", None, 0)],
     )
     with pytest.raises(SystemExit):
         _run("sweep", output=tmp_path / "out")
