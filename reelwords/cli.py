@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from pkgutil import iter_modules
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -316,18 +317,22 @@ def stream_kmeans(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return word_labels.start_learning(words, _centers(spark, args), args.output, args.interval)
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The queries of ``reelwords.plans`` by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in iter_modules(plans.__path__))
+def queries_of(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of ``(spark, data_dir)`` in a module, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
         and function.__annotations__ == {"spark": SparkSession, "data_dir": str, "return": DataFrame}
     }
 
 
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of ``reelwords.plans`` by name."""
+    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in iter_modules(plans.__path__))
+    return {name: function for module in modules for name, function in queries_of(module).items()}
+
+
 @command(
     option("name", "one of the queries below", choices=ready_made_queries(), metavar="name"),
     required("--data", "folder of Parquet tables"),
