@@ -6,7 +6,7 @@ enough that every copy of the item holds one. Each fingerprint within the radius
 the whole item is compared exactly with as many words of the document.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -25,8 +25,6 @@ _FEATURE_WORDS = 2
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _SLAB_FEATURES = 1 << 16
 _PAIRS_AT_ONCE = 1 << 20
-# Words inserted or lost before the matching window shift the copy against the proposed alignment.
-_SHIFTS = (0, -1, 1, -2, 2)
 
 
 class HammingIndex:
@@ -100,11 +98,17 @@ def window_fingerprints(words: Words, starts_by_size: dict[int, np.ndarray]) ->
     return {size: np.concatenate(parts) for size, parts in prints.items()}
 
 
-def weighted_similarity(left: Sequence[str], right: Sequence[str], shingle_words: int) -> float:
-    """The weighted Jaccard similarity of two word sequences. A shingle weighs its length, for each occurrence."""
-    ours, theirs = Counter(shingles(left, shingle_words)), Counter(shingles(right, shingle_words))
-    shared, either = (sum(len(shingle) * n for shingle, n in bag.items()) for bag in (ours & theirs, ours | theirs))
-    return shared / either if either else 0.0
+def weighted_similarity(item: Sequence[str], weights: Sequence[float], passage: Sequence[str]) -> float:
+    """The share of an item's weight that lies in shingles which the passage has too.
+
+    ``weights`` has one entry per shingle of the item, and a word weighs the mean of the shingles that hold it. So an
+    edit costs the words that it leaves uncovered, and not every shingle that overlaps it.
+    """
+    spread = np.ones(len(item) - len(weights) + 1)
+    present = set(shingles(passage, len(spread)))
+    is_covered = np.convolve([shingle in present for shingle in shingles(item, len(spread))], spread) > 0
+    word_weights = np.convolve(weights, spread) / np.convolve(np.ones(len(weights)), spread)
+    return float(word_weights[is_covered].sum() / word_weights.sum())
 
 
 @dataclass(frozen=True)
@@ -121,11 +125,10 @@ class _ItemIndex:
     """The windows of a bounded block of benchmark items, in one Hamming index per window size."""
 
     def __init__(self, items: Sequence[Row], rule: MatchRule) -> None:
-        self.rule, self.item_ids = rule, [item.item_id for item in items]
-        self.words = Words([item.text for item in items])
+        self.rule, self.items, self.words = rule, items, Words([item.text for item in items])
         items_by_size = defaultdict(list)
         for item, n_words in enumerate(self.words.counts.tolist()):
-            if n_words >= max(rule.shingle_words, _FEATURE_WORDS):
+            if n_words >= _FEATURE_WORDS:
                 items_by_size[window_size(n_words - _FEATURE_WORDS + 1)].append(item)
         self.starts = {size: _window_starts(self.words, np.array(own), size, 1) for size, own in items_by_size.items()}
         prints = window_fingerprints(self.words, self.starts)
@@ -146,23 +149,39 @@ class _ItemIndex:
         """For each text, its best verified passage for each item that it copies."""
         words, best = Words(texts), [{} for _ in texts]
         for text, item, aligned in sorted(self._alignments(words)):
-            for start in (aligned + shift for shift in _SHIFTS):
-                so_far = best[text][item][1] if item in best[text] else 0
-                if so_far == 1:
-                    break
-                passage = words.of_text(text, start, start + int(self.words.counts[item]))
-                similarity = weighted_similarity(self.words.of_text(item), passage, self.rule.shingle_words)
-                if similarity == 0:
-                    break
-                if similarity > so_far and similarity >= self.rule.min_similarity:
-                    best[text][item] = self.item_ids[item], similarity, max(start, 0), len(passage)
+            if item in best[text] and best[text][item][1] == 1:
+                continue
+            item_words = self.words.of_text(item)
+            passage = words.of_text(text, aligned, aligned + len(item_words))
+            similarity = weighted_similarity(item_words, self.items[item].weights, passage)
+            if similarity >= self.rule.min_similarity and (item not in best[text] or similarity > best[text][item][1]):
+                best[text][item] = self.items[item].item_id, similarity, max(aligned, 0), len(passage)
         return [list(found.values()) for found in best]
 
 
+def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct ``item_id`` and ``text`` that has shingles, with their ``weights``.
+
+    A shingle weighs one over the number of times that the benchmark has it. So the instructions that many items
+    share count for little beside what an item asks.
+    """
+
+    def list_shingles(texts: list[str]) -> list[list[tuple[int, str]]]:
+        words = Words(texts)
+        return [list(enumerate(shingles(words.of_text(text), shingle_words))) for text in range(len(texts))]
+
+    listed = finding_function(list_shingles, "pos int, shingle string")(F.col("text"))
+    items = benchmark.select("item_id", "text").distinct().withColumn("digest", F.md5("text"))
+    places = items.select("digest", "text").distinct().select("digest", F.inline(listed))
+    counted = places.join(places.groupBy("shingle").count(), "shingle")
+    in_order = F.sort_array(F.collect_list(F.struct("pos", (1 / F.col("count")).alias("weight"))))
+    return items.join(counted.groupBy("digest").agg(in_order["weight"].alias("weights")), "digest").drop("digest")
+
+
 def _matchers(benchmark: DataFrame, rule: MatchRule) -> Iterator[Callable[[Column], Column]]:
     """For each bounded block of the benchmark, a column function that lists a text's matches in it."""
-    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
-    for block in row_blocks(items, rule.block_chars, lambda item: len(item.text) + 1):
+    items = _weighted_items(benchmark, rule.shingle_words)
+    for block in row_blocks(items, rule.block_chars, lambda item: len(item.text)):
         yield finding_function(_ItemIndex(block, rule).matches, _MATCH)
 
 

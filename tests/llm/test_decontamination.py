@@ -41,8 +41,14 @@ def test_running_totals_give_each_window_its_own_fingerprint(size):
     assert window_fingerprints(words, {size: starts})[size].tolist() == expected
 
 
-def test_similarity_weighs_shingles_by_length_and_count():
-    assert weighted_similarity(["long", "a", "a"], ["long", "a", "to"], 1) == (4 + 1) / (4 + 2 + 2)
+def test_similarity_is_the_weight_of_the_words_in_shared_shingles():
+    assert weighted_similarity("abcd", [1, 1, 0.5], "abxd") == (1 + 1) / (1 + 1 + 0.75 + 0.5)
+
+
+def test_the_instructions_that_all_items_share_are_no_leak(spark):
+    items = [(key, f"{prose(0, 60)} {prose(key, 6)}") for key in range(1, 30)]
+    docs = documents(spark, [items[0], (99, f"{prose(0, 60)} {prose(99, 6)}")])
+    assert_same_rows(find_benchmark_leaks(docs, benchmark(spark, items)), [(1, 1, 1.0, 0, 66)])
 
 
 def test_exact_copies_of_every_length_are_found_at_every_offset(spark):
@@ -56,7 +62,7 @@ def test_edited_copies_are_found_and_mere_overlaps_are_not(spark):
     words = prose(1, 80).split()
     changes = [(["x"], 1), (["x"], 0), ([], 1)]
     edited = [words[:at] + added + words[at + lost :] for at in range(80) for added, lost in changes]
-    overlapping = [words[:45], words[::-1], ["x" if at % 8 == 0 else word for at, word in enumerate(words)]]
+    overlapping = [words[:45], words[::-1], ["x" if at % 4 == 0 else word for at, word in enumerate(words)]]
     rows = [(key, f"{prose(2, 30)} {' '.join(copy)} {prose(3, 50)}") for key, copy in enumerate(edited + overlapping)]
     leaks = rows_of(find_benchmark_leaks(documents(spark, rows), benchmark(spark, [(1, " ".join(words))])))
     assert sorted(leak[0] for leak in leaks) == list(range(len(edited)))
