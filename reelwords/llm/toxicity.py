@@ -1,9 +1,9 @@
 """Toxicity scores from fuzzy lexicon hits, each weighed by the window of text around it.
 
 A hit adds its term's weight to the log-odds of the document, times a context score between 0 and 1. That score
-is low where the term is quoted or talked about, and high where it is aimed at someone. The lexicon, the term
-weights and the weights of the context cues are learned from labelled documents; cues that these lack keep their
-prior weights.
+is low where the term is quoted or talked about, and high where it is aimed at someone. A misspelled hit counts
+the less, the more innocent words resemble its term. The lexicon and all weights are learned from labelled
+documents; cues that these lack keep their prior weights.
 """
 
 import re
@@ -22,8 +22,8 @@ from reelwords.llm.words import Words
 from reelwords.scaling import first_per_group
 from reelwords.sources.folders import materialized
 
-# The log-odds that a hit is abuse, and what each edit and each cue in its window adds to them before any learning.
-CUE_PRIORS = {"plain": 2.0, "edits": -1.0, "quoted": -5.0, "reported": -3.0, "addressed": 1.0, "exclaimed": 0.5}
+# The log-odds that a hit is abuse, and what each cue in its window adds to them before any learning.
+CUE_PRIORS = {"plain": 2.0, "quoted": -5.0, "reported": -3.0, "addressed": 1.0, "exclaimed": 0.5}
 
 # Words that report or discuss speech, and words that address a person, in English, German, French and Spanish.
 REPORTING_WORDS = frozenset(
@@ -37,8 +37,8 @@ QUOTE_WINDOW_WORDS = 25
 
 _QUOTATION = re.compile(r"""(?<!\w)(?:"[^"\n]*"|'[^\n]*?'|“[^”\n]*”|„[^“”\n]*[“”]|‘[^\n]*?’|«[^»\n]*»)(?!\w)|\n *>.*""")
 _WORD = re.compile(r"[^\W_]+")
-_CUES = "edits int, quoted boolean, reported boolean, addressed boolean, exclaimed boolean"
-_HIT = f"n int, word string, term int, {_CUES}"
+_CUES = "quoted boolean, reported boolean, addressed boolean, exclaimed boolean"
+_HIT = f"n int, word string, term int, edits int, {_CUES}"
 _COUNTING_BYTES = 8 << 20
 _MAX_TERM_CHARS = 40
 _STEM_CHARS = 5
@@ -46,6 +46,10 @@ _MIN_EVIDENCE = 6.0
 _SPARSITY, _MIN_TERM_WEIGHT = 0.1, 0.5
 # With no evidence against it, one plain use of a term is enough to call a text toxic.
 _TERM_PRIOR = 8.0
+# The share of texts labelled clean that is assumed toxic. It keeps more labels from lowering the base score forever.
+_MISSED_BY_LABELS = 0.002
+# How often a term is assumed to be misspelled, and how many innocent look-alikes to expect where none was seen.
+_MISSPELLING_RATE, _UNSEEN_LOOK_ALIKES = 0.05, 0.5
 _STEPS, _STEP_SIZE = 400, 0.2
 
 # The hits of a text, whether it is toxic, and how many texts are alike in both.
@@ -81,27 +85,31 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _design(hits: Sequence[Sequence[tuple]]) -> tuple[np.ndarray, ...]:
-    """For every hit: its text, its term, its damped count, and its cue values in the order of ``CUE_PRIORS``."""
-    rows = [(text, term, n, 1, *cues) for text, found in enumerate(hits) for n, _, term, *cues in found]
-    table = np.array(rows, np.int64).reshape(-1, 3 + len(CUE_PRIORS))
-    return table[:, 0], table[:, 1], 1 + np.log(table[:, 2]), table[:, 3:].astype(float)
+def _design(hits: Sequence[Sequence[tuple]], trust: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For every hit: its text, its term, how much it counts, and its cue values in the order of ``CUE_PRIORS``."""
+    rows = [(text, term, edits, n, 1, *cues) for text, found in enumerate(hits) for n, _, term, edits, *cues in found]
+    table = np.array(rows, np.int64).reshape(-1, 4 + len(CUE_PRIORS))
+    text, term, edits, n = table.T[:4]
+    return text, term, trust[term, edits] * (1 + np.log(n)), table[:, 4:].astype(float)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weighted lexicon, the everyday words that merely resemble its terms, and the weights of context cues."""
+    """A weighted lexicon, the everyday words that merely resemble its terms, and the weights of context cues.
+
+    ``trust[term, edits]`` is the probability that any other word so many edits from a term is meant as that term.
+    """
 
     terms: tuple[str, ...]
+    harmless: frozenset[str]
+    trust: np.ndarray
     term_weights: np.ndarray
     cue_weights: np.ndarray
     bias: float
-    harmless: frozenset[str]
-    max_edits: int
 
     def probabilities(self, hits: Sequence[Sequence[tuple]]) -> np.ndarray:
         """How likely each text is toxic, given its hits."""
-        text, term, times, cues = _design(hits)
+        text, term, times, cues = _design(hits, self.trust)
         evidence = times * self.term_weights[term] * _sigmoid(cues @ self.cue_weights)
         return _sigmoid(self.bias + np.bincount(text, evidence, len(hits)))
 
@@ -151,12 +159,27 @@ def _harmless_words(examples: Sequence[Example]) -> frozenset[str]:
     return frozenset(word for word, n_texts in surplus.items() if n_texts > 1)
 
 
+def _trust(examples: Sequence[Example], n_terms: int, max_edits: int) -> np.ndarray:
+    """Set the misspellings to be expected of each term against its chance look-alikes in clean texts."""
+    counts = {label: np.zeros((n_terms, max_edits + 1)) for label in (True, False)}
+    for hits, toxic, n_texts in examples:
+        for hit in hits:
+            counts[toxic][hit.term, hit.edits] += n_texts
+    uses = counts[True].sum(axis=1, keepdims=True)
+    # A term that no labelled text has was supplied by the caller, and gets the benefit of the doubt.
+    misspelled = np.where(uses > 0, _MISSPELLING_RATE * uses, 2.0)
+    trust = misspelled / (misspelled + counts[False] + _UNSEEN_LOOK_ALIKES)
+    trust[:, 0] = 1
+    return trust
+
+
 def _fit_weights(
-    examples: Sequence[Example], n_terms: int, prior: float, sparsity: float = 0.0
+    examples: Sequence[Example], trust: np.ndarray, prior: float, sparsity: float = 0.0
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """The likeliest term weights, cue weights and bias, by Adam. Term weights are drawn towards ``prior``."""
-    text, term, times, cues = _design([hits for hits, _, _ in examples])
+    n_terms, (text, term, times, cues) = len(trust), _design([hits for hits, _, _ in examples], trust)
     labels, counts = np.array([example[1:] for example in examples], float).reshape(-1, 2).T
+    labels = np.maximum(labels, _MISSED_BY_LABELS)
     centre = np.concatenate([np.full(n_terms, prior), list(CUE_PRIORS.values()), [-3.0]])
     stiffness = np.concatenate([np.full(n_terms, 0.02), np.full(len(CUE_PRIORS), 1.0), [0.1]])
     values, momentum, energy = centre.copy(), 0.0, 0.0
@@ -179,10 +202,10 @@ def _learn_lexicon(sample: DataFrame, max_terms: int) -> set[str]:
     candidates = _candidate_terms(sample, max_terms)
     no_cues = (0,) * (len(CUE_PRIORS) - 1)
     presence = [
-        ([(1, "", term, *no_cues) for term in {hit.term for hit in hits}], toxic, n_texts)
+        ([(1, "", term, 0, *no_cues) for term in {hit.term for hit in hits}], toxic, n_texts)
         for hits, toxic, n_texts in _labelled_hits(sample, candidates, max_edits=0)
     ]
-    weights, _, _ = _fit_weights(presence, len(candidates), prior=0.0, sparsity=_SPARSITY)
+    weights, _, _ = _fit_weights(presence, np.ones((len(candidates), 1)), prior=0.0, sparsity=_SPARSITY)
     needed = {term for term, weight in zip(candidates, weights) if weight >= _MIN_TERM_WEIGHT}
     return needed | {term for term in candidates if _stems([term]) & needed}
 
@@ -210,7 +233,8 @@ def fit_toxicity_model(
         examples = _labelled_hits(sample, terms, max_edits)
     harmless = _harmless_words(examples)
     examples = [([hit for hit in hits if hit.word not in harmless], *rest) for hits, *rest in examples]
-    return ToxicityModel(terms, *_fit_weights(examples, len(terms), _TERM_PRIOR), harmless, max_edits)
+    trust = _trust(examples, len(terms), max_edits)
+    return ToxicityModel(terms, harmless, trust, *_fit_weights(examples, trust, _TERM_PRIOR))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -219,7 +243,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text without hits, also a null or empty one, gets the model's low base score. Each row is scored by
     itself, from its text alone, with no shuffle.
     """
-    automaton = LexiconAutomaton(model.terms, model.max_edits)
+    automaton = LexiconAutomaton(model.terms, max_edits=model.trust.shape[1] - 1)
 
     def score(texts: list[str]) -> pa.Array:
         return pa.array(model.probabilities(find_hits(texts, automaton, model.harmless)))
