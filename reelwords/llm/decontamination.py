@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -20,7 +21,7 @@ from reelwords.llm.frames import document_key, finding_function, row_blocks, unp
 from reelwords.llm.words import Words, shingles
 from reelwords.sources.folders import materialize
 
-_MATCH = "item_id bigint, similarity double, start_word int, n_words int"
+_MATCH = "item_id bigint, whole_item boolean, similarity double, start_word int, n_words int"
 _FEATURE_WORDS = 2
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _SLAB_FEATURES = 1 << 16
@@ -113,49 +114,74 @@ def weighted_similarity(item: Sequence[str], weights: Sequence[float], passage:
 
 @dataclass(frozen=True)
 class MatchRule:
-    """When a passage counts as a copy of an item, and how many characters of items one scan takes on."""
+    """When a passage counts as a copy of an item, and how many characters of items one scan takes on.
+
+    A single line of an item, such as the question without its choices, is looked for too if its shingles weigh as
+    much as those of ``min_line_words`` words that no other item has.
+    """
 
     radius: int = 11
     shingle_words: int = 5
     min_similarity: float = 0.8
+    min_line_words: int = 8
     block_chars: int = 500_000
 
 
+class _Target(NamedTuple):
+    """An item or one of its lines, with the weights of its shingles."""
+
+    item_id: int | None
+    is_whole: bool
+    text: str
+    weights: Sequence[float]
+
+
+def _targets(item: Row, rule: MatchRule) -> Iterator[_Target]:
+    yield _Target(item.item_id, True, item.text, item.weights)
+    lines = item.text.split("\n")
+    words = Words(lines)
+    for line, first, n_words in zip(lines, words.first, words.counts):
+        weights = item.weights[first : first + max(n_words - rule.shingle_words + 1, 0)]
+        if 0 < len(weights) < len(item.weights) and sum(weights) > rule.min_line_words - rule.shingle_words:
+            yield _Target(item.item_id, False, line, weights)
+
+
 class _ItemIndex:
     """The windows of a bounded block of benchmark items, in one Hamming index per window size."""
 
     def __init__(self, items: Sequence[Row], rule: MatchRule) -> None:
-        self.rule, self.items, self.words = rule, items, Words([item.text for item in items])
-        items_by_size = defaultdict(list)
-        for item, n_words in enumerate(self.words.counts.tolist()):
-            if n_words >= _FEATURE_WORDS:
-                items_by_size[window_size(n_words - _FEATURE_WORDS + 1)].append(item)
-        self.starts = {size: _window_starts(self.words, np.array(own), size, 1) for size, own in items_by_size.items()}
+        self.rule, self.targets = rule, [target for item in items for target in _targets(item, rule)]
+        self.words, by_size = Words([target.text for target in self.targets]), defaultdict(list)
+        for target, n_words in enumerate(self.words.counts.tolist()):
+            by_size[window_size(n_words - _FEATURE_WORDS + 1)].append(target)
+        self.starts = {size: _window_starts(self.words, np.array(own), size, 1) for size, own in by_size.items()}
         prints = window_fingerprints(self.words, self.starts)
         self.indexes = {size: HammingIndex(prints[size], rule.radius) for size in prints}
 
     def _alignments(self, words: Words) -> set[tuple[int, int, int]]:
-        """Each text, item and word of the text at which near fingerprints would have the item start."""
+        """Each text, word of it and target such that near fingerprints would have the target start there."""
         texts, proposed = np.arange(len(words.counts)), set()
         starts = {size: _window_starts(words, texts, size, _stride(size)) for size in self.starts}
         for size, prints in window_fingerprints(words, starts).items():
-            for windows, item_windows in self.indexes[size].search(prints):
+            for windows, target_windows in self.indexes[size].search(prints):
                 text, place = words.locate(starts[size][windows])
-                item, item_place = self.words.locate(self.starts[size][item_windows])
-                proposed.update(zip(text.tolist(), item.tolist(), (place - item_place).tolist()))
+                target, target_place = self.words.locate(self.starts[size][target_windows])
+                proposed.update(zip(text.tolist(), (place - target_place).tolist(), target.tolist()))
         return proposed
 
     def matches(self, texts: list[str]) -> list[list[tuple]]:
-        """For each text, its best verified passage for each item that it copies."""
+        """For each text, its best verified passage for each item: a whole copy before a line, then the closest."""
         words, best = Words(texts), [{} for _ in texts]
-        for text, item, aligned in sorted(self._alignments(words)):
-            if item in best[text] and best[text][item][1] == 1:
+        for text, start, number in sorted(self._alignments(words)):
+            target = self.targets[number]
+            so_far = best[text].get(target.item_id, ())[1:3]
+            if so_far >= (target.is_whole, 1):
                 continue
-            item_words = self.words.of_text(item)
-            passage = words.of_text(text, aligned, aligned + len(item_words))
-            similarity = weighted_similarity(item_words, self.items[item].weights, passage)
-            if similarity >= self.rule.min_similarity and (item not in best[text] or similarity > best[text][item][1]):
-                best[text][item] = self.items[item].item_id, similarity, max(aligned, 0), len(passage)
+            wanted = self.words.of_text(number)
+            passage = words.of_text(text, start, start + len(wanted))
+            similarity = weighted_similarity(wanted, target.weights, passage)
+            if similarity >= self.rule.min_similarity and (target.is_whole, similarity) > so_far:
+                best[text][target.item_id] = target.item_id, target.is_whole, similarity, max(start, 0), len(passage)
         return [list(found.values()) for found in best]
 
 
@@ -188,9 +214,9 @@ def _matchers(benchmark: DataFrame, rule: MatchRule) -> Iterator[Callable[[Colum
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """A row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it copies.
 
-    The columns are ``doc_id``, ``item_id``, and the ``similarity``, ``start_word`` and ``n_words`` of the most
-    similar passage, the first on a tie. Case and punctuation do not count. A word-for-word copy is always found;
-    an edited one is if one of its windows stays within the radius.
+    The columns are ``doc_id``, ``item_id``, whether the ``whole_item`` or only a line of it was copied, and the
+    ``similarity``, ``start_word`` and ``n_words`` of the best passage, the first on a tie. Case and punctuation do
+    not count. A word-for-word copy is always found; an edited one is if one of its windows stays within the radius.
 
     Null texts, and items with fewer words than a shingle, match nothing. Repeated items count once, repeated
     documents are each reported, and null ids stay null. The corpus is scanned once per block and never shuffled.

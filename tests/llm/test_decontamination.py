@@ -48,14 +48,21 @@ def test_similarity_is_the_weight_of_the_words_in_shared_shingles():
 def test_the_instructions_that_all_items_share_are_no_leak(spark):
     items = [(key, f"{prose(0, 60)} {prose(key, 6)}") for key in range(1, 30)]
     docs = documents(spark, [items[0], (99, f"{prose(0, 60)} {prose(99, 6)}")])
-    assert_same_rows(find_benchmark_leaks(docs, benchmark(spark, items)), [(1, 1, 1.0, 0, 66)])
+    assert_same_rows(find_benchmark_leaks(docs, benchmark(spark, items)), [(1, 1, True, 1.0, 0, 66)])
+
+
+def test_a_telling_line_of_an_item_is_a_leak_but_a_short_or_common_one_is_not(spark):
+    common, question, short = prose(0, 12), prose(1, 8), prose(2, 7)
+    items = [(1, f"{common}\n{question}\n{short}"), *((key, f"{common}\n{prose(key, 9)}") for key in (3, 4))]
+    docs = documents(spark, [(key, f"before {line} after") for key, line in enumerate([common, question, short])])
+    assert_same_rows(find_benchmark_leaks(docs, benchmark(spark, items)), [(1, 1, False, 1.0, 1, 8)])
 
 
 def test_exact_copies_of_every_length_are_found_at_every_offset(spark):
     items = [(length, prose(length, length)) for length in [*range(5, 70), 400]]
     rows = [(100 * key + lead, f"{prose(-1, lead)} {text}") for key, text in items for lead in range(9)]
     leaks = find_benchmark_leaks(documents(spark, rows), benchmark(spark, items), MatchRule(block_chars=8_000))
-    assert_same_rows(leaks, [(100 * key + lead, key, 1.0, lead, key) for key, _ in items for lead in range(9)])
+    assert_same_rows(leaks, [(100 * key + lead, key, True, 1.0, lead, key) for key, _ in items for lead in range(9)])
 
 
 def test_edited_copies_are_found_and_mere_overlaps_are_not(spark):
@@ -76,7 +83,7 @@ def test_leaks_are_the_documents_that_contain_an_item(result, medium_dir):
     )
     contained = [(doc_id, item_id) for doc_id, text in docs.items() for item_id, item in items.items() if item in text]
     assert len(contained) > 10
-    assert_same_rows([leak[:2] for leak in rows_of(result) if leak[2] == 1], contained)
+    assert_same_rows([leak[:2] for leak in rows_of(result) if leak[2:4] == (True, 1)], contained)
     assert min(result["similarity"].to_pylist()) >= 0.8
 
 
@@ -86,7 +93,8 @@ def test_odd_rows(spark):
     clean = [(1, None), (2, ""), (3, "too short"), (4, "shares only its id"), (None, "clean")]
     leaking = [*[(4, item.upper().replace(" ", "!\n"))] * 2, (None, f"{prose(2, 80_000)} {prose(1, 20)}")]
     docs = with_clashing_columns(documents(spark, clean + leaking))
-    assert_same_rows(find_benchmark_leaks(docs, items), [*[(4, 1, 1.0, 0, 7)] * 2, (None, None, 1.0, 80_000, 20)])
+    expected = [*[(4, 1, True, 1.0, 0, 7)] * 2, (None, None, True, 1.0, 80_000, 20)]
+    assert_same_rows(find_benchmark_leaks(docs, items), expected)
     kept = drop_contaminated(docs, items).collect()
     assert_same_rows([row[:2] for row in kept], clean)
     assert kept_clashing_columns(kept)
