@@ -31,7 +31,7 @@ class LexiconAutomaton:
         for number, term in enumerate(terms):
             self._insert(number, self._symbol_of[[ord(letter) for letter in term]].tolist())
         self._stem_ends = {node for node, number in self._term_at.items() if terms[number].endswith(STEM_MARK)}
-        self._states, self._numbers, self._verdicts = [], {}, []
+        self._states, self._numbers, self._outcomes = [], {}, []
         self._table = np.full((2, len(letters) + 1), _UNSEEN, np.int32)
         self._state_of([])
         self._state_of([(0, 0)])
@@ -59,7 +59,7 @@ class LexiconAutomaton:
             self._numbers[state] = len(self._states)
             self._states.append(state)
             ending = [(edits, self._term_at[node]) for node, edits in state if node in self._term_at]
-            self._verdicts.append(min((end for end in ending if end[0] <= self._tolerance[end[1]]), default=(0, -1)))
+            self._outcomes.append(min((end for end in ending if end[0] <= self._tolerance[end[1]]), default=(0, -1)))
             if len(self._states) > len(self._table):
                 self._table = np.vstack([self._table, np.full_like(self._table, _UNSEEN)])
         return self._numbers[state]
@@ -83,6 +83,6 @@ class LexiconAutomaton:
             final[alive] = states
             goes_on = np.flatnonzero((states != _DEAD) & (cursor + 1 < words.ends[alive]))
             alive, cursor, states = alive[goes_on], cursor[goes_on] + 1, states[goes_on]
-        edits, terms = np.array(self._verdicts).T
+        edits, terms = np.array(self._outcomes).T
         matched = np.flatnonzero(terms[final] >= 0)
         return matched, terms[final[matched]], edits[final[matched]]

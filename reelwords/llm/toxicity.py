@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelwords.llm.frames import finding_function, map_chunks, text_function, text_or_empty
 from reelwords.llm.lexicon import STEM_MARK, LexiconAutomaton
-from reelwords.llm.words import Words
+from reelwords.llm.words import WORD, Words
 from reelwords.scaling import first_per_group
 from reelwords.sources.folders import materialized
 
@@ -36,7 +36,6 @@ WINDOW_WORDS = 5
 QUOTE_WINDOW_WORDS = 25
 
 _QUOTATION = re.compile(r"""(?<!\w)(?:"[^"\n]*"|'[^\n]*?'|“[^”\n]*”|„[^“”\n]*[“”]|‘[^\n]*?’|«[^»\n]*»)(?!\w)|\n *>.*""")
-_WORD = re.compile(r"[^\W_]+")
 _CUES = "quoted boolean, reported boolean, addressed boolean, exclaimed boolean"
 _HIT = f"n int, word string, term int, edits int, {_CUES}"
 _COUNTING_BYTES = 8 << 20
@@ -122,7 +121,7 @@ def _count_documents(rows: pa.RecordBatch) -> dict:
     """In how many toxic and clean documents each word and each stem stands."""
     counts = {True: Counter(), False: Counter()}
     for toxic, text in zip(rows["toxic"].to_pylist(), rows["text"].to_pylist()):
-        own = set(_WORD.findall(text.casefold()))
+        own = set(WORD.findall(text.casefold()))
         counts[toxic].update(own | _stems(own))
     words = [word for word in counts[True].keys() | counts[False].keys() if len(word) <= _MAX_TERM_CHARS]
     toxic, clean = (pa.array([counts[label][word] for word in words], pa.int64()) for label in (True, False))

@@ -1,11 +1,14 @@
 """Case-folded words of many texts at once, for the operators that match passages and terms."""
 
+import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
 
 from reelwords.llm.arrays import BASE, mix, offsets_of, slabs, true_runs
 
+WORD = re.compile(r"[^\W_]+")
+
 _SLAB_CHARS = 1 << 15
 
 
@@ -50,10 +53,12 @@ class Words:
         texts = np.searchsorted(self.first, words, "right") - 1
         return texts, words - self.first[texts]
 
+    def _stretch(self, begin: int, end: int) -> str:
+        return self.points[begin:end].tobytes().decode("utf-32-le")
+
     def spelled(self, start: int, stop: int) -> list[str]:
         """The words from ``start`` up to ``stop`` as strings."""
-        bounds = zip(self.starts[start:stop].tolist(), self.ends[start:stop].tolist())
-        return [self.points[begin:end].tobytes().decode("utf-32-le") for begin, end in bounds]
+        return WORD.findall(self._stretch(self.starts[start], self.ends[stop - 1])) if start < stop else []
 
     def of_text(self, text: int, start: int = 0, stop: int | None = None) -> list[str]:
         """The words of one text, or those of them in a range of its own positions."""
@@ -64,8 +69,7 @@ class Words:
         """The stretch of ``text`` with ``reach`` words on each side of a word, and where the word lies in it."""
         begin = self.ends[word - reach - 1] if word - reach > self.first[text] else self.text_offsets[text]
         end = self.starts[word + reach + 1] if word + reach + 1 < self.first[text + 1] else self.text_offsets[text + 1]
-        window = self.points[begin:end].tobytes().decode("utf-32-le")
-        return window, int(self.starts[word] - begin), int(self.ends[word] - begin)
+        return self._stretch(begin, end), int(self.starts[word] - begin), int(self.ends[word] - begin)
 
 
 def shingles(words: Sequence[str], n: int) -> list[str]:
