@@ -11,10 +11,12 @@ from its number within its source, so the corpus is never put in order in one pl
 
 import heapq
 import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.llm.frames import total_before, unpack_rows
@@ -55,64 +57,89 @@ def pfair_slots(shares: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def _source_sizes(docs: DataFrame) -> dict[str | None, int]:
-    """The number of rows of each source, by name, with the null source last."""
-    sizes = docs.groupBy("source").count().take(MAX_SOURCES + 1)
+def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
+    """The ``units`` of each source, by name, with the null source last."""
+    sizes = rows.groupBy("source").agg(F.sum("units")).take(MAX_SOURCES + 1)
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"there are more than {MAX_SOURCES} sources; group them before mixing")
     return dict(sorted(sizes, key=lambda row: (row.source is None, row.source)))
 
 
+def _quotas(slots: Sequence[Sequence[int]], n_blocks: Sequence[int], n_slots: int | None) -> list[int]:
+    """The blocks that each source gets in ``n_slots``, or else in as many slots as give each its ``n_blocks``."""
+    period = sum(map(len, slots))
+    if n_slots is None:
+        last_turns = (divmod(needed - 1, len(own)) for needed, own in zip(n_blocks, slots))
+        n_slots = max((cycle * period + own[turn] + 1 for (cycle, turn), own in zip(last_turns, slots)), default=0)
+    return [n_slots // period * len(own) + bisect_left(own, n_slots % period) for own in slots]
+
+
+def _in_blocks(rows: DataFrame, block_size: int) -> DataFrame:
+    """Lay each source's rows end to end, again and again up to its ``quota`` of units, and cut them into blocks.
+
+    A row that begins at ``start`` in an ``epoch`` has the units ``begin`` to ``end`` in a ``block``.
+    """
+    stripe = F.shiftright("draw", 62 - shuffle_partitions(rows.sparkSession).bit_length())
+    placed = total_before(rows, ["number"], stripe, ["draw", "units"], F.col("units"), "before").where("before < quota")
+    blocks = f"sequence(start div {block_size}, (least(start + units, quota) - 1) div {block_size})"
+    return (
+        placed.withColumn("epoch", F.expr("explode(sequence(0, (quota - 1 - before) div size))"))
+        .withColumn("start", F.expr("epoch * size + before"))
+        .withColumn("block", F.expr(f"explode({blocks})"))
+        .withColumn("begin", F.expr(f"greatest(start, block * {block_size})"))
+        .withColumn("end", F.expr(f"least(start + units, (block + 1) * {block_size})"))
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     exponent: float = 0.7,
-    block_docs: int = 8,
+    block_size: int = 8,
+    length: Column | None = None,
     n_slots: int | None = None,
     seed: int = 1,
 ) -> DataFrame:
     """The documents as a training sequence in which each ``source`` has its target share of every prefix.
 
     ``weights`` are in any unit, and sources without a positive one are left out. By default a source weighs its
-    number of rows to the power ``exponent``, which lifts the small ones. Each source is read in a seeded random
-    order, ``block_docs`` rows to a block, and starts over when it runs out. The sequence has ``n_slots`` blocks; by
+    size to the power ``exponent``, which lifts the small ones. Each source is read in a seeded random order,
+    ``block_size`` rows to a block, and starts over when it runs out. The sequence has ``n_slots`` blocks; by
     default just enough to hold every row at least once.
 
     A row is returned once for each use, with its columns and its ``position`` in the sequence, ``slot``, ``block``
     within the source, that block's ``release`` and ``deadline``, the ``epoch`` of this use and the source's
     ``weight`` after ``whole_shares``. All count from 0. Null is a source of its own. Every row counts, whatever its
     id and text; rows with the same id follow each other in no set order. Weights for absent sources are ignored.
+
+    Given each row's ``length``, say in tokens, sizes and positions count those instead of rows, at least one per
+    row. A use then has a row for each block that it reaches, with the ``piece_start`` and ``piece_length`` there.
     """
-    spark, sizes = docs.sparkSession, _source_sizes(docs)
+    units = F.lit(1) if length is None else F.greatest(length, F.lit(1))
+    rows = docs.select(F.struct("*"), "source", F.xxhash64(F.lit(seed), "doc_id"), units.cast("bigint"))
+    rows = rows.toDF("row", "source", "draw", "units")
+    sizes = _source_sizes(rows)
     wanted = {name: size**exponent if weights is None else weights.get(name, 0) for name, size in sizes.items()}
-    names = [name for name in sizes if wanted[name] > 0]
-    shares = whole_shares([wanted[name] for name in names])
+    sizes = {name: size for name, size in sizes.items() if wanted[name] > 0}
+    shares = whole_shares([wanted[name] for name in sizes])
     period, slots = sum(shares), pfair_slots(shares)
-    if n_slots is None:
-        last_blocks = (divmod((sizes[name] - 1) // block_docs, share) for name, share in zip(names, shares))
-        n_slots = max((cycle * period + own[turn] + 1 for (cycle, turn), own in zip(last_blocks, slots)), default=0)
+    quotas = _quotas(slots, [-(-size // block_size) for size in sizes.values()], n_slots)
 
-    quotas = [n_slots // period * len(own) + sum(slot < n_slots % period for slot in own) for own in slots]
-    plan = zip(names, range(len(names)), map(sizes.get, names), shares, quotas)
-    sources = literal_table(spark, plan, "name string, number int, size bigint, share bigint, quota bigint")
+    plan = zip(sizes, count(), sizes.values(), shares, (quota * block_size for quota in quotas))
+    sources = literal_table(docs.sparkSession, plan, "name string, number int, size bigint, share bigint, quota bigint")
     turns = ((number, turn, slot) for number, own in enumerate(slots) for turn, slot in enumerate(own))
-    timetable = literal_table(spark, turns, "number int, turn bigint, first_slot bigint")
-
-    rows = docs.select(F.struct("*").alias("row"), "source", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
-    rows = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    stripe = F.shiftright("draw", 62 - shuffle_partitions(spark).bit_length())
-    ranked = total_before(rows, ["number"], stripe, ["draw"], F.lit(1), "rank")
-    last_epoch = F.expr(f"(quota * {block_docs} - 1 - rank) div size")
-    uses = ranked.where(f"rank < quota * {block_docs}").withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-    uses = uses.withColumn("use", F.expr("epoch * size + rank")).withColumn("block", F.expr(f"use div {block_docs}"))
+    timetable = literal_table(docs.sparkSession, turns, "number int, turn bigint, first_slot bigint")
+    pieces = _in_blocks(rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))), block_size)
     slot = F.expr(f"(block div share) * {period} + first_slot")
+    extents = {} if length is None else {"piece_start": F.expr("begin - start"), "piece_length": F.expr("end - begin")}
     return unpack_rows(
-        uses.withColumn("turn", F.expr("block % share")).join(F.broadcast(timetable), ["number", "turn"]),
-        position=slot * block_docs + F.col("use") % block_docs,
+        pieces.withColumn("turn", F.expr("block % share")).join(F.broadcast(timetable), ["number", "turn"]),
+        position=slot * block_size + F.col("begin") % block_size,
         slot=slot,
         block=F.col("block"),
         release=F.expr(f"block * {period} div share"),
         deadline=F.expr(f"((block + 1) * {period} + share - 1) div share"),
         epoch=F.col("epoch"),
         weight=F.try_divide("share", F.lit(period)),
+        **extents,
     )

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelwords.llm import queries
 from reelwords.llm.mixing import mix_sources, pfair_slots, whole_shares
@@ -36,7 +37,7 @@ def test_simple_weights_stay_exact_and_none_vanishes():
 
 def test_a_hand_worked_schedule(spark):
     docs = documents(spark, [(key, "", "en", source) for key, source in enumerate("aaaaaabbcz")])
-    mixed = mix_sources(docs, {"a": 0.5, "b": 0.3, "c": 0.2, "absent": 1}, block_docs=1, n_slots=10)
+    mixed = mix_sources(docs, {"a": 0.5, "b": 0.3, "c": 0.2, "absent": 1}, block_size=1, n_slots=10)
     rows = sorted(mixed.select("slot", "source", "release", "deadline", "epoch").collect())
     assert [tuple(row[1:]) for row in rows] == [
         ("a", 0, 2, 0),
@@ -62,6 +63,20 @@ def test_the_mixture_holds_every_document_and_keeps_to_its_weights(result, data_
     assert largest_deviation([row["source"] for row in rows[::8]], {row["source"]: row["weight"] for row in rows}) < 1
 
 
+def test_blocks_of_characters_are_full_and_hold_every_text_whole(spark):
+    rows = [(key, prose(key, 1 + 7 * (key % 9)), "en", "long" if key % 9 > 5 else "short") for key in range(40)]
+    mixed = mix_sources(documents(spark, rows), {"long": 1, "short": 2}, block_size=100, length=F.length("text"))
+    pieces, position, texts = sorted(mixed.collect(), key=lambda row: row.position), 0, {}
+    for piece in pieces:
+        assert piece.position == position and (position + piece.piece_length - 1) // 100 == piece.slot
+        position += piece.piece_length
+        if piece.epoch == 0:
+            texts[piece.doc_id] = texts.get(piece.doc_id, "") + piece.text[piece.piece_start :][: piece.piece_length]
+    assert texts == {key: text for key, text, *_ in rows} and position % 100 == 0
+    by_slot = {piece.slot: piece.source for piece in pieces}
+    assert largest_deviation(by_slot.values(), {"long": Fraction(1, 3), "short": Fraction(2, 3)}) < 1
+
+
 def test_the_sequence_does_not_depend_on_partitioning(spark):
     docs = documents(spark, [(key, "", "en", "hot" if key % 3 else f"s{key % 4}") for key in range(600)])
     first = mix_sources(docs).collect()
@@ -71,7 +86,7 @@ def test_the_sequence_does_not_depend_on_partitioning(spark):
 
 def test_odd_rows_all_get_a_position(spark):
     rows = [*[(1, "twice", "en", "a")] * 2, (None, None, None, "a"), (2, ""), (3, prose(1, 50_000)), (None, "x")]
-    mixed = mix_sources(with_clashing_columns(documents(spark, rows)), block_docs=1).collect()
+    mixed = mix_sources(with_clashing_columns(documents(spark, rows)), block_size=1).collect()
     assert_same_rows([row[:2] for row in mixed], [row[:2] for row in rows])
     assert [row.source for row in sorted(mixed, key=lambda row: row.position)] == ["a", None] * 3
     assert kept_clashing_columns(mixed)
