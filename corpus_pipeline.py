@@ -21,14 +21,14 @@ from reelwords.llm.simhash import drop_near_duplicates
 from reelwords.session import build_session
 from reelwords.sources.folders import Scratch, materialize, publishing
 
-MIN_LANGUAGE_SCORE = 0.3
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in one of the corpus's languages, as learned from all rows with a ``lang``.
 
     A text goes if it is null or has no letter, or if no language has ``MIN_LANGUAGE_SCORE`` of its n-grams. That
-    leaves room for a text in two or three languages. If no row has a ``lang``, no document is kept.
+    leaves room for long foreign quotations. If no row has a ``lang``, no document is kept.
     """
     identified = identify_languages(docs.select(F.struct("*").alias("row"), "text"), fit_language_filters(docs))
     return unpack_rows(identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
