@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwords.codes import MAX_STARS, MIN_STARS
 from reelwords.scaling import repeated_lookup
-from reelwords.sources.folders import checkpoint, materialize
+from reelwords.sources.folders import Scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -49,14 +49,15 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10) ->
     def offsets_per(key: str, with_other_offset: DataFrame) -> DataFrame:
         return with_other_offset.groupBy(key).agg(*figures)
 
-    with ExitStack() as caches:
+    with ExitStack() as held:
+        scratch = held.enter_context(Scratch())
         movies = materialize(offsets_per("movie_id", pairs.withColumn("offset", F.lit(0.0))))
-        with_movies = caches.enter_context(repeated_lookup(pairs, movies, "movie_id"))
+        with_movies = held.enter_context(repeated_lookup(pairs, movies, "movie_id"))
         users = materialize(offsets_per("user_id", with_movies(movies)))
-        with_users = caches.enter_context(repeated_lookup(pairs, users, "user_id"))
+        with_users = held.enter_context(repeated_lookup(pairs, users, "user_id"))
         for iteration in range(2, iterations + 1):
-            movies = offsets_per("movie_id", with_users(users))
-            movies = materialize(movies) if iteration == iterations else checkpoint(movies)
+            store = materialize if iteration == iterations else scratch.replace
+            movies = store(offsets_per("movie_id", with_users(users)))
             users = offsets_per("user_id", with_movies(movies))
     return Biases(mean, movies, users)
 

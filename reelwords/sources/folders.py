@@ -117,7 +117,10 @@ def shared_folder(spark: SparkSession) -> str:
         root = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not root and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="reelwords-"))
+        if not root:
+            file_system, location = _locate(spark, root := f"file://{tempfile.mkdtemp(prefix='reelwords-')}")
+            file_system.deleteOnExit(location)
+        context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
 
@@ -176,6 +179,12 @@ class Scratch(AbstractContextManager):
         self._folders[table] = folder
         return table
 
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """``store`` the next state of a loop, and then release all earlier tables."""
+        earlier, table = list(self._folders), self.store(frame)
+        self.release(*earlier)
+        return table
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that ``store`` returned and that nothing will read again."""
         for table in tables:
