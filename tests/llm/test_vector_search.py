@@ -1,6 +1,7 @@
 """The probing order, and the recall and exactness of the neighbour search."""
 
 import itertools
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -34,7 +35,7 @@ def test_probes_come_in_order_of_their_distance_from_the_query():
         for steps in itertools.product((-1, 0, 1), repeat=3):
             crossed = sum({-1: below, 0: 0, 1: 1 - below}[step] ** 2 for step, below in zip(steps, position % 1))
             scored.append((crossed, (np.floor(position).astype(int) + steps) @ hashes.multipliers[table] + table))
-    assert hashes.probes(query[None], 30)[0].tolist() == [key for _, key in sorted(scored)[:30]]
+    assert hashes.probes(query[None], 30)[0].tolist() == [key for _, key in sorted(scored, key=itemgetter(0))[:30]]
 
 
 @runs(queries.embedding_neighbours, "medium_dir")
