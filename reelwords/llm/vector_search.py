@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from reelwords.llm.arrays import run_starts, unfold
 from reelwords.llm.frames import numbers, row_blocks
 from reelwords.llm.stable_hashing import StableHashes
-from reelwords.scaling import lookup, shuffle_partitions
+from reelwords.scaling import lookup
 from reelwords.sources.folders import Scratch, materialize
 
 CELL_COMPONENTS = 1 << 22
@@ -221,9 +221,9 @@ def nearest_neighbours(
     id is no candidate. A query whose buckets hold fewer than ``k`` is compared with all rows instead, so a list is
     short only if the index is. A task holds about ``cell_components`` numbers of each side.
     """
-    n_vectors, cell_rows = index.vectors.count(), max(1, cell_components // index.dimension)
-    tasks_per_table = 2 * shuffle_partitions(queries.sparkSession) / len(index.hashes.shifts)
-    cells_per_table = math.ceil(max(n_vectors / cell_rows, tasks_per_table))
+    # Every cell that a query visits adds a list to merge, so cells are as large as a task can hold.
+    cell_rows = max(1, cell_components // index.dimension)
+    cells_per_table = index.vectors.count() // cell_rows + 1
 
     def extent(rows: DataFrame, axis: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias(axis))
