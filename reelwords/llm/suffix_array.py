@@ -22,22 +22,26 @@ _PLACE = (*KEY, "pos")
 _OTHER_PLACE = tuple(f"other_{name}" for name in _PLACE)
 
 
-def _double(suffixes: DataFrame, reach: int, stripe_ranks: int) -> DataFrame:
-    """Refine the ranks by ``reach`` symbols into ranks by twice as many, from the rank ``reach`` places on.
-
-    A suffix stays ``open`` while it has company in its class and has not ended. A closed one is ``needed`` for
-    as long as an open one may still ask for its rank.
-    """
+def _look_ahead(suffixes: DataFrame, reach: int) -> DataFrame:
+    """Give each suffix the rank, depth and state of the one ``reach`` places on, and whether it is ``asked`` itself."""
     in_document = Window.partitionBy(*KEY).orderBy("pos")
     ahead, behind = (in_document.rangeBetween(offset, offset) for offset in (reach, -reach))
-    paired = suffixes.withColumns(
+    return suffixes.withColumns(
         {
             "next": F.coalesce(F.max("rank").over(ahead), F.lit(-1)),
             "next_depth": F.coalesce(F.max("depth").over(ahead), F.lit(0)),
             "next_open": F.coalesce(F.max("open").over(ahead), F.lit(False)),
-            "needed": F.coalesce(F.max("open").over(behind), F.lit(False)),
+            "asked": F.coalesce(F.max("open").over(behind), F.lit(False)),
         }
     )
+
+
+def _double(paired: DataFrame, reach: int, stripe_ranks: int) -> DataFrame:
+    """Refine the ranks by ``reach`` symbols into ranks by twice as many, by sorting each class on ``next``.
+
+    A suffix stays ``open`` while it has company in its class and has not ended. A closed one is ``needed`` for
+    as long as an open one may still ask for its rank.
+    """
     classes = paired.where("open").groupBy("rank", "next").count()
     placed = total_before(classes, ["rank"], F.expr(f"next div {stripe_ranks}"), ["next"], F.col("count"), "offset")
     stays_open = F.col("open") & F.col("next_open") & (F.col("count") > 1)
@@ -49,7 +53,7 @@ def _double(suffixes: DataFrame, reach: int, stripe_ranks: int) -> DataFrame:
         (F.col("depth") + F.when(F.col("open"), F.col("next_depth")).otherwise(0)).alias("depth"),
         F.when(F.col("offset") > 0, reach).otherwise(F.col("parted_at")).alias("parted_at"),
         stays_open.alias("open"),
-        (stays_open | F.col("needed")).alias("needed"),
+        (stays_open | F.col("asked")).alias("needed"),
     )
 
 
@@ -61,13 +65,13 @@ def rank_suffixes(symbols: DataFrame, stripe_ranks: int, scratch: Scratch) -> Da
     their first symbols differ. ``depth`` is the length of the suffix if its class has further members.
     """
     start = {"rank": F.col("symbol"), "depth": F.lit(1), "parted_at": F.lit(0), "open": F.lit(True)}
-    working, finished, reach = symbols.withColumns(start), [], 1
+    paired, finished, reach = scratch.store(_look_ahead(symbols.withColumns(start), 1)), [], 1
     while True:
-        ranked = scratch.store(_double(working, reach, stripe_ranks))
+        ranked = scratch.store(_look_ahead(_double(paired, reach, stripe_ranks), 2 * reach))
         if ranked.where("open").isEmpty():
-            return reduce(DataFrame.unionByName, finished, ranked).drop("open", "needed")
+            return reduce(DataFrame.unionByName, finished, ranked).select(*symbols.columns, *start).drop("open")
         finished.append(ranked.where("not needed"))
-        working, reach = ranked.where("needed"), 2 * reach
+        paired, reach = ranked.where("needed"), 2 * reach
 
 
 def common_prefixes(classes: DataFrame, symbols: DataFrame, scratch: Scratch) -> DataFrame:
