@@ -11,34 +11,50 @@ from pyspark.sql import functions as F
 
 from reelwords.functions.stats import total
 from reelwords.operators.facts import DEMOGRAPHICS, RatingTables, rating_facts
-from reelwords.scaling import lookup
+from reelwords.scaling import lookup, shuffle_partitions
+from reelwords.sources.folders import materialize
 
 USER_COLUMNS = ("user_id", *DEMOGRAPHICS)
 ENTRY_FIELDS = ("title", "rating", "genres")
 PART_SIZE = 100_000
 
 
+def _in_parts(tables: RatingTables, part_size: int) -> DataFrame:
+    """Give each rating its user's ``n_parts`` and a ``part``, and those of oversized users their ``n_facts``."""
+    ratings = tables.ratings.select("user_id", "movie_id", "rating")
+    movies = tables.counted(tables.movies.select("movie_id"))
+    sizes = lookup(ratings, movies, "movie_id", skew_of=tables.ratings).groupBy("user_id").agg(
+        F.sum("copies").alias("n_facts"), F.ceil(F.sum("copies") / part_size).cast("int").alias("n_parts")
+    )
+    oversized = materialize(sizes.where("n_parts > 1"))
+
+    # Equal ratings hash alike, so they are counted, dealt out in short runs, and only then restored.
+    run_length = max(1, part_size // 16)
+    dealt = (
+        lookup(ratings, oversized, "user_id", skew_of=tables.ratings)
+        .groupBy(*ratings.columns, "n_facts", "n_parts")
+        .count()
+        .withColumn("remaining", F.explode(F.sequence("count", F.lit(1), F.lit(-run_length))))
+        .withColumn("part", F.pmod(F.hash(*ratings.columns, "remaining"), "n_parts"))
+        .repartition(shuffle_partitions(ratings.sparkSession), "user_id", "part")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("remaining", F.lit(run_length)))))
+    )
+    single_part = {"n_facts": F.lit(None), "n_parts": F.lit(1), "part": F.lit(0)}
+    ordinary = lookup(ratings, oversized, "user_id", "left_anti", skew_of=tables.ratings).withColumns(single_part)
+    return ordinary.unionByName(dealt.select(ordinary.columns))
+
+
 def nest_profiles(tables: RatingTables, *more_user_columns: str, part_size: int = PART_SIZE) -> DataFrame:
     """Nest the facts into rows of ``USER_COLUMNS``, ``n_parts, part, n_ratings`` and sorted ``ratings``.
 
     The key is the user and ``part``. ``n_ratings`` is the user's total of facts on each of their rows, and
     ``n_parts`` is as many as it takes to hold those at ``part_size`` each.
     """
-    ratings = tables.ratings.select("user_id", "movie_id", "rating")
-    known = lookup(ratings, tables.counted(tables.movies.select("movie_id")), "movie_id")
-    totals = known.groupBy("user_id").agg(F.sum("copies").alias("n_ratings"))
-    users = tables.users.join(totals, "user_id").withColumn("n_parts", F.expr(f"int(ceil(n_ratings / {part_size}))"))
-
-    # Equal ratings hash alike, so they are counted and dealt out in short runs, and restored within their part.
-    run_length = max(1, part_size // 16)
-    runs = ratings.groupBy(ratings.columns).count()
-    runs = runs.withColumn("remaining", F.explode(F.sequence("count", F.lit(1), F.lit(-run_length))))
-    user = (*USER_COLUMNS, *more_user_columns, "n_parts")
-    columns = (*user, "n_ratings", "movie_id", *ENTRY_FIELDS, "remaining")
-    facts = rating_facts(RatingTables(runs, tables.movies, users), *columns, skew_of=ratings)
-    part = F.pmod(F.hash("movie_id", *ENTRY_FIELDS, "remaining"), "n_parts").alias("part")
-    run = F.array_repeat(F.struct(*ENTRY_FIELDS), F.least("remaining", F.lit(run_length)).cast("int"))
-    return facts.groupBy(*user, part, "n_ratings").agg(F.sort_array(F.flatten(F.collect_list(run))).alias("ratings"))
+    row = (*USER_COLUMNS, *more_user_columns, "n_facts", "n_parts", "part")
+    in_parts = replace(tables, ratings=_in_parts(tables, part_size))
+    facts = rating_facts(in_parts, *row, *ENTRY_FIELDS, skew_of=tables.ratings)
+    n_ratings, entries = F.coalesce("n_facts", F.count("*")), F.sort_array(F.collect_list(F.struct(*ENTRY_FIELDS)))
+    return facts.groupBy(*row).agg(n_ratings.alias("n_ratings"), entries.alias("ratings")).drop("n_facts")
 
 
 def whole_profiles(profiles: DataFrame) -> DataFrame:
