@@ -1,60 +1,32 @@
-"""Interleaving sources to target weights by proportionate-fair (Pfair) scheduling.
+"""Interleaving sources to target weights by a Pfair timetable.
 
-Time is counted in slots of one block of documents. Block ``j`` of a source with weight ``w`` is released at
-``floor(j / w)`` and due at ``ceil((j + 1) / w)``, and each slot goes to the released block with the earliest
-deadline. After any number of slots, each source is then less than one block away from its share (Baruah, Cohen,
-Plaxton and Varvel, "Proportionate progress", 1996).
-
-With whole-number shares the schedule repeats. Only one period is worked out, and every document finds its slot
-from its number within its source, so the corpus is never put in order in one place.
+Every document finds its block from running totals within its source, and its slot by a join with the timetable, so
+the corpus is never put in order in one place. All that is done on short keys; whole rows are shuffled only once.
 """
 
-import heapq
-import math
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.llm.frames import total_before, unpack_rows
-from reelwords.scaling import shuffle_partitions
+from reelwords.llm.pfair import Schedule, whole_shares
+from reelwords.scaling import first_per_group, shuffle_partitions
+from reelwords.sources.folders import materialize
 from reelwords.sources.tables import literal_table
 
 MAX_SOURCES = 50_000
 
-_LEAST_PERIOD = 10_000
-_SLOTS_PER_SOURCE = 20
-
+_ROW_KEY = ["draw", "digest"]
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive weights as whole numbers in the same proportions.
 
-    Simple fractions stay exact. Others are rounded to ten-thousandths, or finer for many sources, and never to 0.
-    """
-    period, total = max(_LEAST_PERIOD, _SLOTS_PER_SOURCE * len(weights)), math.fsum(weights)
-    parts = [weight / total for weight in weights]
-    common = math.lcm(*(Fraction(part).limit_denominator(period).denominator for part in parts))
-    if common <= period and all(math.isclose(part * common, round(part * common)) for part in parts):
-        period = common
-    return [max(1, round(part * period)) for part in parts]
-
-
-def pfair_slots(shares: Sequence[int]) -> list[list[int]]:
-    """The slots of each source's blocks in one period of ``sum(shares)`` slots. Ties go to the earlier source."""
-    period, slots = sum(shares), [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            source = heapq.heappop(waiting)[1]
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        source = heapq.heappop(released)[1]
-        slots[source].append(now)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
-    return slots
+def _row_key(docs: DataFrame, seed: int) -> list[Column]:
+    """A random ``draw`` for each id, or for each row without one, and a ``digest`` of all the row's values."""
+    values = [F.col("`{}`".format(name.replace("`", "``"))) for name in docs.columns]
+    digest = F.xxhash64(*(part for value in values for part in (value.isNull(), value.cast("string"))))
+    draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), digest))
+    return [draw.alias("draw"), digest.alias("digest")]
 
 
 def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
@@ -65,22 +37,13 @@ def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
     return dict(sorted(sizes, key=lambda row: (row.source is None, row.source)))
 
 
-def _quotas(slots: Sequence[Sequence[int]], n_blocks: Sequence[int], n_slots: int | None) -> list[int]:
-    """The blocks that each source gets in ``n_slots``, or else in as many slots as give each its ``n_blocks``."""
-    period = sum(map(len, slots))
-    if n_slots is None:
-        last_turns = (divmod(needed - 1, len(own)) for needed, own in zip(n_blocks, slots))
-        n_slots = max((cycle * period + own[turn] + 1 for (cycle, turn), own in zip(last_turns, slots)), default=0)
-    return [n_slots // period * len(own) + bisect_left(own, n_slots % period) for own in slots]
-
-
 def _in_blocks(rows: DataFrame, block_size: int) -> DataFrame:
     """Lay each source's rows end to end, again and again up to its ``quota`` of units, and cut them into blocks.
 
     A row that begins at ``start`` in an ``epoch`` has the units ``begin`` to ``end`` in a ``block``.
     """
     stripe = F.shiftright("draw", 62 - shuffle_partitions(rows.sparkSession).bit_length())
-    placed = total_before(rows, ["number"], stripe, ["draw", "units"], F.col("units"), "before").where("before < quota")
+    placed = total_before(rows, ["number"], stripe, _ROW_KEY, F.col("units"), "before").where("before < quota")
     blocks = f"sequence(start div {block_size}, (least(start + units, quota) - 1) div {block_size})"
     return (
         placed.withColumn("epoch", F.expr("explode(sequence(0, (quota - 1 - before) div size))"))
@@ -105,41 +68,42 @@ def mix_sources(
     ``weights`` are in any unit, and sources without a positive one are left out. By default a source weighs its
     size to the power ``exponent``, which lifts the small ones. Each source is read in a seeded random order,
     ``block_size`` rows to a block, and starts over when it runs out. The sequence has ``n_slots`` blocks; by
-    default just enough to hold every row at least once.
+    default it ends at the deadline by which every row has been used. More than ``MAX_SOURCES`` raise ``ValueError``.
 
     A row is returned once for each use, with its columns and its ``position`` in the sequence, ``slot``, ``block``
     within the source, that block's ``release`` and ``deadline``, the ``epoch`` of this use and the source's
-    ``weight`` after ``whole_shares``. All count from 0. Null is a source of its own. Every row counts, whatever its
-    id and text; rows with the same id follow each other in no set order. Weights for absent sources are ignored.
+    ``weight`` as a share of 1. All count from 0. Null is a source of its own. Every row counts, whatever its id and
+    text; rows with the same id follow each other by their hash. Weights for absent sources are ignored.
 
     Given each row's ``length``, say in tokens, sizes and positions count those instead of rows, at least one per
     row. A use then has a row for each block that it reaches, with the ``piece_start`` and ``piece_length`` there.
     """
+    spark, key = docs.sparkSession, _row_key(docs, seed)
     units = F.lit(1) if length is None else F.greatest(length, F.lit(1))
-    rows = docs.select(F.struct("*"), "source", F.xxhash64(F.lit(seed), "doc_id"), units.cast("bigint"))
-    rows = rows.toDF("row", "source", "draw", "units")
+    rows = materialize(docs.select(*key, "source", units.cast("bigint").alias("units")))
     sizes = _source_sizes(rows)
     wanted = {name: size**exponent if weights is None else weights.get(name, 0) for name, size in sizes.items()}
     sizes = {name: size for name, size in sizes.items() if wanted[name] > 0}
-    shares = whole_shares([wanted[name] for name in sizes])
-    period, slots = sum(shares), pfair_slots(shares)
-    quotas = _quotas(slots, [-(-size // block_size) for size in sizes.values()], n_slots)
-
-    plan = zip(sizes, count(), sizes.values(), shares, (quota * block_size for quota in quotas))
-    sources = literal_table(docs.sparkSession, plan, "name string, number int, size bigint, share bigint, quota bigint")
-    turns = ((number, turn, slot) for number, own in enumerate(slots) for turn, slot in enumerate(own))
-    timetable = literal_table(docs.sparkSession, turns, "number int, turn bigint, first_slot bigint")
+    schedule = Schedule(whole_shares([wanted[name] for name in sizes]))
+    if n_slots is None:
+        last_blocks = ((size - 1) // block_size for size in sizes.values())
+        n_slots = max(map(schedule.deadline, count(), last_blocks), default=0)
+
+    quotas = (n_blocks * block_size for n_blocks in schedule.released_blocks(n_slots))
+    plan = zip(sizes, count(), sizes.values(), schedule.shares, quotas)
+    sources = literal_table(spark, plan, "name string, number bigint, size bigint, share bigint, quota bigint")
     pieces = _in_blocks(rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))), block_size)
-    slot = F.expr(f"(block div share) * {period} + first_slot")
+    timed = pieces.withColumn("turn", F.expr("block % share"))
+    timed = timed.join(schedule.timetable(spark, n_slots), ["number", "turn"])
+    earlier_periods = F.expr("block div share") * schedule.period
+    timed = timed.withColumns({name: earlier_periods + F.col(name) for name in ("slot", "release", "deadline")})
+
+    contents = first_per_group(docs.select(*key, F.struct("*").alias("row")), _ROW_KEY, ["digest"])
     extents = {} if length is None else {"piece_start": F.expr("begin - start"), "piece_length": F.expr("end - begin")}
     return unpack_rows(
-        pieces.withColumn("turn", F.expr("block % share")).join(F.broadcast(timetable), ["number", "turn"]),
-        position=slot * block_size + F.col("begin") % block_size,
-        slot=slot,
-        block=F.col("block"),
-        release=F.expr(f"block * {period} div share"),
-        deadline=F.expr(f"((block + 1) * {period} + share - 1) div share"),
-        epoch=F.col("epoch"),
-        weight=F.try_divide("share", F.lit(period)),
+        contents.hint("merge").join(timed.where(F.col("slot") < n_slots), _ROW_KEY),
+        position=F.col("slot") * block_size + F.col("begin") % block_size,
+        **{name: F.col(name) for name in ("slot", "block", "release", "deadline", "epoch")},
+        weight=F.try_divide("share", F.lit(schedule.period)),
         **extents,
     )

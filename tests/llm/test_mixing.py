@@ -3,12 +3,14 @@
 from collections import Counter
 from fractions import Fraction
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelwords.llm import queries
-from reelwords.llm.mixing import mix_sources, pfair_slots, whole_shares
+from reelwords.llm import pfair, queries
+from reelwords.llm.mixing import mix_sources
+from reelwords.llm.pfair import Schedule, whole_shares
 from tests.helpers import assert_same_rows, runs, settings
 from tests.llm.corpora import documents, kept_clashing_columns, prose, stored_rows, with_clashing_columns
 
@@ -23,16 +25,48 @@ def largest_deviation(sources_by_slot, weights):
 
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=7))
 def test_every_prefix_of_a_period_is_within_one_block_of_the_weights(shares):
-    order = sorted((slot, source) for source, own in enumerate(pfair_slots(shares)) for slot in own)
+    order = [turn[:2] for turn in Schedule(shares).turns(0, sum(shares))]
     assert [slot for slot, _ in order] == list(range(sum(shares)))
     weights = {source: Fraction(share, sum(shares)) for source, share in enumerate(shares)}
     assert largest_deviation([source for _, source in order], weights) < 1
 
 
+@given(st.lists(st.integers(1, 200), min_size=1, max_size=9), st.integers(0, 3_000))
+def test_a_stretch_from_any_slot_continues_the_schedule_exactly(shares, start):
+    schedule = Schedule(shares)
+    assert list(schedule.turns(start, start + 50)) == list(schedule.turns(0, start + 50))[start:]
+
+
+def test_tasks_work_out_the_same_timetable_as_one_pass(spark):
+    schedule = Schedule(whole_shares([size**0.7 for size in (900, 70, 33, 5, 1)]))
+    assert_same_rows(schedule.timetable(spark, 5_000, stretch_slots=300), list(schedule.turns(0, 5_000)))
+
+
+def test_uneven_weights_do_not_drift_in_a_trillion_slots():
+    weights = [2**0.5, 3**0.5, 0.00037]
+    for slot, source, block, _, _ in Schedule(whole_shares(weights)).turns(10**12, 10**12 + 20_000):
+        share = Fraction(weights[source]) / sum(map(Fraction, weights))
+        assert abs(block + 1 - share * (slot + 1)) < 1.001
+
+
+def test_a_timetable_too_long_to_broadcast_gives_the_same_sequence(spark, monkeypatch):
+    docs = documents(spark, [(key, "", "en", "hot" if key % 3 else f"s{key % 7}") for key in range(500)])
+    broadcast = mix_sources(docs).collect()
+    monkeypatch.setattr(pfair, "MAX_BROADCAST_SLOTS", 0)
+    assert_same_rows(mix_sources(docs).collect(), broadcast)
+
+
+def test_rows_that_share_an_id_keep_their_own_values(spark):
+    rows = [(1, None, "x", "a"), (1, "x", None, "a"), (1, "null", "x", "a"), *[(1, "x", "x", "a")] * 2]
+    assert_same_rows([row[:4] for row in mix_sources(documents(spark, rows), block_size=1).collect()], rows)
+
+
 def test_simple_weights_stay_exact_and_none_vanishes():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert whole_shares([7, 7, 7]) == [1, 1, 1]
-    assert whole_shares([1, 1e-9]) == [10_000, 1]
+    large, small = whole_shares([1, 1e-9])
+    assert large / small == pytest.approx(1e9)
+    assert min(whole_shares([1, 1e-30])) == 1
 
 
 def test_a_hand_worked_schedule(spark):
@@ -60,7 +94,10 @@ def test_the_mixture_holds_every_document_and_keeps_to_its_weights(result, data_
     first_uses = sorted(row["doc_id"] for row in rows if row["epoch"] == 0)
     assert first_uses == sorted(row["doc_id"] for row in stored_rows(data_dir, "documents"))
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
-    assert largest_deviation([row["source"] for row in rows[::8]], {row["source"]: row["weight"] for row in rows}) < 1
+    sizes = Counter(row["source"] for row in stored_rows(data_dir, "documents"))
+    targets = {name: size**0.7 / sum(other**0.7 for other in sizes.values()) for name, size in sizes.items()}
+    assert {row["source"]: row["weight"] for row in rows} == pytest.approx(targets)
+    assert largest_deviation([row["source"] for row in rows[::8]], targets) < 1
 
 
 def test_blocks_of_characters_are_full_and_hold_every_text_whole(spark):
