@@ -21,6 +21,7 @@ from reelwords.llm.arrays import offsets_of, unfold
 from reelwords.llm.exchange import Clustering, cluster_words
 from reelwords.llm.frames import binary_column, flat_bytes, map_chunks, numbers, text_or_empty
 from reelwords.llm.tokens import END, TOKEN_CHUNK_BYTES, endings, is_short, places_in, tokenize
+from reelwords.scaling import lookup
 from reelwords.sources.folders import Scratch, materialize
 
 BROADCAST_WORDS = 250_000
@@ -107,9 +108,12 @@ def _encode(
     )
     if not has_rest:
         return encoded.drop("rest")
-    # Storing the rows fixes their numbers. Should an unknown word be hot, adaptive execution splits it.
+    # Storing the rows fixes their numbers.
     encoded = scratch.store(encoded.withColumn("row", F.monotonically_increasing_id()))
-    answers = encoded.select("row", F.inline("rest")).join(vocabulary, "word").groupBy("row")
+    # An unknown or very long word may still be hot. Such words are listed by their hash, whose size is bounded.
+    sides = (encoded.select("row", F.inline("rest")), vocabulary)
+    asked, known = (side.withColumn("hash", F.hash("word")) for side in sides)
+    answers = lookup(asked, known, "hash", also_on=["word"]).groupBy("row")
     answers = answers.agg(
         F.collect_list(F.col("pos").cast("bigint") * 256 + F.col("word_class")).alias("patches"),
         F.sum(F.log10(F.col("n") / _HALF + 1)).alias("gain"),

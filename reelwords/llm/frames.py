@@ -125,17 +125,27 @@ def row_blocks(frame: DataFrame, limit: int, size: Callable[[Row], int]) -> Iter
 
 
 def total_before(
-    frame: DataFrame, group: Sequence[str], stripe: Column, order: Sequence[str], value: Column, name: str
+    frame: DataFrame,
+    group: Sequence[str],
+    stripe: Column,
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    tied_as: str | None = None,
 ) -> DataFrame:
     """Add as ``name`` the sum of ``value`` over the earlier rows of the ``group``, by ``stripe`` and ``order``.
 
     Each stripe is summed by a task of its own and shifted by the totals of the stripes before it, so a hot
-    group is never sorted in one task. The group columns must not be null.
+    group is never sorted in one task. The group columns must not be null. Rows that tie in the order follow each
+    other, unless ``tied_as`` names a further column for their sum; then none of them is earlier than another.
     """
     striped = frame.withColumn("_stripe", stripe)
     cell = [*group, "_stripe"]
     totals = striped.groupBy(*cell).agg(F.sum(value).alias("_total"))
     across = F.sum("_total").over(Window.partitionBy(*group).orderBy("_stripe")) - F.col("_total")
-    rows_so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*cell).orderBy(*order)
+    between = in_order.rangeBetween if tied_as else in_order.rowsBetween
+    own = F.sum(value).over(between(0, 0)) if tied_as else value
+    added = {name: F.col(name) + F.sum(value).over(between(Window.unboundedPreceding, 0)) - own}
     shifted = striped.join(totals.select(*cell, across.alias(name)), cell)
-    return shifted.withColumn(name, F.col(name) + F.sum(value).over(rows_so_far) - value).drop("_stripe")
+    return shifted.withColumns(added | ({tied_as: own} if tied_as else {})).drop("_stripe")

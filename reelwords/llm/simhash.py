@@ -82,8 +82,9 @@ def _bounded_buckets(prints: DataFrame, radius: int, max_bucket: int, scratch: S
         sizes = members.groupBy("mask", "bucket").count()
         crowded = scratch.store(sizes.where(F.col("count") > max(max_bucket, 2 << radius)))
         masks = {row.mask for row in crowded.select("mask").distinct().collect()}
-        yield members.join(crowded, ["mask", "bucket"], "left_anti") if masks else members
-        members = members.join(crowded, ["mask", "bucket"], "left_semi")
+        yield lookup(members, crowded, "bucket", "left_anti", also_on=["mask"]) if masks else members
+        if masks:
+            members = lookup(members, crowded, "bucket", "left_semi", also_on=["mask"])
 
 
 def _spanning_links(members: pa.Table, radius: int) -> pa.Table:

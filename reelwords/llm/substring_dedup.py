@@ -117,7 +117,7 @@ def _shared_pieces(texts: DataFrame, min_bytes: int, gram_bytes: int, scratch: S
     schema = "id bigint, variant bigint, start int, n_windows int, anchor bigint, digest bigint, recurs boolean"
     pieces = scratch.store(map_chunks(texts, lambda rows: _cut_pieces(rows, min_bytes, gram_bytes), schema))
     anchors = scratch.store(_recurring_anchors(pieces).select("anchor"))
-    shared = scratch.store(pieces.join(anchors, "anchor", "left_semi"))
+    shared = scratch.store(lookup(pieces, anchors, "anchor", "left_semi"))
     scratch.release(pieces, anchors)
     return shared
 

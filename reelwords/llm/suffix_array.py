@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwords.llm.frames import KEY, numbers, total_before
-from reelwords.scaling import lookup, shuffle_partitions
+from reelwords.scaling import SALT, Salting, lookup, shuffle_partitions
 from reelwords.sources.folders import Scratch
 
 MAX_BLOCK_SUFFIXES = 250_000
@@ -40,15 +40,17 @@ def _double(paired: DataFrame, reach: int, stripe_ranks: int) -> DataFrame:
     """Refine the ranks by ``reach`` symbols into ranks by twice as many, by sorting each class on ``next``.
 
     A suffix stays ``open`` while it has company in its class and has not ended. A closed one is ``needed`` for
-    as long as an open one may still ask for its rank.
+    as long as an open one may still ask for its rank. Classes are counted and joined per ``SALT``, which splits a
+    hot one without copying any row.
     """
-    classes = paired.where("open").groupBy("rank", "next").count()
-    placed = total_before(classes, ["rank"], F.expr(f"next div {stripe_ranks}"), ["next"], F.col("count"), "offset")
+    shares = paired.where("open").groupBy("rank", "next", SALT).agg(F.count("*").alias("members"))
+    stripe = F.expr(f"next div {stripe_ranks}")
+    placed = total_before(shares, ["rank"], stripe, ["next"], F.col("members"), "offset", tied_as="count")
     stays_open = F.col("open") & F.col("next_open") & (F.col("count") > 1)
-    # A class may be hot here. Both sides of the join are plain shuffles, so adaptive execution splits it.
-    return paired.join(placed, ["rank", "next"], "left").select(
+    return paired.join(placed, ["rank", "next", SALT], "left").select(
         *_PLACE,
         "symbol",
+        SALT,
         (F.col("rank") + F.coalesce("offset", F.lit(0))).alias("rank"),
         (F.col("depth") + F.when(F.col("open"), F.col("next_depth")).otherwise(0)).alias("depth"),
         F.when(F.col("offset") > 0, reach).otherwise(F.col("parted_at")).alias("parted_at"),
@@ -65,7 +67,9 @@ def rank_suffixes(symbols: DataFrame, stripe_ranks: int, scratch: Scratch) -> Da
     their first symbols differ. ``depth`` is the length of the suffix if its class has further members.
     """
     start = {"rank": F.col("symbol"), "depth": F.lit(1), "parted_at": F.lit(0), "open": F.lit(True)}
-    paired, finished, reach = scratch.store(_look_ahead(symbols.withColumns(start), 1)), [], 1
+    # The suffixes of a class share their first symbol, so salting the hot symbols once serves every pass.
+    salted = Salting.measure(symbols, "symbol").split(symbols)
+    paired, finished, reach = scratch.store(_look_ahead(salted.withColumns(start), 1)), [], 1
     while True:
         ranked = scratch.store(_look_ahead(_double(paired, reach, stripe_ranks), 2 * reach))
         if ranked.where("open").isEmpty():
