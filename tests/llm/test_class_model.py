@@ -79,6 +79,11 @@ def test_scores_equal_the_formula_however_words_are_looked_up(spark, model, broa
     assert_same_rows(scored.drop("perplexity"), [(key, *own, score(text)) for (key, text), own in zip(rows, base)])
 
 
+def test_a_hot_unlisted_word_scores_the_same_through_the_salted_join(spark, model, no_broadcasts):
+    docs = documents(spark, [(key, f"{sentences(key, 2)} {'unheard ' * 30}") for key in range(20)])
+    assert_same_rows(score_documents(docs, model, broadcast_words=0), score_documents(docs, model).collect())
+
+
 def test_word_order_matters(spark, model):
     text = sentences(77, 20)
     docs = documents(spark, [(1, text), (2, " ".join(reversed(text.split())))])
