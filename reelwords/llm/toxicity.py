@@ -10,12 +10,14 @@ import re
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwords.llm.arrays import offsets_of, unfold
 from reelwords.llm.frames import finding_function, map_chunks, text_function, text_or_empty
 from reelwords.llm.lexicon import STEM_MARK, LexiconAutomaton
 from reelwords.llm.words import WORD, Words
@@ -128,8 +130,8 @@ def _count_documents(rows: pa.RecordBatch) -> dict:
     return {"word": pa.array(words, pa.string()), "toxic": toxic, "clean": clean}
 
 
-def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The words that mostly stand in toxic documents, by the log-likelihood ratio against chance."""
+def _candidate_terms(sample: DataFrame) -> list[str]:
+    """All words and stems that mostly stand in toxic documents, by the log-likelihood ratio against chance."""
     base_rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if base_rate in (None, 0, 1):
         return []
@@ -140,7 +142,20 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
     rated = counts.withColumn("evidence", F.col("toxic") * F.log(share / base_rate) + against)
     likely = rated.where((2 * share > 1 + base_rate) & (F.col("evidence") >= _MIN_EVIDENCE))
     ranked = likely.orderBy(F.desc("evidence"), F.col("word").endswith(STEM_MARK), "word")
-    return [row.word for row in ranked.take(max_terms)]
+    return [row.word for row in ranked.collect()]
+
+
+def _labelled_presence(sample: DataFrame, terms: Sequence[str]) -> list[Example]:
+    """Like ``_labelled_hits``, but a hit is just the number of a term that the text has, so many terms stay cheap."""
+    automaton = LexiconAutomaton(terms, max_edits=0)
+
+    def find(texts: list[str]) -> pa.Array:
+        words = Words(texts)
+        matched, term, _ = automaton.match(words)
+        text, term = np.divmod(np.unique(words.locate(matched)[0] * len(terms) + term), len(terms))
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=len(texts))), term.astype(np.int32))
+
+    return sorted(sample.groupBy(text_function(find, "array<int>")(F.col("text")), "toxic").count().collect())
 
 
 def _labelled_hits(sample: DataFrame, terms: Sequence[str], max_edits: int) -> list[Example]:
@@ -173,10 +188,10 @@ def _trust(examples: Sequence[Example], n_terms: int, max_edits: int) -> np.ndar
 
 
 def _fit_weights(
-    examples: Sequence[Example], trust: np.ndarray, prior: float, sparsity: float = 0.0
+    examples: Sequence[Example], design: tuple[np.ndarray, ...], n_terms: int, prior: float, sparsity: float = 0.0
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """The likeliest term weights, cue weights and bias, by Adam. Term weights are drawn towards ``prior``."""
-    n_terms, (text, term, times, cues) = len(trust), _design([hits for hits, _, _ in examples], trust)
+    text, term, times, cues = design
     labels, counts = np.array([example[1:] for example in examples], float).reshape(-1, 2).T
     labels = np.maximum(labels, _MISSED_BY_LABELS)
     centre = np.concatenate([np.full(n_terms, prior), list(CUE_PRIORS.values()), [-3.0]])
@@ -196,15 +211,17 @@ def _fit_weights(
     return weights, cue_weights, float(bias[0])
 
 
-def _learn_lexicon(sample: DataFrame, max_terms: int) -> set[str]:
+def _learn_lexicon(sample: DataFrame) -> set[str]:
     """The candidates whose mere presence is needed to explain the labels, and the words that begin with them."""
-    candidates = _candidate_terms(sample, max_terms)
-    no_cues = (0,) * (len(CUE_PRIORS) - 1)
-    presence = [
-        ([(1, "", term, 0, *no_cues) for term in {hit.term for hit in hits}], toxic, n_texts)
-        for hits, toxic, n_texts in _labelled_hits(sample, candidates, max_edits=0)
-    ]
-    weights, _, _ = _fit_weights(presence, np.ones((len(candidates), 1)), prior=0.0, sparsity=_SPARSITY)
+    candidates = _candidate_terms(sample)
+    if not candidates:
+        return set()
+    presence = _labelled_presence(sample, candidates)
+    text, _ = unfold(np.array([len(hits) for hits, _, _ in presence]))
+    present = np.fromiter(chain.from_iterable(hits for hits, _, _ in presence), np.int64, len(text))
+    plain = np.tile([float(cue == "plain") for cue in CUE_PRIORS], (len(text), 1))
+    design = text, present, np.ones(len(text)), plain
+    weights, _, _ = _fit_weights(presence, design, len(candidates), prior=0.0, sparsity=_SPARSITY)
     needed = {term for term, weight in zip(candidates, weights) if weight >= _MIN_TERM_WEIGHT}
     return needed | {term for term in candidates if _stems([term]) & needed}
 
@@ -214,26 +231,29 @@ def fit_toxicity_model(
     labels: DataFrame,
     known_terms: Sequence[str] = (),
     max_labelled: int = 100_000,
-    max_terms: int = 2_000,
     max_edits: int = 2,
 ) -> ToxicityModel:
     """Learn from the whole texts of up to ``max_labelled`` documents, drawn by hash from ``labels``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Rows with a null are ignored; of conflicting labels 1 wins, and
-    of several texts with one id the first in order counts. Up to ``max_terms`` words and stems are tried. A sparse
-    fit discards those that only keep company with real terms, such as the other words of a much-copied document.
-    The rest, with ``known_terms``, form the lexicon. Without labels the model knows just ``known_terms``.
+    of several texts with one id the first in order counts. A text that stands under several ids counts once.
+
+    Every word and stem with enough evidence is tried. A sparse fit discards those that only keep company with real
+    terms, such as the other words of a document with many near copies. The rest, with ``known_terms``, form the
+    lexicon. Without labels the model knows just ``known_terms``.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     labelled = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
-    with materialized(first_per_group(labelled, ["doc_id"], ["text"])) as sample:
-        terms = tuple(sorted(_learn_lexicon(sample, max_terms) | {term.casefold() for term in known_terms}))
+    distinct = first_per_group(labelled, ["doc_id"], ["text"]).groupBy("text").agg(F.max("toxic").alias("toxic"))
+    with materialized(distinct) as sample:
+        terms = tuple(sorted(_learn_lexicon(sample) | {term.casefold() for term in known_terms}))
         examples = _labelled_hits(sample, terms, max_edits)
     harmless = _harmless_words(examples)
     examples = [([hit for hit in hits if hit.word not in harmless], *rest) for hits, *rest in examples]
     trust = _trust(examples, len(terms), max_edits)
-    return ToxicityModel(terms, harmless, trust, *_fit_weights(examples, trust, _TERM_PRIOR))
+    design = _design([hits for hits, _, _ in examples], trust)
+    return ToxicityModel(terms, harmless, trust, *_fit_weights(examples, design, len(terms), _TERM_PRIOR))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

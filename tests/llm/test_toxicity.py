@@ -51,6 +51,27 @@ def test_the_lexicon_has_the_insults_but_not_their_company(model):
     assert model.harmless == {"dance"}
 
 
+def model_with_toxic(spark, added):
+    toxic = [f"{prose(key, 20)} {INSULTS[key % 3]}" for key in range(1, 61)] + added
+    texts = toxic + [prose(key, 20) for key in range(100, 600)]
+    known = [(key, int(key < len(toxic))) for key in range(len(texts))]
+    return fit_toxicity_model(documents(spark, list(enumerate(texts))), labels(spark, known))
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_crowd_out_no_insult(spark, ending):
+    long = prose(9_000, 3_000)
+    model = model_with_toxic(spark, [f"{long} nitwit{ending.format(copy)}" for copy in range(300)])
+    assert set(model.terms) == set(INSULTS)
+    assert [score >= 0.7 for score in scores(spark, model, [*INSULTS, long])] == [True, True, True, False]
+
+
+def test_a_text_counts_once_however_often_it_is_copied(spark):
+    once, often = (model_with_toxic(spark, ["a bystander and a lamppost"] * copies) for copies in (1, 300))
+    assert (often.terms, often.bias) == (once.terms, once.bias)
+    assert often.term_weights.tolist() == once.term_weights.tolist()
+
+
 def test_misspelled_terms_count_but_everyday_look_alikes_do_not(spark, model):
     assert min(scores(spark, model, ["you n1twit", "what a BLOKHED!", "such a duunce", "dunce"])) >= 0.7
     assert max(scores(spark, model, ["you dance well", "a bystander and a lamppost"])) < 0.1
