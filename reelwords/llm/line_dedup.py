@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from reelwords.llm.frames import KEY, document_key, text_or_empty, total_before, unpack_rows, with_findings
 from reelwords.llm.suffix_array import MAX_BLOCK_SUFFIXES, earlier_matches
+from reelwords.llm.words import WORD
 from reelwords.scaling import lookup
 from reelwords.sources.folders import Scratch, materialize
 
@@ -45,13 +46,15 @@ def copied_runs(docs: DataFrame, min_lines: int = 1, max_block: int = MAX_BLOCK_
 
 
 def _delete_runs(text: str, runs: Iterable[dict], min_chars: int) -> tuple[str, list[tuple[int, int]], int]:
-    """The text without its maximal runs that are long enough, those runs, and the number of lines that went."""
+    """The text without its maximal runs that have a word and are long enough, those runs, and how many lines went."""
     lines = text.split("\n")
     chars_before = list(accumulate((len(line.strip()) for line in lines), initial=0))
+    worded_before = list(accumulate((WORD.search(line) is not None for line in lines), initial=0))
     kept, removed, done = [], [], 0
     for run in sorted(runs, key=lambda run: (run["pos"], -run["run"])):
         start, end = run["pos"], run["pos"] + run["run"]
-        if end > done and chars_before[end] - chars_before[start] >= min_chars:
+        has_word = worded_before[end] > worded_before[start]
+        if end > done and has_word and chars_before[end] - chars_before[start] >= min_chars:
             kept += lines[done:start]
             removed.append((start, end - start))
             done = end
@@ -60,15 +63,15 @@ def _delete_runs(text: str, runs: Iterable[dict], min_chars: int) -> tuple[str,
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, min_chars: int = 40, max_block: int = MAX_BLOCK_SUFFIXES
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 0, max_block: int = MAX_BLOCK_SUFFIXES
 ) -> DataFrame:
     """Delete each maximal run of lines that also starts earlier, by ``doc_id`` and line; the first copy stays.
 
-    A run needs ``min_lines`` lines and, without the white space around them, ``min_chars`` characters. So a
-    blank line or a lone brace goes only as part of a longer repeat. Lines end at line feeds and must be exactly
-    equal, and runs are judged on the input.
+    A run needs a letter or digit, so a blank line or a lone brace goes only as part of a repeat that has one. By
+    default it may be of any length; a caller can ask for ``min_lines`` lines and, without the white space around
+    them, ``min_chars`` characters. Lines end at line feeds and must be exactly equal, and runs are judged on the input.
 
-    Every row is returned with its columns. ``text`` is what remains: empty for a later copy of a whole text, and
+    Every row is returned with its columns. ``text`` is what remains: empty if the whole text is such a run, and
     null if it was null. ``removed_runs`` lists each run's ``first_line`` from 0 and ``n_lines``, and
     ``n_removed_lines`` counts the lines in them. Rows that repeat id and text are one document, not copies of each
     other. Different texts with one id are ordered by their hash, and null ids come last.

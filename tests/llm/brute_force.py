@@ -61,13 +61,13 @@ def longest_earlier_runs(sequences):
         yield runs
 
 
-def without_repeated_lines(texts, min_lines, min_chars):
+def without_repeated_lines(texts):
     """What remains of each text, given in corpus order."""
     split = [(text or "").split("\n") for text in texts]
     for text, lines, runs in zip(texts, split, longest_earlier_runs(split)):
         gone = set()
         for start, run in enumerate(runs):
-            if run >= min_lines and sum(len(line.strip()) for line in lines[start : start + run]) >= min_chars:
+            if any(char.isalnum() for line in lines[start : start + run] for char in line):
                 gone.update(range(start, start + run))
         yield text and "\n".join(line for number, line in enumerate(lines) if number not in gone)
 

@@ -53,7 +53,7 @@ def test_runs_are_exact_across_small_blocks_of_the_suffix_array(spark, no_broadc
 @runs(queries.deduplicated_lines)
 def test_remaining_texts_equal_brute_force(result, data_dir):
     rows = sorted(stored_rows(data_dir, "documents"), key=lambda row: row["doc_id"])
-    expected = brute_force.without_repeated_lines([row["text"] for row in rows], min_lines=1, min_chars=40)
+    expected = brute_force.without_repeated_lines([row["text"] for row in rows])
     assert column_by_id(result, "text") == {row["doc_id"]: text for row, text in zip(rows, expected)}
     assert sum(result["n_removed_lines"].to_pylist()) > 100
 
@@ -86,6 +86,20 @@ def test_odd_rows_and_short_lines(spark):
     assert kept_clashing_columns(result)
 
 
+def test_short_repeats_go_unless_they_are_blank_or_punctuation(spark):
+    texts_and_remains = [
+        ("one\nRead more.\ntwo\n\n_ }\nthree\n7\nfour\n完",) * 2,
+        ("five\nRead more.\nsix\nRead more.\nseven", "five\nsix\nseven"),
+        ("eight\n完\nnine\n7", "eight\nnine"),
+        ("ten\n\n_ }\neleven",) * 2,
+        ("Hi", "Hi"),
+        ("Hi", ""),
+    ]
+    texts, remains = zip(*texts_and_remains)
+    result = remove_repeated_lines(documents(spark, list(enumerate(texts)))).select("doc_id", "text")
+    assert_same_rows(result, list(enumerate(remains)))
+
+
 def test_a_run_needs_the_least_number_of_lines(spark):
     docs = documents(spark, [(1, "a\nb\nc"), (2, "b\nx\na\nb")])
     result = remove_repeated_lines(docs, min_lines=2, min_chars=0).select("doc_id", "text")

@@ -38,6 +38,12 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
     assert all(row.n_chars == len(row.text) for row in sequence)
 
 
+def test_the_line_stage_deletes_a_short_footer(spark, folder):
+    docs = documents(spark, [(1, "one\nRead more.\ntwo"), (2, "three\nRead more.\nfour")])
+    edited = corpus_pipeline.delete_repeated_lines(spark, docs, folder).collect()
+    assert sorted(row[:2] for row in edited) == [(1, "one\nRead more.\ntwo"), (2, "three\nfour")]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_passes_columns_through_and_takes_odd_rows_or_none(spark, folder, name, stage):
     rows = [*[CLEAN[0]] * 2, (None, prose(3, 50_000), "en"), (1, None), (2, "")]
