@@ -3,7 +3,8 @@
 Item lengths are rounded down to a ladder of window sizes, so a document is fingerprinted at a few sizes instead
 of at every length. All windows of an item at its size are indexed, and a document's windows start just often
 enough that every copy of the item holds one. Each fingerprint within the radius proposes an alignment, at which
-the whole item is compared exactly with as many words of the document.
+the whole item is compared exactly with as many words of the document. An item shorter than a shingle must stand
+there whole, so it is looked up by a plain hash of its words instead.
 """
 
 from collections import defaultdict
@@ -152,8 +153,13 @@ class _ItemIndex:
     def __init__(self, items: Sequence[Row], rule: MatchRule) -> None:
         self.rule, self.targets = rule, [target for item in items for target in _targets(item, rule)]
         self.words, by_size = Words([target.text for target in self.targets]), defaultdict(list)
-        for target, n_words in enumerate(self.words.counts.tolist()):
-            by_size[window_size(n_words - _FEATURE_WORDS + 1)].append(target)
+        self.short, word_hashes = defaultdict(dict), self.words.hashes()
+        for target, (first, n_words) in enumerate(zip(self.words.first.tolist(), self.words.counts.tolist())):
+            if n_words < max(rule.shingle_words, _FEATURE_WORDS):
+                [whole] = gram_hashes(word_hashes[first : first + n_words], n_words).tolist()
+                self.short[n_words].setdefault(whole, []).append(target)
+            else:
+                by_size[window_size(n_words - _FEATURE_WORDS + 1)].append(target)
         self.starts = {size: _window_starts(self.words, np.array(own), size, 1) for size, own in by_size.items()}
         prints = window_fingerprints(self.words, self.starts)
         self.indexes = {size: HammingIndex(prints[size], rule.radius) for size in prints}
@@ -169,10 +175,24 @@ class _ItemIndex:
                 proposed.update(zip(text.tolist(), (place - target_place).tolist(), target.tolist()))
         return proposed
 
+    def _short_alignments(self, words: Words) -> set[tuple[int, int, int]]:
+        """Each text, word of it and short target such that the words from there on hash like the whole target."""
+        if not self.short:
+            return set()
+        word_hashes, proposed = words.hashes(), set()
+        for n_words, by_hash in self.short.items():
+            runs = gram_hashes(word_hashes, n_words)
+            starts = np.flatnonzero(np.isin(runs, np.fromiter(by_hash, np.uint64, len(by_hash))))
+            texts, places = words.locate(starts)
+            for text, place, run in zip(texts.tolist(), places.tolist(), runs[starts].tolist()):
+                if place + n_words <= words.counts[text]:
+                    proposed.update((text, place, target) for target in by_hash[run])
+        return proposed
+
     def matches(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, its best verified passage for each item: a whole copy before a line, then the closest."""
         words, best = Words(texts), [{} for _ in texts]
-        for text, start, number in sorted(self._alignments(words)):
+        for text, start, number in sorted(self._alignments(words) | self._short_alignments(words)):
             target = self.targets[number]
             so_far = best[text].get(target.item_id, ())[1:3]
             if so_far >= (target.is_whole, 1):
@@ -186,15 +206,16 @@ class _ItemIndex:
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct ``item_id`` and ``text`` that has shingles, with their ``weights``.
+    """Each distinct ``item_id`` and ``text`` that has words, with the ``weights`` of its shingles.
 
     A shingle weighs one over the number of times that the benchmark has it. So the instructions that many items
-    share count for little beside what an item asks.
+    share count for little beside what an item asks. An item with fewer words than a shingle is one shingle.
     """
 
     def list_shingles(texts: list[str]) -> list[list[tuple[int, str]]]:
         words = Words(texts)
-        return [list(enumerate(shingles(words.of_text(text), shingle_words))) for text in range(len(texts))]
+        lengths = words.counts.clip(1, shingle_words).tolist()
+        return [list(enumerate(shingles(words.of_text(text), length))) for text, length in enumerate(lengths)]
 
     listed = finding_function(list_shingles, "pos int, shingle string")(F.col("text"))
     items = benchmark.select("item_id", "text").distinct().withColumn("digest", F.md5("text"))
@@ -217,8 +238,9 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
     The columns are ``doc_id``, ``item_id``, whether the ``whole_item`` or only a line of it was copied, and the
     ``similarity``, ``start_word`` and ``n_words`` of the best passage, the first on a tie. Case and punctuation do
     not count. A word-for-word copy is always found; an edited one is if one of its windows stays within the radius.
+    An item with fewer words than a shingle, even a single common one, matches wherever all its words stand in a row.
 
-    Null texts, and items with fewer words than a shingle, match nothing. Repeated items count once, repeated
+    Null texts, and items without a letter or digit, match nothing. Repeated items count once, repeated
     documents are each reported, and null ids stay null. The corpus is scanned once per block and never shuffled.
     """
     found = [materialize(docs.select("doc_id", F.inline(find(F.col("text"))))) for find in _matchers(benchmark, rule)]

@@ -65,6 +65,25 @@ def test_exact_copies_of_every_length_are_found_at_every_offset(spark):
     assert_same_rows(leaks, [(100 * key + lead, key, True, 1.0, lead, key) for key, _ in items for lead in range(9)])
 
 
+def test_an_item_shorter_than_a_shingle_is_found_where_it_stands_whole(spark):
+    items = [(length, prose(length, length)) for length in range(1, 5)]
+    copies = [(10 * key + lead, f"{prose(9, lead)} {text.upper()}!") for key, text in items for lead in range(3)]
+    words = items[-1][1].split()
+    misses = [words[:3], words[3:], words[::-1], [*words[:2], "x", *words[2:]], [f"{items[0][1]}s"]]
+    clean = [(100 + key, " ".join(miss)) for key, miss in enumerate(misses)]
+    docs, asked = documents(spark, copies + clean), benchmark(spark, [*items, (5, "?!")])
+    expected = [(10 * key + lead, key, True, 1.0, lead, key) for key, _ in items for lead in range(3)]
+    assert_same_rows(find_benchmark_leaks(docs, asked), expected)
+    assert_same_rows(drop_contaminated(docs, asked).select("doc_id", "text"), clean)
+
+
+def test_a_question_of_few_clauses_without_spaces_is_found_for_each_item_that_asks_it(spark):
+    # The question is made up for this test.
+    question = "小明有五个苹果，送给朋友两个，还剩下几个？"
+    docs, items = documents(spark, [(1, f"题目：{question}三个。")]), benchmark(spark, [(1, question), (2, question)])
+    assert_same_rows(find_benchmark_leaks(docs, items), [(1, key, True, 1.0, 1, 3) for key in (1, 2)])
+
+
 def test_edited_copies_are_found_and_mere_overlaps_are_not(spark):
     words = prose(1, 80).split()
     changes = [(["x"], 1), (["x"], 0), ([], 1)]
@@ -90,10 +109,10 @@ def test_leaks_are_the_documents_that_contain_an_item(result, medium_dir):
 def test_odd_rows(spark):
     item = "Die Straße ist lang, sagte sie gestern."
     items = benchmark(spark, [(1, item), (1, item), (None, prose(1, 20)), (2, None), (3, ""), (4, "too short")])
-    clean = [(1, None), (2, ""), (3, "too short"), (4, "shares only its id"), (None, "clean")]
+    clean = [(1, None), (2, ""), (3, "too long"), (4, "shares only its id"), (None, "clean")]
     leaking = [*[(4, item.upper().replace(" ", "!\n"))] * 2, (None, f"{prose(2, 80_000)} {prose(1, 20)}")]
-    docs = with_clashing_columns(documents(spark, clean + leaking))
-    expected = [*[(4, 1, True, 1.0, 0, 7)] * 2, (None, None, True, 1.0, 80_000, 20)]
+    docs = with_clashing_columns(documents(spark, [*clean, *leaking, (3, "too short")]))
+    expected = [*[(4, 1, True, 1.0, 0, 7)] * 2, (None, None, True, 1.0, 80_000, 20), (3, 4, True, 1.0, 0, 2)]
     assert_same_rows(find_benchmark_leaks(docs, items), expected)
     kept = drop_contaminated(docs, items).collect()
     assert_same_rows([row[:2] for row in kept], clean)
