@@ -3,31 +3,31 @@
 A token's probability is that of its class after the previous token's class, times that of the token within its
 class. Both are smoothed by adding a half to every count, with one unknown word in each class.
 
-The vocabulary stays a table, however large. Its commonest words go to every task, which takes the hot keys out of
-the join that looks up all other tokens.
+Texts are tokenized once to fit and once to score; see ``token_blocks``. The vocabulary stays a table, however
+large: blocks ask it for their distinct words. Only a small one goes to every task instead.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwords.llm.arrays import offsets_of, unfold
+from reelwords.llm.arrays import offsets_of
 from reelwords.llm.exchange import Clustering, cluster_words
-from reelwords.llm.frames import binary_column, flat_bytes, map_chunks, numbers, text_or_empty
-from reelwords.llm.tokens import END, TOKEN_CHUNK_BYTES, endings, is_short, places_in, tokenize
-from reelwords.scaling import lookup
-from reelwords.sources.folders import Scratch, materialize
+from reelwords.llm.frames import binary_column, flat_bytes, numbers, text_or_empty
+from reelwords.llm.token_blocks import Block, TokenBlocks, block_tokens, block_words, each_block, open_pieces
+from reelwords.llm.tokens import END, endings, is_short, places_in
+from reelwords.sources.folders import LARGE_ROWS, Scratch, materialize
 
 BROADCAST_WORDS = 250_000
 
 _HALF = 0.5
 _ENCODED = "doc_id bigint, classes binary, n_known bigint, log_counts double"
+_ASKED = pa.schema({"word": pa.string(), "pool": pa.uint16()})
+_ANSWER = np.dtype([("n", "<i8"), ("word_class", "u1")])
 
 
 @dataclass(frozen=True)
@@ -53,82 +53,56 @@ class ClassModel:
         return np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / sizes)
 
 
-def _pool_classes(words: pa.Array, ending_classes: np.ndarray) -> np.ndarray:
-    return np.where(places_in(words, pa.array([END])) == 0, np.uint8(0), ending_classes[endings(words)])
-
-
-def _encode_chunk(rows: pa.RecordBatch, listed: pa.Table, ending_classes: np.ndarray, ask_rest: bool) -> dict:
-    """Encode texts as if all words but the ``listed`` were unknown, and note those for a later lookup."""
-    words, tokens, sizes = tokenize(rows["text"])
-    places = places_in(words, listed["word"].combine_chunks())
-    counts, classes = (np.append(values, 0)[places] for values in numbers(listed, "n", "word_class"))
-    classes = np.where(places >= 0, classes, _pool_classes(words, ending_classes)).astype(np.uint8)
-    offsets = offsets_of(sizes)
-    asked = np.flatnonzero((places < 0)[tokens] & ask_rest)
-    first_asked = np.searchsorted(asked, offsets)
-    positions = (asked - np.repeat(offsets[:-1], np.diff(first_asked))).astype(np.int32)
-    rest = pa.StructArray.from_arrays([positions, words.take(tokens[asked])], ["pos", "word"])
-    return {
-        "doc_id": rows["doc_id"],
-        "classes": binary_column(classes[tokens], sizes),
-        "n_known": np.add.reduceat((counts > 0)[tokens], offsets[:-1], dtype=np.int64),
-        "log_counts": np.add.reduceat(np.log10(counts + _HALF)[tokens], offsets[:-1]),
-        "rest": pa.ListArray.from_arrays(first_asked, rest),
-    }
-
-
-def _patch_classes(sequences: pa.Array, patches: pa.Array) -> pa.Array:
-    """Write patches, each a position above a byte for the class, into class sequences."""
-    classes, sizes = flat_bytes(sequences)
-    owner, entries = unfold(patches.value_lengths().fill_null(0).to_numpy())[0], patches.flatten().to_numpy()
-    patched = classes.copy()
-    patched[offsets_of(sizes)[owner] + (entries >> 8)] = entries & 0xFF
-    return binary_column(patched, sizes)
-
-
-def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` of the commonest short words. A histogram of the counts finds them without a sort."""
-    short = vocabulary.where(is_short()).withColumn("level", F.floor(4 * F.log2("n")))
-    histogram = sorted(short.groupBy("level").count().collect(), reverse=True)
-    totals = accumulate(n_words for _, n_words in histogram)
-    levels = [level for (level, _), total in zip(histogram, totals) if total <= limit]
-    return short.where(F.col("level") >= min(levels, default=math.inf)).drop("level").toArrow().combine_chunks()
+def _look_up(words: pa.Table | pa.RecordBatch, known: pa.Table, ending_classes: np.ndarray) -> np.ndarray:
+    """The ``_ANSWER`` for each word. One that is not ``known`` has the class of its pool."""
+    places, answers = places_in(words["word"], known["word"].combine_chunks()), np.empty(len(words), _ANSWER)
+    answers["n"], classes = (np.append(values, 0)[places] for values in numbers(known, "n", "word_class"))
+    answers["word_class"] = np.where(places >= 0, classes, np.append(ending_classes, 0)[words["pool"].to_numpy()])
+    return answers
+
+
+def _encode_block(block: Block, answers: np.ndarray) -> pa.RecordBatch:
+    """Encode the texts of a block, given the ``_ANSWER`` for each of its words."""
+    tokens, sizes = block_tokens(block).astype(np.intp), block["sizes"].values.to_numpy()
+    starts = offsets_of(sizes)[:-1]
+    return pa.record_batch(
+        {
+            "doc_id": block["doc_ids"].values,
+            "classes": binary_column(answers["word_class"].take(tokens), sizes),
+            "n_known": np.add.reduceat((answers["n"] > 0).take(tokens), starts, dtype=np.int64),
+            "log_counts": np.add.reduceat(np.log10(answers["n"] + _HALF).take(tokens), starts),
+        }
+    )
 
 
 def _encode(
-    docs: DataFrame, vocabulary: DataFrame, ending_classes: np.ndarray, broadcast_words: int, scratch: Scratch
+    blocks: TokenBlocks, vocabulary: DataFrame, ending_classes: np.ndarray, broadcast_words: int, scratch: Scratch
 ) -> DataFrame:
     """Each row's ``classes``, a byte per token, its ``n_known`` tokens and the sum of their smoothed ``log_counts``."""
-    listed = _commonest(vocabulary, broadcast_words)
-    has_rest = vocabulary.count() > len(listed)
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    schema = f"{_ENCODED}, rest array<struct<pos: int, word: string>>"
-    encoded = map_chunks(
-        texts, lambda rows: _encode_chunk(rows, listed, ending_classes, has_rest), schema, TOKEN_CHUNK_BYTES
-    )
-    if not has_rest:
-        return encoded.drop("rest")
-    # Storing the rows fixes their numbers.
-    encoded = scratch.store(encoded.withColumn("row", F.monotonically_increasing_id()))
-    # An unknown or very long word may still be hot. Such words are listed by their hash, whose size is bounded.
-    sides = (encoded.select("row", F.inline("rest")), vocabulary)
-    asked, known = (side.withColumn("hash", F.hash("word")) for side in sides)
-    answers = lookup(asked, known, "hash", also_on=["word"]).groupBy("row")
-    answers = answers.agg(
-        F.collect_list(F.col("pos").cast("bigint") * 256 + F.col("word_class")).alias("patches"),
-        F.sum(F.log10(F.col("n") / _HALF + 1)).alias("gain"),
-    )
-    return encoded.join(scratch.store(answers), "row", "left").select(
-        "doc_id",
-        F.arrow_udf(_patch_classes, "binary")("classes", "patches").alias("classes"),
-        (F.col("n_known") + F.coalesce(F.array_size("patches"), F.lit(0))).alias("n_known"),
-        (F.col("log_counts") + F.coalesce("gain", F.lit(0.0))).alias("log_counts"),
-    )
+    if vocabulary.count() <= broadcast_words and vocabulary.where(~is_short()).isEmpty():
+        listed = vocabulary.toArrow().combine_chunks()
+
+        def encode_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in each_block(batches):
+                yield _encode_block(block, _look_up(block_words(block), listed, ending_classes))
 
+        return blocks.rows.mapInArrow(encode_listed, _ENCODED)
 
-def _count_words(rows: pa.RecordBatch) -> dict:
-    words, tokens, _ = tokenize(rows["text"])
-    return {"word": words, "n": np.bincount(tokens)}
+    def answer(pieces: pa.Table, known: pa.Table) -> pa.Table:
+        words = open_pieces(pieces, _ASKED)
+        sizes = np.array([len(piece) for piece in words["word"].chunks], np.int64) * _ANSWER.itemsize
+        answers = binary_column(_look_up(words, known, ending_classes).view(np.uint8), sizes)
+        return pieces.select(["block", "bucket"]).append_column("answers", answers)
+
+    def encode_answered(block: pa.Table, pieces: pa.Table) -> pa.Table:
+        answers = flat_bytes(pieces.sort_by("bucket")["answers"].combine_chunks())[0].view(_ANSWER)
+        return pa.table(_encode_block(next(each_block(block.to_batches())), answers))
+
+    asked = blocks.pieces(lambda block: block_words(block).select(_ASKED.names))
+    by_bucket = asked.groupBy("bucket").cogroup(blocks.in_buckets(vocabulary).groupBy("bucket"))
+    answered = scratch.store(by_bucket.applyInArrow(answer, "block bigint, bucket bigint, answers binary"), LARGE_ROWS)
+    by_block = blocks.rows.drop("words").groupBy("block").cogroup(answered.groupBy("block"))
+    return by_block.applyInArrow(encode_answered, _ENCODED)
 
 
 def _steps(sequences: pa.Array, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,20 +133,21 @@ def fit_class_model(
     Repeated rows count again, and a null text is just an end. With no rows, all words are unknown.
     ``broadcast_words`` bounds what is sent to every task; it does not change the model.
     """
-    texts = docs.select(F.lit(0).alias("doc_id"), text_or_empty().alias("text"))
+    texts = docs.select(F.lit(0).cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
+    is_pooled = (F.col("n") < settings.min_count) & (F.col("word") != END)
     with Scratch() as scratch:
-        partial = map_chunks(texts, _count_words, "word string, n bigint", TOKEN_CHUNK_BYTES)
-        counts = scratch.store(partial.groupBy("word").agg(F.sum("n").alias("n")))
-        clustered, ending_classes = cluster_words(texts, counts, settings)
-        clustered = scratch.store(counts.join(clustered, "word"))
+        blocks = TokenBlocks.store(texts, scratch)
+        counts = scratch.store(blocks.word_counts())
+        clustered, ending_classes = cluster_words(blocks, counts, settings)
+        clustered = scratch.store(counts.where(~is_pooled).join(clustered, "word"))
 
         @F.arrow_udf("int")
         def pool_class(words: pa.Array) -> pa.Array:
             return pa.array(ending_classes[endings(words)], pa.int32())
 
-        pooled = counts.where((F.col("n") < settings.min_count) & (F.col("word") != END))
+        pooled = counts.where(is_pooled)
         vocabulary = materialize(clustered.unionByName(pooled.withColumn("word_class", pool_class("word"))))
-        encoded = scratch.store(_encode(texts, clustered, ending_classes, broadcast_words, scratch))
+        encoded = scratch.store(_encode(blocks, clustered, ending_classes, broadcast_words, scratch))
         transitions = _count_transitions(encoded, settings.n_classes)
     sizes = dict(vocabulary.groupBy("word_class").count().collect())
     words_per_class = np.array([sizes.get(number, 0) for number in range(settings.n_classes)])
@@ -193,8 +168,10 @@ def score_documents(docs: DataFrame, model: ClassModel, broadcast_words: int = B
         cells, sizes = _steps(sequences, n_classes)
         return pa.array(np.add.reduceat(step_scores[cells], offsets_of(sizes)[:-1]))
 
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     with Scratch() as scratch:
-        encoded = materialize(_encode(docs, model.vocabulary, model.ending_classes, broadcast_words, scratch))
+        blocks = TokenBlocks.store(texts, scratch)
+        encoded = materialize(_encode(blocks, model.vocabulary, model.ending_classes, broadcast_words, scratch))
     n_tokens = F.length("classes").cast("bigint")
     smoothed_total = model.n_tokens + _HALF * (int(model.words_per_class.sum()) + 1)
     scored = encoded.select(

@@ -11,34 +11,36 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.llm.arrays import offsets_of
-from reelwords.llm.frames import binary_column, flat_bytes, map_chunks, text_chunks
-from reelwords.llm.tokens import END, N_ENDINGS, TOKEN_CHUNK_BYTES, endings, is_short, places_in, tokenize
+from reelwords.llm.frames import binary_column, flat_bytes
+from reelwords.llm.token_blocks import Block, TokenBlocks, block_tokens, block_words, each_block, open_pieces
+from reelwords.llm.tokens import END, N_ENDINGS, is_short, places_in
 from reelwords.sources.tables import literal_table
 
 _MAX_SWEEPS = 10
 _MIN_GAIN = 1e-6
+_NEIGHBOURS = pa.schema({"word": pa.string(), "neighbours": pa.binary()})
+_MOVED_ROWS = 10_000
 
 
-def _units(words: pa.Array, core: pa.Array) -> np.ndarray:
-    places = places_in(words, core)
-    return np.where(places >= 0, places, len(core) + endings(words))
+def _units(words: pa.RecordBatch, core: pa.Array) -> np.ndarray:
+    places = places_in(words["word"], core)
+    return np.where(places >= 0, places, len(core) + words["pool"].to_numpy().astype(np.int64))
 
 
-def _unit_bigrams(texts: DataFrame, core: pa.Array) -> np.ndarray:
+def _unit_bigrams(blocks: TokenBlocks, core: pa.Array) -> np.ndarray:
     """How often each unit follows each other. A text's first token follows an ``END``."""
     n_units = len(core) + N_ENDINGS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrix = np.zeros(n_units * n_units, np.int64)
-        for batch in batches:
-            for chunk in text_chunks(batch["text"], TOKEN_CHUNK_BYTES):
-                words, tokens, _ = tokenize(batch["text"][chunk])
-                units = _units(words, core)[tokens]
-                np.add.at(matrix, np.roll(units, 1) * n_units + units, 1)
+        for block in each_block(batches):
+            units = _units(block_words(block), core).take(block_tokens(block))
+            np.add.at(matrix, np.roll(units, 1) * n_units + units, 1)
         cells = np.flatnonzero(matrix)
         rows, sizes = np.unique(cells // n_units, return_counts=True)
         lists = (pa.ListArray.from_arrays(offsets_of(sizes), values) for values in (cells % n_units, matrix[cells]))
@@ -50,7 +52,8 @@ def _unit_bigrams(texts: DataFrame, core: pa.Array) -> np.ndarray:
             np.add.at(row, batch["followers"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
         yield pa.record_batch({"unit": [key[0].as_py()], "counts": [row.tobytes()]})
 
-    partial = texts.mapInArrow(count, "unit bigint, followers array<bigint>, counts array<bigint>")
+    tokenized = blocks.rows.select("words", "tokens")
+    partial = tokenized.mapInArrow(count, "unit bigint, followers array<bigint>, counts array<bigint>")
     bigrams = np.zeros((n_units, n_units))
     for unit, counts in partial.groupBy("unit").applyInArrow(add_up, "unit bigint, counts binary").collect():
         bigrams[unit] = np.frombuffer(counts, np.int64)
@@ -110,16 +113,16 @@ def _insertion_gains(joint: np.ndarray, left: np.ndarray, right: np.ndarray, loo
     return gains - 2 * (_x_log_x(sizes + right.sum() + loops) - _x_log_x(sizes))
 
 
-def _neighbours(rows: pa.RecordBatch, core: pa.Array, unit_classes: np.ndarray) -> dict:
-    """Each word outside the core with the classes before and after each of its occurrences, a byte each."""
-    words, tokens, _ = tokenize(rows["text"])
+def _neighbours(block: Block, core: pa.Array, unit_classes: np.ndarray) -> pa.RecordBatch:
+    """Each word with the classes before and after each of its occurrences, a byte each; none for those of the core."""
+    words, tokens = block_words(block), block_tokens(block)
     units = _units(words, core)
-    classes, is_pooled = unit_classes[units][tokens], units >= len(core)
-    places = np.flatnonzero(is_pooled[tokens])
-    places = places[np.argsort(tokens[places])]
-    pairs = np.stack([classes[places - 1], classes[places + 1]], axis=1)
-    sizes = 2 * np.bincount(tokens[places], minlength=len(words))[is_pooled]
-    return {"word": words.filter(is_pooled), "neighbours": binary_column(pairs.ravel(), sizes)}
+    classes, is_pooled = unit_classes[units].take(tokens), units >= len(core)
+    places = np.flatnonzero(is_pooled.take(tokens))
+    pairs = classes[places - 1] | classes[places + 1].astype(np.uint16) << 8
+    by_word = np.sort(tokens[places].astype(np.int64) << 16 | pairs).astype("<u2")
+    sizes = np.where(is_pooled, 2 * words["n"].to_numpy(), 0)
+    return pa.record_batch([words["word"], binary_column(by_word.view(np.uint8), sizes)], schema=_NEIGHBOURS)
 
 
 def _move_words(batches: Iterator[pa.RecordBatch], affinity: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
@@ -148,6 +151,16 @@ def _move_words(batches: Iterator[pa.RecordBatch], affinity: np.ndarray, min_cou
     yield decide(open_word, open_counts)
 
 
+def _move_bucket(pieces: pa.Table, affinity: np.ndarray, min_count: int) -> pa.Table:
+    """``_move_words`` for the ``_neighbours`` that all blocks have for one bucket of words."""
+    seen = open_pieces(pieces, _NEIGHBOURS).combine_chunks().to_batches()[0]
+    words, sizes = seen["word"].dictionary_encode().indices.to_numpy(), pc.binary_length(seen["neighbours"]).to_numpy()
+    rows = np.flatnonzero((np.bincount(words, sizes) >= 2 * min_count)[words] & (sizes > 0))
+    rows = rows[np.argsort(words[rows])]
+    batches = (seen.take(rows[start : start + _MOVED_ROWS]) for start in range(0, len(rows), _MOVED_ROWS))
+    return pa.Table.from_batches(_move_words(batches, affinity, min_count))
+
+
 @dataclass(frozen=True)
 class Clustering:
     """How many classes there are, how many words are units, and the count at which a word leaves its pool."""
@@ -161,23 +174,20 @@ class Clustering:
             raise ValueError("n_classes must be between 2 and 256")
 
 
-def cluster_words(texts: DataFrame, counts: DataFrame, settings: Clustering) -> tuple[DataFrame, np.ndarray]:
+def cluster_words(blocks: TokenBlocks, counts: DataFrame, settings: Clustering) -> tuple[DataFrame, np.ndarray]:
     """The ``word_class`` of ``END`` and of each frequent ``word``, and the class of each pool of endings.
 
-    ``counts`` has each ``word`` of the texts with its count ``n``.
+    ``counts`` has each ``word`` of the blocks with its count ``n``.
     """
     frequent = counts.where((F.col("n") >= settings.min_count) & (F.col("word") != END) & is_short())
     core = pa.array([END, *(row.word for row in frequent.orderBy(F.desc("n"), "word").take(settings.core_words))])
-    bigrams = _unit_bigrams(texts, core)
+    bigrams = _unit_bigrams(blocks, core)
     classes = exchange(bigrams, settings.n_classes).astype(np.uint8)
     joint = class_bigrams(bigrams, classes, settings.n_classes) + 0.5
     affinity = np.log(joint * joint.sum() / np.outer(joint.sum(axis=1), joint.sum(axis=0)))
 
     schema, min_count = "word string, word_class int", settings.min_count
-    seen = map_chunks(
-        texts, lambda rows: _neighbours(rows, core, classes), "word string, neighbours binary", TOKEN_CHUNK_BYTES
-    )
-    together = seen.repartition("word").sortWithinPartitions(F.xxhash64("word"), "word")
-    moved = together.mapInArrow(lambda batches: _move_words(batches, affinity, min_count), schema)
-    exchanged = literal_table(texts.sparkSession, zip(core.to_pylist(), classes.tolist()), schema)
+    seen = blocks.pieces(lambda block: _neighbours(block, core, classes), "tokens")
+    moved = seen.groupBy("bucket").applyInArrow(lambda pieces: _move_bucket(pieces, affinity, min_count), schema)
+    exchanged = literal_table(counts.sparkSession, zip(core.to_pylist(), classes.tolist()), schema)
     return exchanged.unionByName(moved), classes[len(core) :]

@@ -4,7 +4,7 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,14 @@ logger = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Parquet settings that keep row groups small although a row may take megabytes.
+LARGE_ROWS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that file system names it."""
@@ -152,9 +160,9 @@ def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
-def _store(frame: DataFrame, folder: str) -> DataFrame:
+def _store(frame: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
     with _freeing_shuffle_files(frame.sparkSession):
-        frame.write.parquet(f"{folder}/rows")
+        frame.write.options(**(options or {})).parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
@@ -172,10 +180,10 @@ class Scratch(AbstractContextManager):
     def __init__(self) -> None:
         self._folders: dict[DataFrame, str] = {}
 
-    def store(self, frame: DataFrame) -> DataFrame:
-        """``materialize`` the frame until it is released."""
+    def store(self, frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """``materialize`` the frame until it is released. ``options`` go to the Parquet writer."""
         folder = scratch_folder(frame.sparkSession, "table")
-        table = _store(frame, folder)
+        table = _store(frame, folder, options)
         self._folders[table] = folder
         return table
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelwords.llm import queries
 from reelwords.llm.class_model import fit_class_model, score_documents
@@ -84,6 +85,21 @@ def test_a_hot_unlisted_word_scores_the_same_through_the_salted_join(spark, mode
     assert_same_rows(score_documents(docs, model, broadcast_words=0), score_documents(docs, model).collect())
 
 
+def test_fitting_reads_each_text_once_and_gives_the_same_model_however_texts_are_split(spark, model):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(texts: pa.Array) -> pa.Array:
+        reads.add(len(texts))
+        return texts
+
+    docs = documents(spark, TRAINING).repartition(7).withColumn("text", counted("text"))
+    again = fit_class_model(docs, Clustering(n_classes=8, core_words=20, min_count=5))
+    assert reads.value == len(TRAINING)
+    assert_same_rows(again.vocabulary, model.vocabulary)
+    assert np.array_equal(again.transition_counts, model.transition_counts)
+
+
 def test_word_order_matters(spark, model):
     text = sentences(77, 20)
     docs = documents(spark, [(1, text), (2, " ".join(reversed(text.split())))])
