@@ -5,6 +5,7 @@ letter: fine for a table of pairs, too slow for every word against thousands of
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -13,6 +14,8 @@ from reelwords.functions.distance import Distance
 # Words meet centres in tiles that fit the processor's cache, however many there are of either.
 _TILE_LETTERS = 4_096
 _TILE_CENTERS = 1_024
+# The halving distance is 0 to most very short centres, so a small first tile tends to settle most words.
+_FIRST_HALVING_TILE = 64
 _NO_LETTER = -1
 
 
@@ -85,7 +88,7 @@ def _slide(words: np.ndarray, centers: Spellings, n_offsets: np.ndarray) -> Iter
         yield active, np.minimum(lengths, length) - matches
 
 
-def _halving_distances(words: np.ndarray, centers: Spellings) -> np.ndarray:
+def _stepwise_halving_distances(words: np.ndarray, centers: Spellings) -> np.ndarray:
     gaps = np.abs(centers.lengths - words.shape[1])
     divisors = np.where(gaps == 0, 1, 2)
     running = np.zeros((len(words), len(gaps)), dtype=np.int64)
@@ -94,6 +97,37 @@ def _halving_distances(words: np.ndarray, centers: Spellings) -> np.ndarray:
     return running
 
 
+def _halving_distances(words: np.ndarray, centers: Spellings) -> np.ndarray:
+    """The halving distance from each of some equally long words (rows) to each centre (columns).
+
+    Halving and rounding down at every offset equals weighing each offset twice as much as the one before it,
+    and rounding down once. So the weight of all matches of a letter at a position is one lookup.
+    """
+    length, k = words.shape[1], len(centers.lengths)
+    gaps = np.abs(centers.lengths - length)
+    n_offsets = np.maximum(gaps, 1)
+    largest = length << int(n_offsets.max())
+    if largest > np.iinfo(np.int64).max:
+        return _stepwise_halving_distances(words, centers)
+    compared = np.minimum(centers.lengths, length) * ((1 << n_offsets) - 1)
+    differing = np.tile(compared.astype(np.min_scalar_type(largest)), (len(words), 1))
+
+    owners = np.repeat(np.arange(k), n_offsets)
+    offsets = np.arange(len(owners)) - (np.cumsum(n_offsets) - n_offsets)[owners]
+    starts, lengths, weights = centers.starts[owners], centers.lengths[owners], (1 << offsets).astype(differing.dtype)
+    shifts = np.sign(lengths - length) * offsets
+    for position, column in enumerate(words.T):
+        alphabet, letters = np.unique(column, return_inverse=True)
+        places = position + shifts
+        facing = centers.letters.take(starts + places, mode="clip")
+        found = np.searchsorted(alphabet, facing)
+        hits = (places >= 0) & (places < lengths) & (alphabet.take(found, mode="clip") == facing)
+        matched = np.zeros(len(alphabet) * k, differing.dtype)
+        np.add.at(matched, found[hits] * k + owners[hits], weights[hits])
+        differing -= matched.reshape(-1, k).take(letters, axis=0)
+    return differing >> gaps.astype(differing.dtype)
+
+
 def _best_padded_distances(words: np.ndarray, centers: Spellings) -> np.ndarray:
     gaps = np.abs(centers.lengths - words.shape[1])
     least = np.full((len(words), len(gaps)), words.shape[1], dtype=np.int64)
@@ -112,13 +146,17 @@ _DISTANCE_MATRICES = {
 def nearest_centers(
     words: Sequence[str], centers: Sequence[str], method: Distance
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the index of its nearest centre (the first on a tie) and the distance to it."""
+    """For each word, the index of its nearest centre (the first on a tie) and the distance to it.
+
+    No later centre can beat a distance of 0, so a word that has reached it meets no further tile.
+    """
     nearest = np.zeros(len(words), dtype=np.int64)
     distances = np.full(len(words), np.inf)
-    firsts = range(0, len(centers), _TILE_CENTERS)
-    center_tiles = [Spellings(centers[first : first + _TILE_CENTERS]) for first in firsts]
-    for rows, letters in Spellings(words).by_length(_TILE_LETTERS):
-        for first, tile in zip(firsts, center_tiles):
+    first_tile = min(_FIRST_HALVING_TILE, _TILE_CENTERS) if method == Distance.HALVING else _TILE_CENTERS
+    for first, stop in pairwise(sorted({0, *range(first_tile, len(centers), _TILE_CENTERS), len(centers)})):
+        tile, unsettled = Spellings(centers[first:stop]), np.flatnonzero(distances)
+        for alike, letters in Spellings([words[row] for row in unsettled.tolist()]).by_length(_TILE_LETTERS):
+            rows = unsettled[alike]
             matrix = _DISTANCE_MATRICES[method](letters, tile)
             winners = matrix.argmin(axis=1)
             least = matrix[np.arange(len(rows)), winners]

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from reelwords.functions.distance import Distance, word_distance
 from reelwords.functions.spelling import nearest_centers
 from reelwords.functions.stats import best, total, uniform_draw
-from reelwords.scaling import fill_cores, ranked_list, top_per_group
+from reelwords.scaling import fill_cores, ranked_list, shuffle_partitions, top_per_group
 from reelwords.sources.folders import materialize
 
 Centers = Mapping[int, str]
@@ -49,7 +49,9 @@ def _occurrence_tickets(vocabulary: DataFrame, k: int, seed: int) -> DataFrame:
     contenders = vocabulary.withColumn("taken", F.lit(0)).orderBy(gap, "word").limit(k)
     turns = F.sequence(F.lit(0), F.least("freq", F.lit(k)).cast("int") - 1)
     ticket = F.sum(gap).over(Window.partitionBy("word").orderBy("taken"))
-    return contenders.repartition("word").withColumn("taken", F.explode(turns)).select(ticket.alias("ticket"), "word")
+    # Without a number of tasks, adaptive execution would give these few rows and all their turns to one.
+    spread = contenders.repartition(shuffle_partitions(vocabulary.sparkSession), "word")
+    return spread.withColumn("taken", F.explode(turns)).select(ticket.alias("ticket"), "word")
 
 
 def collect_centers(centers: DataFrame) -> dict[int, str]:

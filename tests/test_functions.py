@@ -161,3 +161,25 @@ def test_deep_nesting_and_many_stray_tags_are_read_whole():
 
 def test_an_absurdly_long_numeric_entity_does_not_fail():
     assert page_text("a&#" + "9" * 5_000 + ";b") == "a\ufffdb"
+
+
+def test_words_at_distance_zero_meet_no_further_centers(monkeypatch):
+    measure, n_pairs = spelling._DISTANCE_MATRICES[Distance.HALVING], []
+
+    def counted(words, centers):
+        n_pairs.append(len(words) * len(centers.lengths))
+        return measure(words, centers)
+
+    monkeypatch.setitem(spelling._DISTANCE_MATRICES, Distance.HALVING, counted)
+    words, centers = [*(f"word{n}" for n in range(99)), "z"], [*["a"] * 3_000, "z"]
+    nearest, distances = nearest_centers(words, centers, Distance.HALVING)
+    assert nearest.tolist() == [0] * 99 + [3_000] and not distances.any()
+    assert sum(n_pairs) < len(words) * len(centers) / 20
+
+
+@pytest.mark.parametrize("gap", [0, 5, 6, 13, 14, 29, 30, 59, 60, 61, 200])
+def test_halving_distances_are_exact_for_any_gap_in_length(gap):
+    short, long = "abcabc", ("xabcxbcab" * 30)[: 6 + gap]
+    for word, center in ((short, long), (long, short)):
+        distances = nearest_centers([word], [center], Distance.HALVING)[1]
+        assert distances.tolist() == [brute_force.distance(word, center, "halving")]
