@@ -2,36 +2,173 @@
 
 Each taste is a distribution over all movies, and each user's history is drawn from one of them. The tastes are
 learned by tempered expectation-maximisation (Hofmann and Puzicha, "Latent class models for collaborative
-filtering", 1999), and a user gets the head of their taste's chart. A pass is two joins and two sums over the
-ratings, so the work is linear in them: no pairs of movies are formed, and no user is scored against all movies.
+filtering", 1999), and a user gets the head of their taste's chart. The work of a pass is linear in the ratings: no
+pairs of movies are formed, and no user is scored against all movies.
+
+Users are hashed to *blocks* and movies to *slabs*, and the ratings are packed once into a *tile* for each block and
+slab. In a pass a block gets one vector for each movie that its users have seen, and sends one back. What is known
+about a user never leaves the block's task.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwords.scaling import lookup, number_rows, shuffle_partitions, top_per_group
-from reelwords.sources.folders import Scratch, materialize
+from reelwords.functions.packing import pack_steps, unpack_steps
+from reelwords.scaling import in_bounded_tasks, lookup, number_rows
+from reelwords.sources.folders import LARGE_ROWS, Scratch, materialize
 
 # Extra viewers assumed for every movie, of all tastes alike, so that a small audience is weak evidence.
 _SHRINKAGE = 20
 # Histories count for less than they would if independent, which keeps users from settling on a taste too early.
 _TEMPERING = 0.5
-# How many places of a chart one row of a user's search covers.
-_CHART_PAGE = 10_000
+# Every further block costs another copy of the movies' vectors, so blocks are as large as a task can well hold.
+_LEAST_BLOCKS = 4
+_BLOCK_USERS = 2_000_000
+_BLOCK_RATINGS = 48_000_000
+_SLAB_MOVIES = 8_192
+_TILE_RATINGS = 250_000
+_LISTED_USERS = 20_000
+# Stands for a null id in arrays. As in a join, it matches nothing.
+_NO_ID = -(2**63)
+
+
+def _share(name: str, n_shares: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(n_shares)).cast("int")
+
+
+def _pack_tile(rows: pa.Table) -> pa.Table:
+    users, movies = rows["user_id"].to_numpy(), rows["movie_id"].to_numpy()
+    ids, sizes = np.unique(movies, return_counts=True)
+    return pa.table(
+        {
+            "block": rows["block"][:1],
+            "slab": rows["slab"][:1],
+            "movies": [pack_steps(ids)],
+            "audiences": [sizes.astype(float).tobytes()],
+            "users": [pack_steps(users[np.lexsort((users, movies))])],
+        }
+    )
+
+
+def _pack_roster(rows: pa.Table) -> pa.Table:
+    return pa.table({"block": rows["block"][:1], "roster": [pack_steps(np.sort(rows["user_id"].to_numpy()))]})
+
+
+@dataclass(frozen=True)
+class _Tiles:
+    """Who has seen what: ``rows`` of ``movies``, their ``audiences`` and ``users``, and each block's ``roster``.
+
+    No user has seen more movies than ``longest``.
+    """
+
+    rows: DataFrame
+    rosters: DataFrame
+    n_blocks: int
+    n_slabs: int
+    longest: int
+
+    @classmethod
+    def store(cls, ratings: DataFrame, scratch: Scratch) -> "_Tiles":
+        ids = (F.coalesce(F.col(name).cast("bigint"), F.lit(_NO_ID)).alias(name) for name in ("user_id", "movie_id"))
+        seen = ratings.select(*ids)
+        users = scratch.store(seen.groupBy("user_id").count())
+        n_users, n_ratings, longest = users.agg(F.count("*"), F.sum("count"), F.max("count")).fillna(0).first()
+        n_movies = seen.agg(F.approx_count_distinct("movie_id")).first()[0]
+        n_blocks = max(_LEAST_BLOCKS, math.ceil(n_users / _BLOCK_USERS), math.ceil(n_ratings / _BLOCK_RATINGS))
+        n_slabs = max(_LEAST_BLOCKS, math.ceil(max(n_movies / _SLAB_MOVIES, n_ratings / n_blocks / _TILE_RATINGS)))
+        placed = seen.withColumns({"block": _share("user_id", n_blocks), "slab": _share("movie_id", n_slabs)})
+        cells = in_bounded_tasks(placed, n_ratings, "block", "slab").distinct().groupBy("block", "slab")
+        tiles = cells.applyInArrow(_pack_tile, "block int, slab int, movies binary, audiences binary, users binary")
+        blocks = users.select("user_id", _share("user_id", n_blocks).alias("block")).groupBy("block")
+        rosters = blocks.applyInArrow(_pack_roster, "block int, roster binary")
+        return cls(scratch.store(tiles, LARGE_ROWS), scratch.store(rosters, LARGE_ROWS), n_blocks, n_slabs, longest)
+
+    def with_lifts(self, lifts: DataFrame, tastes: list[str], *more: DataFrame) -> DataFrame:
+        """A partition per block: its roster, each tile followed by its movies' ``lifts``, and any ``more`` rows."""
+
+        def pick(tiles: pa.Table, movies: pa.Table) -> pa.Table:
+            movies = movies.sort_by("movie_id")
+            ids = np.append(movies["movie_id"].to_numpy(), _NO_ID)
+            # The first row counts the movies, and the last column serves those that the model does not have.
+            vectors = np.pad([np.ones(len(movies)), *(movies[taste].to_numpy() for taste in tastes)], ((0, 0), (0, 1)))
+            picked = []
+            for wanted in (unpack_steps(cell, np.int64) for cell in tiles["movies"]):
+                found = np.searchsorted(ids[:-1], wanted)
+                picked.append(vectors.take(np.where((ids[found] == wanted) & (wanted != _NO_ID), found, -1), axis=1))
+            packed = pa.array([vectors.tobytes() for vectors in picked], pa.binary())
+            return tiles.select(["block", "slab"]).append_column("lifts", packed)
+
+        slabs = lifts.select(_share("movie_id", self.n_slabs).alias("slab"), "movie_id", *tastes).groupBy("slab")
+        asking = self.rows.select("block", "slab", "movies").groupBy("slab")
+        rows = asking.cogroup(slabs).applyInArrow(pick, "block int, slab int, lifts binary")
+        for others in (self.rosters, self.rows, *more):
+            rows = rows.unionByName(others, allowMissingColumns=True)
+        return rows.repartitionById(self.n_blocks, "block").sortWithinPartitions("slab", F.isnull("users"))
+
+
+class _Block:
+    """The users of one partition of ``_Tiles.with_lifts``.
+
+    ``fits`` has a column per user: their number of movies, and for each taste how much likelier than usual it
+    makes them, as a log. ``tiles`` has each slab's movies, their audiences, and the columns of those users.
+    """
+
+    def __init__(self, batches: Iterator[pa.RecordBatch], n_tastes: int) -> None:
+        self.roster, self.fits, self.tiles, self.charted = np.empty(0, np.int64), np.empty((1 + n_tastes, 0)), {}, {}
+        for row in (dict(zip(batch.schema.names, cells)) for batch in batches for cells in zip(*batch.columns)):
+            slab = row["slab"].as_py()
+            if row["roster"].is_valid:
+                self.roster = unpack_steps(row["roster"], np.int64)
+                self.fits = np.zeros((1 + n_tastes, len(self.roster)))
+            elif row["users"].is_valid:
+                users = np.searchsorted(self.roster, unpack_steps(row["users"], np.int64)).astype(np.int32)
+                audiences = np.frombuffer(row["audiences"].as_py()).astype(np.int32)
+                self.tiles[slab] = unpack_steps(row["movies"], np.int64), audiences, users
+            elif row["lifts"].is_valid:
+                _, audiences, users = self.tiles[slab]
+                users = users.astype(np.intp)
+                for fits, lifts in zip(self.fits, np.frombuffer(row["lifts"].as_py()).reshape(1 + n_tastes, -1)):
+                    np.add.at(fits, users, lifts.repeat(audiences))
+            else:
+                self.charted[slab] = [np.array(field) for field in row["charted"].values.flatten()]
+
+
+def _count_viewers(block: _Block) -> Iterator[pa.RecordBatch]:
+    """For the movies of each tile: their users, and the sum of those users' probabilities of having each taste."""
+    counted, shares = block.fits[0], block.fits[1:]
+    counted[:] = (counted > 0) & (block.roster != _NO_ID)
+    shares -= shares.max(axis=0)
+    shares *= _TEMPERING
+    np.exp(shares, out=shares)
+    shares /= shares.sum(axis=0)
+    shares *= counted
+    for slab, (movies, audiences, users) in block.tiles.items():
+        firsts, users = np.cumsum(audiences) - audiences, users.astype(np.intp)
+        sums = np.array([np.add.reduceat(weights.take(users), firsts) for weights in block.fits])
+        yield pa.record_batch({"slab": [slab], "movies": [pack_steps(movies)], "sums": [sums.tobytes()]})
 
 
-def _user_fits(seen: DataFrame, lifts: DataFrame, tastes: list[str]) -> DataFrame:
-    """Each user's number of movies, and for each taste how much likelier than usual it makes them, as a log."""
-    fits = (F.sum(taste).alias(taste) for taste in tastes)
-    return lookup(seen, lifts, "movie_id").groupBy("user_id").agg(F.count("*").alias("n_seen"), *fits)
+def _sum_by_movie(partial: DataFrame, names: list[str]) -> DataFrame:
+    """Add up the ``sums`` that the blocks have for their ``movies``, into a row per movie with columns ``names``."""
 
+    def add_up(tiles: pa.Table) -> pa.Table:
+        # A fixed order of addition gives movies with the same audience exactly the same sums.
+        tiles = tiles.sort_by("block")
+        listed = [unpack_steps(cell, np.int64) for cell in tiles["movies"]]
+        ids = np.unique(np.concatenate(listed))
+        totals = np.zeros((len(names), len(ids)))
+        for movies, sums in zip(listed, tiles["sums"]):
+            totals[:, np.searchsorted(ids, movies)] += np.frombuffer(sums.as_py()).reshape(len(names), -1)
+        return pa.table([ids, *totals], names=["movie_id", *names])
 
-def _memberships(fits: DataFrame, tastes: list[str]) -> DataFrame:
-    """The probability with which each user has each taste."""
-    leading = fits.withColumn("best", F.array_max(F.array(*tastes)))
-    odds = leading.selectExpr("user_id", *(f"exp({_TEMPERING}d * ({taste} - best)) AS {taste}" for taste in tastes))
-    summed = odds.withColumn("total", F.expr(" + ".join(tastes)))
-    return summed.selectExpr("user_id", *(f"{taste} / total AS {taste}" for taste in tastes))
+    schema = ", ".join(["movie_id bigint", *(f"{name} double" for name in names)])
+    return partial.select("block", "slab", "movies", "sums").groupBy("slab").applyInArrow(add_up, schema)
 
 
 def _lifts(viewers: DataFrame, tastes: list[str]) -> DataFrame:
@@ -45,34 +182,52 @@ def _lifts(viewers: DataFrame, tastes: list[str]) -> DataFrame:
     return viewers.selectExpr("movie_id", "audience", *lifts)
 
 
-def _learn_tastes(seen: DataFrame, tastes: list[str], passes: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The ``_lifts`` of all movies and the ``_user_fits`` of all users. Movies start out dealt by popularity."""
-    audiences = seen.groupBy("movie_id").agg(F.count("*").alias("audience"))
+def _learn_tastes(tiles: _Tiles, tastes: list[str], passes: int, scratch: Scratch) -> DataFrame:
+    """The ``_lifts`` of all movies. They start out dealt by popularity."""
+    audiences = scratch.store(_sum_by_movie(tiles.rows.withColumnRenamed("audiences", "sums"), ["audience"]))
     dealt = (f"double(place % {len(tastes)} = {number}) AS {taste}" for number, taste in enumerate(tastes))
     chart = number_rows(audiences, [F.desc("audience"), "movie_id"], "place")
     lifts = viewers = scratch.store(chart.selectExpr("movie_id", "audience", *dealt))
-    sums = [F.count("*").alias("audience"), *(F.sum(taste).alias(taste) for taste in tastes)]
     for _ in range(passes):
-        members = scratch.store(_memberships(_user_fits(seen, lifts, tastes), tastes))
-        earlier, viewers = viewers, scratch.store(lookup(seen, members, "user_id").groupBy("movie_id").agg(*sums))
-        scratch.release(earlier, members)
+        partial = tiles.with_lifts(lifts, tastes).mapInArrow(
+            lambda batches: _count_viewers(_Block(batches, len(tastes))), "slab bigint, movies binary, sums binary"
+        )
+        summed = _sum_by_movie(partial.withColumn("block", F.spark_partition_id()), ["audience", *tastes])
+        earlier, viewers = viewers, scratch.store(summed.where(F.col("audience") > 0))
+        scratch.release(earlier)
         lifts = _lifts(viewers, tastes)
-    return lifts, _user_fits(seen, lifts, tastes)
+    return lifts
 
 
-def _chart_heads(fits: DataFrame, tastes: list[str], n_movies: int, k: int) -> DataFrame:
-    """For each user, enough leading places of their taste's chart to get ``k`` past all that they have seen.
+def _unseen_places(block: _Block, n_movies: int, k: int) -> Iterator[pa.RecordBatch]:
+    """For each user, the first ``k`` places of their taste's chart whose movie they have not seen.
 
-    The charts of all tastes are numbered through, one after another.
+    The charts of all tastes are numbered through, one after another. A user gets a flag for as many leading
+    places as it takes to get ``k`` past all that they have seen.
     """
-    fit_list = F.array(*tastes)
-    before = (F.array_position(fit_list, F.array_max(fit_list)) - 1) * n_movies
-    depth = F.least(F.col("n_seen") + k, F.lit(n_movies))
-    spans = fits.select("user_id", (before + 1).alias("first"), (before + depth).alias("last"))
-    pages = spans.withColumn("first", F.explode(F.sequence("first", "last", F.lit(_CHART_PAGE))))
-    places = F.sequence("first", F.least("last", F.col("first") + (_CHART_PAGE - 1)))
-    spread = pages.repartition(shuffle_partitions(fits.sparkSession), "user_id", "first")
-    return spread.select("user_id", F.explode(places).alias("place"))
+    n_seen, fits = block.fits[0].astype(np.int64), block.fits[1:]
+    tastes, depths = (fits == fits.max(axis=0)).argmax(axis=0), np.where(n_seen, np.minimum(n_seen + k, n_movies), 0)
+    starts = np.append(0, np.cumsum(depths))
+    is_unseen = np.ones(starts[-1], bool)
+    for slab in block.tiles.keys() & block.charted.keys():
+        (movies, audiences, users), (charted, places) = block.tiles[slab], block.charted[slab]
+        found = np.searchsorted(movies, charted)
+        is_here = (movies.take(found, mode="clip") == charted) & (charted != _NO_ID)
+        chart, position = np.divmod(places[is_here] - 1, n_movies)
+        positions = np.full((len(fits), len(movies)), n_movies)
+        positions[chart, found[is_here]] = position
+        seen_at = positions[tastes[users], np.arange(len(movies)).repeat(audiences)]
+        is_flagged = (seen_at < depths[users]) & (block.roster[users] != _NO_ID)
+        is_unseen[starts[users[is_flagged]] + seen_at[is_flagged]] = False
+    for first in range(0, len(depths), _LISTED_USERS):
+        own_starts = starts[first : first + _LISTED_USERS + 1]
+        flags = own_starts[0] + np.flatnonzero(is_unseen[own_starts[0] : own_starts[-1]])
+        bounds = np.searchsorted(flags, own_starts)
+        users = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
+        ranks = (1 + np.arange(len(flags)) - bounds[users]).astype(np.int32)
+        users, flags, ranks = first + users[ranks <= k], flags[ranks <= k], ranks[ranks <= k]
+        places = tastes[users] * n_movies + flags - starts[users] + 1
+        yield pa.record_batch({"user_id": block.roster[users], "rank": ranks, "place": places})
 
 
 def recommend_movies(ratings: DataFrame, k: int = 10, n_tastes: int = 16, passes: int = 6) -> DataFrame:
@@ -82,11 +237,25 @@ def recommend_movies(ratings: DataFrame, k: int = 10, n_tastes: int = 16, passes
     """
     tastes = [f"taste_{number}" for number in range(n_tastes)]
     with Scratch() as scratch:
-        seen = scratch.store(ratings.select("user_id", "movie_id").distinct())
-        lifts, fits = _learn_tastes(seen, tastes, passes, scratch)
+        tiles = _Tiles.store(ratings, scratch)
+        lifts = _learn_tastes(tiles, tastes, passes, scratch)
+        n_movies = lifts.count()
         entries = lifts.select("movie_id", "audience", F.posexplode(F.array(*tastes)).alias("taste", "lift"))
         order = ["taste", (F.col("lift") + F.log("audience")).desc(), "movie_id"]
-        charts = scratch.store(number_rows(entries, order, "place", growth=n_tastes).select("place", "movie_id"))
-        offered = lookup(scratch.store(_chart_heads(fits, tastes, lifts.count(), k)), charts, "place")
-        unseen = offered.join(seen, ["user_id", "movie_id"], "left_anti")
-        return materialize(top_per_group(unseen, ["user_id"], ["place"], k).select("user_id", "rank", "movie_id"))
+        charts = number_rows(entries, order, "place", growth=n_tastes).select("place", "movie_id")
+        # No list can reach further down a chart than the longest history plus k.
+        heads = scratch.store(charts.where((F.col("place") - 1) % max(n_movies, 1) < tiles.longest + k))
+        charted = (
+            heads.groupBy(_share("movie_id", tiles.n_slabs).alias("slab"))
+            .agg(F.collect_list(F.struct("movie_id", "place")).alias("charted"))
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(tiles.n_blocks - 1))))
+        )
+        offered = tiles.with_lifts(lifts, tastes, charted).mapInArrow(
+            lambda batches: _unseen_places(_Block(batches, n_tastes), n_movies, k),
+            "user_id bigint, rank int, place bigint",
+        )
+        user_id, movie_id = (
+            F.nullif(F.col(name), F.lit(_NO_ID)).cast(ratings.schema[name].dataType).alias(name)
+            for name in ("user_id", "movie_id")
+        )
+        return materialize(lookup(scratch.store(offered), heads, "place").select(user_id, "rank", movie_id))

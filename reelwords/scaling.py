@@ -20,6 +20,7 @@ _ROW_GROUP_BYTES = 128 << 20
 _RANGE_BYTES = 16 << 20
 _SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_FRACTION = 0.001
+_TASK_ROWS = 1_000_000
 
 # The hot values of each key column of the tables that have been measured.
 _measured: WeakKeyDictionary[DataFrame, dict[str, tuple]] = WeakKeyDictionary()
@@ -53,6 +54,19 @@ def fill_cores(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if estimated_bytes(frame) < cores * _ROW_GROUP_BYTES else frame
 
 
+def in_bounded_tasks(frame: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition ``frame`` by ``keys`` into as many tasks as the work on ``n_rows`` rows needs.
+
+    What a task then sorts or groups stays the same size as the input grows, whatever the session's number of
+    shuffle partitions. A small input is left to adaptive execution.
+    """
+    spark = frame.sparkSession
+    needed, cores = math.ceil(n_rows / _TASK_ROWS), spark.sparkContext.defaultParallelism
+    if needed <= min(cores, shuffle_partitions(spark)):
+        return frame.repartition(*keys)
+    return frame.repartition(max(needed, cores), *keys)
+
+
 def hot_values(rows: DataFrame, key: str) -> tuple:
     """The values of ``key`` that, going by a sample, would each take up half of an average task.
 

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from reelwords.models import recommender
 from reelwords.models.audiences import taste_clusters
 from reelwords.models.biases import bias_adjusted_ratings
 from reelwords.models.favourites import predict_favourite_genres
@@ -13,6 +14,7 @@ from reelwords.models.recommender import recommend_movies
 from reelwords.models.stars import predict_later_ratings
 from reelwords.plans import predictions
 from reelwords.plans.genres import FAVOURITE_GENRES_SQL, USER_GENRES_SQL
+from reelwords.sources.folders import Scratch
 from reelwords.sources.tables import load_table
 from tests.helpers import assert_same_rows, day, rating_tables, rows_of, runs, table
 
@@ -114,6 +116,22 @@ def test_users_get_the_missing_movie_of_their_own_taste(spark):
     assert lists == {user: [movie] for user, movie in missing.items()}
 
 
+def test_lists_do_not_depend_on_the_blocks_and_no_vector_is_stored_per_user(spark, monkeypatch):
+    store, stored = Scratch.store, []
+
+    def recording(scratch, frame, *options):
+        stored.append(set(frame.columns))
+        return store(scratch, frame, *options)
+
+    monkeypatch.setattr(Scratch, "store", recording)
+    for name, value in {"_BLOCK_USERS": 1, "_SLAB_MOVIES": 1, "_LISTED_USERS": 1}.items():
+        monkeypatch.setattr(recommender, name, value)
+    ratings = table(spark, "ratings", [(user << 40, -movie) for user in range(6) for movie in range(user + 1)])
+    lists = _lists(recommend_movies(ratings, k=2, n_tastes=1, passes=1))
+    assert lists == {user << 40: [-movie for movie in range(user + 1, 6)][:2] for user in range(5)}
+    assert not any({"user_id", "taste_0"} <= columns for columns in stored)
+
+
 @runs(predictions.predict_favourite_genre, "medium_dir")
 def test_predicted_favourites_beat_the_commonest_favourite(result, medium_database):
     rows = rows_of(result)
