@@ -1,6 +1,6 @@
 """Paragraphs and words of stored HTML pages. Malformed markup never fails these operators."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,27 @@ from reelwords.scaling import fill_cores, first_per_group
 ARTICLE_CONTAINER = "#mw-content-text"
 ARTICLE_SKIP = 1
 
+_SLICE_CHARS = 1 << 18
+
+
+def _parse_in_slices(
+    batches: Iterator[pa.Array], parse: Callable[[str], object], returns: pa.DataType
+) -> Iterator[pa.Array]:
+    """Parse page by page, and hand on the results after every ``_SLICE_CHARS`` of markup.
+
+    As Python objects, a whole batch of pages and its results would take many times the batch's size.
+    """
+    for pages in batches:
+        results, n_chars = [], 0
+        for page in pages:
+            if n_chars >= _SLICE_CHARS:
+                yield pa.array(results, returns)
+                results, n_chars = [], 0
+            html = page.as_py() or ""
+            results.append(parse(html))
+            n_chars += len(html)
+        yield pa.array(results, returns)
+
 
 def paragraphs_of(html: Column | str, container: str | None = None) -> Column:
     """A page's paragraphs as a list of ``section_idx, heading, text``; see ``markup.page_paragraphs``."""
@@ -31,8 +52,8 @@ def text_of(html: Column | str, without: Collection[str] = ()) -> Column:
     """All character data of a page, except within the elements whose lower-case names are in ``without``."""
 
     @F.arrow_udf("string")
-    def extract_text(pages: pa.Array) -> pa.Array:
-        return pa.array([page_text(page or "", without) for page in pages.to_pylist()], pa.string())
+    def extract_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _parse_in_slices(batches, lambda page: page_text(page, without), pa.string())
 
     return extract_text(html)
 
