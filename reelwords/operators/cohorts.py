@@ -1,12 +1,14 @@
 """How much groups of users watch."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.codes import NOT_EMPLOYED, UNDER_18
 from reelwords.functions.stats import total
 from reelwords.operators.facts import DEMOGRAPHICS, RatingTables, rating_facts
-from reelwords.scaling import lookup
+from reelwords.scaling import SALT, Salting, hot_values, in_bounded_tasks, joined_by_hash, lookup, shuffle_partitions
 
 # Sketches of 2^13 registers take 8 KB at most and estimate with a standard error of about 1.2%.
 _SKETCH_PRECISION = 13
@@ -41,28 +43,37 @@ def cohort_views_cube(tables: RatingTables) -> DataFrame:
 
     A plain cube with two distinct counts would copy every fact 24 times. Here the facts first shrink to
     one row per user and one per cohort and movie, and only those rows are rolled up. That needs every
-    user to be in one cohort, so that users add up.
+    user to be in one cohort, so that users add up. Both steps group only after their shuffle, in tasks of
+    bounded size, since no hash table should grow with the ratings.
     """
     if not tables.unique_ids:
         raise ValueError("the cube needs each user id on one row")
-    ids = ("user_id", "movie_id")
+    ids, n_ratings = ("user_id", "movie_id"), tables.ratings.count()
+    movies, users = tables.movies.select("movie_id"), tables.users.select("user_id", *DEMOGRAPHICS)
+    hashed = replace(tables, movies=joined_by_hash(movies), users=joined_by_hash(users))
+    # Each fact stands once for its user and once for its movie.
+    sides = (
+        rating_facts(hashed, *DEMOGRAPHICS, *ids, "rating")
+        .withColumn("is_user", F.explode(F.lit([True, False])))
+        .withColumns({"id": F.expr("if(is_user, user_id, movie_id)"), "rating": F.expr("if(is_user, rating, NULL)")})
+    )
+    hot = tuple(value for name in ids for value in hot_values(tables.ratings, name))
+    salted = Salting("id", hot, shuffle_partitions(sides.sparkSession)).split(sides)
+    cell = (*DEMOGRAPHICS, "is_user", "id")
     finest = (
-        rating_facts(tables, *DEMOGRAPHICS, *ids, "rating")
-        .groupingSets([(*DEMOGRAPHICS, name) for name in ids], *DEMOGRAPHICS, *ids)
-        .agg(F.count("*").alias("views"), F.sum("rating").alias("stars"), F.count("rating").alias("rated"))
+        in_bounded_tasks(salted, n_ratings, "id", SALT)
+        .groupBy(*cell, SALT)
+        .agg(F.count_if("is_user").alias("views"), F.sum("rating").alias("stars"), F.count("rating").alias("rated"))
     )
-    subsets = finest.withColumn("rolled_up", F.explode(F.lit(list(range(8))))).withColumns(
+    by_id = in_bounded_tasks(finest, n_ratings, "id")
+    subsets = by_id.withColumn("rolled_up", F.explode(F.lit(list(range(8))))).withColumns(
         {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in zip(DEMOGRAPHICS, (4, 2, 1))}
     )
-    # Each group now gets a row per movie, and one row without a movie that sums up its users.
-    merged = subsets.groupBy("rolled_up", *DEMOGRAPHICS, "movie_id").agg(
-        F.count("user_id").alias("users"),
-        *(F.expr(f"sum({name}) FILTER (WHERE movie_id IS NULL) AS {name}") for name in ("views", "stars", "rated")),
-    )
+    merged = subsets.groupBy("rolled_up", *cell).agg(*(F.sum(name).alias(name) for name in ("views", "stars", "rated")))
     return merged.groupBy("rolled_up", *DEMOGRAPHICS).agg(
         F.sum("views").alias("n_views"),
-        F.sum("users").alias("n_users"),
-        F.count("movie_id").alias("n_movies"),
+        F.count_if("is_user").alias("n_users"),
+        F.count_if(~F.col("is_user")).alias("n_movies"),
         F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"),
     )
 

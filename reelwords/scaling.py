@@ -21,6 +21,7 @@ _RANGE_BYTES = 16 << 20
 _SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_FRACTION = 0.001
 _TASK_ROWS = 1_000_000
+_HASHED_BYTES = 16 << 20
 
 # The hot values of each key column of the tables that have been measured.
 _measured: WeakKeyDictionary[DataFrame, dict[str, tuple]] = WeakKeyDictionary()
@@ -67,6 +68,12 @@ def in_bounded_tasks(frame: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return frame.repartition(max(needed, cores), *keys)
 
 
+def joined_by_hash(table: DataFrame) -> DataFrame:
+    """Have a shuffled join hash each task's share of ``table``, if that is small, rather than sort the other side."""
+    is_small = estimated_bytes(table) <= _HASHED_BYTES * shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash") if is_small and not fits_broadcast(table) else table
+
+
 def hot_values(rows: DataFrame, key: str) -> tuple:
     """The values of ``key`` that, going by a sample, would each take up half of an average task.
 

@@ -5,9 +5,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from reelwords import scaling
+from reelwords.operators.cohorts import cohort_views_cube
 from reelwords.plans import clustering, correlations, genres, pages, rankings, ratings, spelling, texts
 from reelwords.scaling import SALT, Salting, fits_broadcast, hot_values, lookup, number_rows, repeated_lookup
-from tests.helpers import assert_same_rows, plan_of, settings
+from tests.helpers import assert_same_rows, plan_of, rating_tables, settings
 
 
 @pytest.fixture
@@ -125,3 +127,14 @@ def test_query_stays_in_the_jvm_and_joins_on_keys(spark, data_dir, query):
 )
 def test_the_optimizer_does_not_repeat_the_costly_step(spark, data_dir, query, costly_step):
     assert plan_of(query(spark, data_dir), "simple").count(costly_step) == 1
+
+
+def test_the_cube_takes_more_tasks_for_more_ratings_and_sorts_none(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(scaling, "_TASK_ROWS", 5)
+    views = [(user, movie, 4) for user in range(20) for movie in (0, user)]
+    users = [(user, "F", 25, user % 2) for user in range(20)]
+    cube = cohort_views_cube(rating_tables(spark, views, [(movie,) for movie in range(20)], users))
+    plan = plan_of(cube, "simple")
+    assert plan.count(", 8), REPARTITION_BY_NUM") == 2 and "SortMergeJoin" not in plan
+    expected = [(6, None, None, 0, 20, 10, 10, 4.0), (6, None, None, 1, 20, 10, 11, 4.0)]
+    assert_same_rows(cube.where("rolled_up >= 6"), [*expected, (7, None, None, None, 40, 20, 20, 4.0)])
