@@ -7,28 +7,33 @@ still grows with the square of ordinary users' histories, but it is spread evenl
 
 * A movie with too small an audience cannot be in any pair and is left out first.
 * A pair belongs to its less popular movie, its *owner*, so a hot movie owns next to nothing. Owners
-  are hashed to blocks, and one that is still popular is split by user over several blocks.
-* The pairs among the most popular movies are few, so they are summed in their user's block instead.
-* Blocks only bound a task's memory. A history is shuffled once to each of the session's partitions
-  that needs it, and is copied to that partition's blocks after the shuffle.
+  are hashed to tasks, and one that is still popular is split by user over several tasks.
+* The pairs among the most popular movies are few, so they are summed in their user's task instead.
+* Movies travel as their rank by popularity, so an owner's partners are the start of a sorted history. That
+  start goes once, compressed, to each task that needs it, and all of the task's owners read the one copy.
+* There are as many tasks as keep their histories within a bound, and each forms its products block by block.
 * A user who alone would cause a large share of the work is kept out of the multiplication. Their
   scores are looked up afterwards, only for the pairs that the other users brought close enough.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwords.scaling import lookup, shuffle_partitions
+from reelwords.functions.packing import pack, pack_steps, unpack, unpack_steps
+from reelwords.scaling import in_bounded_tasks, joined_by_hash, lookup, number_rows, shuffle_partitions
 from reelwords.sources.folders import materialize
 
 _MAX_TOP_MOVIES = 1_000
-_ENTRY = ("audience", "movie_id", "score")
+# The products of one task. It holds at most about as many entries of histories.
+_TASK_WORK = 32_000_000
+_PARCEL_SCHEMA = """
+    task int, size bigint, ranks binary, codes binary, scores array<double>, places binary, n_partners binary
+"""
 # x is the owner's score and y its partner's; xx, yy and xy are sums of products around the two means.
 _MOMENTS = ("mean_x", "mean_y", "xx", "yy", "xy")
 _PARTIAL_SCHEMA = "owner bigint, partner bigint, n bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
@@ -45,69 +50,106 @@ def _moments(n: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.stack([x[first] + sx / n, y[first] + sy / n, sxx - sx * sx / n, syy - sy * sy / n, sxy - sx * sy / n])
 
 
-def _unpacked(lists: pa.ChunkedArray) -> list[np.ndarray]:
-    """The ``_ENTRY`` fields of all entries in a column of lists, each as one flat array."""
-    entries = pc.list_flatten(lists)
-    return [pc.struct_field(entries, name).to_numpy() for name in _ENTRY]
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of some ranges, one range after another."""
+    return np.arange(lengths.sum()) + (starts - np.cumsum(lengths) + lengths).repeat(lengths)
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows begins; there must be a row."""
+    return np.flatnonzero(np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0)))
 
 
-def _multiply_block(block: pa.Table, min_users: int, split_above: int) -> pa.Table:
-    """Sum up, for each owner in a block, the more popular movies that its users have scored too.
+def _pack_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One parcel for each task from the whole histories of some users: each up to the last entry that the task owns.
 
-    A row of the block has one user's entries for its ``owners``, and that user's ``partners``.
+    An entry is a rank and the code of its score. The owned ones stand at ``places``, right after their partners.
     """
-    owner_audience, owner, owner_score = _unpacked(block["owners"])
-    audience, partner, score = _unpacked(block["partners"])
-    row_of_owner = pc.list_parent_indices(block["owners"]).to_numpy()
-    row_length = pc.list_value_length(block["partners"]).to_numpy()
-    row_end = np.cumsum(row_length)
-
-    keys, moments = [np.empty((3, 0), dtype=np.int64)], [np.empty((len(_MOMENTS), 0))]
-    for movie, entries in pd.Series(owner).groupby(owner).indices.items():
-        rows, popularity = row_of_owner[entries], owner_audience[entries[0]]
-        spans = row_length[rows]
-        own = entries.repeat(spans)
-        other = np.arange(len(own)) + (row_end[rows] - np.cumsum(spans)).repeat(spans)
-        # Of two equally popular movies, the one with the lower id is the owner.
-        is_owned = audience[other] + (partner[other] > movie) > popularity
-        own, other = own[is_owned], other[is_owned]
-
-        partners, n = np.unique(partner[other], return_counts=True)
-        # A split owner's block sees only some of its users, so it cannot rule any partner out.
-        kept = (popularity > split_above) | (n >= min_users)
-        if kept.any():
-            keys.append(np.stack([np.full_like(partners, movie), partners, n])[:, kept])
-            by_partner = np.argsort(partner[other])[kept.repeat(n)]
-            moments.append(_moments(n[kept], owner_score[own[by_partner]], score[other[by_partner]]))
-    return pa.table([*np.hstack(keys), *np.hstack(moments)], names=["owner", "partner", "n", *_MOMENTS])
+    if not (held := list(batches)):
+        return
+    entries = pa.Table.from_batches(held).combine_chunks().sort_by([("user_id", "ascending"), ("rank", "ascending")])
+    users, ranks, scores, tasks = (entries[name].to_numpy() for name in ("user_id", "rank", "score", "task"))
+    firsts = _run_starts(users)
+    n_partners = np.arange(len(users)) - firsts.repeat(np.diff(firsts, append=len(users)))
+    by_task = np.argsort(tasks, kind="stable")
+    for owned in np.split(by_task, _run_starts(tasks[by_task])[1:]):
+        if not len(owned := owned[n_partners[owned] > 0]):
+            continue
+        lasts = owned[np.append(_run_starts(users[owned])[1:], len(owned)) - 1]
+        sent = _ranges(lasts - n_partners[lasts], n_partners[lasts] + 1)
+        coded = pa.array(scores[sent]).dictionary_encode()
+        yield pa.record_batch(
+            {
+                "task": tasks[owned[:1]],
+                "size": [len(sent)],
+                "ranks": [pack_steps(ranks[sent])],
+                "codes": [pack(coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary))))],
+                "scores": pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary),
+                "places": [pack_steps(np.searchsorted(sent, owned).astype(np.int32))],
+                "n_partners": [pack(n_partners[owned].astype(np.int32))],
+            }
+        )
 
 
-def pair_blocks(scores: DataFrame, n_blocks: int, split_above: int, top_above: int) -> DataFrame:
-    """Rows of one user's ``owners`` and ``partners`` in at least ``n_blocks`` blocks, partitioned by ``task``."""
-    n_tasks = shuffle_partitions(scores.sparkSession)
-    blocks_per_task = max(1, math.ceil(n_blocks / n_tasks))
+class _Histories:
+    """The entries of all parcels of one task, with the owned ones listed by movie."""
+
+    def __init__(self, parcels: pa.Table) -> None:
+        self.scores = np.unique(parcels["scores"].combine_chunks().flatten())
+        starts = np.append(0, np.cumsum(parcels["size"].to_numpy()))
+        self.ranks = np.empty(starts[-1], np.int32)
+        self.codes = np.empty(starts[-1], np.min_scalar_type(len(self.scores)))
+        columns = parcels.select(["ranks", "codes", "scores"]).columns
+        for start, stop, ranks, codes, scores in zip(starts, starts[1:], *columns):
+            recoded = np.searchsorted(self.scores, scores.values).astype(self.codes.dtype)
+            self.ranks[start:stop] = unpack_steps(ranks, np.int32)
+            self.codes[start:stop] = recoded.take(unpack(codes, np.min_scalar_type(len(recoded))))
+        places = np.concatenate([start + unpack_steps(own, np.int32) for start, own in zip(starts, parcels["places"])])
+        order = np.argsort(self.ranks[places])
+        self.places = places[order]
+        self.n_partners = np.concatenate([unpack(own, np.int32) for own in parcels["n_partners"]])[order]
+
+    def blocks(self, block_work: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Cut ``places`` and ``n_partners`` into blocks of whole movies with about ``block_work`` products."""
+        firsts = _run_starts(self.ranks[self.places])
+        cuts = firsts[_run_starts((np.cumsum(self.n_partners) - self.n_partners)[firsts] // block_work)[1:]]
+        return zip(np.split(self.places, cuts), np.split(self.n_partners, cuts))
+
+
+def _multiply(
+    batches: Iterator[pa.RecordBatch], min_users: int, n_split: int, block_work: int
+) -> Iterator[pa.RecordBatch]:
+    """Sum up, for each owner of a task, the more popular movies that its users have scored too."""
+    if not (held := list(batches)):
+        return
+    histories = _Histories(pa.Table.from_batches(held))
+    held.clear()
+    for places, n_partners in histories.blocks(block_work):
+        own, other = places.repeat(n_partners), _ranges(places - n_partners, n_partners)
+        # The products come by owner, so sorting by partner and then position brings those of a pair together.
+        keys = np.sort(histories.ranks[other].astype(np.int64) << 32 | np.arange(len(other)))
+        partner, order = keys >> 32, keys & 0xFFFFFFFF
+        owner = histories.ranks[places].repeat(n_partners)[order]
+        firsts = _run_starts(partner, owner)
+        n = np.diff(firsts, append=len(order))
+        # A split owner's task sees only some of its users, so it cannot rule any partner out.
+        kept = (owner[firsts] <= n_split) | (n >= min_users)
+        if kept.any():
+            firsts, order = firsts[kept], order[kept.repeat(n)]
+            x, y = (histories.scores.take(histories.codes[side[order]]) for side in (own, other))
+            columns = [owner[firsts].astype(np.int64), partner[firsts], n[kept], *_moments(n[kept], x, y)]
+            yield pa.record_batch(columns, names=["owner", "partner", "n", *_MOMENTS])
 
-    def piece(dealt_by: str, size: str) -> Column:
-        return F.expr(f"pmod(xxhash64({dealt_by}), ceil({size} / {split_above:d}))")
 
-    entries = F.collect_list(F.struct(*_ENTRY))
-    histories = scores.groupBy("user_id", piece("movie_id", "history").alias("piece")).agg(entries.alias("scored"))
-    by_owner = F.xxhash64("movie_id", piece("user_id", "audience"))
+def _parcels(ranked: DataFrame, n_scores: int, n_tasks: int, split_above: int) -> DataFrame:
+    """The parcels of scores that have their movie's ``rank`` and ``audience``, with a partition for each task."""
+    top_above = max(split_above, n_scores // _MAX_TOP_MOVIES)
+    by_owner = F.xxhash64("rank", F.expr(f"pmod(xxhash64(user_id), ceil(audience / {split_above:d}))"))
     draw = F.when(F.col("audience") > top_above, F.xxhash64("user_id")).otherwise(by_owner)
-    requests = (
-        scores.withColumn("block", F.pmod(draw, F.lit(n_tasks * blocks_per_task)))
-        .groupBy("user_id", "history", (F.col("block") % n_tasks).cast("int").alias("task"))
-        .agg(F.collect_list(F.struct(*_ENTRY, "block")).alias("owners"), F.min("audience").alias("least_audience"))
-        .withColumn("piece", F.expr(f"explode(sequence(0, ceil(history / {split_above:d}) - 1))"))
-    )
-    shipped = requests.join(histories, ["user_id", "piece"]).selectExpr(
-        "task", "owners", "filter(scored, entry -> entry.audience >= least_audience) AS partners"
-    )
-    return (
-        shipped.repartitionById(n_tasks, "task")
-        .withColumn("block", F.explode(F.array_distinct("owners.block")))
-        .withColumn("owners", F.expr("filter(owners, owner -> owner.block = block)"))
-    )
+    task = F.pmod(draw, F.lit(n_tasks)).cast("int").alias("task")
+    entries = ranked.select("user_id", F.col("rank").cast("int"), F.col("score").cast("double"), task)
+    packed = in_bounded_tasks(entries, n_scores, "user_id").mapInArrow(_pack_histories, _PARCEL_SCHEMA)
+    return packed.repartitionById(n_tasks, "task")
 
 
 def _add_users(partials: DataFrame, scores: DataFrame) -> DataFrame:
@@ -115,7 +157,7 @@ def _add_users(partials: DataFrame, scores: DataFrame) -> DataFrame:
     partials = materialize(partials)
     found = partials.select("owner", "partner").distinct()
     for movie, score in (("owner", "mean_x"), ("partner", "mean_y")):
-        side = scores.withColumnsRenamed({"movie_id": movie, "score": score})
+        side = scores.withColumnsRenamed({"rank": movie, "score": score})
         found = lookup(found, side, movie, skew_of=partials, also_on=["user_id"] if movie == "partner" else [])
     single = {"n": F.lit(1), "xx": F.lit(0.0), "yy": F.lit(0.0), "xy": F.lit(0.0)}
     return partials.unionByName(found.withColumns(single).select(partials.columns))
@@ -134,14 +176,14 @@ def _merge(partials: DataFrame) -> DataFrame:
 
 
 def co_rated_pairs(
-    scores: DataFrame, min_users: int = 10, block_work: int = 4_000_000, split_above: int = 10_000
+    scores: DataFrame, min_users: int = 10, block_work: int = 250_000, split_above: int = 10_000
 ) -> DataFrame:
     """The pairs ``movie_a < movie_b`` that at least ``min_users`` users have both scored.
 
     ``scores`` has one ``user_id, movie_id, score`` row per user and movie, and is read several times, so
     it should be a stored table. ``n_users`` counts the shared users and ``r`` correlates their scores.
-    A block gets about ``block_work`` products. An audience or a history of more than ``split_above`` is
-    split over tasks. Neither setting changes the result.
+    A task forms about ``block_work`` products at a time. An audience of more than ``split_above`` is split over
+    tasks, and only a longer history can be kept out of the multiplication. Neither setting changes the result.
     """
     audiences = materialize(scores.groupBy("movie_id").agg(F.count("*").alias("audience")))
     histories = materialize(scores.groupBy("user_id").agg(F.count("*").alias("history")))
@@ -155,27 +197,22 @@ def co_rated_pairs(
         dominant = dict(histories.where(is_dominant).select("user_id", work).take(min_users - 1))
     is_aside = F.col("user_id").isin(*dominant)
 
-    ordinary = scores.where(~is_aside)
-    popular = lookup(ordinary, audiences.where(F.col("audience") >= min_users), "movie_id")
-    sized = lookup(popular, histories, "user_id", skew_of=ordinary)
-    n_blocks = math.ceil((all_work - sum(dominant.values())) / block_work)
-    blocks = pair_blocks(sized, n_blocks, split_above, top_above=max(split_above, n_scores // _MAX_TOP_MOVIES))
-    least_users = min_users - len(dominant)
-    partials = blocks.groupBy("task", "block").applyInArrow(
-        lambda rows: _multiply_block(rows, least_users, split_above), _PARTIAL_SCHEMA
+    popular = audiences.where((F.col("audience") >= min_users) & F.isnotnull("movie_id"))
+    chart = materialize(number_rows(popular, [F.desc("audience"), F.desc("movie_id")], "rank"))
+    n_split, least_users = chart.where(F.col("audience") > split_above).count(), min_users - len(dominant)
+    n_tasks = max(shuffle_partitions(scores.sparkSession), math.ceil((all_work - sum(dominant.values())) / _TASK_WORK))
+    ordinary = lookup(scores.where(~is_aside & F.isnotnull("user_id")), joined_by_hash(chart), "movie_id")
+    partials = _parcels(ordinary, n_scores, n_tasks, split_above).mapInArrow(
+        lambda parcels: _multiply(parcels, least_users, n_split, block_work), _PARTIAL_SCHEMA
     )
     if dominant:
-        partials = _add_users(partials, scores.where(is_aside))
-    return (
-        _merge(partials)
-        .where(F.col("n_users") >= min_users)
-        .select(
-            F.least("owner", "partner").alias("movie_a"),
-            F.greatest("owner", "partner").alias("movie_b"),
-            "n_users",
-            "r",
-        )
-    )
+        aside = scores.where(is_aside).join(chart, "movie_id").select("user_id", "rank", "score")
+        partials = _add_users(partials, materialize(aside))
+    pairs = _merge(partials).where(F.col("n_users") >= min_users)
+    for side in ("owner", "partner"):
+        pairs = pairs.join(joined_by_hash(chart.select("rank", "movie_id").toDF(side, f"{side}_id")), side)
+    ids = ("owner_id", "partner_id")
+    return pairs.select(F.least(*ids).alias("movie_a"), F.greatest(*ids).alias("movie_b"), "n_users", "r")
 
 
 def movie_similarity(ratings: DataFrame, min_users: int = 10) -> DataFrame:

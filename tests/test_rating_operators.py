@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwords.operators import cohorts, correlation, genres, profiles, rankings
+from reelwords.operators import co_ratings, cohorts, correlation, genres, profiles, rankings
 from reelwords.operators.co_ratings import co_rated_pairs
 from reelwords.plans import correlations as correlation_plans
 from reelwords.plans import ratings as rating_plans
@@ -185,6 +185,15 @@ def test_co_rated_pairs_equal_brute_force(spark, settings):
     assert set(re.findall(r"Exchange .*, (\d+)\), [A-Z]", plan_of(pairs, "simple"))) == {"3"}
 
 
+def test_co_rated_pairs_take_more_tasks_for_more_work_and_copy_no_history_within_one(spark, monkeypatch):
+    monkeypatch.setattr(co_ratings, "_TASK_WORK", 10)
+    rows = [(user, movie << 40, float(user * (-1) ** movie)) for user in range(10) for movie in range(4)]
+    pairs = co_rated_pairs(literal_table(spark, rows, "user_id bigint, movie_id bigint, score double"), block_work=5)
+    plan = plan_of(pairs, "simple")
+    assert ", 8), REPARTITION_BY_NUM" in plan and "Generate" not in plan
+    assert_same_rows(pairs, [(a << 40, b << 40, 10, (-1.0) ** (a + b)) for a, b in combinations(range(4), 2)])
+
+
 def test_leaving_out_nulls_applies_to_whichever_table_has_the_column(spark):
     tables = rating_tables(spark, [(1, 1, None), (1, 1, 3)], [(1, None), (2, "A")], [(1, None, 25)])
     filled = tables.having("rating", "title")
