@@ -60,7 +60,7 @@ def profile_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def refresh_profiles(table: KeyedTable, delivery: RatingTables, delivery_id: str, part_size: int = PART_SIZE) -> None:
-    """Add the facts of a delivery to the stored profiles, reading and writing only those of its users."""
+    """Add the facts of a delivery to the stored profiles, reading the buckets and writing the rows of its users."""
     if not table.has_change(delivery_id):
-        stored = table.read(matching=delivery.ratings)
-        table.upsert(extend_profiles(stored, delivery, part_size), delivery_id)
+        stored = table.read(matching=delivery.ratings, exact=False)
+        table.upsert(extend_profiles(stored, delivery, part_size), delivery_id, shuffle=False)

@@ -6,41 +6,46 @@ profile beyond ``part_size`` entries is spread over several rows, told apart by
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.functions.stats import total
-from reelwords.operators.facts import DEMOGRAPHICS, RatingTables, rating_facts
-from reelwords.scaling import lookup, shuffle_partitions
+from reelwords.operators.facts import DEMOGRAPHICS, RatingTables
+from reelwords.scaling import in_bounded_tasks, joined_by_hash, lookup, shuffle_partitions
 from reelwords.sources.folders import materialize
 
 USER_COLUMNS = ("user_id", *DEMOGRAPHICS)
 ENTRY_FIELDS = ("title", "rating", "genres")
 PART_SIZE = 100_000
 
+_KEY = ["user_id", "part"]
+_USER_BUCKETS = 1 << 16
 
-def _in_parts(tables: RatingTables, part_size: int) -> DataFrame:
-    """Give each rating its user's ``n_parts`` and a ``part``, and those of oversized users their ``n_facts``."""
-    ratings = tables.ratings.select("user_id", "movie_id", "rating")
-    movies = tables.counted(tables.movies.select("movie_id"))
-    sizes = lookup(ratings, movies, "movie_id", skew_of=tables.ratings).groupBy("user_id").agg(
+
+def _oversized(tables: RatingTables, part_size: int) -> DataFrame:
+    """The users whose profile takes several parts, with their ``n_facts`` and ``n_parts``."""
+    ratings, movies = tables.ratings.select("user_id", "movie_id"), tables.counted(tables.movies.select("movie_id"))
+    sizes = lookup(ratings, joined_by_hash(movies), "movie_id", skew_of=tables.ratings).groupBy("user_id").agg(
         F.sum("copies").alias("n_facts"), F.ceil(F.sum("copies") / part_size).cast("int").alias("n_parts")
     )
-    oversized = materialize(sizes.where("n_parts > 1"))
+    return materialize(sizes.where("n_parts > 1"))
+
 
+def _in_parts(tables: RatingTables, oversized: DataFrame, part_size: int) -> DataFrame:
+    """Give each rating a ``part`` of its user's profile."""
+    ratings = tables.ratings.select("user_id", "movie_id", "rating")
     # Equal ratings hash alike, so they are counted, dealt out in short runs, and only then restored.
     run_length = max(1, part_size // 16)
     dealt = (
         lookup(ratings, oversized, "user_id", skew_of=tables.ratings)
-        .groupBy(*ratings.columns, "n_facts", "n_parts")
+        .groupBy(*ratings.columns, "n_parts")
         .count()
         .withColumn("remaining", F.explode(F.sequence("count", F.lit(1), F.lit(-run_length))))
         .withColumn("part", F.pmod(F.hash(*ratings.columns, "remaining"), "n_parts"))
         .repartition(shuffle_partitions(ratings.sparkSession), "user_id", "part")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("remaining", F.lit(run_length)))))
     )
-    single_part = {"n_facts": F.lit(None), "n_parts": F.lit(1), "part": F.lit(0)}
-    ordinary = lookup(ratings, oversized, "user_id", "left_anti", skew_of=tables.ratings).withColumns(single_part)
+    ordinary = lookup(ratings, oversized, "user_id", "left_anti", skew_of=tables.ratings).withColumn("part", F.lit(0))
     return ordinary.unionByName(dealt.select(ordinary.columns))
 
 
@@ -49,10 +54,19 @@ def nest_profiles(tables: RatingTables, *more_user_columns: str, part_size: int
 
     The key is the user and ``part``. ``n_ratings`` is the user's total of facts on each of their rows, and
     ``n_parts`` is as many as it takes to hold those at ``part_size`` each.
+
+    Titles and genres are shuffled once, to the task of their row; the user's attributes meet them there.
     """
     row = (*USER_COLUMNS, *more_user_columns, "n_facts", "n_parts", "part")
-    in_parts = replace(tables, ratings=_in_parts(tables, part_size))
-    facts = rating_facts(in_parts, *row, *ENTRY_FIELDS, skew_of=tables.ratings)
+    oversized = _oversized(tables, part_size)
+    movies = joined_by_hash(tables.movies.select("movie_id", "title", "genres"))
+    titled = lookup(_in_parts(tables, oversized, part_size), movies, "movie_id", skew_of=tables.ratings)
+    headers = (
+        lookup(tables.users.select(*USER_COLUMNS, *more_user_columns), oversized, "user_id", "left")
+        .fillna(1, ["n_parts"])
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    )
+    facts = in_bounded_tasks(titled.drop("movie_id"), tables.ratings.count(), *_KEY).join(headers, _KEY)
     n_ratings, entries = F.coalesce("n_facts", F.count("*")), F.sort_array(F.collect_list(F.struct(*ENTRY_FIELDS)))
     return facts.groupBy(*row).agg(n_ratings.alias("n_ratings"), entries.alias("ratings")).drop("n_facts")
 
@@ -85,26 +99,48 @@ def extend_profiles(stored: DataFrame, delivery: RatingTables, part_size: int =
     users = delivery.users.join(ends, "user_id", "left")
     delivered = nest_profiles(replace(delivery, users=users), "last_part", "last_size", part_size=part_size)
 
-    key = ["user_id", "part"]
     fits = (F.col("part") == 0) & (F.col("last_size") + F.size("ratings") <= part_size)
     part = F.when(fits, F.col("last_part")).otherwise(F.zeroifnull(F.col("last_part") + 1) + F.col("part"))
-    last_parts = stored.join(users.select("user_id", "last_part").toDF(*key), key, "left_semi")
+    closed = materialize(stored.where(F.col("part") > 0).select("user_id", (F.col("part") - 1).alias("part")))
+    last_parts = lookup(stored, closed, "user_id", "left_anti", also_on=["part"])
+    earlier = last_parts.select(*_KEY, F.col("ratings").alias("earlier"))
     merged = F.sort_array(F.concat(F.coalesce("earlier", F.array()), "ratings"))
     return (
         delivered.withColumn("part", part)
-        .join(last_parts.select(*key, F.col("ratings").alias("earlier")), key, "left")
+        .join(in_bounded_tasks(earlier, last_parts.agg(total("n_entries")).first()[0], *_KEY), _KEY, "left")
         .select(*USER_COLUMNS, "part", F.size("ratings").alias("n_new"), merged.alias("ratings"))
         .withColumn("n_entries", F.size("ratings"))
     )
 
 
+def part_totals() -> dict[str, Column]:
+    """The size, stars and distinct titles of one row of a profile."""
+    stars = F.aggregate("ratings.rating", F.lit(0).cast("bigint"), lambda so_far, rating: so_far + F.zeroifnull(rating))
+    n_titles = F.size(F.array_compact(F.array_distinct("ratings.title")))
+    return {"part_size": F.size("ratings.rating"), "part_stars": stars, "part_titles": n_titles}
+
+
 def summarize_profiles(profiles: DataFrame, changed: DataFrame) -> DataFrame:
-    """Per user: the size, stars and distinct titles of the profile, and what the rows ``changed`` did to it."""
-    summary = flatten_profiles(profiles).groupBy("user_id").agg(
-        F.count("*").alias("n_ratings"),
-        total("rating").alias("star_sum"),
-        F.count_distinct("title").alias("n_titles"),
+    """Per user: the size, stars and distinct titles of the profile, and what the rows ``changed`` did to it.
+
+    ``profiles`` may bring its ``part_totals`` along. Only profiles in several parts have their titles shuffled.
+    """
+    parts = profiles.withColumns({name: value for name, value in part_totals().items() if name not in profiles.columns})
+    totals = materialize(
+        parts.groupBy("user_id").agg(
+            F.count("*").alias("n_parts"),
+            F.sum("part_size").alias("n_ratings"),
+            total("part_stars").alias("star_sum"),
+            F.max("part_titles").alias("part_titles"),
+        )
     )
+    # Unlike a join, a filter is applied as the rows are read, ahead of any shuffle that settles their versions.
+    bucket = F.pmod(F.hash("user_id"), F.lit(_USER_BUCKETS))
+    split = [number for (number,) in totals.where(F.col("n_parts") > 1).select(bucket).distinct().collect()]
+    entries = flatten_profiles(profiles.where(bucket.isin(*split)))
+    titles = entries.groupBy("user_id").agg(F.count_distinct("title").alias("n_titles"))
+    summary = totals.where(F.col("n_ratings") > 0).join(titles, "user_id", "left")
+    summary = summary.withColumn("n_titles", F.coalesce("n_titles", "part_titles"))
     new = changed.groupBy("user_id").agg(F.sum("n_new").alias("n_new"))
     n_new = F.col("n_new")
     status = F.when(n_new == 0, "unchanged").when(n_new == F.col("n_ratings"), "inserted").otherwise("updated")

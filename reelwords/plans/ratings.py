@@ -67,7 +67,7 @@ def refresh_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     is_new = F.col("delivered_on") >= NEW_DELIVERY_FROM
     deliveries.refresh_profiles(stored, replace(tables, ratings=tables.ratings.where(~is_new)), "history")
     deliveries.refresh_profiles(stored, replace(tables, ratings=tables.ratings.where(is_new)), "delivery")
-    return profiles.summarize_profiles(stored.read(), stored.read_change("delivery"))
+    return profiles.summarize_profiles(stored.read(derived=profiles.part_totals()), stored.read_change("delivery"))
 
 
 REFRESHED_PROFILES_SQL = f"""

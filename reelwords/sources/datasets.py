@@ -1,18 +1,21 @@
 """Saving and loading results, either typed (Parquet) or as text (one JSON record per line)."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelwords.sources.folders import publishing
 
 
-def save_dataset(frame: DataFrame, path: str) -> DataFrame:
+def save_dataset(frame: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Save ``frame`` with its types, nested ones included, and return it as loaded back.
 
     The folder appears only when it is complete. An existing ``path`` raises ``FileExistsError``.
+    ``options`` go to the Parquet writer.
     """
     with publishing(frame.sparkSession, path) as draft:
-        frame.write.parquet(draft)
+        frame.write.options(**(options or {})).parquet(draft)
     return load_dataset(frame.sparkSession, path, frame.schema)
 
 

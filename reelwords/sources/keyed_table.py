@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwords.scaling import first_per_group
+from reelwords.scaling import first_per_group, fits_broadcast
 from reelwords.sources.datasets import load_dataset, save_dataset
-from reelwords.sources.folders import entries, materialized
+from reelwords.sources.folders import entries, materialize, materialized
 from reelwords.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -24,6 +24,8 @@ _CHANGE_ID = re.compile(r"[A-Za-z0-9_-]+")
 _BUCKET = "key_bucket"
 _N_BUCKETS = 1 << 16
 _MAX_RANGES = 128
+# Where every file holds buckets from the whole range, a lookup reads a page of each.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "256"}
 
 
 @dataclass(frozen=True)
@@ -57,19 +59,31 @@ class KeyedTable:
         """The rows of the committed upsert ``change_id``."""
         return self._load(self._change_folders()[change_id]).drop(_BUCKET)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those that agree with a row of ``matching`` in ``found_by``."""
-        parts = [self._load(folder) for folder in self._live_folders()]
+    def read(
+        self, matching: DataFrame | None = None, exact: bool = True, derived: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """The current rows: all of them, or those that agree with a row of ``matching`` in ``found_by``.
+
+        Without ``exact``, other rows of the same buckets stay where leaving them out would take a shuffle.
+        The columns ``derived`` are added as the rows are read, so what they are made from need not be shuffled.
+        """
+        parts, derived = [self._load(folder) for folder in self._live_folders()], dict(derived or {})
         if not parts:
-            return literal_table(self.spark, [], self.schema)
+            return literal_table(self.spark, [], self.schema).withColumns(derived)
         if matching is not None:
             wanted = matching.select(*self.found_by).distinct()
+            wanted = wanted if exact else materialize(wanted)
             in_buckets = self._bucket_filter(wanted)
-            parts = [part.where(in_buckets).join(wanted, list(self.found_by), "left_semi") for part in parts]
-        return self._current(parts)
+            parts = [part.where(in_buckets) for part in parts]
+            if exact or fits_broadcast(wanted):
+                parts = [part.join(wanted, list(self.found_by), "left_semi") for part in parts]
+        return self._current([part.withColumns(derived) for part in parts], *derived)
+
+    def upsert(self, rows: DataFrame, change_id: str, shuffle: bool = True) -> None:
+        """Store ``rows``, one per key, unless ``change_id`` has been committed before.
 
-    def upsert(self, rows: DataFrame, change_id: str) -> None:
-        """Store ``rows``, one per key, unless ``change_id`` has been committed before."""
+        Without ``shuffle`` they are put in order within the partitions they are in, which suits very wide rows.
+        """
         if not _CHANGE_ID.fullmatch(change_id):
             raise ValueError(f"a change id consists of letters, digits, - and _, unlike {change_id!r}")
         changes = self._change_folders()
@@ -77,7 +91,7 @@ class KeyedTable:
             logger.info("%s already has the change %s", self.path, change_id)
             return
         number, span = max(map(_number, changes.values()), default=0) + 1, 1
-        self._commit(rows, number, f"-{change_id}")
+        self._commit(rows, number, f"-{change_id}", shuffle)
         while number % (span * self.merge_every) == 0:
             span *= self.merge_every
         if span > 1:
@@ -105,12 +119,13 @@ class KeyedTable:
         # Folders that were written without ``found_by`` have no buckets, and are read in full.
         return " OR ".join([f"{_BUCKET} IS NULL", *ranges])
 
-    def _commit(self, rows: DataFrame, number: int, suffix: str) -> None:
+    def _commit(self, rows: DataFrame, number: int, suffix: str, shuffle: bool = True) -> None:
         rows = rows.to(StructType.fromDDL(self.schema))
         if self.found_by:
             bucketed = rows.select("*", self._bucket())
-            rows = bucketed.repartitionByRange(_BUCKET, *self.keys).sortWithinPartitions(_BUCKET)
-        save_dataset(rows, f"{self.path}/{number:0{_NUMBER_DIGITS}d}{suffix}")
+            placed = bucketed.repartitionByRange(_BUCKET, *self.keys) if shuffle else bucketed
+            rows = placed.sortWithinPartitions(_BUCKET)
+        save_dataset(rows, f"{self.path}/{number:0{_NUMBER_DIGITS}d}{suffix}", None if shuffle else _SHORT_PAGES)
 
     def _change_folders(self) -> dict[str, str]:
         return {folder.partition("-")[2]: folder for folder in entries(self.spark, self.path) if "-" in folder}
@@ -127,13 +142,13 @@ class KeyedTable:
     def _load(self, folder: str) -> DataFrame:
         return load_dataset(self.spark, f"{self.path}/{folder}", f"{self.schema}, {_BUCKET} int")
 
-    def _current(self, parts: Sequence[DataFrame]) -> DataFrame:
+    def _current(self, parts: Sequence[DataFrame], *derived: str) -> DataFrame:
         rows = parts[0]
         if len(parts) > 1:
             versions = [part.withColumn("_version", F.lit(version)) for version, part in enumerate(parts)]
             newest_first = [F.desc(name) for name in (*self.recency, "_version")]
             rows = first_per_group(reduce(DataFrame.unionByName, versions), self.keys, newest_first)
-        return rows.select(StructType.fromDDL(self.schema).names)
+        return rows.select(*StructType.fromDDL(self.schema).names, *derived)
 
 
 def _number(folder: str) -> int:
