@@ -42,8 +42,8 @@ def paragraphs_of(html: Column | str, container: str | None = None) -> Column:
     paragraph = pa.struct({"section_idx": pa.int32(), "heading": pa.string(), "text": pa.string()})
 
     @F.arrow_udf("array<struct<section_idx: int, heading: string, text: string>>")
-    def parse_paragraphs(pages: pa.Array) -> pa.Array:
-        return pa.array([page_paragraphs(page or "", container) for page in pages.to_pylist()], pa.list_(paragraph))
+    def parse_paragraphs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _parse_in_slices(batches, lambda page: page_paragraphs(page, container), pa.list_(paragraph))
 
     return parse_paragraphs(html)
 

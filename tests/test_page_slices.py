@@ -1,6 +1,7 @@
 """Pages are parsed a slice at a time, however many come in a batch. All pages here are made up."""
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from reelwords.functions.markup import page_text
 from reelwords.operators import pages
@@ -12,3 +13,10 @@ def test_text_is_handed_on_in_slices_of_bounded_size(monkeypatch):
     slices = list(pages._parse_in_slices(iter([batch]), page_text, pa.string()))
     assert [len(texts) for texts in slices] == [2] * 5
     assert pa.concat_arrays(slices).to_pylist() == [f"{number:047d}" for number in range(9)] + [""]
+
+
+def test_paragraphs_are_handed_on_before_the_whole_batch_is_parsed(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda returns: lambda function: function)
+    batch = pa.array(["<p>" + "word " * 2_000] * 300)
+    sizes = [len(listed) for listed in pages.paragraphs_of(iter([batch]))]
+    assert sum(sizes) == 300 and max(sizes) < 30
