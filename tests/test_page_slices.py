@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwords.functions.markup import page_text
 from reelwords.operators import pages
+from tests.helpers import assert_same_rows, table
 
 
 def test_text_is_handed_on_in_slices_of_bounded_size(monkeypatch):
@@ -20,3 +21,11 @@ def test_paragraphs_are_handed_on_before_the_whole_batch_is_parsed(monkeypatch):
     batch = pa.array(["<p>" + "word " * 2_000] * 300)
     sizes = [len(listed) for listed in pages.paragraphs_of(iter([batch]))]
     assert sum(sizes) == 300 and max(sizes) < 30
+
+
+def test_paragraphs_stay_with_their_page_across_slices(spark):
+    # The comments make every second page end a slice.
+    filler = f"<!--{'x' * (pages._SLICE_CHARS // 2)}-->"
+    rows = [(number, "u", f"<p>{number}{filler}<p>end" if number % 4 else None) for number in range(24)]
+    found = pages.html_paragraphs(table(spark, "pages", rows)).select("page_id", "para_idx", "text")
+    assert_same_rows(found, [(n, *own) for n in range(24) if n % 4 for own in enumerate([str(n), "end"])])
