@@ -7,8 +7,9 @@ Texts are tokenized once to fit and once to score; see ``token_blocks``. The voc
 large: blocks ask it for their distinct words. Only a small one goes to every task instead.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +18,18 @@ from pyspark.sql import functions as F
 
 from reelwords.llm.arrays import offsets_of
 from reelwords.llm.exchange import Clustering, cluster_words
-from reelwords.llm.frames import binary_column, flat_bytes, numbers, text_or_empty
-from reelwords.llm.token_blocks import Block, TokenBlocks, block_tokens, block_words, each_block, open_pieces
+from reelwords.llm.frames import text_or_empty
+from reelwords.llm.packed_rows import pack_slices, unpack_slices
+from reelwords.llm.token_blocks import Block, TokenBlocks, block_tokens, block_words, each_block, word_pools
 from reelwords.llm.tokens import END, endings, is_short, places_in
 from reelwords.sources.folders import LARGE_ROWS, Scratch, materialize
 
 BROADCAST_WORDS = 250_000
 
 _HALF = 0.5
-_ENCODED = "doc_id bigint, classes binary, n_known bigint, log_counts double"
-_ASKED = pa.schema({"word": pa.string(), "pool": pa.uint16()})
-_ANSWER = np.dtype([("n", "<i8"), ("word_class", "u1")])
+_SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_steps double"
+_ASKED = pa.schema({"word": pa.string()})
+_ANSWER = pa.schema({"n": pa.int64(), "word_class": pa.uint8()})
 
 
 @dataclass(frozen=True)
@@ -53,76 +55,73 @@ class ClassModel:
         return np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / sizes)
 
 
-def _look_up(words: pa.Table | pa.RecordBatch, known: pa.Table, ending_classes: np.ndarray) -> np.ndarray:
-    """The ``_ANSWER`` for each word. One that is not ``known`` has the class of its pool."""
-    places, answers = places_in(words["word"], known["word"].combine_chunks()), np.empty(len(words), _ANSWER)
-    answers["n"], classes = (np.append(values, 0)[places] for values in numbers(known, "n", "word_class"))
-    answers["word_class"] = np.where(places >= 0, classes, np.append(ending_classes, 0)[words["pool"].to_numpy()])
-    return answers
-
-
-def _encode_block(block: Block, answers: np.ndarray) -> pa.RecordBatch:
-    """Encode the texts of a block, given the ``_ANSWER`` for each of its words."""
-    tokens, sizes = block_tokens(block).astype(np.intp), block["sizes"].values.to_numpy()
-    starts = offsets_of(sizes)[:-1]
-    return pa.record_batch(
-        {
-            "doc_id": block["doc_ids"].values,
-            "classes": binary_column(answers["word_class"].take(tokens), sizes),
-            "n_known": np.add.reduceat((answers["n"] > 0).take(tokens), starts, dtype=np.int64),
-            "log_counts": np.add.reduceat(np.log10(answers["n"] + _HALF).take(tokens), starts),
-        }
-    )
+def _look_up(words: pa.Array, known: pa.Table, ending_classes: np.ndarray, fields: pa.Schema) -> pa.RecordBatch:
+    """Some ``fields`` of the ``_ANSWER`` for each word. One that is not ``known`` has the class of its pool."""
+    places = places_in(words, known["word"].combine_chunks())
+    answers = {name: np.append(known[name].to_numpy(), 0)[places] for name in fields.names}
+    answers["word_class"][places < 0] = np.append(ending_classes, 0)[word_pools(words.filter(places < 0))]
+    return pa.record_batch(answers, schema=fields)
 
 
-def _encode(
-    blocks: TokenBlocks, vocabulary: DataFrame, ending_classes: np.ndarray, broadcast_words: int, scratch: Scratch
+def _map_answered(
+    blocks: TokenBlocks,
+    work: Callable[[Block, pa.RecordBatch], dict],
+    schema: str,
+    vocabulary: DataFrame,
+    ending_classes: np.ndarray,
+    broadcast_words: int,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Each row's ``classes``, a byte per token, its ``n_known`` tokens and the sum of their smoothed ``log_counts``."""
+    """The columns that ``work`` makes of each block and of what the ``vocabulary`` says about each of its words."""
+    fields = pa.schema(field for field in _ANSWER if field.name in vocabulary.columns)
     if vocabulary.count() <= broadcast_words and vocabulary.where(~is_short()).isEmpty():
         listed = vocabulary.toArrow().combine_chunks()
 
-        def encode_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def on_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in each_block(batches):
-                yield _encode_block(block, _look_up(block_words(block), listed, ending_classes))
+                yield pa.record_batch(work(block, _look_up(block_words(block)["word"], listed, ending_classes, fields)))
 
-        return blocks.rows.mapInArrow(encode_listed, _ENCODED)
+        return blocks.rows.mapInArrow(on_listed, schema)
 
     def answer(pieces: pa.Table, known: pa.Table) -> pa.Table:
-        words = open_pieces(pieces, _ASKED)
-        sizes = np.array([len(piece) for piece in words["word"].chunks], np.int64) * _ANSWER.itemsize
-        answers = binary_column(_look_up(words, known, ending_classes).view(np.uint8), sizes)
-        return pieces.select(["block", "bucket"]).append_column("answers", answers)
+        words, edges = unpack_slices(pieces["piece"], _ASKED)
+        answers = pack_slices(_look_up(words["word"], known, ending_classes, fields), edges)
+        return pieces.select(["block", "bucket"]).append_column("answers", pa.array(answers, pa.binary()))
 
-    def encode_answered(block: pa.Table, pieces: pa.Table) -> pa.Table:
-        answers = flat_bytes(pieces.sort_by("bucket")["answers"].combine_chunks())[0].view(_ANSWER)
-        return pa.table(_encode_block(next(each_block(block.to_batches())), answers))
+    def on_answered(block: pa.Table, pieces: pa.Table) -> pa.Table:
+        answers, _ = unpack_slices(pieces.sort_by("bucket")["answers"], fields)
+        return pa.table(work(next(each_block(block.to_batches())), answers))
 
     asked = blocks.pieces(lambda block: block_words(block).select(_ASKED.names))
     by_bucket = asked.groupBy("bucket").cogroup(blocks.in_buckets(vocabulary).groupBy("bucket"))
     answered = scratch.store(by_bucket.applyInArrow(answer, "block bigint, bucket bigint, answers binary"), LARGE_ROWS)
     by_block = blocks.rows.drop("words").groupBy("block").cogroup(answered.groupBy("block"))
-    return by_block.applyInArrow(encode_answered, _ENCODED)
+    return by_block.applyInArrow(on_answered, schema)
+
 
+def _steps(classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """The cell of the transition matrix that leads to each token of some whole texts."""
+    return np.roll(classes, 1).astype(np.uint16) * np.uint16(n_classes) + classes
 
-def _steps(sequences: pa.Array, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of the transition matrix that leads to each token, and the number of tokens per sequence."""
-    classes, sizes = flat_bytes(sequences)
-    return np.roll(classes, 1).astype(np.uint16) * np.uint16(n_classes) + classes, sizes
 
+def _count_steps(block: Block, answers: pa.RecordBatch, n_classes: int) -> dict:
+    """How often the texts of a block pass through each ``cell`` of the transition matrix."""
+    totals = np.bincount(_steps(answers["word_class"].to_numpy().take(block_tokens(block)), n_classes))
+    return {"cell": np.flatnonzero(totals), "n": totals[totals > 0]}
 
-def _count_transitions(encoded: DataFrame, n_classes: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(n_classes**2, np.int64)
-        for batch in batches:
-            totals += np.bincount(_steps(batch["classes"], n_classes)[0], minlength=len(totals))
-        yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    summed = encoded.select("classes").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n"))
-    counts = np.zeros(n_classes**2, np.int64)
-    for cell, n in summed.collect():
-        counts[cell] = n
-    return counts.reshape(n_classes, n_classes)
+def _sum_texts(block: Block, answers: pa.RecordBatch, step_scores: np.ndarray) -> dict:
+    """The ``_SUMS`` over the tokens of each text of a block."""
+    tokens, sizes = block_tokens(block), block["sizes"].values.to_numpy()
+    starts, counts = offsets_of(sizes)[:-1], answers["n"].to_numpy()
+    cells = _steps(answers["word_class"].to_numpy().take(tokens), len(step_scores))
+    return {
+        "doc_id": block["doc_ids"].values,
+        "n_tokens": sizes.astype(np.int64),
+        "n_known": np.add.reduceat((counts > 0).take(tokens), starts, dtype=np.int64),
+        "log_counts": np.add.reduceat(np.log10(counts + _HALF).take(tokens), starts),
+        "log_steps": np.add.reduceat(step_scores.take(cells), starts),
+    }
 
 
 def fit_class_model(
@@ -147,8 +146,12 @@ def fit_class_model(
 
         pooled = counts.where(is_pooled)
         vocabulary = materialize(clustered.unionByName(pooled.withColumn("word_class", pool_class("word"))))
-        encoded = scratch.store(_encode(blocks, clustered, ending_classes, broadcast_words, scratch))
-        transitions = _count_transitions(encoded, settings.n_classes)
+        count, classes = partial(_count_steps, n_classes=settings.n_classes), clustered.drop("n")
+        steps = _map_answered(blocks, count, "cell bigint, n bigint", classes, ending_classes, broadcast_words, scratch)
+        transitions = np.zeros((settings.n_classes, settings.n_classes), np.int64)
+        # Storing the sums frees the shuffle files behind them.
+        for cell, n in scratch.store(steps.groupBy("cell").agg(F.sum("n").alias("n"))).collect():
+            transitions.flat[cell] = n
     sizes = dict(vocabulary.groupBy("word_class").count().collect())
     words_per_class = np.array([sizes.get(number, 0) for number in range(settings.n_classes)])
     return ClassModel(vocabulary, ending_classes, words_per_class, transitions)
@@ -161,25 +164,19 @@ def score_documents(docs: DataFrame, model: ClassModel, broadcast_words: int = B
     the model's ``train_tokens``. ``score`` is the log10 probability of the whole text and ``perplexity`` follows
     from it. ``base_score`` is the same under a unigram model with the same smoothing, to compare with.
     """
-    step_scores, n_classes = model.step_scores().ravel(), len(model.words_per_class)
-
-    @F.arrow_udf("double")
-    def class_score(sequences: pa.Array) -> pa.Array:
-        cells, sizes = _steps(sequences, n_classes)
-        return pa.array(np.add.reduceat(step_scores[cells], offsets_of(sizes)[:-1]))
-
+    add_up = partial(_sum_texts, step_scores=model.step_scores())
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     with Scratch() as scratch:
         blocks = TokenBlocks.store(texts, scratch)
-        encoded = materialize(_encode(blocks, model.vocabulary, model.ending_classes, broadcast_words, scratch))
-    n_tokens = F.length("classes").cast("bigint")
+        sums = _map_answered(blocks, add_up, _SUMS, model.vocabulary, model.ending_classes, broadcast_words, scratch)
+        sums = materialize(sums)
     smoothed_total = model.n_tokens + _HALF * (int(model.words_per_class.sum()) + 1)
-    scored = encoded.select(
+    scored = sums.select(
         "doc_id",
-        n_tokens.alias("n_tokens"),
+        "n_tokens",
         "n_known",
         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("log_counts") - n_tokens * F.log10(F.lit(smoothed_total))).alias("base_score"),
-        (F.col("log_counts") + class_score("classes")).alias("score"),
+        (F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(smoothed_total))).alias("base_score"),
+        (F.col("log_counts") + F.col("log_steps")).alias("score"),
     )
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

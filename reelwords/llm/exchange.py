@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from reelwords.llm.arrays import offsets_of
 from reelwords.llm.frames import binary_column, flat_bytes
-from reelwords.llm.token_blocks import Block, TokenBlocks, block_tokens, block_words, each_block, open_pieces
+from reelwords.llm.packed_rows import unpack_slices
+from reelwords.llm.token_blocks import Block, TokenBlocks, block_tokens, block_words, each_block
 from reelwords.llm.tokens import END, N_ENDINGS, is_short, places_in
 from reelwords.sources.tables import literal_table
 
@@ -52,7 +53,7 @@ def _unit_bigrams(blocks: TokenBlocks, core: pa.Array) -> np.ndarray:
             np.add.at(row, batch["followers"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
         yield pa.record_batch({"unit": [key[0].as_py()], "counts": [row.tobytes()]})
 
-    tokenized = blocks.rows.select("words", "tokens")
+    tokenized = blocks.rows.select("words", "counts", "tokens")
     partial = tokenized.mapInArrow(count, "unit bigint, followers array<bigint>, counts array<bigint>")
     bigrams = np.zeros((n_units, n_units))
     for unit, counts in partial.groupBy("unit").applyInArrow(add_up, "unit bigint, counts binary").collect():
@@ -153,7 +154,7 @@ def _move_words(batches: Iterator[pa.RecordBatch], affinity: np.ndarray, min_cou
 
 def _move_bucket(pieces: pa.Table, affinity: np.ndarray, min_count: int) -> pa.Table:
     """``_move_words`` for the ``_neighbours`` that all blocks have for one bucket of words."""
-    seen = open_pieces(pieces, _NEIGHBOURS).combine_chunks().to_batches()[0]
+    seen, _ = unpack_slices(pieces["piece"], _NEIGHBOURS)
     words, sizes = seen["word"].dictionary_encode().indices.to_numpy(), pc.binary_length(seen["neighbours"]).to_numpy()
     rows = np.flatnonzero((np.bincount(words, sizes) >= 2 * min_count)[words] & (sizes > 0))
     rows = rows[np.argsort(words[rows])]

@@ -3,6 +3,7 @@
 A *block* is a chunk of texts: its distinct words, and each token as a number among those. The words are in the
 order of a hash, so those of one *bucket* of hashes are one slice of them, a *piece*. Words are counted and looked
 up by shuffling pieces. No row is made per token, and even the commonest word stands only once in a block.
+Most words of a block are rare, so its list of words is large; it is compressed on disk and in every shuffle.
 """
 
 import math
@@ -11,19 +12,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwords.functions.packing import pack, unpack
 from reelwords.llm.arrays import BASE, mix, offsets_of, run_starts
 from reelwords.llm.frames import flat_bytes, map_chunks
+from reelwords.llm.packed_rows import pack_slices, unpack_slices
 from reelwords.llm.tokens import END, N_ENDINGS, TOKEN_CHUNK_BYTES, endings, tokenize
 from reelwords.sources.folders import LARGE_ROWS, Scratch
 
 Block = dict[str, pa.Scalar]
 
-_BLOCK = "doc_ids array<bigint>, sizes array<int>, tokens binary, words binary"
-_WORDS = pa.schema({"word": pa.string(), "n": pa.int32(), "pool": pa.uint16(), "hash": pa.uint16()})
+_BLOCK = "doc_ids array<bigint>, sizes array<int>, tokens binary, counts binary, words binary"
+_WORDS = pa.schema({"word": pa.string(), "pool": pa.uint16(), "hash": pa.uint16()})
 _COUNTED = pa.schema({"word": pa.string(), "n": pa.int32()})
 _HASH_BITS = 16
 # A bucket gets about as many words as this many blocks have.
@@ -44,18 +47,29 @@ def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return (hashes.astype(np.int64) * n_buckets) >> _HASH_BITS
 
 
+def word_pools(words: pa.Array) -> np.ndarray:
+    """The pool of each word, which is ``N_ENDINGS`` for ``END``."""
+    return np.where(pc.equal(words, END), N_ENDINGS, endings(words))
+
+
+def _commonest_first(counts: np.ndarray) -> np.ndarray:
+    """The order in which stored tokens number the words. Most tokens get a small number, which packs well."""
+    return np.argsort(-counts, kind="stable")
+
+
 def _make_block(rows: pa.RecordBatch) -> dict:
     words, tokens, sizes = tokenize(rows["text"])
-    pools, hashes = endings(words), _hashes(words)
-    pools[words.index(END).as_py()] = N_ENDINGS
-    order, places = np.argsort(hashes, kind="stable"), np.empty(len(words), np.int32)
-    places[order] = np.arange(len(words))
-    listed = pa.record_batch([words, np.bincount(tokens), pools, hashes], schema=_WORDS).take(order)
+    hashes = _hashes(words)
+    order, ranks = np.argsort(hashes, kind="stable"), np.empty(len(words), np.int32)
+    counts = np.bincount(tokens).astype(np.int32)[order]
+    ranks[order[_commonest_first(counts)]] = np.arange(len(words))
+    listed = pa.record_batch([words, word_pools(words), hashes], schema=_WORDS).take(order)
     return {
         "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
         "sizes": pa.ListArray.from_arrays([0, len(rows)], pa.array(sizes, pa.int32())),
-        "tokens": [pack(places.take(tokens))],
-        "words": [listed.serialize().to_pybytes()],
+        "tokens": [pack(ranks.take(tokens))],
+        "counts": [pack(counts)],
+        "words": pack_slices(listed, [0, len(listed)]),
     }
 
 
@@ -67,31 +81,29 @@ def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def block_words(block: Block) -> pa.RecordBatch:
-    """Each ``word`` of a block with its count ``n`` and its ``pool``, which is ``N_ENDINGS`` for ``END``."""
-    return pa.ipc.read_record_batch(block["words"].as_buffer(), _WORDS)
+    """Each ``word`` of a block with its count ``n`` and its ``pool``; see ``word_pools``."""
+    words, _ = unpack_slices([block["words"]], _WORDS)
+    return words.append_column("n", pa.array(unpack(block["counts"], np.int32)))
 
 
 def block_tokens(block: Block) -> np.ndarray:
     """The place of each token of a block among its ``block_words``."""
-    return unpack(block["tokens"], np.int32)
-
-
-def open_pieces(pieces: pa.Table, schema: pa.Schema) -> pa.Table:
-    """The rows in some ``TokenBlocks.pieces``, with one chunk for each piece."""
-    batches = [pa.ipc.read_record_batch(piece.as_buffer(), schema) for piece in pieces["piece"]]
-    return pa.Table.from_batches(batches, schema)
+    return _commonest_first(unpack(block["counts"], np.int32)).take(unpack(block["tokens"], np.int32))
 
 
 def _add_counts(pieces: pa.Table) -> pa.Table:
-    counted = open_pieces(pieces, _COUNTED)
-    encoded = counted["word"].combine_chunks().dictionary_encode()
+    counted, _ = unpack_slices(pieces["piece"], _COUNTED)
+    encoded = counted["word"].dictionary_encode()
     totals = np.bincount(encoded.indices.to_numpy(), counted["n"].to_numpy())
     return pa.table({"word": encoded.dictionary, "n": totals.astype(np.int64)})
 
 
 @dataclass(frozen=True)
 class TokenBlocks:
-    """Stored ``rows`` of a ``block`` number, its texts' ``doc_ids`` and ``sizes``, its ``tokens`` and its ``words``."""
+    """Stored ``rows`` of a ``block`` number, its texts' ``doc_ids`` and ``sizes``, and its packed content.
+
+    That is its ``tokens``, its ``words`` and their ``counts``, which are needed to read either of the others.
+    """
 
     rows: DataFrame
     n_buckets: int
@@ -108,7 +120,7 @@ class TokenBlocks:
     def pieces(self, describe: Callable[[Block], pa.RecordBatch], *needed: str) -> DataFrame:
         """Rows of ``block, bucket, piece``, cut from the row that ``describe`` gives for each word of a block.
 
-        ``needed`` names the columns that it reads besides ``words``.
+        ``needed`` names the columns that it reads besides ``words`` and ``counts``. ``unpack_slices`` opens pieces.
         """
         n_buckets = self.n_buckets
 
@@ -116,12 +128,12 @@ class TokenBlocks:
             for block in each_block(batches):
                 described, buckets = describe(block), _buckets(block_words(block)["hash"].to_numpy(), n_buckets)
                 starts = np.flatnonzero(run_starts(buckets))
-                spans = zip(starts, [*starts[1:], len(buckets)])
-                pieces = [described[start:stop].serialize().to_pybytes() for start, stop in spans]
+                pieces = pack_slices(described, [*starts, len(buckets)])
                 numbers = pa.repeat(block["block"], len(pieces))
                 yield pa.record_batch({"block": numbers, "bucket": buckets[starts], "piece": pieces})
 
-        return self.rows.select("block", "words", *needed).mapInArrow(cut, "block bigint, bucket bigint, piece binary")
+        listed = self.rows.select("block", "words", "counts", *needed)
+        return listed.mapInArrow(cut, "block bigint, bucket bigint, piece binary")
 
     def in_buckets(self, table: DataFrame) -> DataFrame:
         """Add the ``bucket`` of each ``word`` of a table."""

@@ -4,6 +4,8 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 from reelwords.llm import queries
 from reelwords.llm.class_model import fit_class_model, score_documents
 from reelwords.llm.exchange import Clustering, class_bigrams, exchange
+from reelwords.llm.token_blocks import TokenBlocks, block_words
 from reelwords.llm.tokens import END, endings
+from reelwords.sources.folders import Scratch
 from tests.helpers import assert_same_rows, runs
 from tests.llm import brute_force
 from tests.llm.corpora import documents, stored_rows, with_clashing_columns
@@ -100,6 +104,31 @@ def test_fitting_reads_each_text_once_and_gives_the_same_model_however_texts_are
     assert np.array_equal(again.transition_counts, model.transition_counts)
 
 
+def stored_bytes(frame):
+    return sum(Path(urlparse(file).path).stat().st_size for file in frame.inputFiles())
+
+
+@pytest.fixture(scope="module")
+def long_tailed_rows():
+    """Made-up texts of 5,000 words each. As in real ones, most distinct words are rare."""
+    ranks = np.random.default_rng(3).zipf(1.2, (20, 5_000)) % 10**8
+    return [(key, " ".join(f"word{rank}" for rank in own)) for key, own in enumerate(ranks)]
+
+
+def test_blocks_and_their_shuffled_pieces_are_much_smaller_than_what_they_hold(spark, long_tailed_rows):
+    text = " ".join(text for _, text in long_tailed_rows)
+    with Scratch() as scratch:
+        blocks = TokenBlocks.store(documents(spark, long_tailed_rows).coalesce(1), scratch)
+        pieces = blocks.pieces(lambda block: block_words(block).select(["word", "n"]))
+        assert pieces.select(F.sum(F.length("piece"))).first()[0] < 0.6 * sum(map(len, set(text.split())))
+        assert stored_bytes(blocks.rows) < 0.4 * len(text)
+
+
+def test_scoring_leaves_nothing_per_token_on_disk(spark, model, long_tailed_rows):
+    scored = score_documents(documents(spark, long_tailed_rows), model)
+    assert stored_bytes(scored) < 0.1 * scored.select(F.sum("n_tokens")).first()[0]
+
+
 def test_word_order_matters(spark, model):
     text = sentences(77, 20)
     docs = documents(spark, [(1, text), (2, " ".join(reversed(text.split())))])
